@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
+# The least step between two timestamps.
+TICK = "INTERVAL '0.000001' SECOND"
 
 # ISO 8601 as devices nearly always write it, which Spark's cast reads unchanged.
 _USUAL_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -82,7 +84,7 @@ def time_slot(timestamp: str, seconds: int) -> Column:
 
 def in_utc(zoned: Column) -> Column:
     """A zoned `timestamp` as UTC without a zone."""
-    return instant(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(zoned)
+    return instant(EPOCH) + F.expr(TICK) * F.unix_micros(zoned)
 
 
 def parse_iso(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """The type 2 device dimension: building it, merging into it, auditing it and joining to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _fingerprint() -> Column:
     return F.concat_ws(HASH_SEPARATOR, *(F.expr(f"nvl({name}, '')") for name in DEVICE_ATTRIBUTES))
 
 
-def _as_versions(openings: DataFrame, valid_to: Column) -> DataFrame:
+def _as_versions(openings: DataFrame, valid_to: Column, *kept: str) -> DataFrame:
     return openings.withColumns(
         {
             "device_sk": F.sha2(F.concat_ws(HASH_SEPARATOR, *DEVICE), 256),
@@ -27,14 +29,14 @@ def _as_versions(openings: DataFrame, valid_to: Column) -> DataFrame:
             "is_current": valid_to.isNull(),
             "row_hash": F.sha2(_fingerprint(), 256),
         }
-    ).select(*DEVICE_DIM)
+    ).selectExpr(*DEVICE_DIM, *kept)
 
 
-def latest_versions(events: DataFrame) -> DataFrame:
-    """One open version per device, from its latest event."""
+def latest_versions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One open version per device, and per value of the columns `within`, from its latest event."""
     reading = F.struct("event_timestamp", "event_id", *DEVICE_ATTRIBUTES)
-    latest = events.groupBy(*DEVICE).agg(F.max(reading).alias("latest"))
-    return _as_versions(latest.select(*DEVICE, "latest.*"), F.lit(None).cast("timestamp_ntz"))
+    latest = events.groupBy(*DEVICE, *within).agg(F.max(reading).alias("latest"))
+    return _as_versions(latest.select("*", "latest.*"), F.lit(None).cast("timestamp_ntz"), *within)
 
 
 def latest_known_attributes(events: DataFrame) -> DataFrame:

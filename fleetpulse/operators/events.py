@@ -19,24 +19,28 @@ EVENT_KEY = ("event_id", "tenant_id")
 INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
 
 
-def latest_deliveries(clean: DataFrame, columns: Collection[str] = tuple(BRONZE)) -> DataFrame:
+def latest_deliveries(
+    clean: DataFrame, columns: Collection[str] = tuple(BRONZE), within: Sequence[str] = ()
+) -> DataFrame:
     """One row per event, with at least `columns` and the number of its `deliveries`.
 
     The latest ingest wins, and then the greatest row, column by column. Columns to the right of
     the last one asked for cannot change the result, so they are neither read nor shuffled. Copies
     are reduced before the shuffle. Rows without an event id match nothing and skip the shuffle.
+    Deliveries that differ in the added columns `within` do not compete.
     """
-    tie_breakers = [name for name in BRONZE if name not in (*EVENT_KEY, "_ingest_timestamp")]
+    keys = [*EVENT_KEY, *within]
+    tie_breakers = [name for name in BRONZE if name not in (*keys, "_ingest_timestamp")]
     while tie_breakers and tie_breakers[-1] not in columns:
         tie_breakers.pop()
     ranking = ["_ingest_timestamp", *tie_breakers]
     identified = (
         clean.where("event_id IS NOT NULL")
-        .groupBy(*EVENT_KEY)
-        .agg(F.max(F.struct(*ranking)).alias("winner"), F.count("*").alias("deliveries"))
-        .select(*EVENT_KEY, "winner.*", "deliveries")
+        .groupBy(*keys)
+        .agg(F.expr(f"max(struct({', '.join(ranking)})) AS winner"), F.expr("count(*) AS deliveries"))
+        .selectExpr(*keys, "winner.*", "deliveries")
     )
-    anonymous = clean.where("event_id IS NULL").selectExpr(*EVENT_KEY, *ranking, "1L AS deliveries")
+    anonymous = clean.where("event_id IS NULL").selectExpr(*keys, *ranking, "1L AS deliveries")
     return identified.unionByName(anonymous)
 
 
@@ -79,17 +83,18 @@ def stream_events(
     return enrich(clean_rows(bronze, now, EXPECTATIONS), now, columns)
 
 
-def _precedence(row: str) -> Column:
-    """The order of `latest_deliveries`, on those of its columns that silver keeps."""
-    names = ["_source_ingest_ts", *(name for name in EVENT if name in SILVER)]
-    return F.expr(f"struct({', '.join(f'{row}.{name}' for name in names)})")
+def newer_than_stored(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The silver rows of `source`, less those whose event is `stored` as this or a later delivery."""
+    # The order of `latest_deliveries`, on those of its columns that silver keeps.
+    precedence = f"struct(_source_ingest_ts, {', '.join(name for name in EVENT if name in SILVER)})"
+    rivals = stored.selectExpr(*EVENT_KEY, f"{precedence} AS _rival")
+    return skew_safe_join(source, rivals, EVENT_KEY, "left_anti", F.expr(f"_rival >= {precedence}"))
 
 
 def upsert_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The change feed of upserting the silver rows `source` into the silver rows `stored`.
+    """The change feed of upserting the silver rows `source` into the older silver rows `stored`.
 
-    A new event gives an insert, and a correction a preimage and a postimage. A delivery that is
-    already stored, or older than the stored one, gives nothing.
+    A new event gives an insert, and a correction a preimage and a postimage.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -104,7 +109,6 @@ def upsert_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
     identified = (
         packed(source, "new")
         .join(packed(stored, "old"), list(EVENT_KEY), "left")
-        .where(F.col("old").isNull() | (_precedence("new") > _precedence("old")))
         .selectExpr(f"inline({images})")
         .select("change_type", "image.*")
     )

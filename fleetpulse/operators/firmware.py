@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant_sql
+from fleetpulse.functions.clock import TICK, instant_sql
 from fleetpulse.functions.stats import percent
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.lineage import DateRange
@@ -13,13 +13,11 @@ from fleetpulse.operators.timeline import as_of_join, running
 from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.scratch import materialize
 
-_TICK = "INTERVAL '0.000001' SECOND"
-
 
 def rollout(dimension: DataFrame, dates: DateRange) -> DataFrame:
     """How many of each tenant's devices ran each firmware at 00:00 of each date."""
-    first_day = f"greatest(date(valid_from - {_TICK}) + 1, DATE '{dates.first}')"
-    last_day = f"least(date(valid_to - {_TICK}), DATE '{dates.last}')"
+    first_day = f"greatest(date(valid_from - {TICK}) + 1, DATE '{dates.first}')"
+    last_day = f"least(date(valid_to - {TICK}), DATE '{dates.last}')"
     day = ["snapshot_date", "tenant_id"]
     versions = (
         dimension.where(f"valid_from <= {instant_sql(datetime.combine(dates.last, time()))}")
@@ -84,7 +82,7 @@ def change_impact(events: DataFrame, dimension: DataFrame, hours: int = 72) -> D
         as_of_join(events, cuts, DEVICE, "event_timestamp", "edge")
         .where("edge IS NOT NULL")
         # Placed just after its edge, so that the total at an edge covers only earlier events.
-        .groupBy(*DEVICE, F.expr(f"edge + {_TICK} AS edge"))
+        .groupBy(*DEVICE, F.expr(f"edge + {TICK} AS edge"))
         .agg(
             F.count("*").alias("events"),
             F.count_if("reboot_flag").alias("reboots"),

@@ -12,6 +12,7 @@ from fleetpulse.sources.scratch import materialize
 
 # Unhealthy readings at most this far apart form a run; a run with enough of them is an episode.
 EPISODE_GAP_SECONDS = 300
+EPISODE_GAP = f"INTERVAL {EPISODE_GAP_SECONDS} SECONDS"
 EPISODE_MIN_READINGS = 3
 
 
@@ -56,7 +57,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     slots = _fused(runs, time_slot("episode_start", EPISODE_GAP_SECONDS))
     in_order = Window.partitionBy(*DEVICE).orderBy("episode_start")
     reach = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("episode_start") > reach + F.expr(f"INTERVAL {EPISODE_GAP_SECONDS} SECONDS")
+    after_gap = F.col("episode_start") > reach + F.expr(EPISODE_GAP)
     numbered = slots.withColumn("after_gap", after_gap).withColumn(
         "run", F.count_if("after_gap").over(in_order)
     )

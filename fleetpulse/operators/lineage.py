@@ -28,6 +28,11 @@ class DateRange:
     def start(self) -> datetime:
         return datetime.combine(self.first, time())
 
+    @property
+    def end(self) -> datetime:
+        """The midnight after the last date."""
+        return datetime.combine(self.last + timedelta(1), time())
+
     def days(self) -> list[str]:
         """Every date of the range, as yyyy-MM-dd."""
         length = (self.last - self.first).days + 1
@@ -35,8 +40,7 @@ class DateRange:
 
     def holds(self, timestamp: str) -> Column:
         """Whether a timestamp lies in the range, in a form that reaches the Parquet scan."""
-        end = datetime.combine(self.last + timedelta(1), time())
-        return (F.col(timestamp) >= instant(self.start)) & (F.col(timestamp) < instant(end))
+        return (F.col(timestamp) >= instant(self.start)) & (F.col(timestamp) < instant(self.end))
 
 
 def reconcile(bronze: DataFrame, now: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.measures import HEALTHY_SIGNAL_DBM
@@ -22,6 +22,8 @@ class Rollup:
     means: Mapping[str, str]
     peaks: Mapping[str, str] = field(default_factory=dict)
     totals: Mapping[str, str] = field(default_factory=dict)
+    # The SQL of those keys that are not columns of the events.
+    derived_keys: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def published(self) -> Schema:
@@ -40,25 +42,34 @@ class Rollup:
         sums = {f"_{name}_sum": "double" for name in self.means}
         return {**self.published, **sums, **{f"_{name}_count": "bigint" for name in self.means}}
 
-    def absorb(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The rollup of `events` together with all that the rollup `earlier` has seen."""
-        addends = {"event_count": "1L"}
-        addends |= {name: f"nvl(bigint({value}), 0)" for name, value in self.totals.items()}
-        addends |= {f"_{name}_sum": f"double({value})" for name, value in self.means.items()}
-        addends |= {f"_{name}_count": f"bigint({v} IS NOT NULL)" for name, v in self.means.items()}
-        values = (f"{value} AS {name}" for name, value in {**addends, **self.peaks}.items())
-        parts = events.selectExpr(*self.keys, *values)
+    def addends(self, events: DataFrame) -> DataFrame:
+        """What each event contributes to its group. Works on streams too."""
+        keys = (f"{self.derived_keys.get(name, name)} AS {name}" for name in self.keys)
+        values = (f"{value} AS {name}" for name, value in {**self._sums, **self.peaks}.items())
+        return events.selectExpr(*keys, *values)
+
+    def combine(self, addends: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """The rollup of `addends` together with all that the rollup `earlier` has seen."""
         if earlier is not None:
-            parts = parts.unionByName(earlier.selectExpr(*parts.columns))
-        return (
-            parts.groupBy(*self.keys)
-            .agg(
-                *(F.expr(f"sum({name}) AS {name}") for name in addends),
-                *(F.expr(f"max({name}) AS {name}") for name in self.peaks),
-            )
-            .withColumns({n: F.expr(f"try_divide(_{n}_sum, _{n}_count)") for n in self.means})
-            .selectExpr(*self.schema)
-        )
+            addends = addends.unionByName(earlier.selectExpr(*addends.columns))
+        return self.finish(addends.groupBy(*self.keys)).selectExpr(*self.schema)
+
+    def finish(self, groups: GroupedData) -> DataFrame:
+        """Add up grouped addends, and derive the means from their sums and counts."""
+        means = (f"try_divide(_{name}_sum, _{name}_count) AS {name}" for name in self.means)
+        return groups.agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in self._sums),
+            *(F.expr(f"max({name}) AS {name}") for name in self.peaks),
+        ).selectExpr("*", *means)
+
+    @property
+    def _sums(self) -> dict[str, str]:
+        return {
+            "event_count": "1L",
+            **{name: f"nvl(bigint({value}), 0)" for name, value in self.totals.items()},
+            **{f"_{name}_sum": f"double({value})" for name, value in self.means.items()},
+            **{f"_{name}_count": f"bigint({v} IS NOT NULL)" for name, v in self.means.items()},
+        }
 
 
 _SIGNAL = {"avg_signal_dbm": "signal_strength_dbm"}
@@ -78,6 +89,10 @@ DEVICE_DAYS = Rollup(
     totals={**_FAULTS, "poor_signal_events": "signal_quality_bucket = 'POOR'"},
 )
 DEVICE_HOURS = Rollup(keys=pick(SILVER, *HOUR, "device_id"), means=_SIGNAL)
+
+WINDOW_MINUTES = 5
+_WINDOW_START = f"""CAST(date(event_timestamp) AS timestamp_ntz) + make_dt_interval(
+    0, hour(event_timestamp), minute(event_timestamp) - minute(event_timestamp) % {WINDOW_MINUTES})"""
 DEVICE_WINDOWS = Rollup(
     keys={
         **pick(SILVER, *DEVICE, "event_date"),
@@ -87,14 +102,11 @@ DEVICE_WINDOWS = Rollup(
     means={**_SIGNAL, **_DOWNLOAD},
     peaks=_PEAK_CLIENTS,
     totals=_FAULTS,
+    derived_keys={
+        "window_start": _WINDOW_START,
+        "window_end": f"{_WINDOW_START} + INTERVAL {WINDOW_MINUTES} MINUTES",
+    },
 )
-WINDOW_LENGTH = "5 minutes"
-
-
-def with_window(events: DataFrame) -> DataFrame:
-    """Add the bounds of each event's five-minute window, for `DEVICE_WINDOWS`."""
-    windowed = events.withColumn("window", F.window("event_timestamp", WINDOW_LENGTH))
-    return windowed.selectExpr("* EXCEPT (window)", "window.start window_start", "window.end window_end")
 
 
 def signal_service_level(device_hours: DataFrame) -> DataFrame:

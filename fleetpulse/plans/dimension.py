@@ -1,37 +1,40 @@
 """The dimension job: merge devices' latest attributes into the stored type 2 dimension."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant
+from fleetpulse.functions.clock import TICK, day_of, instant
 from fleetpulse.operators import dimension
-from fleetpulse.operators.events import silver_events
+from fleetpulse.operators.events import latest_deliveries
 from fleetpulse.operators.lineage import DateRange
-from fleetpulse.session import cached
+from fleetpulse.operators.quality import clean_rows
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.scratch import materialized
 
 LAYER = "device_dim"
 
 
-def merge_devices(lake: Lake, events: DataFrame, batch_id: str | None = None) -> int:
-    """Merge silver events into the dimension, and return the number of devices changed.
+def merge_devices(lake: Lake, events: DataFrame) -> int:
+    """Merge silver events into the dimension, and return the number of devices changed."""
+    with materialized(dimension.latest_versions(events), "versions") as source:
+        return _merge(lake, source)
 
-    Versions are closed and opened in one rewrite, of those tenants only that have a change.
-    """
+
+def _merge(lake: Lake, source: DataFrame, batch_id: str | None = None) -> int:
+    """Versions are closed and opened in one rewrite, of those tenants only that have a change."""
     table = lake.device_dim
     with lake.ledger.attempt(LAYER, batch_id) as attempt:
         table.recover()
-        with (
-            cached(dimension.latest_versions(events)) as source,
-            cached(dimension.effective_changes(table.read(), source)) as changes,
-        ):
+        stored = table.read()
+        with materialized(dimension.effective_changes(stored, source), "changes") as changes:
             per_tenant = dict(changes.groupBy("tenant_id").count().collect())
             touched = {(tenant,) for tenant in per_tenant}
             if touched:
-                table.rewrite(dimension.apply_changes(table.read(touched), changes), touched)
-            attempt.row_count = sum(per_tenant.values())
+                merged = dimension.apply_changes(stored.where(table.within(touched)), changes)
+                table.rewrite(merged, touched)
+        attempt.row_count = sum(per_tenant.values())
     return attempt.row_count
 
 
@@ -40,20 +43,28 @@ def run_nightly_merges(
 ) -> int:
     """Merge what was ingested on each of `days`, in order, skipping the nights already done.
 
-    A night takes the rows ingested after one midnight, up to and including the next.
+    A night takes the rows ingested after one midnight, up to and including the next. Bronze is
+    read and reduced once for all nights; only the merges, which are small, run one by one.
     """
-    if bronze is None:
-        bronze = lake.bronze.read_from(days.first.isoformat())
-    nights = {f"night after {day}": datetime.fromisoformat(day) for day in days.days()}
+    if days.end > now:
+        raise ValueError(f"{days.last} is not over yet")
+    nights = {f"night after {day}": day for day in days.days()}
     successes = lake.ledger.successes(LAYER).where(F.col("batch_id").isin(*nights))
-    finished = {row.batch_id for row in successes.select("batch_id").collect()}
+    for finished in successes.select("batch_id").distinct().collect():
+        del nights[finished.batch_id]
+    if not nights:
+        return 0
+
+    first_day = min(nights.values())
+    if bronze is None:
+        bronze = lake.bronze.read_from(first_day)
     ingested = F.col("_ingest_timestamp")
-    changed = 0
-    for batch_id, start in nights.items():
-        end = start + timedelta(days=1)
-        if end > now:
-            raise ValueError(f"{start.date()} is not over yet")
-        if batch_id not in finished:
-            rows = bronze.where((ingested > instant(start)) & (ingested <= instant(end)))
-            changed += merge_devices(lake, silver_events(rows, now, dimension.EVENT_COLUMNS), batch_id)
-    return changed
+    pending = (ingested > instant(datetime.fromisoformat(first_day))) & (ingested <= instant(days.end))
+    rows = clean_rows(bronze.where(pending), now).withColumn("day", day_of(f"_ingest_timestamp - {TICK}"))
+    events = latest_deliveries(rows, dimension.EVENT_COLUMNS, within=["day"])
+    versions = dimension.latest_versions(events, within=["day"]).sortWithinPartitions("day")
+    with materialized(versions, "versions") as sources:
+        return sum(
+            _merge(lake, sources.where(F.col("day") == day), batch_id)
+            for batch_id, day in nights.items()
+        )

@@ -53,7 +53,7 @@ def run_gold(lake: Lake, now: datetime, settings: Settings = DEFAULTS, *, full:
         events = lake.silver.read(stale)
 
         def publish(name: str) -> int:
-            table = getattr(lake, name)
+            table = lake.table(name)
             rows = KPIS[name](events).withColumn("_processed_timestamp", instant(now))
             written = table.replace(rows, table.partitions() if stale is None else stale)
             if settings.optimize_after_load:
@@ -62,7 +62,7 @@ def run_gold(lake: Lake, now: datetime, settings: Settings = DEFAULTS, *, full:
 
         if stale is None or stale:
             for name in KPIS:
-                getattr(lake, name).recover()
+                lake.table(name).recover()
             attempt.row_count = sum(concurrently(lake.spark, publish, KPIS))
     return attempt.row_count
 
@@ -75,7 +75,7 @@ def store_sketches(lake: Lake, events: DataFrame, days: Collection[str] = ()) ->
 def control_totals(lake: Lake) -> DataFrame:
     """The row count and control total of every stored gold partition."""
     parts = (
-        getattr(lake, name)
+        lake.table(name)
         .read()
         .groupBy(F.lit(name).alias("table_name"), "event_date", "tenant_id")
         .agg(F.count("*").alias("row_count"), F.expr(total).alias("control_total"))

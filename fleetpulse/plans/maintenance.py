@@ -118,7 +118,7 @@ def compaction_audit(lake: Lake, names: Collection[str], listing_before: DataFra
     keys = ["table_name", "partition_date", "tenant_id"]
 
     def contents(name: str) -> DataFrame:
-        table = getattr(lake, name)
+        table = lake.table(name)
         return (
             table.read()
             .withColumns({"table_name": F.lit(name), "partition_date": F.col(table.partition_by[0])})

@@ -67,7 +67,7 @@ def replay_quarantine(lake: Lake, now: datetime, *, feed: bool = False) -> DataF
         if touched:
             held = quarantine.read(touched)
             # Silver first: after a stop in between, the next replay finds the rows again.
-            done = upsert(lake, silver_events(held, now), repeat=True, feed=feed)
+            done = upsert(lake, silver_events(held, now), now, repeat=True, feed=feed)
             quarantine.rewrite(held.where(~is_clean(now)), touched)
             attempt.row_count = done.inserted + done.updated
     return verdicts.drop(*quarantine.partition_by)

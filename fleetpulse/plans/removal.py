@@ -82,7 +82,7 @@ def run_retention(lake: Lake, tenants: DataFrame | None, now: datetime) -> DataF
     }
 
     def purge(name: str) -> DataFrame:
-        table = getattr(lake, name)
+        table = lake.table(name)
         census = _remove(lake, table, partial(mark_expired, now=now, **policies[name]))
         return with_retention(_audit(table, census, "_ingest_timestamp"), **policies[name]).selectExpr(
             "tenant_id",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
@@ -16,6 +16,7 @@ from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import quarantined_rows, tally
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.upsert import Upserted, upsert
+from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,8 @@ def high_water_mark(lake: Lake) -> tuple[datetime | None, bool]:
     The mark is the greatest ingest time in silver or quarantine. A failed run or a backfill
     stores some later rows without all of them, so it never passes the end of a finished run.
     """
+    if not lake.silver_progress.exists():
+        return None, lake.silver.exists() or lake.quarantine.exists()
     times = (
         lake.silver.read()
         .selectExpr("_source_ingest_ts AS stored")
@@ -64,7 +67,7 @@ def high_water_mark(lake: Lake) -> tuple[datetime | None, bool]:
         .unionByName(lake.silver_progress.read(), allowMissingColumns=True)
     )
     stored, finished = times.agg(F.max("stored"), F.max("read_through")).first()
-    mark = min(stored, finished) if stored and finished else None
+    mark = stored and min(stored, finished)
     return mark, stored != mark
 
 
@@ -100,25 +103,30 @@ def load_rows(
         refuse_if_critical(counts, RULES)
 
     rejected = counts.total_rows - counts.passed_rows
-    if rejected and settings.quarantine_enabled:
-        overlap = F.col("_ingest_timestamp") >= instant(counts.oldest) if repeat else None
-        _quarantine(lake, rows, now, overlap)
 
-    done = Upserted()
-    if counts.passed_rows:
-        done = upsert(lake, silver_events(rows, now), repeat=repeat, feed=settings.change_feed)
+    def quarantine() -> None:
+        if rejected and settings.quarantine_enabled:
+            _quarantine(lake, rows, now, repeated_from=counts.oldest if repeat else None)
+
+    def merge() -> Upserted:
+        if not counts.passed_rows:
+            return Upserted()
+        return upsert(lake, silver_events(rows, now), now, repeat=repeat, feed=settings.change_feed)
+
+    _, done = together(lake.spark, quarantine, merge)
     if settings.optimize_after_load:
         compact(lake.silver, done.partitions)
     violations = {rule.name: counts[rule.name] for rule in RULES}
     return Load(counts.total_rows, rejected, done.inserted, done.updated, counts.newest, violations)
 
 
-def _quarantine(lake: Lake, rows: DataFrame, now: datetime, overlap: Column | None) -> None:
+def _quarantine(lake: Lake, rows: DataFrame, now: datetime, repeated_from: datetime | None) -> None:
     lake.quarantine.recover()
     bad = quarantined_rows(rows, now)
-    if overlap is None:
+    if repeated_from is None:
         lake.quarantine.append(bad)
     else:
+        overlap = F.col("_ingest_timestamp") >= instant(repeated_from)
         lake.quarantine.append_missing(bad, overlap, fresh={"_quarantined_at": instant(now)})
 
 

@@ -1,18 +1,19 @@
 """Upserting events into the stored silver table."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.events import EVENT_KEY, INSERT, POSTIMAGE, PREIMAGE, upsert_changes
-from fleetpulse.schemas import SILVER
-from fleetpulse.session import cached
+from fleetpulse.operators.events import EVENT_KEY, newer_than_stored, upsert_changes
+from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
-from fleetpulse.sources.table import Partition
+from fleetpulse.sources.table import Partition, Table
 
 _STAMP = "_processed_timestamp"
 
@@ -26,14 +27,30 @@ class Upserted:
     partitions: set[Partition] = field(default_factory=set)
 
 
+@dataclass(frozen=True)
+class _Overlap:
+    """How the rows of a source relate to the stored ones."""
+
+    rows: int
+    # Source rows whose event is stored, and those of them that are not plainly the later delivery.
+    matched: int
+    contested: int
+    # Where the source rows belong, and where matched events lie now or will lie.
+    targets: set[Partition]
+    corrected: set[Partition]
+
+
 def log_changed(lake: Lake, partitions: Collection[Partition]) -> None:
     """Note silver partitions for the next gold run to recompute."""
     now = utc_now()
-    entries = ({"event_date": d, "tenant_id": t, "logged_at": now} for d, t in partitions)
-    lake.changed_partitions.append_values(*entries)
+    entries = [{"event_date": d, "tenant_id": t, "logged_at": now} for d, t in partitions]
+    if entries:
+        lake.changed_partitions.append_values(*entries)
 
 
-def upsert(lake: Lake, source: DataFrame, *, repeat: bool = False, feed: bool = False) -> Upserted:
+def upsert(
+    lake: Lake, source: DataFrame, now: datetime, *, repeat: bool = False, feed: bool = False
+) -> Upserted:
     """Merge silver rows, one per event, into silver. The later delivery wins, on whatever date.
 
     Late events fall on many old dates, so a partition is rewritten only if a row in it is
@@ -47,50 +64,72 @@ def upsert(lake: Lake, source: DataFrame, *, repeat: bool = False, feed: bool =
         log_changed(lake, written.partitions)
         return Upserted(inserted=written.rows, partitions=written.partitions)
 
-    with cached(source):
-        targets = silver.partitions_of(source)
-        if not targets:
-            return Upserted()
-        stored = silver.read().where(F.col("tenant_id").isin([*{tenant for _, tenant in targets}]))
-        # A correction may change the date, so the event ids of all dates are searched.
-        homes = silver.partitions_of(stored.join(source.select(*EVENT_KEY), [*EVENT_KEY], "semi"))
-        if repeat:
-            oldest, stamp = source.agg(F.min("_source_ingest_ts"), F.max(_STAMP)).first()
-            overlap, fresh = F.col("_source_ingest_ts") >= instant(oldest), {_STAMP: instant(stamp)}
-            source = _without_stored_anonymous(source, stored.where(overlap)).withColumns(fresh)
-
-        with materialized(upsert_changes(silver.read(homes), source), "changes") as changes:
-            if feed and repeat:
-                lake.change_feed.append_missing(changes, silver.within(targets | homes), fresh)
-            elif feed:
-                lake.change_feed.append(changes)
-            return _apply(lake, changes, targets)
-
-
-def _without_stored_anonymous(source: DataFrame, stored: DataFrame) -> DataFrame:
+    with ExitStack() as scratch:
+        source = scratch.enter_context(materialized(source, "source"))
+        overlap = _overlap(source, silver.read())
+        concerned = overlap.targets | overlap.corrected
+        # Logged first: after the rewrite nothing shows any more which date a corrected event left.
+        log_changed(lake, concerned)
+        if repeat or overlap.contested:
+            source = newer_than_stored(source, silver.read(overlap.corrected))
+            if repeat:
+                source = _without_stored_anonymous(source, silver.read(overlap.targets), now)
+            source = scratch.enter_context(materialized(source, "source"))
+            overlap = _overlap(source, silver.read(overlap.corrected))
+        if feed:
+            _publish(lake, source, overlap, now, repeat)
+        _store(silver, source, overlap)
+    return Upserted(overlap.rows - overlap.matched, overlap.matched, concerned)
+
+
+def _overlap(source: DataFrame, stored: DataFrame) -> _Overlap:
+    """A correction may change the date, so all of `stored` is searched, but only two columns."""
+    earlier = stored.selectExpr(*EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts")
+    matches = (
+        source.join(earlier, list(EVENT_KEY))
+        .groupBy("tenant_id", "event_date", "old_date")
+        .agg(F.expr("count(*) AS rows"), F.expr("count_if(old_ts >= _source_ingest_ts) AS contested"))
+    )
+    sizes = source.groupBy("event_date", "tenant_id").agg(F.expr("count(*) AS rows"))
+    moves, targets = together(source.sparkSession, matches.collect, sizes.collect)
+    return _Overlap(
+        rows=sum(target.rows for target in targets),
+        matched=sum(move.rows for move in moves),
+        contested=sum(move.contested for move in moves),
+        targets={(target.event_date, target.tenant_id) for target in targets},
+        corrected={(day, m.tenant_id) for m in moves for day in (m.old_date, m.event_date)},
+    )
+
+
+def _without_stored_anonymous(source: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
     """Rows without an event id match nothing, so their stored copies are counted off instead."""
-    anonymous = F.col("event_id").isNull()
-    source, stored = source.drop(_STAMP), stored.drop(_STAMP)
-    missing = source.where(anonymous).exceptAll(stored.where(anonymous).select(*source.columns))
-    return source.where(~anonymous).unionByName(missing)
+    compared = source.drop(_STAMP).columns
+    ours, theirs = (rows.where("event_id IS NULL").selectExpr(*compared) for rows in (source, stored))
+    missing = ours.exceptAll(theirs).withColumn(_STAMP, instant(now))
+    return source.where("event_id IS NOT NULL").unionByName(missing)
 
 
-def _apply(lake: Lake, changes: DataFrame, targets: set[Partition]) -> Upserted:
-    silver = lake.silver
-    counts = dict.fromkeys((INSERT, PREIMAGE, POSTIMAGE), 0)
-    corrected = set()
-    for kind, *partition, rows in changes.groupBy("change_type", *silver.partition_by).count().collect():
-        counts[kind] += rows
-        if kind != INSERT:
-            corrected.add(tuple(partition))
-    # Logged first: after the rewrite nothing shows any more which date a corrected event left.
-    log_changed(lake, targets | corrected)
-
-    outgoing = F.col("change_type") == PREIMAGE
-    incoming = changes.where(~outgoing).select(*SILVER)
-    if corrected:
-        kept = silver.read(corrected).join(changes.where(outgoing), [*EVENT_KEY], "left_anti")
-        silver.rewrite(kept.unionByName(incoming.where(silver.within(corrected))), corrected)
-    if targets - corrected:
-        silver.append(incoming.where(~silver.within(corrected)))
-    return Upserted(counts[INSERT], counts[POSTIMAGE], targets | corrected)
+def _publish(lake: Lake, source: DataFrame, overlap: _Overlap, now: datetime, repeat: bool) -> None:
+    changes = upsert_changes(lake.silver.read(overlap.corrected), source)
+    stamps = {_STAMP: instant(now), "_processed_date": F.lit(now.date().isoformat())}
+    if repeat:
+        published = lake.silver.within(overlap.targets | overlap.corrected)
+        lake.change_feed.append_missing(changes, published, fresh=stamps)
+    else:
+        lake.change_feed.append(changes.withColumns(stamps))
+
+
+def _store(silver: Table, source: DataFrame, overlap: _Overlap) -> None:
+    """An event that changes its date leaves one partition and enters the other in one rewrite."""
+    is_rewritten = silver.within(overlap.corrected)
+
+    def rewrite() -> None:
+        if overlap.corrected:
+            kept = silver.read(overlap.corrected).join(source, list(EVENT_KEY), "left_anti")
+            silver.rewrite(kept.unionByName(source.where(is_rewritten)), overlap.corrected)
+
+    def append() -> None:
+        if overlap.targets - overlap.corrected:
+            silver.append(source.where(~is_rewritten))
+
+    together(silver.spark, rewrite, append)

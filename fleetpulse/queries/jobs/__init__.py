@@ -66,7 +66,7 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     lake = extract.new_lake()
     lake.load(silver=silver_events(extract.ingested(until=WEEK_AGO), AS_OF))
-    upsert(lake, silver_events(extract.ingested(after=WEEK_AGO), AS_OF), feed=True)
+    upsert(lake, silver_events(extract.ingested(after=WEEK_AGO), AS_OF), AS_OF, feed=True)
     return lake.change_feed.read().select("change_type", *EVENT_SUMMARY)
 
 
@@ -85,7 +85,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lake = extract.new_lake()
     lake.load(silver=silver_events(extract.ingested(until=DAY_AGO), AS_OF))
     run_gold(lake, DAY_AGO)
-    upsert(lake, silver_events(extract.ingested(after=DAY_AGO), AS_OF))
+    upsert(lake, silver_events(extract.ingested(after=DAY_AGO), AS_OF), AS_OF)
     run_gold(lake, AS_OF)
     refreshed = F.col("_processed_timestamp") == instant(AS_OF)
     return lake.tenant_sla_hourly.read().select(*TENANT_SLA_HOURLY, refreshed.alias("refreshed"))

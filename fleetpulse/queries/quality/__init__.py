@@ -48,8 +48,10 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Judge rows as of their ingest, then give the quarantined ones a second chance."""
     extract = Extract(spark, folder)
     lake, bronze = extract.new_lake(), extract.bronze()
-    lake.quarantine.append(quality.quarantined_rows(bronze, now="_ingest_timestamp"))
-    lake.silver.append(enrich(latest_deliveries(quality.clean_rows(bronze, now="_ingest_timestamp")), AS_OF))
+    lake.load(
+        quarantine=quality.quarantined_rows(bronze, now="_ingest_timestamp"),
+        silver=enrich(latest_deliveries(quality.clean_rows(bronze, now="_ingest_timestamp")), AS_OF),
+    )
     return replay_quarantine(lake, AS_OF)
 
 

@@ -1,6 +1,5 @@
 """The streaming jobs, run on an extract. Each is stopped and restarted between deliveries."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,15 @@ from fleetpulse.sources.lake import Lake
 from fleetpulse.streaming import alerts, gold, silver
 from fleetpulse.streaming.chain import run_stream_all
 from fleetpulse.streaming.ingest import intake, run_stream_ingest
+from fleetpulse.streaming.runner import Flow, run_flow
 
 
-def _after_bronze(spark: SparkSession, folder: str, job: Callable, *cuts: datetime) -> Lake:
-    """A lake after `job` has followed bronze, delivered in parts."""
+def _after_bronze(spark: SparkSession, folder: str, flow: Flow, *cuts: datetime) -> Lake:
+    """A lake after `flow` has followed bronze, delivered in parts."""
     extract = Extract(spark, folder)
     lake = extract.new_lake()
     for feed in extract.replay(*cuts):
-        job(lake, feed, AS_OF)
+        run_flow(lake, flow, feed, AS_OF)
     return lake
 
 
@@ -62,26 +62,26 @@ def stream_medallion(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only silver table."""
-    lake = _after_bronze(spark, folder, silver.run_stream_silver, DAY_AGO)
+    lake = _after_bronze(spark, folder, silver.append_flow(), DAY_AGO)
     return lists_as_text(lake.stream_silver.read().select(*schemas.STREAM_SILVER))
 
 
 def stream_expectations(spark: SparkSession, folder: str) -> DataFrame:
     """Passed and failed rows per expectation, over all micro-batches."""
-    lake = _after_bronze(spark, folder, silver.run_expectation_metrics, DAY_AGO)
+    lake = _after_bronze(spark, folder, silver.EXPECTATION_METRICS, DAY_AGO)
     totals = (F.sum(name).alias(name) for name in ("passed_rows", "failed_rows"))
     return lake.expectation_metrics.read().groupBy("expectation", "policy").agg(*totals)
 
 
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver, merged from a stream of deliveries."""
-    lake = _after_bronze(spark, folder, silver.run_stream_upsert, WEEK_AGO, DAY_AGO)
+    lake = _after_bronze(spark, folder, silver.upsert_flow(), WEEK_AGO, DAY_AGO)
     return lake.silver.read().select(*schemas.EVENT_SUMMARY)
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The first clean delivery of each event."""
-    lake = _after_bronze(spark, folder, silver.run_stream_dedupe, WEEK_AGO, DAY_AGO)
+    lake = _after_bronze(spark, folder, silver.FIRST_DELIVERIES, WEEK_AGO, DAY_AGO)
     return lake.first_deliveries.read().select(
         "tenant_id", "event_id", "_ingest_timestamp", "device_id", "event_timestamp", "throughput_mbps_down"
     )
@@ -89,29 +89,29 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_device_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming path's daily device rollup."""
-    lake = _after_bronze(spark, folder, gold.run_device_days, DAY_AGO)
+    lake = _after_bronze(spark, folder, gold.DEVICE_DAYS, DAY_AGO)
     return lake.stream_device_days.read().select(*DEVICE_DAYS.published)
 
 
 def stream_tenant_sla_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming path's hourly service level."""
-    lake = _after_bronze(spark, folder, gold.run_service_level, DAY_AGO)
+    lake = _after_bronze(spark, folder, gold.SERVICE_LEVEL, DAY_AGO)
     return lake.stream_sla_hourly.read().select(*schemas.STREAM_SLA_HOURLY)
 
 
 def device_kpis_5min(spark: SparkSession, folder: str) -> DataFrame:
     """Device KPIs in five-minute windows of event time, late rows included."""
-    lake = _after_bronze(spark, folder, gold.run_device_windows, DAY_AGO)
+    lake = _after_bronze(spark, folder, gold.DEVICE_WINDOWS, DAY_AGO)
     return lake.device_kpis_5min.read().select(*DEVICE_WINDOWS.published).drop("event_date")
 
 
 def stream_degraded_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes of closely spaced unhealthy readings."""
-    lake = _after_bronze(spark, folder, alerts.run_degraded_devices, DAY_AGO)
+    lake = _after_bronze(spark, folder, alerts.DEGRADED_RUNS, DAY_AGO)
     return episodes(lake.degraded_runs.read())
 
 
 def stream_reboot_storm_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per device and day with more than three reboots."""
-    lake = _after_bronze(spark, folder, alerts.run_storm_alerts, DAY_AGO)
+    lake = _after_bronze(spark, folder, alerts.STORM_ALERTS, DAY_AGO)
     return lake.storm_alerts.read().select(*schemas.REBOOT_STORM_ALERTS)

@@ -108,7 +108,7 @@ EVENT_SUMMARY = (
     "_source_ingest_ts",
 )
 QUARANTINE = BRONZE | {"_dq_failed_rules": "array<string>", "_quarantined_at": "timestamp_ntz"}
-CHANGE_FEED = {"change_type": "string"} | SILVER
+CHANGE_FEED = {"change_type": "string"} | SILVER | {"_processed_date": "string"}
 SILVER_PROGRESS = {"read_through": "timestamp_ntz"}
 CHANGED_PARTITIONS = {"event_date": "string", "tenant_id": "string", "logged_at": "timestamp_ntz"}
 DEVICE_DIM = {

@@ -1,9 +1,11 @@
 """Starting a session, and small conveniences for running work in one."""
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ DEFAULT_OPTIONS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+_option_users: Counter[tuple[SparkSession, str]] = Counter()
+_option_lock = Lock()
+
 
 def build_session(
     app_name: str = "fleetpulse",
@@ -33,6 +38,29 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option for the length of a block, unless the session's owner has set it.
+
+    Blocks in several threads may overlap; the last one to end unsets the option.
+    """
+    key = (spark, name)
+    with _option_lock:
+        is_ours = key in _option_users or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _option_users[key] += 1
+    try:
+        yield
+    finally:
+        with _option_lock:
+            if is_ours:
+                _option_users[key] -= 1
+                if not _option_users[key]:
+                    del _option_users[key]
+                    spark.conf.unset(name)
+
+
 def literal_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping] = ()) -> DataFrame:
     """A few bookkeeping rows as a DataFrame that needs no Python worker. Absent keys are null."""
     listed = F.from_json(F.lit(json.dumps(list(rows), default=_iso)), f"array<struct<{ddl(schema)}>>")
@@ -61,3 +89,8 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Like `concurrently`, for steps that each do something else."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -46,7 +46,7 @@ class EvolvingTable(Table):
             for member in sorted(missing, key=lambda name: (not name.islower(), name)):
                 added.append(AddedField(member, _free_name(member, taken), kinds[member]))
                 taken.add(added[-1].column.lower())
-            self.fs.publish(f"{self._log}/{len(versions):08d}", _RECORD, json.dumps(added))
+            self.fs.publish_folder(f"{self._log}/{len(versions):08d}", _RECORD, json.dumps(added))
         raise OSError(f"could not record new fields under {self._log}")
 
     @property

@@ -38,18 +38,28 @@ class FileSystem:
 
     def create_text(self, path: str, text: str = "") -> None:
         """Write a small new file. Fails if the file exists."""
-        stream = self._fs.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._create(path, text.encode())
+
+    def publish_file(self, folder: str, suffix: str, content: bytes) -> None:
+        """Add a file with a name of its own to a folder. No reader sees it half written."""
+        name = f"part-{uuid.uuid4().hex}{suffix}"
+        self._create(f"{folder}/.{name}", content)
+        if not self._fs.rename(self._path(f"{folder}/.{name}"), self._path(f"{folder}/{name}")):
+            raise OSError(f"could not add a file to {folder}")
 
-    def publish(self, folder: str, name: str, text: str) -> None:
+    def publish_folder(self, folder: str, name: str, text: str) -> None:
         """Make a folder appear with one complete file in it. Of rival writers, the first wins."""
         draft = f"{folder.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         self.create_text(f"{draft}/{name}", text)
         self._fs.rename(self._path(draft), self._path(folder))
 
+    def _create(self, path: str, content: bytes) -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     @contextmanager
     def own_folder(self, path: str, *, keep_on_error: bool = False) -> Iterator[str]:
         """Make a folder that did not exist before, and remove it again when the block ends."""

@@ -48,7 +48,7 @@ class Lake:
 
         self.silver = table("silver/device_events", schemas.SILVER, BY_DATE_AND_TENANT, DEVICE_AND_TIME)
         self.quarantine = table("silver/quarantine", schemas.QUARANTINE, BY_INGEST_DATE)
-        self.change_feed = table("silver/change_feed", schemas.CHANGE_FEED, BY_DATE)
+        self.change_feed = table("silver/change_feed", schemas.CHANGE_FEED, ("_processed_date",))
         self.device_dim = table(
             "silver/device_dim", schemas.DEVICE_DIM, ("tenant_id",), ("device_id", "valid_from")
         )
@@ -80,14 +80,21 @@ class Lake:
         self.changed_partitions = table("ops/changed_partitions", schemas.CHANGED_PARTITIONS)
         self.table_sizes = table("ops/table_sizes", schemas.TABLE_SIZES)
 
+    def declared(self) -> dict[str, Table]:
+        """Every table, written or not, by attribute name."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+
+    def table(self, name: str) -> Table:
+        """The table with this attribute name."""
+        return self.declared()[name]
+
     def tables(self) -> dict[str, Table]:
         """The tables that have been written, by attribute name."""
-        declared = {name: value for name, value in vars(self).items() if isinstance(value, Table)}
-        return {name: table for name, table in declared.items() if self.fs.exists(table.path)}
+        return {name: table for name, table in self.declared().items() if self.fs.exists(table.path)}
 
     def load(self, **contents: DataFrame) -> None:
         """Import existing rows into the tables of these names, side by side."""
-        concurrently(self.spark, lambda name: getattr(self, name).append(contents[name]), contents)
+        concurrently(self.spark, lambda name: self.table(name).append(contents[name]), contents)
 
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of a named stream."""

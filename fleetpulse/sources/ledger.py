@@ -39,7 +39,7 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._entries = Table(spark, path, LEDGER | {"_closes": "boolean"}, ("layer",))
+        self._entries = Table(spark, path, LEDGER | {"_closes": "boolean"})
 
     def read(self) -> DataFrame:
         """One row per attempt, in its current state."""
@@ -61,7 +61,7 @@ class Ledger:
 
     def successes(self, layer: str) -> DataFrame:
         """The successful attempts of a layer."""
-        return self._entries.read({(layer,)}).where(F.col("status") == SUCCESS)
+        return self._entries.read().where((F.col("layer") == layer) & (F.col("status") == SUCCESS))
 
     def last_success(self, layer: str) -> datetime | None:
         """When the latest successful attempt of a layer began."""

@@ -1,4 +1,4 @@
-"""A Hive-partitioned Parquet table, changed only through Spark's own writers.
+"""A Hive-partitioned Parquet table, in which only Spark's own writers replace rows.
 
 Any number of jobs may append to a table at once, but a job that replaces or rewrites partitions
 must be the table's only writer.
@@ -12,14 +12,19 @@ from collections.abc import Callable, Collection, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
+from io import BytesIO
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetpulse.functions.clock import in_utc, utc_now
 from fleetpulse.schemas import Schema, conform, ddl, pick
-from fleetpulse.session import concurrently, literal_rows
+from fleetpulse.session import concurrently, default_option, literal_rows
 from fleetpulse.sources.files import FileSystem
 
 # The values of a table's partition columns; for reading, the leading ones are enough. Sets of
@@ -44,6 +49,9 @@ _SHARED_COMMIT = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# A write costs by the file as well as by the byte. With Spark's default of 1 MB per task, a single
+# task would write the hundreds of small partitions that late events fall in, one after another.
+_MIN_BYTES_PER_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
 class Written(NamedTuple):
@@ -166,8 +174,13 @@ class Table:
             return self._write(rows, "append", options, layout)
 
     def append_values(self, *rows: Mapping) -> None:
-        """Add a few bookkeeping rows."""
-        self.append(literal_rows(self.spark, self.schema, rows), layout=lambda few: few)
+        """Add a few bookkeeping rows to an unpartitioned table, all or none, without a Spark job."""
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned")
+        schema = to_arrow_schema(StructType.fromDDL(ddl(self.schema)))
+        content = BytesIO()
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), content)
+        self.fs.publish_file(self.path, ".parquet", content.getvalue())
 
     def append_missing(self, rows: DataFrame, among: Column, fresh: Mapping[str, Column]) -> Written:
         """Repeat an append that may have been partly or wholly committed.
@@ -242,7 +255,8 @@ class Table:
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.options(**self.fs.write_options(), **options)
-        writer.partitionBy(*self.partition_by).parquet(self.path, mode)
+        with default_option(rows.sparkSession, *_MIN_BYTES_PER_TASK):
+            writer.partitionBy(*self.partition_by).parquet(self.path, mode)
         metrics = seen.get
         return Written(metrics["rows"], set(map(tuple, json.loads(metrics["filled"]))))
 

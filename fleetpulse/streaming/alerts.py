@@ -2,31 +2,44 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import day_of
 from fleetpulse.functions.measures import HEALTHY_SCORE
 from fleetpulse.operators.events import enrich, stream_events
-from fleetpulse.operators.incidents import EPISODE_GAP_SECONDS, merge_runs, storm_alerts
+from fleetpulse.operators.incidents import EPISODE_GAP, merge_runs, storm_alerts
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import DEVICE, DEVICE_INSTANTS
-from fleetpulse.session import cached
 from fleetpulse.sources.lake import Lake
-from fleetpulse.streaming.runner import Feed, MicroBatch, run_stream
+from fleetpulse.sources.scratch import materialized
+from fleetpulse.streaming.runner import Flow, MicroBatch
 
 
-def update_storm_alerts(lake: Lake, batch: MicroBatch) -> int:
+def _reboot_instants(bronze: DataFrame, now: datetime) -> DataFrame:
+    return stream_events(bronze.where("reboot_flag"), now, [*DEVICE_INSTANTS])
+
+
+def _update_storm_alerts(lake: Lake, batch: MicroBatch) -> int:
     """Store the reboots of a micro-batch and derive the alerts of their dates again."""
     lake.reboot_instants.recover()
     lake.storm_alerts.recover()
-    reboots = stream_events(batch.rows.where("reboot_flag"), batch.now, [*DEVICE_INSTANTS])
     # A replay appends its reboots a second time, which does no harm: only distinct ones count.
-    days = lake.reboot_instants.append(batch.tagged(reboots.distinct())).partitions
+    days = lake.reboot_instants.append(batch.tagged(batch.rows.distinct())).partitions
     alerts = storm_alerts(lake.reboot_instants.read(days))
     return lake.storm_alerts.replace(batch.tagged(alerts), ()).rows
 
 
-def update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
+# One alert per device and day, from the micro-batch that brings the fourth reboot.
+STORM_ALERTS = Flow("stream_storm_alerts", _update_storm_alerts, _reboot_instants)
+
+
+def _unhealthy_readings(bronze: DataFrame, now: datetime) -> DataFrame:
+    scored = enrich(clean_rows(bronze, now), now, [*DEVICE_INSTANTS, "health_score"])
+    return scored.where(f"health_score < {HEALTHY_SCORE}")
+
+
+def _update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
     """Merge the unhealthy readings of a micro-batch into the stored runs that they can reach.
 
     Runs are partitioned by their first and last date, so those are known without reading any.
@@ -34,23 +47,21 @@ def update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
     runs, instants = lake.degraded_runs, lake.unhealthy_instants
     runs.recover()
     instants.recover()
-    scored = enrich(clean_rows(batch.rows, batch.now), batch.now, [*DEVICE_INSTANTS, "health_score"])
-    unhealthy = scored.where(F.col("health_score") < HEALTHY_SCORE)
-    reach = [day_of(f"event_timestamp {side} INTERVAL {EPISODE_GAP_SECONDS} SECONDS") for side in "-+"]
-    days = instants.partitions_of(unhealthy.select(F.explode(F.array(*reach)).alias("event_date")))
+    reach = F.array(*(day_of(f"event_timestamp {side} {EPISODE_GAP}") for side in "-+"))
+    days = instants.partitions_of(batch.rows.select(F.explode(reach).alias("event_date")))
     if not days:
         return 0
 
-    earlier = instants.read(days).where(F.col("_batch_id") < batch.id)
+    earlier = instants.read(days).where(f"_batch_id < {batch.id}")
     readings = (
-        unhealthy.groupBy(*DEVICE_INSTANTS)
+        batch.rows.groupBy(*DEVICE_INSTANTS)
         .agg(F.min("health_score").alias("min_health_score"))
         .join(earlier, [*DEVICE_INSTANTS], "left")
         .selectExpr("* EXCEPT (_batch_id)", "_batch_id IS NULL AS is_new")
     )
     touched = {(a, b) for a, b in runs.partitions() if any(a <= day <= b for (day,) in days)}
     stored = runs.read(touched)
-    with cached(readings):
+    with materialized(readings, "readings") as readings:
         if not batch.is_applied_to(stored):
             points = readings.selectExpr(
                 *DEVICE,
@@ -66,12 +77,7 @@ def update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
         return batch.append(instants, readings.where("is_new")).rows
 
 
-def run_storm_alerts(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep one alert per device and day, from the micro-batch that brings the fourth reboot."""
-    return run_stream(lake, "stream_storm_alerts", feed, update_storm_alerts, now)
-
-
-def run_degraded_devices(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep the runs of unhealthy readings current; `incidents.episodes` picks the long ones."""
-    outputs = [lake.degraded_runs]
-    return run_stream(lake, "stream_degraded_devices", feed, update_degraded_runs, now, outputs)
+# The runs of unhealthy readings, of which `incidents.episodes` picks the long ones.
+DEGRADED_RUNS = Flow(
+    "stream_degraded_devices", _update_degraded_runs, _unhealthy_readings, ("degraded_runs",)
+)

@@ -1,15 +1,32 @@
 """The whole streaming path from one call."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
-from fleetpulse.streaming.gold import append_reboots, update_device_days, update_service_level
+from fleetpulse.sources.scratch import materialized
+from fleetpulse.streaming import gold, silver
 from fleetpulse.streaming.ingest import run_stream_ingest
-from fleetpulse.streaming.runner import MicroBatch, bronze_feed, run_stream
-from fleetpulse.streaming.silver import append_events, record_expectations
+from fleetpulse.streaming.runner import Flow, MicroBatch, bronze_feed, run_flow
+
+
+def combined_flow(settings: Settings = DEFAULTS) -> Flow:
+    """The append-only silver table, and after it the expectation counts and three gold tables."""
+    leader = silver.append_flow(settings)
+    followers = (silver.EXPECTATION_METRICS, gold.DEVICE_DAYS, gold.SERVICE_LEVEL, gold.REBOOTS)
+
+    def store(lake: Lake, batch: MicroBatch) -> int:
+        with materialized(batch.rows, "micro-batch") as rows:
+            batch = replace(batch, rows=rows)
+            appended = leader.process(lake, batch)
+            concurrently(lake.spark, lambda flow: flow.process(lake, batch), followers)
+        return appended
+
+    tables = tuple(name for flow in (leader, *followers) for name in flow.tables)
+    return Flow("stream_all", store, tables=tables)
 
 
 def run_stream_all(
@@ -23,19 +40,6 @@ def run_stream_all(
 
     The second stream also carries the rows that the lanes of `dedicated` tenants have stored.
     """
-
-    def update(lake: Lake, batch: MicroBatch) -> int:
-        rows = append_events(lake, batch, strict=settings.fail_on_critical)
-        followers = (record_expectations, update_device_days, update_service_level, append_reboots)
-        concurrently(lake.spark, lambda handle: handle(lake, batch), followers)
-        return rows
-
     run_stream_ingest(lake, landing, now, settings, dedicated=dedicated)
     if lake.ingested_files.exists():
-        outputs = [
-            lake.stream_silver,
-            lake.expectation_metrics,
-            lake.stream_device_days,
-            lake.stream_device_hours,
-        ]
-        run_stream(lake, "stream_all", bronze_feed(lake), update, now, outputs)
+        run_flow(lake, combined_flow(settings), bronze_feed(lake), now)

@@ -8,68 +8,60 @@ from fleetpulse.operators import kpis, rollups
 from fleetpulse.operators.events import stream_events
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Partition, Table
-from fleetpulse.streaming.runner import Feed, MicroBatch, run_stream
+from fleetpulse.streaming.runner import Flow, MicroBatch
 
 
-def _fold(
-    table: Table,
-    rollup: rollups.Rollup,
-    events: DataFrame,
-    batch: MicroBatch,
-    touched: set[Partition] | None = None,
-) -> int:
-    """Add events to a stored rollup. The rewrite is all or nothing, so a replay can tell."""
+def _fold(table: Table, rollup: rollups.Rollup, batch: MicroBatch, touched: set[Partition]) -> int:
+    """Add a micro-batch to a stored rollup. The rewrite is all or nothing, so a replay can tell."""
     table.recover()
-    touched = table.partitions_of(events) if touched is None else touched
     stored = table.read(touched)
     if not touched or batch.is_applied_to(stored):
         return 0
-    return table.rewrite(batch.tagged(rollup.absorb(events, stored)), touched).rows
+    return table.rewrite(batch.tagged(rollup.combine(batch.rows, stored)), touched).rows
 
 
-def update_device_days(lake: Lake, batch: MicroBatch) -> int:
-    """Add a micro-batch to the daily device rollup."""
-    events = stream_events(batch.rows, batch.now)
-    return _fold(lake.stream_device_days, rollups.DEVICE_DAYS, events, batch)
+def _rollup_flow(name: str, table_name: str, rollup: rollups.Rollup) -> Flow:
+    def store(lake: Lake, batch: MicroBatch) -> int:
+        table = lake.table(table_name)
+        return _fold(table, rollup, batch, table.partitions_of(batch.rows))
 
+    def prepare(bronze: DataFrame, now: datetime) -> DataFrame:
+        return rollup.addends(stream_events(bronze, now))
 
-def update_device_windows(lake: Lake, batch: MicroBatch) -> int:
-    """Add a micro-batch to the five-minute KPIs, revising old windows for late rows."""
-    events = rollups.with_window(stream_events(batch.rows, batch.now))
-    return _fold(lake.device_kpis_5min, rollups.DEVICE_WINDOWS, events, batch)
+    return Flow(name, store, prepare, (table_name,))
 
 
-def update_service_level(lake: Lake, batch: MicroBatch) -> int:
+# The daily device rollup, and the five-minute KPIs, whose old windows late rows revise.
+DEVICE_DAYS = _rollup_flow("stream_device_days", "stream_device_days", rollups.DEVICE_DAYS)
+DEVICE_WINDOWS = _rollup_flow("stream_device_windows", "device_kpis_5min", rollups.DEVICE_WINDOWS)
+
+
+def _hourly_signals(bronze: DataFrame, now: datetime) -> DataFrame:
+    return rollups.DEVICE_HOURS.addends(stream_events(bronze, now))
+
+
+def _update_service_level(lake: Lake, batch: MicroBatch) -> int:
     """Add a micro-batch to each device's hourly signal, and recount the healthy devices."""
-    events = stream_events(batch.rows, batch.now)
     gold, hours = lake.stream_sla_hourly, lake.stream_device_hours
-    touched = gold.partitions_of(events)
+    touched = gold.partitions_of(batch.rows)
     days = {(day,) for day, _ in touched}
-    _fold(hours, rollups.DEVICE_HOURS, events, batch, days)
+    _fold(hours, rollups.DEVICE_HOURS, batch, days)
     gold.recover()
     levels = rollups.signal_service_level(hours.read(days).where(gold.within(touched)))
     return gold.replace(batch.tagged(levels), touched).rows
 
 
-def append_reboots(lake: Lake, batch: MicroBatch) -> int:
-    """Append the reboots of a micro-batch to the reboot feed."""
-    reboots = kpis.reboot_events(stream_events(batch.rows, batch.now))
-    return batch.append(lake.stream_reboot_events, reboots).rows
+SERVICE_LEVEL = Flow(
+    "stream_service_level", _update_service_level, _hourly_signals, ("stream_device_hours",)
+)
 
 
-def run_device_days(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep the daily device rollup current."""
-    outputs = [lake.stream_device_days]
-    return run_stream(lake, "stream_device_days", feed, update_device_days, now, outputs)
+def _reboots(bronze: DataFrame, now: datetime) -> DataFrame:
+    return kpis.reboot_events(stream_events(bronze, now, kpis.REBOOT_COLUMNS))
 
 
-def run_service_level(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep the hourly service level current."""
-    outputs = [lake.stream_device_hours]
-    return run_stream(lake, "stream_service_level", feed, update_service_level, now, outputs)
+def _append_reboots(lake: Lake, batch: MicroBatch) -> int:
+    return batch.append(lake.stream_reboot_events, batch.rows).rows
 
 
-def run_device_windows(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep the five-minute device KPIs current."""
-    outputs = [lake.device_kpis_5min]
-    return run_stream(lake, "stream_device_windows", feed, update_device_windows, now, outputs)
+REBOOTS = Flow("stream_reboots", _append_reboots, _reboots, ("stream_reboot_events",))

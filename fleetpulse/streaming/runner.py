@@ -1,6 +1,6 @@
 """Running a stream until it has caught up, and storing each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant
 from fleetpulse.schemas import INGESTED_FILES, ddl
-from fleetpulse.session import cached
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Table, Written
 
@@ -28,11 +27,11 @@ class MicroBatch:
 
     def tagged(self, rows: DataFrame) -> DataFrame:
         """Mark rows as written by this micro-batch."""
-        return rows.withColumn("_batch_id", F.lit(self.id).cast("bigint"))
+        return rows.withColumn("_batch_id", F.expr(f"{self.id}L"))
 
     def is_applied_to(self, stored: DataFrame) -> bool:
         """Whether an earlier attempt has already rewritten these stored rows."""
-        return self.may_be_replay and not stored.where(F.col("_batch_id") == self.id).isEmpty()
+        return self.may_be_replay and not stored.where(f"_batch_id = {self.id}").isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Append rows, leaving out what an earlier attempt at this micro-batch has stored."""
@@ -47,12 +46,28 @@ class MicroBatch:
 Handler = Callable[[Lake, MicroBatch], int]
 
 
+@dataclass(frozen=True)
+class Flow:
+    """A streaming job on bronze rows. Its name is that of its checkpoint and its ledger layer."""
+
+    name: str
+    store: Handler
+    # Filters and projects bronze rows inside the stream, so that only what `store` needs is read.
+    prepare: Callable[[DataFrame, datetime], DataFrame] = lambda bronze, now: bronze
+    # The lake's tables that would count rows twice if the stream began again from the start.
+    tables: tuple[str, ...] = ()
+
+    def process(self, lake: Lake, bronze: MicroBatch) -> int:
+        """Prepare and store a micro-batch of bronze rows."""
+        return self.store(lake, replace(bronze, rows=self.prepare(bronze.rows, bronze.now)))
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A stream, and how to get from one of its micro-batches to bronze rows."""
+    """A stream of bronze rows, or of entries that `rows_of` turns into bronze rows."""
 
     stream: DataFrame
-    rows_of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows_of: Callable[[DataFrame], DataFrame] | None = None
 
 
 def bronze_feed(lake: Lake, loads_per_batch: int = 24) -> Feed:
@@ -81,8 +96,9 @@ def drain(lake: Lake, stream: DataFrame, checkpoint: str, handle: Handler, now:
     written, failures = [], []
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        batch = MicroBatch(rows, batch_id, now, may_be_replay=str(batch_id) in interrupted)
         try:
-            written.append(handle(lake, MicroBatch(rows, batch_id, now, str(batch_id) in interrupted)))
+            written.append(handle(lake, batch))
         except Exception as error:
             failures.append(error)
             raise
@@ -97,22 +113,20 @@ def drain(lake: Lake, stream: DataFrame, checkpoint: str, handle: Handler, now:
     return sum(written)
 
 
-def run_stream(
-    lake: Lake, name: str, feed: Feed, handle: Handler, now: datetime, outputs: Sequence[Table] = ()
-) -> int:
-    """Run a named stream of bronze rows from its checkpoint, under an entry in the ledger.
-
-    `outputs` are tables that would count rows twice if the stream began again from the start.
-    """
-    checkpoint = lake.checkpoint(name)
+def run_flow(lake: Lake, flow: Flow, feed: Feed, now: datetime) -> int:
+    """Let a flow catch up from its checkpoint, under a ledger entry; return the rows written."""
+    checkpoint = lake.checkpoint(flow.name)
 
-    def on_rows(lake: Lake, batch: MicroBatch) -> int:
-        with cached(feed.rows_of(batch.rows)) as rows:
-            return handle(lake, replace(batch, rows=rows))
+    def on_entries(lake: Lake, entries: MicroBatch) -> int:
+        return flow.process(lake, replace(entries, rows=feed.rows_of(entries.rows)))
 
-    with lake.ledger.attempt(name) as attempt:
-        filled = [table.path for table in outputs if table.exists()]
+    with lake.ledger.attempt(flow.name) as attempt:
+        filled = [name for name in flow.tables if lake.table(name).exists()]
         if filled and not lake.fs.exists(checkpoint):
-            raise RuntimeError(f"stream {name} has no checkpoint, but its tables exist: {filled}")
-        attempt.row_count = drain(lake, feed.stream, checkpoint, on_rows, now)
+            raise RuntimeError(f"{flow.name} has no checkpoint, but its tables exist: {filled}")
+        if feed.rows_of:
+            stream, handle = feed.stream, on_entries
+        else:
+            stream, handle = flow.prepare(feed.stream, now), flow.store
+        attempt.row_count = drain(lake, stream, checkpoint, handle, now)
     return attempt.row_count

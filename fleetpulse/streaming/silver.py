@@ -3,6 +3,7 @@
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
@@ -11,36 +12,64 @@ from fleetpulse.operators.events import EVENT_KEY, stream_events
 from fleetpulse.operators.quality import clean_rows, expectation_counts, quarantined_rows, tally
 from fleetpulse.plans.silver import load_rows, refuse_if_critical
 from fleetpulse.schemas import BRONZE
-from fleetpulse.session import concurrently
+from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
-from fleetpulse.streaming.runner import Feed, MicroBatch, run_stream
+from fleetpulse.streaming.runner import Flow, MicroBatch
 
 
-def record_expectations(lake: Lake, batch: MicroBatch) -> int:
+def _record_expectations(lake: Lake, batch: MicroBatch) -> int:
     """Store how many rows of the micro-batch passed and failed each expectation."""
     return batch.append(lake.expectation_metrics, expectation_counts(batch.rows, batch.now)).rows
 
 
-def append_events(lake: Lake, batch: MicroBatch, strict: bool = False) -> int:
+EXPECTATION_METRICS = Flow(
+    "stream_expectations", _record_expectations, tables=("expectation_metrics",)
+)
+
+
+def _append_events(lake: Lake, batch: MicroBatch, strict: bool) -> int:
+    bronze, now = batch.rows, batch.now
+    if strict:
+        refuse_if_critical(bronze.agg(*tally(now, EXPECTATIONS)).first(), EXPECTATIONS)
+    critical = quarantined_rows(bronze, now, of_severity(EXPECTATIONS, Severity.CRITICAL))
+    kept, _ = together(
+        lake.spark,
+        lambda: batch.append(lake.stream_silver, stream_events(bronze, now)),
+        lambda: batch.append(lake.critical_rows, critical),
+    )
+    return kept.rows
+
+
+def append_flow(settings: Settings = DEFAULTS) -> Flow:
     """Append the rows that meet the expectations, enriched, and set critical rows aside.
 
-    In `strict` mode a critical row stops the stream before anything of its batch is stored.
+    Nothing is deduplicated, and no row is late. With `fail_on_critical`, a critical row stops the
+    stream before anything of its micro-batch is stored.
     """
-    if strict:
-        refuse_if_critical(batch.rows.agg(*tally(batch.now, EXPECTATIONS)).first(), EXPECTATIONS)
-    critical = quarantined_rows(batch.rows, batch.now, of_severity(EXPECTATIONS, Severity.CRITICAL))
-    targets = [(lake.stream_silver, stream_events(batch.rows, batch.now)), (lake.critical_rows, critical)]
-    return concurrently(lake.spark, lambda target: batch.append(*target), targets)[0].rows
+    store = partial(_append_events, strict=settings.fail_on_critical)
+    return Flow("stream_silver", store, tables=("stream_silver", "critical_rows"))
+
+
+def upsert_flow(settings: Settings = DEFAULTS) -> Flow:
+    """Do the work of the silver job on each micro-batch. Batches may come in any order."""
+
+    def merge(lake: Lake, batch: MicroBatch) -> int:
+        load = load_rows(lake, batch.rows, batch.now, settings, repeat=batch.may_be_replay)
+        return load.rows_inserted + load.rows_updated
+
+    return Flow("stream_upsert", merge, tables=("silver", "quarantine"))
 
 
-def append_first_deliveries(lake: Lake, batch: MicroBatch) -> int:
-    """Append the earliest clean delivery of each event that the output does not have yet."""
+def _identified_clean_rows(bronze: DataFrame, now: datetime) -> DataFrame:
+    return clean_rows(bronze, now).where("event_id IS NOT NULL")
+
+
+def _append_first_deliveries(lake: Lake, batch: MicroBatch) -> int:
+    """Append the earliest delivery of each event that the output, the only state, still lacks."""
     others = [name for name in BRONZE if name not in (*EVENT_KEY, "_ingest_timestamp")]
     earliest = (
-        clean_rows(batch.rows, batch.now)
-        .where("event_id IS NOT NULL")
-        .groupBy(*EVENT_KEY)
+        batch.rows.groupBy(*EVENT_KEY)
         .agg(F.min(F.struct("_ingest_timestamp", *others)).alias("first"))
         .select(*EVENT_KEY, "first.*")
     )
@@ -54,28 +83,4 @@ def append_first_deliveries(lake: Lake, batch: MicroBatch) -> int:
         return output.append(batch.tagged(candidates.join(known, [*EVENT_KEY], "left_anti"))).rows
 
 
-def run_stream_silver(lake: Lake, feed: Feed, now: datetime, settings: Settings = DEFAULTS) -> int:
-    """Keep the append-only silver table current. Nothing is deduplicated, and no row is late."""
-    handle = partial(append_events, strict=settings.fail_on_critical)
-    return run_stream(lake, "stream_silver", feed, handle, now, [lake.stream_silver])
-
-
-def run_expectation_metrics(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Keep the table of expectation counts current, with one set of rows per micro-batch."""
-    outputs = [lake.expectation_metrics]
-    return run_stream(lake, "stream_expectations", feed, record_expectations, now, outputs)
-
-
-def run_stream_upsert(lake: Lake, feed: Feed, now: datetime, settings: Settings = DEFAULTS) -> int:
-    """Do the work of the silver job on each micro-batch. Batches may come in any order."""
-
-    def merge(lake: Lake, batch: MicroBatch) -> int:
-        load = load_rows(lake, batch.rows, now, settings, repeat=batch.may_be_replay)
-        return load.rows_inserted + load.rows_updated
-
-    return run_stream(lake, "stream_upsert", feed, merge, now, [lake.silver, lake.quarantine])
-
-
-def run_stream_dedupe(lake: Lake, feed: Feed, now: datetime) -> int:
-    """Pass each event on once, for append-only consumers. The output is the only state."""
-    return run_stream(lake, "stream_dedupe", feed, append_first_deliveries, now)
+FIRST_DELIVERIES = Flow("stream_dedupe", _append_first_deliveries, _identified_clean_rows)
