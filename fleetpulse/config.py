@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -12,6 +12,10 @@ from fleetpulse.operators.quality import RateLimits
 from fleetpulse.operators.storage import SUPERSEDED_RETENTION_HOURS
 
 
+class ConfigError(ValueError):
+    """A configuration cannot be used as it is written."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """How the jobs behave."""
@@ -24,6 +28,8 @@ class Settings:
     quarantine_enabled: bool = True
     rate_limits: RateLimits = RateLimits()
     change_feed: bool = False
+    # Whether the gold job also keeps the daily summaries behind the weekly network report.
+    network_sketches: bool = False
     optimize_after_load: bool = False
     superseded_retention_hours: int = SUPERSEDED_RETENTION_HOURS
 
@@ -31,6 +37,20 @@ class Settings:
 DEFAULTS = Settings()
 
 
+@dataclass(frozen=True)
+class Tenant:
+    """A registered provider and what has been agreed with it."""
+
+    tenant_id: str
+    tenant_name: str | None = None
+    sla_minutes: int | None = None
+    retention_days: int | None = None
+    # Whether the tenant's landing folder has an ingest stream of its own.
+    dedicated_stream: bool = False
+    # The groups that may read the tenant's rows.
+    reader_groups: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Config:
     """Where a deployment keeps its data, and how it runs."""
@@ -40,16 +60,24 @@ class Config:
     master: str | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
     settings: Settings = DEFAULTS
-    # Tenants whose landing folder has an ingest stream of its own.
-    dedicated_tenants: tuple[str, ...] = ()
+    tenants: Sequence[Tenant] = ()
     log_level: str = "INFO"
 
+    @property
+    def dedicated_tenants(self) -> tuple[str, ...]:
+        """The tenants that the shared ingest stream leaves alone."""
+        return tuple(tenant.tenant_id for tenant in self.tenants if tenant.dedicated_stream)
+
 
 class _EnvLoader(yaml.SafeLoader):
     """Fills in `${NAME}` and `${NAME:-fallback}` from the environment as it reads text values."""
 
-    def expanded(self, node: yaml.ScalarNode) -> str:
-        return re.sub(r"\$\{(.+?)\}", lambda found: _from_environment(found[1]), node.value)
+    def expanded(self, node: yaml.ScalarNode) -> object:
+        text = re.sub(r"\$\{(.+?)\}", lambda found: _from_environment(found[1]), node.value)
+        # Without quotes, a filled-in `false` or `500` means what it would have meant in the file.
+        if node.style is None and re.fullmatch(r"true|false|\d+(\.\d+)?", text, re.IGNORECASE):
+            return yaml.safe_load(text)
+        return text
 
 
 _EnvLoader.add_constructor("tag:yaml.org,2002:str", _EnvLoader.expanded)
@@ -58,16 +86,20 @@ _EnvLoader.add_constructor("tag:yaml.org,2002:str", _EnvLoader.expanded)
 def _from_environment(placeholder: str) -> str:
     name, has_fallback, fallback = placeholder.partition(":-")
     if name not in os.environ and not has_fallback:
-        raise ValueError(f"the configuration needs the environment variable {name}")
+        raise ConfigError(f"the configuration needs the environment variable {name}")
     return os.environ.get(name, fallback)
 
 
 def load_config(path: str | Path) -> Config:
     """Read a configuration. An unknown key is an error, so that a typo cannot go unnoticed."""
-    values = yaml.load(Path(path).read_text(encoding="utf-8"), _EnvLoader)
-    settings = values.pop("settings", {})
-    limits = RateLimits(**settings.pop("rate_limits", {}))
-    dedicated = tuple(map(str, values.pop("dedicated_tenants", ())))
-    return Config(
-        **values, settings=Settings(**settings, rate_limits=limits), dedicated_tenants=dedicated
-    )
+    try:
+        values = dict(yaml.load(Path(path).read_text(encoding="utf-8"), _EnvLoader))
+        settings = dict(values.pop("settings", {}))
+        limits = RateLimits(**settings.pop("rate_limits", {}))
+        tenants = tuple(Tenant(**tenant) for tenant in values.pop("tenants", ()))
+        config = Config(**values, settings=Settings(**settings, rate_limits=limits), tenants=tenants)
+    except (OSError, TypeError, ValueError, yaml.YAMLError) as error:
+        raise ConfigError(f"{path}: {error}") from error
+    if len({tenant.tenant_id for tenant in tenants}) < len(tenants):
+        raise ConfigError(f"{path}: a tenant is listed twice")
+    return config

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import day_number
 from fleetpulse.functions.stats import finite
 from fleetpulse.schemas import DEVICE
+from fleetpulse.sources.scratch import materialize
 
 LABEL = "rebooted_next_day"
 HISTORY_DAYS = 14
@@ -79,3 +81,13 @@ def fit(examples: DataFrame) -> RiskModel:
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(training)
     weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
     return RiskModel(base_rate, model.intercept, weights, means)
+
+
+def risks(device_days: DataFrame, first_scored: date) -> DataFrame:
+    """Learn from the days before `first_scored`, and give the others their `risk` and their label."""
+    days = materialize(with_features(device_days), "examples")
+    # The day just before is left out, because its label lies among the scored days.
+    earlier = F.col("event_date") < (first_scored - timedelta(days=1)).isoformat()
+    model = fit(days.where(earlier & F.col(LABEL).isNotNull()))
+    scored = days.where(F.col("event_date") >= first_scored.isoformat())
+    return scored.select(*DEVICE, "event_date", LABEL, model.risk().alias("risk"))

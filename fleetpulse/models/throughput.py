@@ -8,15 +8,17 @@ the model is meant to expose do not pull them down.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.clock import instant
 from fleetpulse.functions.stats import finite
 from fleetpulse.operators.joins import skew_safe_join
-from fleetpulse.schemas import DEVICE
+from fleetpulse.schemas import DEVICE, REQUIRED_MEMBERS
 from fleetpulse.sources.scratch import materialize
 
 # Each condition with the range outside which a reading is treated as missing.
@@ -28,7 +30,7 @@ CONDITIONS = {
     "channel_utilization_pct_2g": (0, 100),
     "channel_utilization_pct_5g": (0, 100),
 }
-EVENT_COLUMNS = (*DEVICE, "throughput_mbps_down", *CONDITIONS)
+EVENT_COLUMNS = (*REQUIRED_MEMBERS, "throughput_mbps_down", *CONDITIONS)
 REGULARIZATION = 1e-3
 MEDIAN_ACCURACY = 200
 
@@ -81,3 +83,11 @@ def fit(events: DataFrame) -> ThroughputModel:
     )
     model = LinearRegression(solver="normal", regParam=REGULARIZATION).fit(training)
     return ThroughputModel(profiles, fleet, dict(zip(CONDITIONS, model.coefficients.toArray().tolist())))
+
+
+def expected_rates(events: DataFrame, first_scored: datetime) -> DataFrame:
+    """Learn from the events before `first_scored`; give the later rates their `expected_mbps`."""
+    rates = materialize(events.where("throughput_mbps_down IS NOT NULL"), "rates")
+    scored = F.col("event_timestamp") >= instant(first_scored)
+    predicted = fit(rates.where(~scored)).predict(rates.where(scored))
+    return predicted.select(*REQUIRED_MEMBERS, "throughput_mbps_down", "expected_mbps")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.timeline import as_of_join, greatest_covering, running
 from fleetpulse.schemas import DEVICE, DEVICE_ATTRIBUTES, DEVICE_DIM
+from fleetpulse.sources.scratch import materialize
 
 # The event columns that the dimension is built from.
 EVENT_COLUMNS = (*DEVICE, "event_timestamp", "event_id", *DEVICE_ATTRIBUTES)
@@ -178,3 +179,26 @@ def audit(dimension: DataFrame) -> DataFrame:
         )
         .where("open_rows != 1 OR inverted_rows > 0 OR overlapping_rows > 0")
     )
+
+
+def repaired(versions: DataFrame) -> DataFrame:
+    """Sound histories for the devices in `versions`, such as those that `audit` has found.
+
+    Each time keeps the attributes that `with_attributes_at_event_time` gave it. Empty periods go,
+    overlapping ones are cut, and a device's last version is left open.
+    """
+    turns = materialize(version_timeline(versions), "turns")
+    previous = {"previous": (F.max, F.struct("since", "version"))}
+    steps = running(turns, DEVICE, "since", previous, inclusive=False).where(
+        "version IS DISTINCT FROM previous.version"
+    )
+    following = {
+        "next_step": (F.min, F.col("since")),
+        "next_version": (F.min, F.expr("if(version IS NULL, NULL, since)")),
+    }
+    openings = (
+        running(steps.drop("previous"), DEVICE, "since", following, inclusive=False, backward=True)
+        .where("version IS NOT NULL")
+        .selectExpr("*", "since AS event_timestamp", *(f"version.{a}" for a in DEVICE_ATTRIBUTES))
+    )
+    return _as_versions(openings, F.expr("if(next_version IS NULL, NULL, next_step)"))

@@ -7,6 +7,7 @@ from fleetpulse.functions.clock import time_slot
 from fleetpulse.operators.graph import connected_components
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.monitoring import STORM_REBOOTS
+from fleetpulse.operators.timeline import running
 from fleetpulse.schemas import DEVICE, DEVICE_INSTANTS, EPISODES, REBOOT_STORM_ALERTS
 from fleetpulse.sources.scratch import materialize
 
@@ -14,6 +15,8 @@ from fleetpulse.sources.scratch import materialize
 EPISODE_GAP_SECONDS = 300
 EPISODE_GAP = f"INTERVAL {EPISODE_GAP_SECONDS} SECONDS"
 EPISODE_MIN_READINGS = 3
+# The event columns that `unflagged_restarts` reads.
+UPTIME_COLUMNS = (*DEVICE, "event_timestamp", "uptime_seconds", "reboot_flag")
 
 
 def storm_alerts(reboots: DataFrame) -> DataFrame:
@@ -35,6 +38,28 @@ def storm_alerts(reboots: DataFrame) -> DataFrame:
     return totals.join(onsets, day).select(*REBOOT_STORM_ALERTS)
 
 
+def unflagged_restarts(events: DataFrame) -> DataFrame:
+    """The restarts that no event flags, and that the reboot KPIs therefore miss.
+
+    A device has restarted when its uptime is shorter than the time since its previous reading.
+    """
+    readings = events.groupBy("event_timestamp", *DEVICE).agg(
+        F.expr("min(uptime_seconds) FILTER (WHERE uptime_seconds >= 0) AS uptime_seconds"),
+        F.expr("bool_or(reboot_flag) IS TRUE AS flagged"),
+    )
+    previous = {"previous_reading_at": (F.max, F.col("event_timestamp"))}
+    return (
+        running(readings, DEVICE, "event_timestamp", previous, inclusive=False)
+        .where("NOT flagged AND uptime_seconds < bigint(event_timestamp - previous_reading_at)")
+        .selectExpr(
+            *DEVICE,
+            "previous_reading_at",
+            "event_timestamp - INTERVAL 1 SECOND * uptime_seconds AS restarted_at",
+            "event_timestamp AS noticed_at",
+        )
+    )
+
+
 def _fused(runs: DataFrame, *keys) -> DataFrame:
     return (
         runs.groupBy(*DEVICE, *keys)

@@ -77,6 +77,36 @@ def layer_counts(
     )
 
 
+def gold_differences(silver: DataFrame, device_days: DataFrame) -> DataFrame:
+    """The partitions in which stored daily device health lags stored silver, with the `finding`.
+
+    Gold is `missing` or `orphaned` where only one side has rows, `miscounted` where the numbers of
+    events differ, and `outdated` where they agree but silver was written later.
+    """
+    sides = silver.selectExpr(
+        "event_date", "tenant_id", "1L AS in_silver", "_processed_timestamp AS silver_at"
+    ).unionByName(
+        device_days.selectExpr(
+            "event_date", "tenant_id", "event_count AS in_gold", "_processed_timestamp AS gold_at"
+        ),
+        allowMissingColumns=True,
+    )
+    finding = """CASE WHEN gold_events = 0 THEN 'missing'
+                      WHEN silver_events = 0 THEN 'orphaned'
+                      WHEN silver_events != gold_events THEN 'miscounted'
+                      WHEN is_older THEN 'outdated' END AS finding"""
+    return (
+        sides.groupBy("event_date", "tenant_id")
+        .agg(
+            F.expr("coalesce(sum(in_silver), 0) AS silver_events"),
+            F.expr("coalesce(sum(in_gold), 0) AS gold_events"),
+            F.expr("min(gold_at) < max(silver_at) AS is_older"),
+        )
+        .selectExpr("event_date", "tenant_id", "silver_events", "gold_events", finding)
+        .where("finding IS NOT NULL")
+    )
+
+
 def late_arrivals(bronze: DataFrame, now: datetime) -> DataFrame:
     """Per tenant and event date, the clean rows that came after that day had ended."""
     day = ["tenant_id", "event_date"]

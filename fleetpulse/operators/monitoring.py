@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import day_number, epoch_seconds, instant
+from fleetpulse.functions.clock import day_number, epoch_seconds, instant, instant_sql, time_slot
 from fleetpulse.functions.stats import percent, percentiles
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.schemas import DEVICE
@@ -15,6 +15,12 @@ STORM_REBOOTS = 3
 # A day is a drop if it is below this fraction of a baseline of at least so many days.
 DROP_RATIO = 0.5
 MIN_BASELINE_DAYS = 3
+# Bronze is loaded every hour, so a pause longer than this is no ordinary delay.
+MAX_INGEST_PAUSE_HOURS = 3
+# A device counts as silent after this long without an event.
+SILENT_AFTER_HOURS = 48
+# The service level is breached while fewer than this percentage of devices are healthy.
+HEALTHY_PCT_TARGET = 50.0
 
 
 # ---- On bronze
@@ -59,6 +65,26 @@ def tenant_share(bronze: DataFrame) -> DataFrame:
     )
 
 
+def ingest_gaps(bronze: DataFrame, now: datetime, hours: int = MAX_INGEST_PAUSE_HOURS) -> DataFrame:
+    """The times when bronze got nothing from a tenant for more than `hours`, up to `now`.
+
+    `rows_after` is the size of the batch that ended a gap: a large one means a flushed backlog.
+    """
+    in_order = Window.partitionBy("tenant_id").orderBy("gap_start")
+    return (
+        bronze.groupBy("tenant_id", F.col("_ingest_timestamp").alias("gap_start"))
+        .count()
+        .select(
+            "tenant_id",
+            "gap_start",
+            F.lead("gap_start").over(in_order).alias("gap_end"),
+            F.lead("count").over(in_order).alias("rows_after"),
+        )
+        .selectExpr("*", f"bigint(coalesce(gap_end, {instant_sql(now)}) - gap_start) AS gap_sec")
+        .where(f"gap_sec > {hours * 3600}")
+    )
+
+
 # ---- On clean events
 
 
@@ -101,6 +127,24 @@ def device_coverage(events: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
+def silent_devices(events: DataFrame, now: datetime, hours: int = SILENT_AFTER_HOURS) -> DataFrame:
+    """The devices without an event for more than `hours`, and how they fared at their last one."""
+    last = "max(struct(event_timestamp, health_score, firmware_version)) AS last"
+    return (
+        events.groupBy(*DEVICE)
+        .agg(F.expr(last), F.expr("count(*) AS event_count"))
+        .selectExpr(
+            *DEVICE,
+            "last.event_timestamp AS last_seen",
+            f"bigint({instant_sql(now)} - last.event_timestamp) AS silent_sec",
+            "last.health_score AS last_health_score",
+            "last.firmware_version AS last_firmware_version",
+            "event_count",
+        )
+        .where(f"silent_sec > {hours * 3600}")
+    )
+
+
 def signal_distribution(events: DataFrame) -> DataFrame:
     """Events per tenant and signal quality bucket."""
     return events.groupBy("tenant_id", "signal_quality_bucket").agg(F.expr("count(*) AS event_count"))
@@ -178,3 +222,23 @@ def sla_listing(sla_hours: DataFrame) -> DataFrame:
     """Hourly service levels numbered in time order within each tenant."""
     in_time_order = Window.partitionBy("tenant_id").orderBy("event_date", "event_hour")
     return sla_hours.select(F.row_number().over(in_time_order).alias("row_no"), "*")
+
+
+def sla_breaches(sla_hours: DataFrame, target_pct: float = HEALTHY_PCT_TARGET) -> DataFrame:
+    """One row per run of consecutive hours in which a tenant missed the service level target."""
+    in_time_order = Window.partitionBy("tenant_id").orderBy("hour")
+    return (
+        sla_hours.where(F.col("healthy_device_pct") < target_pct)
+        .withColumn("hour", F.expr("to_timestamp_ntz(event_date) + make_dt_interval(0, event_hour)"))
+        # Within a run, hours and their positions grow in step.
+        .withColumn("run", time_slot("hour", 3600) - F.row_number().over(in_time_order))
+        .groupBy("tenant_id", "run")
+        .agg(
+            F.expr("min(hour) AS breach_start"),
+            F.expr("max(hour) + INTERVAL 1 HOUR AS breach_end"),
+            F.expr("count(*) AS breach_hours"),
+            F.expr("min(healthy_device_pct) AS worst_healthy_pct"),
+            F.expr("sum(active_devices - healthy_devices) AS unhealthy_device_hours"),
+        )
+        .drop("run")
+    )

@@ -42,11 +42,11 @@ class Rollup:
         sums = {f"_{name}_sum": "double" for name in self.means}
         return {**self.published, **sums, **{f"_{name}_count": "bigint" for name in self.means}}
 
-    def addends(self, events: DataFrame) -> DataFrame:
-        """What each event contributes to its group. Works on streams too."""
+    def addends(self, events: DataFrame, *kept: str) -> DataFrame:
+        """What each event contributes to its group, beside the `kept` columns. Works on streams."""
         keys = (f"{self.derived_keys.get(name, name)} AS {name}" for name in self.keys)
         values = (f"{value} AS {name}" for name, value in {**self._sums, **self.peaks}.items())
-        return events.selectExpr(*keys, *values)
+        return events.selectExpr(*keys, *values, *kept)
 
     def combine(self, addends: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The rollup of `addends` together with all that the rollup `earlier` has seen."""

@@ -14,12 +14,23 @@ TARGET_FILE_BYTES = 128 * MIB
 SUPERSEDED_RETENTION_HOURS = 168
 
 
+def _past_retention(now: datetime, retention_hours: int) -> str:
+    return f"removed_at < {instant_sql(now - timedelta(hours=retention_hours))}"
+
+
+def reclaimable(
+    listing: DataFrame, now: datetime, retention_hours: int = SUPERSEDED_RETENTION_HOURS
+) -> DataFrame:
+    """The files that were superseded longer ago than the retention."""
+    return listing.where(_past_retention(now, retention_hours))
+
+
 def table_sizes(
     listing: DataFrame, now: datetime, retention_hours: int = SUPERSEDED_RETENTION_HOURS
 ) -> DataFrame:
     """Per table: its live files, and the bytes of superseded files that are past retention."""
     live = "FILTER (WHERE removed_at IS NULL)"
-    expired = f"FILTER (WHERE removed_at < {instant_sql(now - timedelta(hours=retention_hours))})"
+    expired = f"FILTER (WHERE {_past_retention(now, retention_hours)})"
     return (
         listing.groupBy("table_name")
         .agg(

@@ -4,10 +4,10 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.operators.events import enrich, silver_events_since
+from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.plans.gold import run_gold
@@ -18,11 +18,6 @@ from fleetpulse.sources.table import Partition
 LAYERS = ("silver", "gold")
 
 
-def of_tenant(rows: DataFrame, tenant: str | None) -> DataFrame:
-    """One tenant's rows, or all of them."""
-    return rows if tenant is None else rows.where(F.col("tenant_id") == tenant)
-
-
 def run_backfill(
     lake: Lake,
     dates: DateRange,

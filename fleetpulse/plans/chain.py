@@ -20,7 +20,7 @@ def run_all(
     """Run bronze, silver and gold. A stage that fails raises, so the later ones do not start.
 
     Each stage works out from stored state what is left to do; to recover, just run again. New
-    rows are stamped with `ingest_time`, by default `now`, which must grow from run to run.
+    rows are stamped with `ingest_time`, by default `now`.
     """
     run_bronze(lake, landing, ingest_time or now, settings)
     run_silver(lake, now, settings)

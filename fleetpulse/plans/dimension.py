@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import TICK, day_of, instant
 from fleetpulse.operators import dimension
 from fleetpulse.operators.events import latest_deliveries
+from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import clean_rows
+from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
+from fleetpulse.sources.table import Partition
 
 LAYER = "device_dim"
 
@@ -22,6 +25,12 @@ def merge_devices(lake: Lake, events: DataFrame) -> int:
         return _merge(lake, source)
 
 
+def _tenants_and_devices(devices: DataFrame) -> tuple[set[Partition], int]:
+    """The partitions of the dimension that hold these devices, and their number."""
+    per_tenant = dict(devices.groupBy("tenant_id").count().collect())
+    return {(tenant,) for tenant in per_tenant}, sum(per_tenant.values())
+
+
 def _merge(lake: Lake, source: DataFrame, batch_id: str | None = None) -> int:
     """Versions are closed and opened in one rewrite, of those tenants only that have a change."""
     table = lake.device_dim
@@ -29,12 +38,10 @@ def _merge(lake: Lake, source: DataFrame, batch_id: str | None = None) -> int:
         table.recover()
         stored = table.read()
         with materialized(dimension.effective_changes(stored, source), "changes") as changes:
-            per_tenant = dict(changes.groupBy("tenant_id").count().collect())
-            touched = {(tenant,) for tenant in per_tenant}
+            touched, attempt.row_count = _tenants_and_devices(changes)
             if touched:
                 merged = dimension.apply_changes(stored.where(table.within(touched)), changes)
                 table.rewrite(merged, touched)
-        attempt.row_count = sum(per_tenant.values())
     return attempt.row_count
 
 
@@ -68,3 +75,17 @@ def run_nightly_merges(
             _merge(lake, sources.where(F.col("day") == day), batch_id)
             for batch_id, day in nights.items()
         )
+
+
+def repair_dimension(lake: Lake) -> int:
+    """Replace the broken histories by sound ones, and return the number of devices repaired."""
+    table = lake.device_dim
+    with lake.ledger.attempt("device_dim_repair") as attempt:
+        table.recover()
+        with materialized(dimension.audit(table.read()).select(*DEVICE), "broken") as broken:
+            touched, attempt.row_count = _tenants_and_devices(broken)
+            if touched:
+                stored = table.read(touched)
+                sound, faulty = (skew_safe_join(stored, broken, DEVICE, how) for how in ("anti", "semi"))
+                table.rewrite(sound.unionByName(dimension.repaired(faulty)), touched)
+    return attempt.row_count

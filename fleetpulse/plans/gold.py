@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators import kpis
+from fleetpulse.operators.lineage import gold_differences
 from fleetpulse.operators.sketches import daily_sketches
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.session import concurrently
@@ -64,12 +65,29 @@ def run_gold(lake: Lake, now: datetime, settings: Settings = DEFAULTS, *, full:
             for name in KPIS:
                 lake.table(name).recover()
             attempt.row_count = sum(concurrently(lake.spark, publish, KPIS))
+            if settings.network_sketches:
+                _refresh_sketches(lake, stale)
     return attempt.row_count
 
 
-def store_sketches(lake: Lake, events: DataFrame, days: Collection[str] = ()) -> int:
+def _refresh_sketches(lake: Lake, stale: set[Partition] | None) -> None:
+    sketches = lake.network_sketches
+    sketches.recover()
+    if stale is None or not sketches.exists():
+        store_sketches(lake, lake.silver.read(), sketches.partitions())
+    else:
+        days = {(day,) for day, _ in stale}
+        store_sketches(lake, lake.silver.read(days), days)
+
+
+def store_sketches(lake: Lake, events: DataFrame, days: Collection[Partition] = ()) -> int:
     """Replace the daily network sketches of `days` and of all dates that `events` have."""
-    return lake.network_sketches.replace(daily_sketches(events), {(day,) for day in days}).rows
+    return lake.network_sketches.replace(daily_sketches(events), days).rows
+
+
+def audit_gold(lake: Lake) -> DataFrame:
+    """The partitions in which gold does not agree with silver, judged on the stored rows alone."""
+    return gold_differences(lake.silver.read(), lake.device_health_daily.read())
 
 
 def control_totals(lake: Lake) -> DataFrame:

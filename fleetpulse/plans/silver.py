@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import quarantined_rows, tally
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.upsert import Upserted, upsert
+from fleetpulse.schemas import SILVER
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 
@@ -47,7 +48,8 @@ class SilverRun(Load):
 
 def refuse_if_critical(counts: Row, rules: Sequence[Rule]) -> None:
     """Raise `CriticalViolation` if a `tally` shows that a CRITICAL rule was broken."""
-    broken = [f"{r.name} ({counts[r.name]})" for r in of_severity(rules, Severity.CRITICAL) if counts[r.name]]
+    critical = (rule.name for rule in of_severity(rules, Severity.CRITICAL))
+    broken = [f"{name} ({counts[name]})" for name in critical if counts[name]]
     if broken:
         raise CriticalViolation(f"critical rules broken: {', '.join(broken)}")
 
@@ -71,21 +73,43 @@ def high_water_mark(lake: Lake) -> tuple[datetime | None, bool]:
     return mark, stored != mark
 
 
+def _unseen_ingests(lake: Lake) -> list[dict]:
+    """The ingest times that have gained files since a silver run last read them; one per load."""
+    if not lake.ingested_files.exists():
+        return []
+    ingests = (
+        lake.ingested_files.read()
+        .where("is_complete")
+        .groupBy(F.col("_ingest_timestamp").alias("read_through"))
+        .agg(F.count("*").alias("files"))
+    )
+    unseen = ingests.join(lake.silver_progress.read(), ingests.columns, "left_anti")
+    return [ingest.asDict() for ingest in unseen.collect()]
+
+
 def run_silver(
     lake: Lake, now: datetime, settings: Settings = DEFAULTS, bronze: DataFrame | None = None
 ) -> SilverRun:
-    """Process the rows above the high-water mark, from the lake's bronze or from `bronze`."""
+    """Process the rows above the high-water mark, from the lake's bronze or from `bronze`.
+
+    A slow ingest lane can finish after the mark has passed its time. The mark then goes back for it.
+    """
     with lake.ledger.attempt("silver") as attempt:
         lake.silver.recover()
         lake.quarantine.recover()
         mark, repeat = high_water_mark(lake)
+        unseen = _unseen_ingests(lake) if bronze is None else []
+        oldest_unseen = min((ingest["read_through"] for ingest in unseen), default=datetime.max)
+        if mark and oldest_unseen <= mark:
+            mark, repeat = oldest_unseen - timedelta.resolution, True
+
         if bronze is None:
             bronze = lake.bronze.read_from(mark.date().isoformat()) if mark else lake.bronze.read()
         if mark:
             bronze = bronze.where(F.col("_ingest_timestamp") > instant(mark))
         load = load_rows(lake, bronze, now, settings, repeat=repeat)
         if load.rows_read:
-            lake.silver_progress.append_values({"read_through": load.newest_ingest})
+            lake.silver_progress.append_values(*unseen, {"read_through": load.newest_ingest})
         attempt.row_count = load.rows_inserted + load.rows_updated
     return SilverRun(**vars(load), high_water_mark=mark)
 
@@ -130,6 +154,19 @@ def _quarantine(lake: Lake, rows: DataFrame, now: datetime, repeated_from: datet
         lake.quarantine.append_missing(bad, overlap, fresh={"_quarantined_at": instant(now)})
 
 
+def silver_as_of(lake: Lake, moment: datetime) -> DataFrame:
+    """Silver as it stood at a past moment, to reproduce a report or to look into a bad load.
+
+    These are the rows untouched since then, and those that the change feed shows to have been
+    replaced; nothing is shuffled. What a backfill or an erasure took away does not come back.
+    """
+    then, stamp = instant(moment), F.col("_processed_timestamp")
+    changes = lake.change_feed.read_from(moment.date().isoformat())
+    replaced = changes.where((stamp > then) & (F.col("_stored_at") <= then))
+    former = replaced.withColumn("_processed_timestamp", F.col("_stored_at")).select(*SILVER)
+    return lake.silver.read().where(stamp <= then).unionByName(former)
+
+
 def device_events(lake: Lake, tenant: str, device: str, dates: DateRange) -> DataFrame:
     """One device's stored events.
 

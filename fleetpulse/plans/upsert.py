@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.events import EVENT_KEY, newer_than_stored, upsert_changes
+from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, newer_than_stored, upsert_changes
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
@@ -110,7 +110,9 @@ def _without_stored_anonymous(source: DataFrame, stored: DataFrame, now: datetim
 
 
 def _publish(lake: Lake, source: DataFrame, overlap: _Overlap, now: datetime, repeat: bool) -> None:
-    changes = upsert_changes(lake.silver.read(overlap.corrected), source)
+    changes = upsert_changes(lake.silver.read(overlap.corrected), source).withColumn(
+        "_stored_at", F.expr(f"if(change_type = '{PREIMAGE}', {_STAMP}, NULL)")
+    )
     stamps = {_STAMP: instant(now), "_processed_date": F.lit(now.date().isoformat())}
     if repeat:
         published = lake.silver.within(overlap.targets | overlap.corrected)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import dimension, firmware
 from fleetpulse.operators.events import silver_events, stream_events
 from fleetpulse.operators.lineage import DateRange
-from fleetpulse.plans.dimension import merge_devices, run_nightly_merges
+from fleetpulse.plans.dimension import merge_devices, repair_dimension, run_nightly_merges
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, WEEK_AGO, Extract
 from fleetpulse.schemas import DEVICE, REQUIRED_MEMBERS
 from fleetpulse.sources.lake import Lake
@@ -68,6 +68,13 @@ def device_dim_audit(spark: SparkSession, folder: str) -> DataFrame:
     return dimension.audit(Extract(spark, folder).table("device_dim"))
 
 
+def device_dim_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dimension after its broken histories have been made sound."""
+    lake = _lake_with_dimension(Extract(spark, folder))
+    repair_dimension(lake)
+    return lake.device_dim.read()
+
+
 def health_by_device_attrs(spark: SparkSession, folder: str) -> DataFrame:
     """Health compared across models, firmware and regions as they stood at event time."""
     extract = Extract(spark, folder)

@@ -1,6 +1,6 @@
 """The batch jobs, run on an extract from empty tables."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from fleetpulse.operators.lineage import DateRange, backfill_forecast
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.bronze import run_bronze
 from fleetpulse.plans.chain import run_all
-from fleetpulse.plans.gold import control_totals, run_gold
-from fleetpulse.plans.silver import device_events, run_silver
+from fleetpulse.plans.gold import audit_gold, control_totals, run_gold
+from fleetpulse.plans.silver import device_events, run_silver, silver_as_of
 from fleetpulse.plans.upsert import upsert
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, WEEK_AGO, Extract, lists_as_text
 from fleetpulse.schemas import DEVICE_HEALTH_DAILY, EVENT_SUMMARY, REQUIRED_MEMBERS, TENANT_SLA_HOURLY
 from fleetpulse.session import literal_rows
+from fleetpulse.sources.lake import Lake
 
 _RUN_REPORT = {
     "run_no": "int",
@@ -61,15 +62,34 @@ def silver_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     return literal_rows(spark, _RUN_REPORT, reports)
 
 
+def _lake_as_of(extract: Extract, moment: datetime) -> Lake:
+    """A lake whose silver table was loaded at `moment`, with all that had been ingested by then."""
+    lake = extract.new_lake()
+    events = silver_events(extract.ingested(until=moment), AS_OF)
+    lake.silver.append(events.withColumn("_processed_timestamp", instant(moment)))
+    return lake
+
+
+def _upsert_since(lake: Lake, extract: Extract, moment: datetime, *, feed: bool = False) -> None:
+    upsert(lake, silver_events(extract.ingested(after=moment), AS_OF), AS_OF, feed=feed)
+
+
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and updates that the last week's deliveries make to silver."""
     extract = Extract(spark, folder)
-    lake = extract.new_lake()
-    lake.load(silver=silver_events(extract.ingested(until=WEEK_AGO), AS_OF))
-    upsert(lake, silver_events(extract.ingested(after=WEEK_AGO), AS_OF), AS_OF, feed=True)
+    lake = _lake_as_of(extract, WEEK_AGO)
+    _upsert_since(lake, extract, WEEK_AGO, feed=True)
     return lake.change_feed.read().select("change_type", *EVENT_SUMMARY)
 
 
+def silver_time_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver as it stood a day ago, read back after the last day's deliveries have changed it."""
+    extract = Extract(spark, folder)
+    lake = _lake_as_of(extract, DAY_AGO)
+    _upsert_since(lake, extract, DAY_AGO, feed=True)
+    return silver_as_of(lake, DAY_AGO).select(*EVENT_SUMMARY)
+
+
 def gold_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four gold tables, and return the control totals of what was stored."""
     extract = Extract(spark, folder)
@@ -79,18 +99,27 @@ def gold_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(lake)
 
 
+def _lake_with_stale_gold(extract: Extract) -> Lake:
+    """A lake in which silver has the last day's deliveries, and gold does not yet."""
+    lake = _lake_as_of(extract, DAY_AGO)
+    run_gold(lake, DAY_AGO)
+    _upsert_since(lake, extract, DAY_AGO)
+    return lake
+
+
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored service levels after the last day's deliveries, marking the recomputed ones."""
-    extract = Extract(spark, folder)
-    lake = extract.new_lake()
-    lake.load(silver=silver_events(extract.ingested(until=DAY_AGO), AS_OF))
-    run_gold(lake, DAY_AGO)
-    upsert(lake, silver_events(extract.ingested(after=DAY_AGO), AS_OF), AS_OF)
+    lake = _lake_with_stale_gold(Extract(spark, folder))
     run_gold(lake, AS_OF)
     refreshed = F.col("_processed_timestamp") == instant(AS_OF)
     return lake.tenant_sla_hourly.read().select(*TENANT_SLA_HOURLY, refreshed.alias("refreshed"))
 
 
+def gold_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and how gold lags silver when its last successful run was a day ago."""
+    return audit_gold(_lake_with_stale_gold(Extract(spark, folder)))
+
+
 def medallion_run_all(spark: SparkSession, folder: str) -> DataFrame:
     """Daily device health after the landed files have gone through bronze, silver and gold."""
     extract = Extract(spark, folder)
@@ -111,8 +140,7 @@ def backfill_range(
 ) -> DataFrame:
     """Silver that was last loaded a week ago, after a backfill of a range of event dates."""
     extract = Extract(spark, folder)
-    lake = extract.new_lake()
-    lake.load(silver=silver_events(extract.ingested(until=WEEK_AGO), AS_OF))
+    lake = _lake_as_of(extract, WEEK_AGO)
     run_backfill(lake, dates, AS_OF, bronze=extract.bronze())
     return lake.silver.read().select(*EVENT_SUMMARY)
 

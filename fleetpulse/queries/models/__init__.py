@@ -1,15 +1,11 @@
 """Models trained on the history before the last week and applied to that week, and groupings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant, on_or_after
 from fleetpulse.models import anomaly, reboot_risk, segments, throughput
 from fleetpulse.operators import incidents, kpis
 from fleetpulse.queries.extract import WEEK_AGO, Extract
-from fleetpulse.schemas import DEVICE, REQUIRED_MEMBERS
+from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.scratch import materialize
 
 
@@ -21,21 +17,13 @@ def device_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def reboot_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """For the last week's device-days, the predicted and the actual reboot on the next day."""
-    days = reboot_risk.with_features(Extract(spark, folder).device_days())
-    examples = materialize(days.dropna(subset=[reboot_risk.LABEL]), "examples")
-    # The day before the week is left out, because its label lies inside the week.
-    model = reboot_risk.fit(examples.where(~on_or_after("event_date", WEEK_AGO - timedelta(days=1))))
-    held_out = examples.where(on_or_after("event_date", WEEK_AGO))
-    return held_out.select(*DEVICE, "event_date", reboot_risk.LABEL, model.risk().alias("risk"))
+    risks = reboot_risk.risks(Extract(spark, folder).device_days(), WEEK_AGO.date())
+    return risks.dropna(subset=[reboot_risk.LABEL])
 
 
 def expected_throughput_model(spark: SparkSession, folder: str) -> DataFrame:
     """For the last week's events, the expected beside the measured download throughput."""
-    events = Extract(spark, folder).silver(["event_id", "event_timestamp", *throughput.EVENT_COLUMNS])
-    events = materialize(events.where("throughput_mbps_down IS NOT NULL"), "rates")
-    held_out = F.col("event_timestamp") >= instant(WEEK_AGO)
-    predicted = throughput.fit(events.where(~held_out)).predict(events.where(held_out))
-    return predicted.select(*REQUIRED_MEMBERS, "throughput_mbps_down", "expected_mbps")
+    return throughput.expected_rates(Extract(spark, folder).silver(throughput.EVENT_COLUMNS), WEEK_AGO)
 
 
 def device_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import on_or_after
-from fleetpulse.operators import firmware, kpis, monitoring
+from fleetpulse.operators import firmware, incidents, kpis, monitoring
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, MONTH_AGO, WEEK_AGO, Extract
@@ -93,3 +93,24 @@ def throughput_drop(spark: SparkSession, folder: str) -> DataFrame:
 def error_code_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's ten error codes that affect most devices."""
     return monitoring.top_error_codes(Extract(spark, folder).silver([*DEVICE, "error_codes"]))
+
+
+def ingest_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The times when a tenant's hourly deliveries to bronze paused for more than three hours."""
+    return monitoring.ingest_gaps(Extract(spark, folder).bronze(), AS_OF)
+
+
+def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices that have sent nothing for more than two days, for support to follow up."""
+    columns = [*DEVICE, "event_timestamp", "firmware_version", "health_score"]
+    return monitoring.silent_devices(Extract(spark, folder).silver(columns), AS_OF)
+
+
+def sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of hours in which fewer than half of a tenant's devices were healthy."""
+    return monitoring.sla_breaches(kpis.tenant_sla_hourly(Extract(spark, folder).silver(kpis.SLA_COLUMNS)))
+
+
+def unflagged_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """The restarts that show in a device's uptime although no event flags them."""
+    return incidents.unflagged_restarts(Extract(spark, folder).silver(incidents.UPTIME_COLUMNS))

@@ -11,7 +11,7 @@ from fleetpulse.operators.rollups import DEVICE_DAYS, DEVICE_WINDOWS
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, WEEK_AGO, Extract, lists_as_text
 from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
-from fleetpulse.streaming import alerts, gold, silver
+from fleetpulse.streaming import alerts, gold, live, silver
 from fleetpulse.streaming.chain import run_stream_all
 from fleetpulse.streaming.ingest import intake, run_stream_ingest
 from fleetpulse.streaming.runner import Flow, run_flow
@@ -105,6 +105,15 @@ def device_kpis_5min(spark: SparkSession, folder: str) -> DataFrame:
     return lake.device_kpis_5min.read().select(*DEVICE_WINDOWS.published).drop("event_date")
 
 
+def device_kpis_5min_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The five-minute windows as a live dashboard got them: each once, when the watermark closed it."""
+    extract = Extract(spark, folder)
+    lake = extract.new_lake()
+    for feed in extract.replay(DAY_AGO):
+        live.start_live_windows(lake, feed.stream).awaitTermination()
+    return lake.live_device_windows.read().select(*DEVICE_WINDOWS.published).drop("event_date")
+
+
 def stream_degraded_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes of closely spaced unhealthy readings."""
     lake = _after_bronze(spark, folder, alerts.DEGRADED_RUNS, DAY_AGO)

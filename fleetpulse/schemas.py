@@ -108,8 +108,10 @@ EVENT_SUMMARY = (
     "_source_ingest_ts",
 )
 QUARANTINE = BRONZE | {"_dq_failed_rules": "array<string>", "_quarantined_at": "timestamp_ntz"}
-CHANGE_FEED = {"change_type": "string"} | SILVER | {"_processed_date": "string"}
-SILVER_PROGRESS = {"read_through": "timestamp_ntz"}
+# Here `_processed_timestamp` is the time of the change; a preimage had been stored at `_stored_at`.
+CHANGE_FEED = {"change_type": "string", **SILVER, "_stored_at": "timestamp_ntz", "_processed_date": "string"}
+# The ingest times that finished silver runs have read, and how many files each had by then.
+SILVER_PROGRESS = {"read_through": "timestamp_ntz", "files": "bigint"}
 CHANGED_PARTITIONS = {"event_date": "string", "tenant_id": "string", "logged_at": "timestamp_ntz"}
 DEVICE_DIM = {
     "device_sk": "string",

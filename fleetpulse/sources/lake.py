@@ -70,6 +70,7 @@ class Lake:
         self.stream_sla_hourly = streamed("tenant_sla_hourly", schemas.STREAM_SLA_HOURLY)
         self.stream_reboot_events = streamed("reboot_events", schemas.REBOOT_EVENTS)
         self.device_kpis_5min = streamed("device_kpis_5min", DEVICE_WINDOWS.schema)
+        self.live_device_windows = streamed("live_device_windows", DEVICE_WINDOWS.published, BY_DATE)
         self.reboot_instants = streamed("reboot_instants", schemas.DEVICE_INSTANTS, BY_DATE)
         self.storm_alerts = streamed("reboot_storm_alerts", schemas.REBOOT_STORM_ALERTS, BY_DATE)
         self.unhealthy_instants = streamed("unhealthy_instants", schemas.DEVICE_INSTANTS, BY_DATE)

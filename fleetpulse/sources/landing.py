@@ -62,7 +62,7 @@ class Landing:
         """
         folders = ["tenant_id", "event_date", "file"]
         (
-            lines.repartition("file_path")
+            lines.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
             .withColumns({name: folder_value(name) for name in folders[:2]})
             .selectExpr("*", "sha2(file_path, 256) AS file")
             .sortWithinPartitions(*folders, "line_no")

@@ -2,6 +2,6 @@
 
 Devices deliver readings days or months late, and results must include them, so no watermark
 could ever release Spark's state. These jobs therefore keep their state in date-partitioned
-tables and load only the dates that a micro-batch touches. `watermarked` has the variants for
+tables and load only the dates that a micro-batch touches. `live` has the watermarked variant, for
 consumers that prefer low latency to completeness.
 """

@@ -8,9 +8,26 @@ from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.sources.scratch import materialized
-from fleetpulse.streaming import gold, silver
+from fleetpulse.streaming import alerts, gold, silver
 from fleetpulse.streaming.ingest import run_stream_ingest
-from fleetpulse.streaming.runner import Flow, MicroBatch, bronze_feed, run_flow
+from fleetpulse.streaming.runner import Flow, MicroBatch, follow_bronze
+
+
+def flows(settings: Settings) -> dict[str, Flow]:
+    """Every streaming job that can run on its own, by name."""
+    listed = (
+        silver.append_flow(settings),
+        silver.upsert_flow(settings),
+        silver.EXPECTATION_METRICS,
+        silver.FIRST_DELIVERIES,
+        gold.DEVICE_DAYS,
+        gold.DEVICE_WINDOWS,
+        gold.SERVICE_LEVEL,
+        gold.REBOOTS,
+        alerts.STORM_ALERTS,
+        alerts.DEGRADED_RUNS,
+    )
+    return {flow.name: flow for flow in listed}
 
 
 def combined_flow(settings: Settings = DEFAULTS) -> Flow:
@@ -41,5 +58,4 @@ def run_stream_all(
     The second stream also carries the rows that the lanes of `dedicated` tenants have stored.
     """
     run_stream_ingest(lake, landing, now, settings, dedicated=dedicated)
-    if lake.ingested_files.exists():
-        run_flow(lake, combined_flow(settings), bronze_feed(lake), now)
+    follow_bronze(lake, combined_flow(settings), now)

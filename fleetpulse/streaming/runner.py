@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.clock import instant
+from fleetpulse.functions.clock import instant, utc_now
 from fleetpulse.schemas import INGESTED_FILES, ddl
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Table, Written
@@ -88,24 +89,47 @@ def bronze_feed(lake: Lake, loads_per_batch: int = 24) -> Feed:
     return Feed(entries.where("is_complete"), rows_of)
 
 
-def drain(lake: Lake, stream: DataFrame, checkpoint: str, handle: Handler, now: datetime) -> int:
-    """Hand all that is available to `handle`, stop, and return the rows that it wrote."""
+def start(
+    lake: Lake,
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Handler,
+    now: datetime | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start handing micro-batches to `handle`: at the interval `every`, or else until caught up.
+
+    Without `now`, each micro-batch is processed as of the time at which it runs.
+    """
     # Spark logs a micro-batch's offsets before it runs and commits it afterwards.
     begun, committed = (lake.fs.names_in(f"{checkpoint}/{log}") for log in ("offsets", "commits"))
     interrupted = set(begun) - set(committed)
-    written, failures = [], []
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        batch = MicroBatch(rows, batch_id, now, may_be_replay=str(batch_id) in interrupted)
+        handle(lake, MicroBatch(rows, batch_id, now or utc_now(), str(batch_id) in interrupted))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
+
+
+def drain(lake: Lake, stream: DataFrame, checkpoint: str, handle: Handler, now: datetime) -> int:
+    """Hand all that is available to `handle`, stop, and return the rows that it wrote.
+
+    An error in `handle` is raised as itself, not as the text that Spark makes of it.
+    """
+    written, failures = [], []
+
+    def recorded(lake: Lake, batch: MicroBatch) -> int:
         try:
             written.append(handle(lake, batch))
         except Exception as error:
             failures.append(error)
             raise
+        return written[-1]
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     try:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        start(lake, stream, checkpoint, recorded, now).awaitTermination()
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
@@ -130,3 +154,8 @@ def run_flow(lake: Lake, flow: Flow, feed: Feed, now: datetime) -> int:
             stream, handle = flow.prepare(feed.stream, now), flow.store
         attempt.row_count = drain(lake, stream, checkpoint, handle, now)
     return attempt.row_count
+
+
+def follow_bronze(lake: Lake, flow: Flow, now: datetime) -> int:
+    """Let a flow catch up with the lake's own bronze table."""
+    return run_flow(lake, flow, bronze_feed(lake), now) if lake.ingested_files.exists() else 0
