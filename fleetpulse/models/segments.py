@@ -49,7 +49,9 @@ def segment_devices(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = _standardized(devices).withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     def train(seed: int):
-        return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
 
     models = concurrently(events.sparkSession, train, SEEDS)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -13,7 +13,7 @@ from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.operators.joins import added_up
 from fleetpulse.operators.storage import TARGET_FILE_BYTES, table_sizes
 from fleetpulse.schemas import FILE_LISTING
-from fleetpulse.session import concurrently, literal_rows
+from fleetpulse.session import concurrently, no_rows
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Partition, Table
 
@@ -70,7 +70,7 @@ def _clustered(
 
 def storage_listing(lake: Lake) -> DataFrame:
     """One row per data file. The copy that a compaction keeps counts as removed when it was made."""
-    listing = literal_rows(lake.spark, FILE_LISTING).limit(0)
+    listing = no_rows(lake.spark, FILE_LISTING)
     for name, table in lake.tables().items():
         dates = [column for column in table.partition_by if column.endswith("_date")]
         live = table.files().withColumnsRenamed(dict.fromkeys(dates[:1], "partition_date"))

@@ -17,4 +17,6 @@ SELECT tenant_id, device_id, window_start, window_end,
        sum(error_count)::BIGINT AS total_errors
 FROM arrivals
 WHERE window_end <= last_watermark AND (in_first_run OR (window_end <= first_watermark) IS NOT TRUE)
+  -- Where every watermark begins.
+  AND window_end > TIMESTAMP '1970-01-01'
 GROUP BY ALL

@@ -67,6 +67,11 @@ def literal_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping] =
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame, which the optimizer removes from any plan."""
+    return literal_rows(spark, schema).limit(0)
+
+
 def _iso(moment) -> str:
     return moment.isoformat()
 

@@ -3,10 +3,18 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class OwnFolder:
+    """A folder made for one block, which sets `keep` while the folder must outlive it."""
+
+    keep: bool = False
+
+
 class FileSystem:
     """The file system that holds `root`."""
 
@@ -61,17 +69,16 @@ class FileSystem:
             stream.close()
 
     @contextmanager
-    def own_folder(self, path: str, *, keep_on_error: bool = False) -> Iterator[str]:
+    def own_folder(self, path: str) -> Iterator[OwnFolder]:
         """Make a folder that did not exist before, and remove it again when the block ends."""
         if self.exists(path):
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
-        finished = False
+        folder = OwnFolder()
         try:
-            yield path
-            finished = True
+            yield folder
         finally:
-            if finished or not keep_on_error:
+            if not folder.keep:
                 self._fs.delete(self._path(path), True)
 
     def write_options(self) -> dict[str, str]:

@@ -78,7 +78,7 @@ class Ledger:
             "tenant_id": tenant_id,
             "started_at": utc_now(),
         }
-        self._enter(entry | {"status": STARTED, "_closes": False})
+        self._enter(entry | {"status": STARTED})
         attempt = Attempt()
         try:
             yield attempt
@@ -91,8 +91,8 @@ class Ledger:
     def _close(self, entry: dict) -> None:
         ended = utc_now()
         duration = (ended - entry["started_at"]) // timedelta(milliseconds=1)
-        self._enter(entry | {"completed_at": ended, "duration_ms": duration, "_closes": True})
+        self._enter(entry | {"completed_at": ended, "duration_ms": duration})
 
     def _enter(self, entry: dict) -> None:
         log.info("%s %s", entry["layer"], entry["status"], extra={"details": entry})
-        self._entries.append_values(entry)
+        self._entries.append_values(entry | {"_closes": entry["status"] != STARTED})

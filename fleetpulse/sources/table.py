@@ -9,7 +9,6 @@ import re
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
 from io import BytesIO
@@ -23,8 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpulse.functions.clock import in_utc, utc_now
-from fleetpulse.schemas import Schema, conform, ddl, pick
-from fleetpulse.session import concurrently, default_option, literal_rows
+from fleetpulse.schemas import Schema, conform, ddl
+from fleetpulse.session import concurrently, default_option, no_rows
 from fleetpulse.sources.files import FileSystem
 
 # The values of a table's partition columns; for reading, the leading ones are enough. Sets of
@@ -37,13 +36,7 @@ STAGED_AT = "_staged_at"
 _PLAN, _READY, _APPLIED = "_partitions.json", "_READY", "_APPLIED"
 _PLAIN_VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
 _KEY_SEPARATOR = "\x1f"
-# The fixed columns of Spark's binaryFile source.
-_FILE_STATUS = {
-    "path": "string NOT NULL",
-    "modificationTime": "timestamp_ltz NOT NULL",
-    "length": "bigint NOT NULL",
-    "content": "binary",
-}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # By default a job that commits wipes the work folder of every other job writing to the table.
 _SHARED_COMMIT = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
@@ -70,8 +63,14 @@ def _to_folder_value(name: str) -> Column:
     return F.expr(f"if({name} = '' OR startswith({name}, '__'), '__' || {name}, {name})")
 
 
-def _from_folder_value(name: str) -> Column:
-    return F.expr(f"if(startswith({name}, '__'), substr({name}, 3), {name})")
+def _from_folder_value(text: str) -> str:
+    return f"if(startswith({text}, '__'), substr({text}, 3), {text})"
+
+
+def _value_in_path(levels_up: int) -> str:
+    """The partition value in the name of a folder above the file `path`, unescaped."""
+    escaped = f"substring_index(split_part(path, '/', {-1 - levels_up}), '=', -1)"
+    return _from_folder_value(f"nullif(url_decode(replace({escaped}, '+', '%2B')), '{_NULL_FOLDER}')")
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,13 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table never written has no rows."""
-        return self._scan("parquet", self.schema, partitions)
+        schema, folders = self.schema, self._folders(partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
+        stored = self.spark.read.load(folders, "parquet", ddl(schema), basePath=self.path)
+        decoded = {name: f"{_from_folder_value(name)} AS {name}" for name in self.partition_by}
+        rows = stored.selectExpr(*(decoded.get(name, f"`{name}`") for name in schema))
+        return rows if partitions is None else rows.where(self.within(partitions))
 
     def read_from(self, first_day: str) -> DataFrame:
         """The rows from a date on, in a table that is partitioned by date first."""
@@ -118,13 +123,15 @@ class Table:
 
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The data files with their partition, size and time. No file is opened."""
-        schema = _FILE_STATUS | pick(self.declared, *self.partition_by)
-        return self._scan("binaryFile", schema, partitions).select(
-            F.col("path").alias("file_path"),
-            *self.partition_by,
-            F.col("length").alias("size_bytes"),
+        listed = self.spark.read.load(self._folders(partitions), "binaryFile", recursiveFileLookup=True)
+        levels = enumerate(reversed(self.partition_by), start=1)
+        files = listed.select(
+            F.expr("path AS file_path"),
+            *(F.expr(f"{_value_in_path(up)} AS {name}") for up, name in levels),
+            F.expr("length AS size_bytes"),
             in_utc(F.col("modificationTime")).alias("modified_at"),
         )
+        return files if partitions is None else files.where(self.within(partitions))
 
     def partitions(self, among: Collection[Partition] | None = None) -> set[Partition]:
         """The partitions that hold files."""
@@ -144,17 +151,6 @@ class Table:
         ]
         return F.concat_ws(_KEY_SEPARATOR, *parts).isin(keys)
 
-    def _scan(
-        self, source: str, schema: Schema, partitions: Collection[Partition] | None
-    ) -> DataFrame:
-        folders = self._folders(partitions)
-        if not folders:
-            return literal_rows(self.spark, schema).limit(0)
-        rows = self.spark.read.load(folders, source, ddl(schema), basePath=self.path)
-        rows = rows.withColumns({name: _from_folder_value(name) for name in self.partition_by})
-        rows = rows.selectExpr(*(f"`{name}`" for name in schema))
-        return rows if partitions is None else rows.where(self.within(partitions))
-
     def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
         """The folders to list, so that reading one day does not list all the others."""
         leading = {partition[0] or "" for partition in partitions or ()}
@@ -218,11 +214,14 @@ class Table:
         """
         stamp = f"{utc_now():%Y%m%dT%H%M%S.%f}"
         folder = f"{self.staged.path}/{STAGED_AT}={stamp}"
-        with nullcontext() if keep_copy else self.fs.own_folder(folder, keep_on_error=True):
-            conform(rows, self.schema).write.mode("append").parquet(folder)
+        with self.fs.own_folder(folder) as staging:
+            conform(rows, self.schema).write.options(**self.fs.write_options()).parquet(folder, "append")
             self.fs.create_text(f"{folder}/{_PLAN}", json.dumps(list(partitions)))
             self.fs.create_text(f"{folder}/{_READY}")
-            return self._apply_staged(folder, layout)
+            staging.keep = True
+            written = self._apply_staged(folder, layout)
+            staging.keep = keep_copy
+        return written
 
     def unfinished_rewrites(self) -> list[str]:
         """The staging folders of rewrites that began to swap partitions and did not finish."""
