@@ -10,9 +10,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant
@@ -39,12 +38,13 @@ _LOG_RATE = "ln(1 + throughput_mbps_down)"
 _MAX_LOG_RATE = 700.0
 
 
-def _reading(name: str) -> Column:
-    return F.when(F.col(name).between(*CONDITIONS[name]), F.col(name))
+def _reading(name: str) -> str:
+    low, high = CONDITIONS[name]
+    return f"if({name} BETWEEN {low} AND {high}, {name}, NULL)"
 
 
-def _deviation(name: str) -> Column:
-    return F.coalesce(_reading(name) - F.col(f"usual_{name}"), F.lit(0.0))
+def _deviation(name: str) -> str:
+    return f"nvl({_reading(name)} - usual_{name}, 0D)"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class ThroughputModel:
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add `expected_mbps`, which is finite and at least 0. The events' rates are not read."""
-        effects = (slope * _deviation(name) for name, slope in self.slopes.items())
+        effects = (slope * F.expr(_deviation(name)) for name, slope in self.slopes.items())
         log_rate = F.least(F.greatest(sum(effects, F.col("level")), F.lit(0.0)), F.lit(_MAX_LOG_RATE))
         return (
             skew_safe_join(events, self.profiles, DEVICE, "left")
@@ -69,7 +69,7 @@ class ThroughputModel:
 def fit(events: DataFrame) -> ThroughputModel:
     """Train on silver events. Without any download rate among them the model predicts 0."""
     rates = events.withColumn("log_rate", finite(_LOG_RATE)).where("log_rate IS NOT NULL")
-    usual = [F.avg(_reading(name)).alias(f"usual_{name}") for name in CONDITIONS]
+    usual = [F.expr(f"avg({_reading(name)}) AS usual_{name}") for name in CONDITIONS]
     level = F.percentile_approx("log_rate", 0.5, MEDIAN_ACCURACY).alias("level")
     profiles = materialize(rates.groupBy(*DEVICE).agg(level, *usual), "profiles")
 
@@ -77,12 +77,22 @@ def fit(events: DataFrame) -> ThroughputModel:
     fleet = {name: mean for name, mean in means.first().asDict().items() if mean is not None}
     if not fleet:
         return ThroughputModel(profiles, {}, {})
-    training = skew_safe_join(rates, profiles, DEVICE).select(
-        F.expr("log_rate - level AS label"),
-        array_to_vector(F.array(*map(_deviation, CONDITIONS))).alias("features"),
+    return ThroughputModel(profiles, fleet, _slopes(skew_safe_join(rates, profiles, DEVICE)))
+
+
+def _slopes(examples: DataFrame) -> dict[str, float]:
+    """Ridge regression by the normal equations, whose sums take a single pass."""
+    names = [*CONDITIONS, "residual"]
+    centred = examples.selectExpr(
+        *(f"{_deviation(name)} AS {name}" for name in CONDITIONS), "log_rate - level AS residual"
     )
-    model = LinearRegression(solver="normal", regParam=REGULARIZATION).fit(training)
-    return ThroughputModel(profiles, fleet, dict(zip(CONDITIONS, model.coefficients.toArray().tolist())))
+    upper = np.triu_indices(len(names))
+    moments = np.zeros((len(names), len(names)))
+    sums = centred.selectExpr(*(f"nvl(sum({names[i]} * {names[j]}), 0)" for i, j in zip(*upper)))
+    moments[upper] = moments.T[upper] = list(sums.first())
+    gram, target = moments[:-1, :-1], moments[:-1, -1]
+    solution, *_ = np.linalg.lstsq(gram + REGULARIZATION * np.diag(gram.diagonal()), target)
+    return dict(zip(CONDITIONS, solution.tolist()))
 
 
 def expected_rates(events: DataFrame, first_scored: datetime) -> DataFrame:

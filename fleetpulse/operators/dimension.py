@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.timeline import as_of_join, greatest_covering, running
 from fleetpulse.schemas import DEVICE, DEVICE_ATTRIBUTES, DEVICE_DIM
-from fleetpulse.sources.scratch import materialize
 
 # The event columns that the dimension is built from.
 EVENT_COLUMNS = (*DEVICE, "event_timestamp", "event_id", *DEVICE_ATTRIBUTES)
@@ -187,7 +186,7 @@ def repaired(versions: DataFrame) -> DataFrame:
     Each time keeps the attributes that `with_attributes_at_event_time` gave it. Empty periods go,
     overlapping ones are cut, and a device's last version is left open.
     """
-    turns = materialize(version_timeline(versions), "turns")
+    turns = version_timeline(versions)
     previous = {"previous": (F.max, F.struct("since", "version"))}
     steps = running(turns, DEVICE, "since", previous, inclusive=False).where(
         "version IS DISTINCT FROM previous.version"

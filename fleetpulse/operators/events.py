@@ -3,20 +3,20 @@
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant
+from fleetpulse.functions.clock import instant, instant_sql
 from fleetpulse.functions.measures import inputs_of, with_measures
 from fleetpulse.functions.rules import EXPECTATIONS
-from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.operators.joins import possibly_matching, skew_safe_join
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import BRONZE, EVENT, SILVER, STREAM_SILVER
-from fleetpulse.sources.scratch import materialize
 
 # The event id comes first because Spark sorts fastest on a leading column with many values.
 EVENT_KEY = ("event_id", "tenant_id")
 INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
+SMALL_BATCH_ROWS = 100_000
 
 
 def latest_deliveries(
@@ -57,21 +57,32 @@ def silver_events(
     return enrich(latest_deliveries(clean_rows(bronze, now), inputs_of(columns)), now, columns)
 
 
+def silver_events_where(
+    bronze: DataFrame, now: datetime, condition: str, columns: Sequence[str] = tuple(SILVER)
+) -> DataFrame:
+    """The silver events that meet a rare condition on those bronze columns that `columns` need.
+
+    The condition applies to the winning delivery, so it cannot simply be applied to bronze. But
+    an event can only meet it if one of its deliveries does, and just those events are shuffled.
+    """
+    contenders = possibly_matching(clean_rows(bronze, now), bronze.where(condition), EVENT_KEY)
+    return enrich(latest_deliveries(contenders, inputs_of(columns)).where(condition), now, columns)
+
+
 def silver_events_since(
     bronze: DataFrame, now: datetime, since: datetime, columns: Sequence[str] = tuple(SILVER)
 ) -> DataFrame:
     """The silver events dated `since` or later, without shuffling the history before that.
 
-    The window applies to the winning delivery, so it cannot simply be applied to bronze. But a
-    delivery ingested before the window matters only if its event then had a delivery dated inside
-    the window, which takes a device clock that runs ahead. Such events are few.
+    A delivery ingested before the window matters only if its event then had a delivery dated
+    inside the window, which takes a device clock that runs ahead. Such events are few.
     """
     clean = clean_rows(bronze, now)
-    in_window = F.col("event_timestamp") >= instant(since)
-    recent = F.col("_ingest_timestamp") >= instant(since)
-    ahead = materialize(clean.where(in_window & ~recent).select(*EVENT_KEY).distinct(), "ahead")
-    rivals = skew_safe_join(clean.where(~in_window & ~recent), ahead, EVENT_KEY, "left_semi")
-    contenders = clean.where(in_window | recent).unionByName(rivals)
+    in_window = f"event_timestamp >= {instant_sql(since)}"
+    recent = f"_ingest_timestamp >= {instant_sql(since)}"
+    ahead = clean.where(f"{in_window} AND NOT {recent}")
+    rivals = possibly_matching(clean.where(f"NOT ({in_window} OR {recent})"), ahead, EVENT_KEY)
+    contenders = clean.where(f"{in_window} OR {recent}").unionByName(rivals)
     winners = latest_deliveries(contenders, inputs_of([*columns, "event_timestamp"]))
     return enrich(winners.where(in_window), now, columns)
 
@@ -83,6 +94,15 @@ def stream_events(
     return enrich(clean_rows(bronze, now, EXPECTATIONS), now, columns)
 
 
+def history_near(history: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """At least those rows of a long history that share their event with a row of a batch.
+
+    Spark broadcasts the keys of a small batch by itself. For a larger one it would shuffle the
+    whole history, so most of that is ruled out first.
+    """
+    return possibly_matching(history, batch, EVENT_KEY) if batch_rows > SMALL_BATCH_ROWS else history
+
+
 def newer_than_stored(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The silver rows of `source`, less those whose event is `stored` as this or a later delivery."""
     # The order of `latest_deliveries`, on those of its columns that silver keeps.

@@ -1,18 +1,22 @@
 """Operations along the time axis of a key that never bring all of the key's rows to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import epoch_micros, time_slot
+from fleetpulse.functions.clock import epoch_micros, epoch_seconds
 from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.session import literal_rows
 from fleetpulse.sources.scratch import materialize
 
 # An aggregate that can be applied to its own results (sum, min or max), and its argument.
 Fold = tuple[Callable[[str], Column], Column]
 
-SLOT_SECONDS = 3600
+# A key is heavy when it has more rows than this, and more than one MAX_HEAVY_KEYS-th of all rows.
+MIN_HEAVY_ROWS = 20_000
+MAX_HEAVY_KEYS = 100_000
 # Up to this many steps per key, comparing a row with each of them beats sorting the rows.
 MAX_DIRECT_STEPS = 256
 _TOP_LEVEL = 62
@@ -26,38 +30,68 @@ def running(
     *,
     inclusive: bool = True,
     backward: bool = False,
+    min_heavy_rows: int = MIN_HEAVY_ROWS,
 ) -> DataFrame:
     """Add running aggregates per key in time order, or in reverse order if `backward`.
 
-    Each key is cut into hours. A window over the hourly totals finds what every hour carries in,
-    and that becomes the opening row of the window over the hour's own rows.
+    An ordinary key takes a plain window. A heavy one is cut into seconds, each of which is told
+    what the earlier ones carry in; that in turn is worked out hour by hour. Whatever the size of
+    the key, a window then spans at most a million distinct times, 3,600 seconds, or its hours.
 
     An inclusive aggregate covers all rows up to the row's own time. An exclusive one covers the
-    earlier rows only, and needs times to be unique within a key. Times must not be null.
+    earlier rows only, and needs times to be unique within a key. Keys and times must not be null.
     """
-    direction = F.desc_nulls_first if backward else F.asc_nulls_first
-    slotted = rows.withColumns(
-        {"_slot": time_slot(time, SLOT_SECONDS)} | {name: value for name, (_, value) in folds.items()}
-    )
-
-    def folded_over(window) -> dict[str, Column]:
-        return {name: fold(name).over(window) for name, (fold, _) in folds.items()}
-
-    slots = Window.partitionBy(*keys).orderBy(direction("_slot"))
-    carried_in = (
-        slotted.groupBy(*keys, "_slot")
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .withColumns(folded_over(slots.rowsBetween(Window.unboundedPreceding, -1)))
-    )
-    in_slot = Window.partitionBy("_slot", *keys).orderBy(direction(time))
-    if not inclusive:
-        in_slot = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        slotted.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(folded_over(in_slot))
-        .where(F.col(time).isNotNull())
-        .drop("_slot")
-    )
+    rows = materialize(rows, "timeline").withColumns({name: value for name, (_, value) in folds.items()})
+    scan = _Scan(keys, {name: fold for name, (fold, _) in folds.items()}, backward)
+    heavy_keys = _heavy_keys(rows, keys, min_heavy_rows)
+    if heavy_keys is None:
+        return scan.along(rows, time, inclusive)
+
+    light, heavy = (rows.join(F.broadcast(heavy_keys), [*keys], how) for how in ("anti", "semi"))
+    heavy = heavy.withColumn("_second", epoch_seconds(time))
+    seconds = scan.totals(heavy, "_second").withColumn("_hour", F.expr("floor(_second / 3600)"))
+    before_hour = scan.along(scan.totals(seconds, "_hour"), "_hour", inclusive=False)
+    before_second = scan.resumed(seconds, "_second", "_hour", before_hour, inclusive=False)
+    sliced = scan.resumed(heavy, time, "_second", before_second, inclusive)
+    return scan.along(light, time, inclusive).unionByName(sliced).selectExpr(*rows.columns)
+
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
+    """The heavy keys, of which there are fewer than `MAX_HEAVY_KEYS` by definition; or None."""
+    sizes = rows.groupBy(*keys).count()
+    fair_share = rows.agg(F.count("*")).scalar() / MAX_HEAVY_KEYS
+    heavy = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows))).drop("count")
+    found = [key.asDict() for key in heavy.collect()]
+    return literal_rows(rows.sparkSession, dict(heavy.dtypes), found) if found else None
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The steps of a running aggregation. Each fold reads and replaces the column of its name."""
+
+    keys: Sequence[str]
+    folds: Mapping[str, Callable[[str], Column]]
+    backward: bool
+
+    def totals(self, rows: DataFrame, slot: str) -> DataFrame:
+        """One row per key and slot."""
+        totals = (fold(name).alias(name) for name, fold in self.folds.items())
+        return rows.groupBy(slot, *self.keys).agg(*totals)
+
+    def along(self, rows: DataFrame, order: str, inclusive: bool, *slot: str) -> DataFrame:
+        """Run along each key, or along each of its slots."""
+        direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
+        window = Window.partitionBy(*slot, *self.keys).orderBy(direction(order))
+        if not inclusive:
+            window = window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: fold(name).over(window) for name, fold in self.folds.items()})
+
+    def resumed(
+        self, rows: DataFrame, order: str, slot: str, carried_in: DataFrame, inclusive: bool
+    ) -> DataFrame:
+        """Run along each slot, with the slot's row of `carried_in` as its opening row."""
+        opened = rows.unionByName(carried_in, allowMissingColumns=True)
+        return self.along(opened, order, inclusive, slot).where(f"{order} IS NOT NULL").drop(slot)
 
 
 def as_of_join(

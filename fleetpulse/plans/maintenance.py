@@ -126,6 +126,7 @@ def compaction_audit(lake: Lake, names: Collection[str], listing_before: DataFra
             .agg(F.count("*").alias("row_count"), F.count_distinct("device_id").alias("device_count"))
         )
 
-    before = listing_before.selectExpr(*keys, "1 AS files_before")
-    after = storage_listing(lake).selectExpr(*keys, "1 AS files_after", "size_bytes")
+    live = "removed_at IS NULL"
+    before = listing_before.where(live).selectExpr(*keys, "1 AS files_before")
+    after = storage_listing(lake).where(live).selectExpr(*keys, "1 AS files_after", "size_bytes")
     return added_up(keys, *map(contents, names), before, after).where(F.col("table_name").isin(*names))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, newer_than_stored, upsert_changes
+from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, history_near, newer_than_stored, upsert_changes
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
@@ -84,16 +84,19 @@ def upsert(
 
 def _overlap(source: DataFrame, stored: DataFrame) -> _Overlap:
     """A correction may change the date, so all of `stored` is searched, but only two columns."""
-    earlier = stored.selectExpr(*EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts")
-    matches = (
+    targets = source.groupBy("event_date", "tenant_id").agg(F.expr("count(*) AS rows")).collect()
+    rows = sum(target.rows for target in targets)
+    earlier = history_near(stored, source, rows).selectExpr(
+        *EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts"
+    )
+    moves = (
         source.join(earlier, list(EVENT_KEY))
         .groupBy("tenant_id", "event_date", "old_date")
         .agg(F.expr("count(*) AS rows"), F.expr("count_if(old_ts >= _source_ingest_ts) AS contested"))
+        .collect()
     )
-    sizes = source.groupBy("event_date", "tenant_id").agg(F.expr("count(*) AS rows"))
-    moves, targets = together(source.sparkSession, matches.collect, sizes.collect)
     return _Overlap(
-        rows=sum(target.rows for target in targets),
+        rows=rows,
         matched=sum(move.rows for move in moves),
         contested=sum(move.contested for move in moves),
         targets={(target.event_date, target.tenant_id) for target in targets},

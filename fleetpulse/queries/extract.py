@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators import kpis
-from fleetpulse.operators.events import silver_events, silver_events_since
+from fleetpulse.operators.events import silver_events, silver_events_since, silver_events_where
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -66,6 +66,11 @@ class Extract:
             return silver_events_since(self.bronze(), AS_OF, since, columns)
         return silver_events(self.bronze(), AS_OF, columns)
 
+    def reboots(self) -> DataFrame:
+        """The feed of reboots."""
+        events = silver_events_where(self.bronze(), AS_OF, "reboot_flag", kpis.REBOOT_COLUMNS)
+        return kpis.reboot_events(events)
+
     def device_days(self, since: datetime | None = None) -> DataFrame:
         """Daily device health."""
         return kpis.device_health_daily(self.silver(kpis.HEALTH_COLUMNS, since))

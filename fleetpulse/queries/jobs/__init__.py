@@ -53,11 +53,11 @@ def silver_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What the silver job does in four weekly runs up to now, and in one more a day later."""
     extract = Extract(spark, folder)
     lake = extract.new_lake()
-    reports, silver_rows = [], 0
+    reports = []
     for run_no, days in enumerate((-21, -14, -7, 0, 1), start=1):
         now = AS_OF + timedelta(days)
         run = run_silver(lake, now, bronze=extract.ingested(until=now))
-        silver_rows += run.rows_inserted
+        silver_rows = lake.silver.read().count()
         reports.append(vars(run) | {"run_no": run_no, "run_time": now, "silver_rows": silver_rows})
     return literal_rows(spark, _RUN_REPORT, reports)
 

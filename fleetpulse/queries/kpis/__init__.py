@@ -24,7 +24,7 @@ def tenant_sla_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def reboot_events(spark: SparkSession, folder: str) -> DataFrame:
     """All reboots."""
-    return kpis.reboot_events(Extract(spark, folder).silver(kpis.REBOOT_COLUMNS))
+    return Extract(spark, folder).reboots()
 
 
 def network_performance_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,49 +8,53 @@ from fleetpulse.operators import landing
 from fleetpulse.plans.bronze import append_lines
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, Extract, lists_as_text
 from fleetpulse.schemas import EVENT, LANDING_LINES, REQUIRED_MEMBERS, pick
+from fleetpulse.session import spread
 
 # The fields of newer firmware that readers of bronze already ask for.
 AWAITED_FIELDS = {"channel_utilization_pct_6g": "double", "mesh_hops": "bigint", "wan_link": "string"}
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(Extract(spark, folder).lines())
+
+
 def landing_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank line parsed against the declared schema, with how well that went."""
-    parsed = landing.parse_lines(Extract(spark, folder).lines())
+    parsed = landing.parse_lines(_lines(spark, folder))
     return lists_as_text(parsed.select("file_path", "line_no", "parse_status", *EVENT))
 
 
 def corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store damaged lines with their text and origin, so that they can be mended and sent again."""
-    extract = Extract(spark, folder)
-    errors = extract.new_lake().ingest_errors.with_columns(pick(LANDING_LINES, "line_no", "arrived_at"))
-    damaged = landing.damaged_lines(landing.parse_lines(extract.lines()))
+    origin = pick(LANDING_LINES, "line_no", "arrived_at")
+    errors = Extract(spark, folder).new_lake().ingest_errors.with_columns(origin)
+    damaged = landing.damaged_lines(landing.parse_lines(_lines(spark, folder)))
     errors.append(damaged.withColumns(landing.ingest_stamp(AS_OF) | {"_source_file": F.col("file_path")}))
-    return errors.read().selectExpr("_source_file AS file_path", "line_no", "arrived_at", "reason", "line_text")
+    return errors.read().selectExpr("_source_file AS file_path", *origin, "reason", "line_text")
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that devices send but the schema lacks."""
-    return landing.schema_drift(Extract(spark, folder).lines())
+    return landing.schema_drift(_lines(spark, folder))
 
 
 def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared column, how often it is missing or of the wrong type."""
-    return landing.column_conformance(Extract(spark, folder).lines())
+    return landing.column_conformance(_lines(spark, folder))
 
 
 def landing_folder_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """The files whose events belong to another tenant or date than their folder."""
-    return landing.misfiled(Extract(spark, folder).lines())
+    return landing.misfiled(_lines(spark, folder))
 
 
 def schema_evolution_append(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after two deliveries: older lines as declared, the last day's with new fields added."""
-    extract = Extract(spark, folder)
-    lake = extract.new_lake()
+    lake, lines = Extract(spark, folder).new_lake(), _lines(spark, folder)
     bronze = lake.bronze.with_columns(pick(LANDING_LINES, "line_no"))
     recent = F.col("arrived_at") >= instant(DAY_AGO)
-    append_lines(bronze, lake.ingest_errors, extract.lines().where(~recent), DAY_AGO)
-    append_lines(bronze, lake.ingest_errors, extract.lines().where(recent), AS_OF, evolve=True)
+    append_lines(bronze, lake.ingest_errors, lines.where(~recent), DAY_AGO)
+    append_lines(bronze, lake.ingest_errors, lines.where(recent), AS_OF, evolve=True)
 
     stored = {field.member: F.col(field.column) for field in bronze.added_fields()}
     return bronze.read().select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.models import anomaly, reboot_risk, segments, throughput
-from fleetpulse.operators import incidents, kpis
+from fleetpulse.operators import incidents
 from fleetpulse.queries.extract import WEEK_AGO, Extract
 from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.scratch import materialize
@@ -33,5 +33,4 @@ def device_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_reboot_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of devices that reboot together, which points to a shared cause such as a power cut."""
-    reboots = kpis.reboot_events(Extract(spark, folder).silver(kpis.REBOOT_COLUMNS))
-    return incidents.co_reboot_groups(reboots)
+    return incidents.co_reboot_groups(Extract(spark, folder).reboots())

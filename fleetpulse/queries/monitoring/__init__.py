@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import on_or_after
 from fleetpulse.operators import firmware, incidents, kpis, monitoring
+from fleetpulse.operators.events import silver_events_where
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, MONTH_AGO, WEEK_AGO, Extract
@@ -92,7 +93,8 @@ def throughput_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_code_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's ten error codes that affect most devices."""
-    return monitoring.top_error_codes(Extract(spark, folder).silver([*DEVICE, "error_codes"]))
+    bronze, columns = Extract(spark, folder).bronze(), [*DEVICE, "error_codes"]
+    return monitoring.top_error_codes(silver_events_where(bronze, AS_OF, "size(error_codes) > 0", columns))
 
 
 def ingest_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -61,6 +61,12 @@ def default_option(spark: SparkSession, name: str, value: str) -> Iterator[None]
                     spark.conf.unset(name)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark lists many paths with one task per core, not one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_option(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def literal_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping] = ()) -> DataFrame:
     """A few bookkeeping rows as a DataFrame that needs no Python worker. Absent keys are null."""
     listed = F.from_json(F.lit(json.dumps(list(rows), default=_iso)), f"array<struct<{ddl(schema)}>>")
@@ -76,6 +82,12 @@ def _iso(moment) -> str:
     return moment.isoformat()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of few splits out to all cores, ahead of costly work. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost executors recompute their share."""

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators.landing import folder_value
+from fleetpulse.session import listing_in_few_tasks
 from fleetpulse.sources.files import FileSystem
 
 # Folder names must not become columns: an event's tenant is the one that its own line names.
@@ -36,7 +37,8 @@ class Landing:
     def read(self, files: Collection[str]) -> DataFrame:
         """The lines of the given files. Large files are split among tasks."""
         paths = [_literal_glob(unquote(uri)) for uri in files]
-        return self.spark.read.load(paths, "text", **_LINES).selectExpr(*_AS_LINES)
+        with listing_in_few_tasks(self.spark):
+            return self.spark.read.load(paths, "text", **_LINES).selectExpr(*_AS_LINES)
 
     def tenant_folders(self) -> dict[str, str | None]:
         """The visible top-level entries, each with the tenant that it is named after, if any."""

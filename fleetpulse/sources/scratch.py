@@ -45,5 +45,5 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _through(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**FileSystem(rows.sparkSession, path).write_options()).parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.clock import instant, utc_now
 from fleetpulse.schemas import INGESTED_FILES, ddl
+from fleetpulse.session import listing_in_few_tasks
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Table, Written
 
@@ -110,7 +111,9 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    # A stream keeps the options that it is started with.
+    with listing_in_few_tasks(lake.spark):
+        return writer.trigger(**trigger).start()
 
 
 def drain(lake: Lake, stream: DataFrame, checkpoint: str, handle: Handler, now: datetime) -> int:

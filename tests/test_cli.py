@@ -37,7 +37,7 @@ class Deployment:
 def loaded(spark, tmp_path_factory) -> Deployment:
     """A deployment that the batch jobs have filled. Tests only read it."""
     deployment = Deployment(spark, tmp_path_factory.mktemp("loaded"), network_sketches=True)
-    events = [line(f"e{day}", event_timestamp=june(day, 9), reboot_flag=day % 2 == 0) for day in range(18, 30)]
+    events = [line(f"e{n}", event_timestamp=june(n, 9), reboot_flag=n % 2 == 0) for n in range(18, 30)]
     deployment.landing.put("file", *events, line("theirs", tenant_id="south"), line("bad", device_id=None))
     assert deployment.run("run-all") == 0
     assert deployment.run("dimension", "--start", "2025-06-29", "--end", "2025-06-29") == 0

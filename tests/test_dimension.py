@@ -38,7 +38,7 @@ def test_history_has_a_version_for_each_change_and_each_return(spark):
 
 @given(st.dictionaries(st.integers(0, 40), st.sampled_from("ab"), min_size=8))
 def test_a_rebuilt_history_is_sound_and_gives_each_event_its_own_firmware(spark, firmwares):
-    rows = (delivery(event_timestamp=june(1) + n * HOUR / 4, firmware_version=f) for n, f in firmwares.items())
+    rows = (delivery(event_timestamp=june(1) + n * HOUR, firmware_version=f) for n, f in firmwares.items())
     events = bronze(spark, *rows)
     history = frame(spark, DEVICE_DIM, (row.asDict() for row in dimension.version_history(events).collect()))
     assert dimension.audit(history).isEmpty()

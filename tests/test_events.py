@@ -5,7 +5,7 @@ from datetime import timedelta
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetpulse.operators.events import silver_events, silver_events_since
+from fleetpulse.operators.events import silver_events, silver_events_since, silver_events_where
 from tests.compare import assert_same_rows
 from tests.rows import NOW, bronze, delivery, june, values
 
@@ -41,3 +41,11 @@ def test_a_time_window_applies_to_the_winning_delivery(spark, deliveries):
     rows = bronze(spark, *(delivery(key, ingested, event_timestamp=at) for key, ingested, at in deliveries))
     expected = silver_events(rows, NOW).where("event_date >= '2025-06-20'")
     assert_same_rows(silver_events_since(rows, NOW, june(20)), expected)
+
+
+def test_a_condition_applies_to_the_winning_delivery(spark):
+    flags = {"withdrawn": (True, False), "added": (None, True), "never": (False, False), None: (True, False)}
+    firsts = (delivery(event, june(21), reboot_flag=flag) for event, (flag, _) in flags.items())
+    seconds = (delivery(event, june(22), reboot_flag=flag) for event, (_, flag) in flags.items())
+    reboots = silver_events_where(bronze(spark, *firsts, *seconds), NOW, "reboot_flag")
+    assert values(reboots, "event_id") == [None, "added"]

@@ -30,7 +30,8 @@ def gold_files(lake, folder: str) -> set:
 
 def test_gold_recomputes_changed_partitions_only_and_empties_deserted_ones(spark, lake):
     settings = Settings(network_sketches=True)
-    lake.bronze.append(bronze(spark, reboot("still", 21, 10), reboot("moved", 21, 11), reboot("same", 21, 12)))
+    first = [reboot("still", 21, 10), reboot("moved", 21, 11), reboot("same", 21, 12)]
+    lake.bronze.append(bronze(spark, *first))
     run_silver(lake, june(21))
     assert run_gold(lake, june(21), settings) == 3 * len(KPIS)
     untouched = gold_files(lake, "event_date=2025-06-10")

@@ -7,7 +7,7 @@ from tests.rows import NOW, bronze, delivery, june, values
 
 def test_a_storm_takes_four_distinct_reboots_on_one_date(spark):
     times = {"stormy": (1, 2, 3, 4, 5), "repeating": (1, 1, 2, 3)}
-    rows = [delivery(device_id=d, event_timestamp=june(20, hour)) for d, hours in times.items() for hour in hours]
+    rows = [delivery(device_id=d, event_timestamp=june(20, hour)) for d in times for hour in times[d]]
     rows.append(delivery(device_id="repeating", event_timestamp=june(21)))
     alerts = incidents.storm_alerts(enrich(bronze(spark, *rows), NOW))
     assert values(alerts, "device_id", "reboot_count", "storm_at") == [("stormy", 5, june(20, 4))]

@@ -77,16 +77,18 @@ def test_reboot_risk_ranks_and_is_calibrated_on_held_out_days(spark, sample):
 
 
 def test_expected_throughput_ignores_the_scored_rates_and_copes_with_strangers(spark):
-    def event(name: str, day: int, device: str, mbps: float | None, **changes) -> dict:
-        return delivery(name, event_timestamp=june(day), device_id=device, throughput_mbps_down=mbps, **changes)
+    def event(name: str, day: int, device: str, mbps: float | None) -> dict:
+        return delivery(name, event_timestamp=june(day), device_id=device, throughput_mbps_down=mbps)
 
-    history = [event("old", day, d, mbps) for day in (1, 2, 3) for d, mbps in (("slow", 10.0), ("fast", 500.0))]
+    usual = {"slow": 10.0, "fast": 500.0}
+    history = [event("old", day, device, usual[device]) for day in (1, 2, 3) for device in usual]
+    history.append(event("old", 4, "fast", inf))
     scored = [
         event("drop", 24, "fast", 1.0),
-        event("stranger", 24, "new", 0.0, signal_strength_dbm=None, cpu_utilization_pct=nan),
+        event("stranger", 24, "new", 0.0) | {"signal_strength_dbm": None, "cpu_utilization_pct": nan},
         event("unread", 24, "slow", None),
     ]
-    rates = throughput.expected_rates(bronze(spark, *history, event("old", 4, "fast", inf), *scored), june(23))
+    rates = throughput.expected_rates(bronze(spark, *history, *scored), june(23))
     expected = dict(values(rates, "event_id", "expected_mbps"))
     assert expected.keys() == {"drop", "stranger"}
     assert expected["drop"] == pytest.approx(500)
@@ -103,7 +105,7 @@ def test_expected_throughput_beats_the_mean_on_held_out_events(spark, sample):
 
 
 def test_segments_of_fewer_devices_than_segments_and_of_none(spark):
-    rows = [delivery(device_id="a"), delivery(device_id="twin"), delivery(device_id="b", connected_clients=40)]
+    rows = [delivery(device_id=d, connected_clients=n) for d, n in (("a", 4), ("twin", 4), ("b", 40))]
     unread = delivery(device_id="unread", cpu_utilization_pct=None)
     found = {row.device_id: row for row in segments.segment_devices(bronze(spark, *rows, unread)).collect()}
     assert found.keys() == {"a", "twin", "b"}

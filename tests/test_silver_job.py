@@ -28,7 +28,11 @@ def stored_events(lake) -> list:
     return values(lake.silver.read(), "event_id", "day(event_date)")
 
 
-def test_a_run_takes_only_new_rows_and_a_correction_leaves_no_copy_behind(spark, lake):
+@pytest.mark.parametrize("small_batch_rows", [0, 100], ids=["large batch", "small batch"])
+def test_a_run_takes_only_new_rows_and_a_correction_leaves_no_copy_behind(
+    spark, lake, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr("fleetpulse.operators.events.SMALL_BATCH_ROWS", small_batch_rows)
     lake.bronze.append(bronze(spark, *FIRST))
     run_silver(lake, NOW)
     untouched = data_files(lake.silver, "event_date=2025-06-18")

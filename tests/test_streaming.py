@@ -102,7 +102,8 @@ def test_strict_mode_stops_before_the_batch_is_stored_and_a_lenient_run_goes_on(
 
 def test_an_older_delivery_that_comes_last_does_not_overwrite(lake, deliver):
     run_flow(lake, silver.upsert_flow(), deliver(delivery("e", june(25))), NOW)
-    assert run_flow(lake, silver.upsert_flow(), deliver(delivery("e", june(24), connected_clients=9)), NOW) == 0
+    older = deliver(delivery("e", june(24), connected_clients=9))
+    assert run_flow(lake, silver.upsert_flow(), older, NOW) == 0
     assert values(lake.silver.read(), "_source_ingest_ts") == [june(25)]
 
 

@@ -15,17 +15,22 @@ POINTS = {"key": "string", "at": "timestamp_ntz", "amount": "bigint"}
 
 
 def points(seed: int, count: int) -> list[dict]:
-    """Distinct times over several hours on both sides of 1970, most of them under one key."""
+    """Distinct times around 1970, some sharing a second or an hour, and most under one key."""
     random = Random(seed)
     return [
-        {"key": random.choice("aaab"), "at": datetime(1970, 1, 1) + timedelta(minutes=10 * n), "amount": n}
+        {
+            "key": random.choice("aaab"),
+            "at": datetime(1970, 1, 1) + timedelta(minutes=n // 2 * 20, microseconds=n % 2),
+            "amount": n,
+        }
         for n in random.sample(range(-40, 40), count)
     ]
 
 
+@pytest.mark.parametrize("min_heavy_rows", [25, 100], ids=["one heavy key", "no heavy key"])
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("backward", [True, False])
-def test_running_totals_carry_across_hours(spark, inclusive, backward):
+def test_running_totals(spark, inclusive, backward, min_heavy_rows):
     rows = points(1, 50)
 
     def total(row: dict) -> int | None:
@@ -33,8 +38,9 @@ def test_running_totals_carry_across_hours(spark, inclusive, backward):
         covered = [o["amount"] for o in mine if (o["at"] >= row["at"] if backward else o["at"] <= row["at"])]
         return sum(covered) if covered else None
 
+    options = {"inclusive": inclusive, "backward": backward, "min_heavy_rows": min_heavy_rows}
     folds = {"total": (F.sum, F.col("amount"))}
-    result = running(frame(spark, POINTS, rows), ["key"], "at", folds, inclusive=inclusive, backward=backward)
+    result = running(frame(spark, POINTS, rows), ["key"], "at", folds, **options)
     assert_same_rows(result, [(*row.values(), total(row)) for row in rows])
 
 
@@ -51,7 +57,8 @@ def test_as_of_join_neither_loses_nor_multiplies_rows(spark, forward, max_direct
         return max((step for step in mine if step[0] <= row["at"]), default=(None, None))
 
     left, right = frame(spark, POINTS, rows), frame(spark, POINTS, steps).toDF("key", "since", "state")
-    joined = as_of_join(left, right, ["key"], "at", "since", forward=forward, max_direct_steps=max_direct_steps)
+    options = {"forward": forward, "max_direct_steps": max_direct_steps}
+    joined = as_of_join(left, right, ["key"], "at", "since", **options)
     assert_same_rows(joined, [(*row.values(), *nearest(row)) for row in rows])
 
 
@@ -67,7 +74,8 @@ def test_greatest_covering_period_among_deeply_overlapping_ones(spark):
         return max((p["amount"] for p in covering if p["key"] == point["key"]), default=None)
 
     stored = frame(spark, POINTS | {"until": "timestamp_ntz"}, periods).withColumnRenamed("at", "since")
-    found = greatest_covering(frame(spark, POINTS, asked), stored, ["key"], "at", ("since", "until"), "amount")
+    bounds = ("since", "until")
+    found = greatest_covering(frame(spark, POINTS, asked), stored, ["key"], "at", bounds, "amount")
     assert_same_rows(found, [(point["key"], point["at"], greatest(point)) for point in asked])
 
 

@@ -68,7 +68,8 @@ def test_retention_honours_each_tenants_days_and_spares_younger_partitions(spark
     tenants = frame(spark, TENANTS, [{"tenant_id": "north", "retention_days": 7}, {"tenant_id": "south"}])
 
     assert values(run_retention(lake, tenants, NOW), "sum(rows_expired)") == [5]
-    assert values(lake.bronze.read(), "tenant_id", "event_id") == [(None, "90"), ("north", "7"), ("south", "90")]
+    kept = values(lake.bronze.read(), "tenant_id", "event_id")
+    assert kept == [(None, "90"), ("north", "7"), ("south", "90")]
     assert values(lake.quarantine.read(), "event_id") == ["180", "90"]
     assert data_files(lake.bronze, "_ingest_date=2025-06-23") == young
 
