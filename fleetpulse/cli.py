@@ -271,7 +271,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = build_session(f"fleetpulse {options.command}", config.master, config.spark)
         lake, landing = Lake(spark, config.lake), Landing(spark, config.landing)
         options.run(Call(config, lake, landing, options.now or utc_now(), options))
-    except Exception:
-        log.exception("%s failed", options.command)
+    except Exception as error:
+        log.exception("%s failed: %s", options.command, str(error).partition("\n")[0])
         return 1
     return 0

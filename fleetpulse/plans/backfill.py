@@ -13,7 +13,7 @@ from fleetpulse.operators.quality import clean_rows
 from fleetpulse.plans.gold import run_gold
 from fleetpulse.plans.upsert import log_changed
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.table import Partition
+from fleetpulse.sources.partitions import Partition
 
 LAYERS = ("silver", "gold")
 

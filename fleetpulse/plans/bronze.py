@@ -101,5 +101,8 @@ def append_lines(
         return table.append_missing(rows, leftovers, fresh=stamp).rows
 
     with cached(parsed):
+        # Another ingest lane may be writing the same partitions right now.
+        bronze.make_folders(bronze.partitions_of(parsed))
+        errors.make_folders([(now.date().isoformat(),)])
         targets = [(bronze.with_fields(fields), parsed), (errors, damaged_lines(parsed))]
         return concurrently(bronze.spark, store, targets)[0]

@@ -13,8 +13,8 @@ from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.partitions import Partition
 from fleetpulse.sources.scratch import materialized
-from fleetpulse.sources.table import Partition
 
 LAYER = "device_dim"
 

@@ -15,7 +15,7 @@ from fleetpulse.operators.sketches import daily_sketches
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.table import Partition
+from fleetpulse.sources.partitions import Partition
 
 # Each gold table by its name in the lake. No KPI reaches across a date or a tenant.
 KPIS = {

@@ -15,7 +15,8 @@ from fleetpulse.operators.storage import TARGET_FILE_BYTES, table_sizes
 from fleetpulse.schemas import FILE_LISTING
 from fleetpulse.session import concurrently, no_rows
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.table import Partition, Table
+from fleetpulse.sources.partitions import Partition
+from fleetpulse.sources.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,9 @@ from fleetpulse.functions.clock import instant, utc_now
 from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, history_near, newer_than_stored, upsert_changes
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.partitions import Partition
 from fleetpulse.sources.scratch import materialized
-from fleetpulse.sources.table import Partition, Table
+from fleetpulse.sources.table import Table
 
 _STAMP = "_processed_timestamp"
 
@@ -137,4 +138,5 @@ def _store(silver: Table, source: DataFrame, overlap: _Overlap) -> None:
         if overlap.targets - overlap.corrected:
             silver.append(source.where(~is_rewritten))
 
+    silver.make_folders({(day,) for day, _ in overlap.corrected})
     together(silver.spark, rewrite, append)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's API lacks, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """A path as a pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 @dataclass
 class OwnFolder:
     """A folder made for one block, which sets `keep` while the folder must outlive it."""
@@ -37,6 +43,10 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -73,7 +83,7 @@ class FileSystem:
         """Make a folder that did not exist before, and remove it again when the block ends."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path(path))
+        self.make_folder(path)
         folder = OwnFolder()
         try:
             yield folder

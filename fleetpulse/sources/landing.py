@@ -1,6 +1,5 @@
 """The folder in which devices' JSON files land, under `tenant_id=T/event_date=D/`."""
 
-import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators.landing import folder_value
 from fleetpulse.session import listing_in_few_tasks
-from fleetpulse.sources.files import FileSystem
+from fleetpulse.sources.files import FileSystem, literal_glob
 
 # Folder names must not become columns: an event's tenant is the one that its own line names.
 _FILES = {"recursiveFileLookup": "true"}
@@ -18,10 +17,6 @@ _AS_LINES = ("_metadata.file_path AS file_path", "value AS line_text")
 _MAX_FILE_AGE = "120d"
 
 
-def _literal_glob(text: str) -> str:
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
-
-
 class Landing:
     """Gives files as lines with the columns `file_path`, a URI, and `line_text`."""
 
@@ -36,7 +31,7 @@ class Landing:
 
     def read(self, files: Collection[str]) -> DataFrame:
         """The lines of the given files. Large files are split among tasks."""
-        paths = [_literal_glob(unquote(uri)) for uri in files]
+        paths = [literal_glob(unquote(uri)) for uri in files]
         with listing_in_few_tasks(self.spark):
             return self.spark.read.load(paths, "text", **_LINES).selectExpr(*_AS_LINES)
 
@@ -52,7 +47,7 @@ class Landing:
         """The lines of newly landed files as a stream, from all or some top-level folders."""
         path = self.path
         if folders is not None:
-            path += "/{" + ",".join(map(_literal_glob, folders)) + "}"
+            path += "/{" + ",".join(map(literal_glob, folders)) + "}"
         options = _LINES | {"maxFilesPerTrigger": max_files, "maxFileAge": _MAX_FILE_AGE}
         return self.spark.readStream.load(path, "text", **options).selectExpr(*_AS_LINES)
 

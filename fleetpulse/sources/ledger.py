@@ -94,5 +94,6 @@ class Ledger:
         self._enter(entry | {"completed_at": ended, "duration_ms": duration})
 
     def _enter(self, entry: dict) -> None:
-        log.info("%s %s", entry["layer"], entry["status"], extra={"details": entry})
+        level = logging.ERROR if entry["status"] == FAILED else logging.INFO
+        log.log(level, "%s %s", entry["layer"], entry["status"], extra={"details": entry})
         self._entries.append_values(entry | {"_closes": entry["status"] != STARTED})

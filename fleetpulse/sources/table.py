@@ -1,11 +1,10 @@
 """A Hive-partitioned Parquet table, in which only Spark's own writers replace rows.
 
-Any number of jobs may append to a table at once, but a job that replaces or rewrites partitions
-must be the table's only writer.
+Several jobs may append to a table at once (see `Table.make_folders`), but a job that replaces or
+rewrites partitions must be their only writer.
 """
 
 import json
-import re
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -24,19 +23,22 @@ from pyspark.sql.types import StructType
 from fleetpulse.functions.clock import in_utc, utc_now
 from fleetpulse.schemas import Schema, conform, ddl
 from fleetpulse.session import concurrently, default_option, no_rows
-from fleetpulse.sources.files import FileSystem
+from fleetpulse.sources.files import FileSystem, literal_glob
+from fleetpulse.sources.partitions import (
+    Partition,
+    folder_of,
+    from_stored_value,
+    is_within,
+    stored_value,
+    to_stored_value,
+    value_in_path,
+)
 
-# The values of a table's partition columns; for reading, the leading ones are enough. Sets of
-# these are metadata of the size of the table's folder listing, which Spark holds in one place too.
-Partition = tuple[str | None, ...]
 # Decides which task, and so which file, each row goes to.
 Layout = Callable[[DataFrame], DataFrame]
 
 STAGED_AT = "_staged_at"
 _PLAN, _READY, _APPLIED = "_partitions.json", "_READY", "_APPLIED"
-_PLAIN_VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
-_KEY_SEPARATOR = "\x1f"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # By default a job that commits wipes the work folder of every other job writing to the table.
 _SHARED_COMMIT = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
@@ -54,25 +56,6 @@ class Written(NamedTuple):
     partitions: set[Partition]
 
 
-def _folder_value(value: str | None) -> str | None:
-    """Prefix the values that Spark would read back as null: '' and its own null marker."""
-    return f"__{value}" if value is not None and value[:2] in ("", "__") else value
-
-
-def _to_folder_value(name: str) -> Column:
-    return F.expr(f"if({name} = '' OR startswith({name}, '__'), '__' || {name}, {name})")
-
-
-def _from_folder_value(text: str) -> str:
-    return f"if(startswith({text}, '__'), substr({text}, 3), {text})"
-
-
-def _value_in_path(levels_up: int) -> str:
-    """The partition value in the name of a folder above the file `path`, unescaped."""
-    escaped = f"substring_index(split_part(path, '/', {-1 - levels_up}), '=', -1)"
-    return _from_folder_value(f"nullif(url_decode(replace({escaped}, '+', '%2B')), '{_NULL_FOLDER}')")
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at `path`. Partition columns are text; files are sorted by `cluster_by`."""
@@ -112,7 +95,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         stored = self.spark.read.load(folders, "parquet", ddl(schema), basePath=self.path)
-        decoded = {name: f"{_from_folder_value(name)} AS {name}" for name in self.partition_by}
+        decoded = {name: f"{from_stored_value(name)} AS {name}" for name in self.partition_by}
         rows = stored.selectExpr(*(decoded.get(name, f"`{name}`") for name in schema))
         return rows if partitions is None else rows.where(self.within(partitions))
 
@@ -127,7 +110,7 @@ class Table:
         levels = enumerate(reversed(self.partition_by), start=1)
         files = listed.select(
             F.expr("path AS file_path"),
-            *(F.expr(f"{_value_in_path(up)} AS {name}") for up, name in levels),
+            *(F.expr(f"{value_in_path('path', up)} AS {name}") for up, name in levels),
             F.expr("length AS size_bytes"),
             in_utc(F.col("modificationTime")).alias("modified_at"),
         )
@@ -143,25 +126,27 @@ class Table:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of the partitions."""
-        depth = max(map(len, partitions), default=0)
-        parts = [F.expr(f"coalesce('=' || {name}, '')") for name in self.partition_by[:depth]]
-        keys = [
-            _KEY_SEPARATOR.join("" if value is None else f"={value}" for value in partition)
-            for partition in partitions
-        ]
-        return F.concat_ws(_KEY_SEPARATOR, *parts).isin(keys)
+        return is_within(self.partition_by, partitions)
 
     def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
         """The folders to list, so that reading one day does not list all the others."""
-        leading = {partition[0] or "" for partition in partitions or ()}
-        if partitions is None or not all(map(_PLAIN_VALUE.fullmatch, leading)):
-            folders = [self.path]
+        if partitions is None:
+            folders = {self.path}
         else:
-            folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(leading)]
-        return list(filter(self.fs.exists, folders))
+            folders = {f"{self.path}/{folder_of(self.partition_by, one[:1])}" for one in partitions}
+        return [literal_glob(folder) for folder in sorted(folders) if self.fs.exists(folder)]
 
     # ---- Writing
 
+    def make_folders(self, partitions: Collection[Partition]) -> None:
+        """Prepare for writers that run at the same time and may fill the same new folders.
+
+        A commit moves a new folder into place as a whole, and the slower of two would end up inside
+        the faster one. Into a folder that exists, it moves single files.
+        """
+        for partition in partitions:
+            self.fs.make_folder(f"{self.path}/{folder_of(self.partition_by, partition)}")
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Add rows. Existing files are left as they are."""
         attempt = str(secrets.randbelow(2**31))
@@ -250,7 +235,7 @@ class Table:
         rows = (layout or self._balanced)(conform(rows, self.schema))
         # Observed in the stage that writes, where a retried task is counted once.
         rows = rows.observe(seen, F.count("*").alias("rows"), F.to_json(filled).alias("filled"))
-        rows = rows.withColumns({name: _to_folder_value(name) for name in self.partition_by})
+        rows = rows.withColumns({name: F.expr(to_stored_value(name)) for name in self.partition_by})
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.options(**self.fs.write_options(), **options)
@@ -278,7 +263,7 @@ class Table:
         nulls = ", ".join("NULL" for column in self.declared if column not in self.partition_by)
         statement = f"INSERT OVERWRITE {name} PARTITION ({target}) SELECT {nulls} WHERE false"
         try:
-            values = [dict(zip(self.partition_by, map(_folder_value, p))) for p in partitions]
+            values = [dict(zip(self.partition_by, map(stored_value, p))) for p in partitions]
             concurrently(self.spark, lambda args: self.spark.sql(statement, args), values)
         finally:
             self.spark.sql(f"DROP TABLE {name}")

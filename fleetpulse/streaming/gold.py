@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from fleetpulse.operators import kpis, rollups
 from fleetpulse.operators.events import stream_events
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.table import Partition, Table
+from fleetpulse.sources.partitions import Partition
+from fleetpulse.sources.table import Table
 from fleetpulse.streaming.runner import Flow, MicroBatch
 
 

@@ -52,7 +52,7 @@ def test_new_fields_widen_bronze_and_older_files_stay(lake, landing):
     landing.put("plain", line("old", hops=1))
     run_bronze(lake, landing, june(28))
     earlier = data_files(lake.bronze)
-    landing.put("wider", line("new", hops=2, Device_ID="shadow", **{"odd name": True}))
+    landing.put("wider", line("new", hops=2, Device_ID="shadow", **{"odd`name": True, "": 1}))
     run_bronze(lake, landing, june(29), Settings(evolve_schema=True))
     landing.put("retyped", line("odd", hops="many"))
     run_bronze(lake, landing, NOW, Settings(evolve_schema=True))

@@ -1,5 +1,6 @@
 """Stored tables and the ledger."""
 
+import string
 from dataclasses import replace
 from pathlib import Path
 
@@ -24,17 +25,29 @@ def rows(spark, *tuples):
 
 
 def test_any_text_survives_as_a_partition_value(spark, table):
-    odd = [None, "", " ", "007", "a/b=c", "50%", "it's", "*", "..", "größe", "__HIVE_DEFAULT_PARTITION__"]
+    odd = [None, "", " ", "007", "a/b=c", "50%", "it's", "..", "größe", "__HIVE_DEFAULT_PARTITION__"]
+    odd.append(f"{string.punctuation}\t\x7f")
     stored = [(n, "d", tenant) for n, tenant in enumerate(odd)]
     written = table.append(rows(spark, *stored))
     assert values(table.read(), *COLUMNS) == stored
     assert table.partitions() == written.partitions == {("d", tenant) for tenant in odd}
     assert values(table.read({("d", None), ("d", "a/b=c")}), "amount") == [0, 4]
 
+    table.make_folders(written.partitions)
+    assert len(list(Path(table.path, "day=d").iterdir())) == len(odd)
+
     table.replace(rows(spark), written.partitions - {("d", "007")})
     assert values(table.read(), "tenant_id") == ["007"]
 
 
+def test_a_leading_partition_value_is_never_taken_for_a_pattern(spark, table):
+    days = [None, "", "*", "a,b}", "plain"]
+    table.append(rows(spark, *((n, day, "a") for n, day in enumerate(days))))
+    for n, day in enumerate(days):
+        stored = table.read({(day,)})
+        assert values(stored, "amount") == [n] and len(stored.inputFiles()) == 1
+
+
 def test_replace_empties_the_named_partitions_and_keeps_the_files_of_others(spark, table):
     table.append(rows(spark, (1, "mon", "a"), (2, "mon", "b"), (3, "tue", "a")))
     untouched = data_files(table, "day=tue")
@@ -55,6 +68,7 @@ def test_a_rewrite_that_stops_while_swapping_loses_no_row(spark, table):
 
 
 def test_appends_can_run_side_by_side(spark, table):
+    table.make_folders([("mon", "a")])
     concurrently(spark, lambda n: table.append(rows(spark, (n, "mon", "a"), (n, f"d{n}", "a"))), range(8))
     assert values(table.read(), "amount") == sorted([*range(8)] * 2)
 
