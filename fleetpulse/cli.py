@@ -29,7 +29,7 @@ from fleetpulse.plans.silver import run_silver
 from fleetpulse.reports import REPORTS, Reports
 from fleetpulse.schemas import DEVICE, ERASURE_REQUESTS, conform, pick
 from fleetpulse.session import build_session
-from fleetpulse.sources.catalog import register_views, tenant_table
+from fleetpulse.sources.catalog import register_tables, register_views, tenant_table
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.chain import flows, run_stream_all
@@ -213,7 +213,9 @@ def _live(call: Call) -> None:
 def _report(call: Call) -> None:
     """Show a dashboard or a model's scores."""
     scope = Reports(call.lake, call.config, call.now, call.options.days, call.options.tenant)
-    call.present(REPORTS[call.options.name](scope))
+    report = REPORTS[call.options.name]
+    rows = report.build(scope)
+    call.present(rows if call.options.output else report.sorted(rows))
 
 
 @command("sql", ("query", {}), ("--reader-group", {"help": "see only this group's tenants"}), *_RESULT)
@@ -223,6 +225,12 @@ def _sql(call: Call) -> None:
     call.present(call.lake.spark.sql(call.options.query))
 
 
+@command("register-tables", ("--prefix", {"default": "", "help": "put this before each schema's name"}))
+def _register_tables(call: Call) -> None:
+    """Enter the tables in the cluster's catalog, under names such as gold.tenant_sla_hourly."""
+    print(*register_tables(call.lake, call.options.prefix), sep="\n")
+
+
 @command("check")
 def _check(call: Call) -> None:
     """Fail unless bronze, silver and gold exist, and gold agrees with silver."""
@@ -251,7 +259,7 @@ def build_parser() -> ArgumentParser:
         for flag, keywords in options:
             one.add_argument(flag, **keywords)
         one.set_defaults(run=run)
-    listing = (f"  {name:22}{report.__doc__}" for name, report in REPORTS.items())
+    listing = (f"  {name:22}{report.build.__doc__}" for name, report in REPORTS.items())
     commands.choices["report"].epilog = "\n".join(["reports:", *listing])
     return parser
 

@@ -36,6 +36,8 @@ class Rule:
     name: str
     severity: Severity
     broken_when: str
+    # Why the rule exists, for whoever has to act on a violation.
+    description: str = ""
 
     def broken_sql(self, now: Now) -> str:
         """The condition as SQL that is never null."""
@@ -44,21 +46,60 @@ class Rule:
 
 
 RULES = (
-    Rule("device_id_not_null", Severity.CRITICAL, "device_id IS NULL OR trim(device_id) = ''"),
-    Rule("tenant_id_not_null", Severity.CRITICAL, "tenant_id IS NULL"),
-    Rule("event_timestamp_not_null", Severity.CRITICAL, "event_timestamp IS NULL"),
     Rule(
-        "event_timestamp_not_future", Severity.ERROR, "event_timestamp > {now} + INTERVAL 5 MINUTES"
+        "device_id_not_null",
+        Severity.CRITICAL,
+        "device_id IS NULL OR trim(device_id) = ''",
+        "A reading without a sender cannot be traced to any home.",
+    ),
+    Rule(
+        "tenant_id_not_null",
+        Severity.CRITICAL,
+        "tenant_id IS NULL",
+        "Without a tenant, nobody can tell who may see the row.",
+    ),
+    Rule(
+        "event_timestamp_not_null",
+        Severity.CRITICAL,
+        "event_timestamp IS NULL",
+        "An undated reading fits into no hour or day.",
+    ),
+    Rule(
+        "event_timestamp_not_future",
+        Severity.ERROR,
+        "event_timestamp > {now} + INTERVAL 5 MINUTES",
+        "The device's clock runs ahead by more than ordinary drift.",
+    ),
+    Rule(
+        "signal_strength_in_range",
+        Severity.ERROR,
+        "signal_strength_dbm NOT BETWEEN -120 AND 0",
+        "No radio receives such a signal.",
     ),
-    Rule("signal_strength_in_range", Severity.ERROR, "signal_strength_dbm NOT BETWEEN -120 AND 0"),
     Rule(
         "throughput_non_negative",
         Severity.ERROR,
         "throughput_mbps_down < 0 OR throughput_mbps_up < 0",
+        "A rate below zero is a counting error.",
+    ),
+    Rule(
+        "connected_clients_non_negative",
+        Severity.ERROR,
+        "connected_clients < 0",
+        "Fewer than no clients is a counting error.",
+    ),
+    Rule(
+        "cpu_pct_in_range",
+        Severity.WARN,
+        "cpu_utilization_pct NOT BETWEEN 0 AND 100",
+        "The processor load is no percentage, but the other readings are still of use.",
+    ),
+    Rule(
+        "memory_pct_in_range",
+        Severity.WARN,
+        "memory_utilization_pct NOT BETWEEN 0 AND 100",
+        "The memory use is no percentage, but the other readings are still of use.",
     ),
-    Rule("connected_clients_non_negative", Severity.ERROR, "connected_clients < 0"),
-    Rule("cpu_pct_in_range", Severity.WARN, "cpu_utilization_pct NOT BETWEEN 0 AND 100"),
-    Rule("memory_pct_in_range", Severity.WARN, "memory_utilization_pct NOT BETWEEN 0 AND 100"),
 )
 RULE_BY_NAME = {rule.name: rule for rule in RULES}
 

@@ -63,16 +63,16 @@ def mark_expired(
     return with_retention(rows, default_days, tenants).withColumn(MUST_GO, expired)
 
 
-def mark_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Flag the rows that a request matches: by device, or by tenant if it names no device."""
-
-    def flagged(rows: DataFrame, asked: DataFrame, keys: list[str], flag: str) -> DataFrame:
-        targets = asked.select(*keys).distinct().withColumn(flag, F.lit(True))
-        return skew_safe_join(rows, targets, keys, "left")
-
-    flags = ["_tenant_erased"]
-    rows = flagged(rows, requests.where("device_id IS NULL"), ["tenant_id"], flags[0])
-    if "device_id" in rows.columns:
-        flags.append("_device_erased")
-        rows = flagged(rows, requests, list(DEVICE), flags[1])
-    return rows.withColumn(MUST_GO, F.coalesce(*flags, F.lit(False))).drop(*flags)
+def erasure_targets(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct tenants and devices to erase. A request that names no device means its tenant."""
+    tenants = requests.where("device_id IS NULL").select("tenant_id")
+    return tenants.distinct(), requests.select(*DEVICE).dropna().distinct()
+
+
+def mark_erased(rows: DataFrame, tenants: DataFrame, devices: DataFrame) -> DataFrame:
+    """Flag the rows of the `erasure_targets`. Rows that add up several devices match by tenant only."""
+    rows = rows.withColumn(MUST_GO, F.lit(False))
+    for targets in (tenants, devices) if "device_id" in rows.columns else (tenants,):
+        joined = skew_safe_join(rows, targets.selectExpr("*", "true AS _hit"), targets.columns, "left")
+        rows = joined.withColumn(MUST_GO, F.coalesce("_hit", MUST_GO)).drop("_hit")
+    return rows

@@ -11,6 +11,7 @@ from fleetpulse.operators.governance import (
     BRONZE_RETENTION_DAYS,
     MUST_GO,
     QUARANTINE_RETENTION_DAYS,
+    erasure_targets,
     mark_erased,
     mark_expired,
     with_retention,
@@ -18,7 +19,7 @@ from fleetpulse.operators.governance import (
 from fleetpulse.plans.upsert import log_changed
 from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.scratch import materialize
+from fleetpulse.sources.scratch import materialize, materialized
 from fleetpulse.sources.table import Table
 
 # Adds the flag MUST_GO to a table's rows.
@@ -106,15 +107,20 @@ def run_erasure(lake: Lake, requests: DataFrame) -> DataFrame:
     tables = {name: table for name, table in lake.tables().items() if table.partition_by}
     if not tables:
         raise ValueError(f"there are no tables under {lake.root}")
-    mark = partial(mark_erased, requests=requests)
-
-    def erase(name: str) -> DataFrame:
-        census = _remove(lake, tables[name], mark)
-        copies = tables[name].staged
-        while copies.fs.names_in(copies.path):
-            _remove(lake, copies, mark)
-            copies = copies.staged
-        return _audit(tables[name], census).withColumnRenamed("rows_removed", "rows_erased")
-
-    with lake.ledger.attempt("erasure"):
-        return _for_tables(lake, erase, tables)
+    tenants, devices = erasure_targets(requests)
+    with (
+        lake.ledger.attempt("erasure"),
+        materialized(tenants, "tenants") as tenants,
+        materialized(devices, "devices") as devices,
+    ):
+        mark = partial(mark_erased, tenants=tenants, devices=devices)
+        return _for_tables(lake, lambda name: _erase(lake, tables[name], mark), tables)
+
+
+def _erase(lake: Lake, table: Table, mark: Marker) -> DataFrame:
+    census = _remove(lake, table, mark)
+    copies = table
+    while copies.staging_folders():
+        copies = copies.staged
+        _remove(lake, copies, mark)
+    return _audit(table, census).withColumnRenamed("rows_removed", "rows_erased")

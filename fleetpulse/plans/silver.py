@@ -48,10 +48,13 @@ class SilverRun(Load):
 
 def refuse_if_critical(counts: Row, rules: Sequence[Rule]) -> None:
     """Raise `CriticalViolation` if a `tally` shows that a CRITICAL rule was broken."""
-    critical = (rule.name for rule in of_severity(rules, Severity.CRITICAL))
-    broken = [f"{name} ({counts[name]})" for name in critical if counts[name]]
+    broken = [
+        f"{counts[rule.name]} rows break {rule.name}. {rule.description}"
+        for rule in of_severity(rules, Severity.CRITICAL)
+        if counts[rule.name]
+    ]
     if broken:
-        raise CriticalViolation(f"critical rules broken: {', '.join(broken)}")
+        raise CriticalViolation(" ".join(broken))
 
 
 def high_water_mark(lake: Lake) -> tuple[datetime | None, bool]:

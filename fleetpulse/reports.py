@@ -1,8 +1,8 @@
 """Dashboards and model scores on a running lake. Each opens only the dates that it covers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from inspect import isfunction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,35 @@ DAY, WEEK, MONTH = 1, 7, 30
 TRAINING_DAYS = 28
 
 
+@dataclass(frozen=True)
+class Report:
+    """A method of `Reports`, and the columns by which people read it; `-name` is descending."""
+
+    build: Callable[["Reports"], DataFrame]
+    order: tuple[str, ...]
+
+    def sorted(self, rows: DataFrame) -> DataFrame:
+        """The report's rows with those first that matter most."""
+        columns = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
+        return rows.orderBy(*columns) if columns else rows
+
+
+REPORTS: dict[str, Report] = {}
+
+
+def report(*order: str) -> Callable:
+    """Register a method in `REPORTS` under its name."""
+
+    def register(build: Callable) -> Callable:
+        REPORTS[build.__name__] = Report(build, order)
+        return build
+
+    return register
+
+
 @dataclass(frozen=True)
 class Reports:
-    """Every public method is a report. `days` replaces its usual window; `tenant` narrows it."""
+    """The reports on a lake. `days` replaces each one's usual window, and `tenant` narrows it."""
 
     lake: Lake
     config: Config
@@ -47,117 +73,143 @@ class Reports:
 
     # ---- Bronze
 
+    @report("tenant_id")
     def freshness(self) -> DataFrame:
         """Volume and time range of what each tenant sent in the last day."""
         return monitoring.freshness(self._ingested(self.lake.bronze, DAY))
 
+    @report("-p95_lag_sec")
     def ingest_lag(self) -> DataFrame:
         """How long the last day's events took to reach bronze."""
         return monitoring.ingest_lag(self._ingested(self.lake.bronze, DAY))
 
+    @report("-gap_start")
     def ingest_gaps(self) -> DataFrame:
         """Long pauses in what bronze received from each tenant in the last week."""
         return monitoring.ingest_gaps(self._ingested(self.lake.bronze, WEEK), self.now)
 
+    @report("-event_count")
     def tenant_share(self) -> DataFrame:
         """Each tenant's share of the last hour's ingest."""
         last_hour = F.col("_ingest_timestamp") > instant(self.now - timedelta(hours=1))
         return monitoring.tenant_share(self._ingested(self.lake.bronze, DAY).where(last_hour))
 
+    @report("within_sla", "tenant_id")
     def freshness_sla(self) -> DataFrame:
         """Whether each registered tenant's data is as fresh as agreed."""
         tenants = of_tenant(tenant_table(self.lake.spark, self.config.tenants), self.tenant)
         return monitoring.freshness_sla(self._dated(self.lake.silver, WEEK), tenants, self.now)
 
+    @report("-_ingest_timestamp")
     def ingest_errors(self) -> DataFrame:
         """The damaged lines of the last day."""
         return self._ingested(self.lake.ingest_errors, DAY)
 
     # ---- Quality
 
+    @report()
     def quality_preview(self) -> DataFrame:
         """How many of the last day's rows silver is likely to quarantine."""
         return quality.preview(self._ingested(self.lake.bronze, DAY), self.now)
 
+    @report("-violations")
     def rule_metrics(self) -> DataFrame:
         """Violations per rule among the last day's rows."""
         return quality.rule_metrics(self._ingested(self.lake.bronze, DAY), self.now)
 
+    @report("passed", "-_ingest_date")
     def violation_rates(self) -> DataFrame:
         """Each tenant's daily violation rates against the configured limits."""
         bronze = self._dated(self.lake.bronze, WEEK)
         return quality.rate_verdicts(bronze, self.now, self.config.settings.rate_limits)
 
+    @report("-violations")
     def violation_hotspots(self) -> DataFrame:
         """The models and firmware versions behind the last week's violations."""
         return quality.hotspots(self._ingested(self.lake.bronze, WEEK), self.now)
 
+    @report("quarantine_date", "tenant_id")
     def quarantine_trend(self) -> DataFrame:
         """Quarantined rows per day and tenant."""
         return quality.quarantine_trend(self._ingested(self.lake.quarantine, WEEK))
 
+    @report("rule_rank")
     def top_violated_rules(self) -> DataFrame:
         """The rules that quarantined most rows in the last week."""
         return quality.ranked_rules(self._ingested(self.lake.quarantine, WEEK))
 
+    @report("-quarantine_pct")
     def quarantine_share(self) -> DataFrame:
         """The share of each tenant's last week that goes to quarantine."""
         return quality.quarantine_share(self._ingested(self.lake.bronze, WEEK), self.now)
 
+    @report("-dropped_rows")
     def expectation_gap(self) -> DataFrame:
         """Why rows of the last day do not reach the streaming silver table."""
         return quality.expectation_gap(self._ingested(self.lake.bronze, DAY), self.now)
 
+    @report("-late_rows")
     def late_arrivals(self) -> DataFrame:
         """The event dates that received rows late during the last week."""
         return lineage.late_arrivals(self._dated(self.lake.bronze, WEEK), self.now)
 
+    @report("_ingest_date", "tenant_id")
     def reconciliation(self) -> DataFrame:
         """What became of the last week's bronze rows."""
         return lineage.reconcile(self._dated(self.lake.bronze, WEEK), self.now)
 
     # ---- Devices
 
+    @report("event_date", "tenant_id")
     def device_coverage(self) -> DataFrame:
         """Devices that appeared and went missing from day to day."""
         dates = lineage.DateRange(self._since(WEEK).date(), self.now.date())
         return monitoring.device_coverage(self._dated(self.lake.silver, WEEK, lead_in=1), dates)
 
+    @report("-last_seen")
     def silent_devices(self) -> DataFrame:
         """Devices that reported in the last month and have since fallen silent."""
         return monitoring.silent_devices(self._dated(self.lake.silver, MONTH), self.now)
 
+    @report("tenant_id", "signal_quality_bucket")
     def signal_distribution(self) -> DataFrame:
         """The last week's events by signal quality."""
         return monitoring.signal_distribution(self._dated(self.lake.silver, WEEK))
 
+    @report("-week_start", "avg_health_score")
     def weekly_health(self) -> DataFrame:
         """Health per device and week, over the last month."""
         return kpis.device_health_weekly(self._whole_weeks(self.lake.silver))
 
+    @report("tenant_id", "device_rank")
     def worst_devices(self) -> DataFrame:
         """Each tenant's least healthy devices of the last week."""
         return monitoring.worst_devices(self._dated(self.lake.device_health_daily, WEEK))
 
+    @report("tenant_id", "code_rank")
     def error_codes(self) -> DataFrame:
         """The error codes that affected most devices in the last week."""
         columns = ["tenant_id", "device_id", "error_codes"]
         events = silver_events(self._dated(self.lake.bronze, WEEK), self.now, columns)
         return monitoring.top_error_codes(events)
 
+    @report("-reboot_count")
     def reboot_storms(self) -> DataFrame:
         """Devices that rebooted again and again on one day of the last month."""
         return monitoring.reboot_storms(self._dated(self.lake.device_health_daily, MONTH))
 
+    @report("-group_size", "tenant_id", "group_id")
     def co_reboot_groups(self) -> DataFrame:
         """Groups of devices that rebooted together in the last week."""
         return incidents.co_reboot_groups(self._dated(self.lake.reboot_events, WEEK))
 
+    @report("-noticed_at")
     def unflagged_restarts(self) -> DataFrame:
         """Restarts of the last week that only the uptime gives away."""
         bronze = self._dated(self.lake.bronze, WEEK)
         return incidents.unflagged_restarts(silver_events(bronze, self.now, incidents.UPTIME_COLUMNS))
 
+    @report("-episode_end")
     def degraded_episodes(self) -> DataFrame:
         """Episodes of unhealthy readings that the stream has found in the last day."""
         runs = of_tenant(self.lake.degraded_runs.read(), self.tenant)
@@ -165,46 +217,56 @@ class Reports:
 
     # ---- Firmware
 
+    @report("-reboot_count")
     def firmware_reboots(self) -> DataFrame:
         """Reboot rates per firmware over the last month."""
         return firmware.reboot_rates(self._dated(self.lake.silver, MONTH))
 
+    @report("-snapshot_date", "tenant_id", "-device_count")
     def firmware_rollout(self) -> DataFrame:
         """Each tenant's firmware mix on every morning of the last month."""
         dates = lineage.DateRange(self._since(MONTH).date(), self.now.date())
         return firmware.rollout(self._dimension(), dates)
 
+    @report("-change_count")
     def firmware_impact(self) -> DataFrame:
         """Health and reboots before and after the last month's firmware changes."""
         return firmware.change_impact(self._dated(self.lake.silver, MONTH), self._dimension())
 
+    @report("avg_health_score")
     def health_by_attributes(self) -> DataFrame:
         """The last week's health per model, firmware and region as of event time."""
         return dimension.health_by_attributes(self._dated(self.lake.silver, WEEK), self._dimension())
 
     # ---- Service level
 
+    @report("tenant_id", "row_no")
     def service_level(self) -> DataFrame:
         """The hourly share of healthy devices over the last month."""
         return monitoring.sla_listing(self._dated(self.lake.tenant_sla_hourly, MONTH))
 
+    @report("-breach_hours")
     def sla_breaches(self) -> DataFrame:
         """The last month's runs of hours in which most of a tenant's devices were unhealthy."""
         return monitoring.sla_breaches(self._dated(self.lake.tenant_sla_hourly, MONTH))
 
+    @report("tenant_id")
     def throughput_p95(self) -> DataFrame:
         """The 95th percentile of download throughput over the last day."""
         recent = F.col("event_timestamp") >= instant(self._since(DAY))
         return kpis.throughput_p95(self._dated(self.lake.silver, DAY).where(recent))
 
+    @report("tenant_id", "event_date")
     def throughput_trend(self) -> DataFrame:
         """Daily throughput percentiles and signal over the last month."""
         return self._dated(self.lake.network_performance_daily, MONTH)
 
+    @report("tenant_id", "week_start")
     def weekly_network(self) -> DataFrame:
         """Weekly devices and throughput percentiles, from the daily sketches."""
         return sketches.network_performance_weekly(self._whole_weeks(self.lake.network_sketches))
 
+    @report("baseline_ratio")
     def throughput_drops(self) -> DataFrame:
         """The last week's device-days with far less throughput than the week before them."""
         days = monitoring.throughput_drops(self._dated(self.lake.device_health_daily, WEEK, WEEK))
@@ -212,44 +274,53 @@ class Reports:
 
     # ---- Models
 
+    @report("-anomaly_score")
     def anomalies(self) -> DataFrame:
         """How unusual each device-day of the last week was for its tenant."""
         days = self._dated(self.lake.device_health_daily, WEEK, TRAINING_DAYS)
         return anomaly.anomaly_scores(days, self._since(WEEK).date())
 
+    @report("-risk")
     def reboot_risk(self) -> DataFrame:
         """For each device-day since yesterday, the chance of a reboot on the next day."""
         days = self._dated(self.lake.device_health_daily, DAY, TRAINING_DAYS)
         return reboot_risk.risks(days, self._since(DAY).date())
 
+    @report("-event_timestamp")
     def expected_throughput(self) -> DataFrame:
         """The expected beside the measured download throughput of the last day's events."""
         bronze = self._dated(self.lake.bronze, DAY, TRAINING_DAYS)
         events = silver_events(bronze, self.now, throughput.EVENT_COLUMNS)
         return throughput.expected_rates(events, self._since(DAY))
 
+    @report("segment", "distance")
     def segments(self) -> DataFrame:
         """The fleet in customer experience segments, by the last month's readings."""
         return segments.segment_devices(self._dated(self.lake.silver, MONTH))
 
     # ---- Operations
 
+    @report("layer", "tenant_id")
     def run_health(self) -> DataFrame:
         """Failed and stuck runs, and stale layers."""
         return ledger.run_health(of_tenant(self.lake.ledger.read(), self.tenant), self.now)
 
+    @report("event_date", "tenant_id")
     def gold_audit(self) -> DataFrame:
         """The partitions in which gold does not agree with silver."""
         return of_tenant(audit_gold(self.lake), self.tenant)
 
+    @report("tenant_id", "device_id")
     def dimension_audit(self) -> DataFrame:
         """The devices whose version history is broken."""
         return dimension.audit(self._dimension())
 
+    @report("-files_saved")
     def compaction_plan(self) -> DataFrame:
         """The partitions that are worth compacting."""
         return storage.compaction_candidates(of_tenant(storage_listing(self.lake), self.tenant))
 
+    @report("removed_at")
     def reclaimable_files(self) -> DataFrame:
         """The superseded files that are past their retention and may be removed."""
         listing = of_tenant(storage_listing(self.lake), self.tenant)
@@ -274,8 +345,3 @@ class Reports:
 
     def _dimension(self) -> DataFrame:
         return of_tenant(self.lake.device_dim.read(), self.tenant)
-
-
-REPORTS = {
-    name: report for name, report in vars(Reports).items() if isfunction(report) and name[0] != "_"
-}

@@ -1,4 +1,4 @@
-"""The tenant registry as DataFrames, and the lake's tables as views for SQL."""
+"""The tenant registry as DataFrames, and the lake's tables by name for SQL."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import Tenant
 from fleetpulse.operators.governance import visible_to
-from fleetpulse.schemas import TENANT_GRANTS, TENANTS
+from fleetpulse.schemas import TENANT_GRANTS, TENANTS, ddl
 from fleetpulse.session import literal_rows
 from fleetpulse.sources.lake import Lake
 
@@ -40,3 +40,25 @@ def register_views(lake: Lake, tenants: Sequence[Tenant] = (), reader_group: str
             has_tenants = "tenant_id" in rows.columns
             rows = visible_to(rows, grants, reader_group) if has_tenants else rows.limit(0)
         rows.createOrReplaceTempView(name)
+
+
+def register_tables(lake: Lake, prefix: str = "") -> list[str]:
+    """Enter the written tables in the session's catalog, for BI tools, and return their names.
+
+    A table is named after its folder, such as `gold.tenant_sla_hourly`, with `prefix` before the
+    schema. Running this again brings in the partitions and columns that have been added since.
+    """
+    spark, names = lake.spark, []
+    for table in lake.tables().values():
+        *_, layer, folder = table.path.split("/")
+        name = f"{prefix}{layer}.{folder}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
+        table.register(name)
+        known = spark.table(name).columns
+        if added := {column: kind for column, kind in table.schema.items() if column not in known}:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        if table.partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+        names.append(name)
+    return names

@@ -35,6 +35,7 @@ class EvolvingTable(Table):
 
     def widen(self, kinds: Mapping[str, str]) -> None:
         """Add a nullable column for each JSON member that has none yet. No type ever changes."""
+        self.claim()
         for _ in range(_MAX_RIVAL_WRITES):
             versions = self.fs.names_in(self._log)
             fields = self._fields_of(versions)

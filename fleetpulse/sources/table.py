@@ -38,6 +38,7 @@ from fleetpulse.sources.partitions import (
 Layout = Callable[[DataFrame], DataFrame]
 
 STAGED_AT = "_staged_at"
+_OWNER_MARK = "_fleetpulse"
 _PLAN, _READY, _APPLIED = "_partitions.json", "_READY", "_APPLIED"
 # By default a job that commits wipes the work folder of every other job writing to the table.
 _SHARED_COMMIT = {
@@ -49,6 +50,10 @@ _SHARED_COMMIT = {
 _MIN_BYTES_PER_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+class ForeignFolder(OSError):
+    """A table's folder holds files that this library did not put there."""
+
+
 class Written(NamedTuple):
     """How many rows a write stored, and in which partitions."""
 
@@ -84,6 +89,16 @@ class Table:
         """The same table with further declared columns."""
         return replace(self, declared={**self.declared, **extra})
 
+    def register(self, name: str) -> None:
+        """Enter this table in the session's catalog as an external one, unless the name is taken."""
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in _SHARED_COMMIT.items())
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.schema)}) "
+            f"USING parquet OPTIONS ({options}) {partitioning} LOCATION :path",
+            {"path": self.fs.qualified(self.path)},
+        )
+
     # ---- Reading
 
     def exists(self) -> bool:
@@ -138,17 +153,28 @@ class Table:
 
     # ---- Writing
 
+    def claim(self) -> None:
+        """Mark a new folder as this library's before writing to it, and refuse anyone else's."""
+        mark = f"{self.path}/{_OWNER_MARK}"
+        if not self.fs.exists(mark):
+            names = self.fs.names_in(self.path)
+            if names and _OWNER_MARK not in names:
+                raise ForeignFolder(f"{self.path} is not empty and is no fleetpulse table")
+            self.fs.make_folder(mark)
+
     def make_folders(self, partitions: Collection[Partition]) -> None:
         """Prepare for writers that run at the same time and may fill the same new folders.
 
         A commit moves a new folder into place as a whole, and the slower of two would end up inside
         the faster one. Into a folder that exists, it moves single files.
         """
+        self.claim()
         for partition in partitions:
             self.fs.make_folder(f"{self.path}/{folder_of(self.partition_by, partition)}")
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Add rows. Existing files are left as they are."""
+        self.claim()
         attempt = str(secrets.randbelow(2**31))
         options = _SHARED_COMMIT | {"mapreduce.job.application.attempt.id": attempt}
         with self.fs.own_folder(f"{self.path}/_temporary/{attempt}"):
@@ -161,6 +187,7 @@ class Table:
         schema = to_arrow_schema(StructType.fromDDL(ddl(self.schema)))
         content = BytesIO()
         pq.write_table(pa.Table.from_pylist(list(rows), schema), content)
+        self.claim()
         self.fs.publish_file(self.path, ".parquet", content.getvalue())
 
     def append_missing(self, rows: DataFrame, among: Column, fresh: Mapping[str, Column]) -> Written:
@@ -180,6 +207,7 @@ class Table:
 
         For rows derived from other tables, where running the job again repairs a failed write.
         """
+        self.claim()
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, layout)
         self._empty(self.partitions(among=set(partitions) - written.partitions))
         return written
@@ -197,6 +225,8 @@ class Table:
         Spark swaps partitions one at a time, so a stop midway would lose rows. They are therefore
         staged first, and `recover` can finish the swap from there.
         """
+        self.claim()
+        self.staged.claim()
         stamp = f"{utc_now():%Y%m%dT%H%M%S.%f}"
         folder = f"{self.staged.path}/{STAGED_AT}={stamp}"
         with self.fs.own_folder(folder) as staging:
@@ -208,12 +238,16 @@ class Table:
             staging.keep = keep_copy
         return written
 
+    def staging_folders(self) -> list[str]:
+        """The folders of `staged`, oldest first."""
+        staged = self.staged.path
+        return [f"{staged}/{name}" for name in self.fs.names_in(staged) if name.startswith(STAGED_AT)]
+
     def unfinished_rewrites(self) -> list[str]:
         """The staging folders of rewrites that began to swap partitions and did not finish."""
-        staged = self.staged.path
         return [
             folder
-            for folder in (f"{staged}/{name}" for name in self.fs.names_in(staged))
+            for folder in self.staging_folders()
             if self.fs.exists(f"{folder}/{_READY}") and not self.fs.exists(f"{folder}/{_APPLIED}")
         ]
 
@@ -253,14 +287,9 @@ class Table:
         if not partitions:
             return
         name = f"fleetpulse_{uuid.uuid4().hex}"
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in _SHARED_COMMIT.items())
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(self.declared)}) USING parquet OPTIONS ({options}) "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION :path",
-            {"path": self.fs.qualified(self.path)},
-        )
+        self.register(name)
         target = ", ".join(f"{column} = :{column}" for column in self.partition_by)
-        nulls = ", ".join("NULL" for column in self.declared if column not in self.partition_by)
+        nulls = ", ".join("NULL" for column in self.schema if column not in self.partition_by)
         statement = f"INSERT OVERWRITE {name} PARTITION ({target}) SELECT {nulls} WHERE false"
         try:
             values = [dict(zip(self.partition_by, map(stored_value, p))) for p in partitions]

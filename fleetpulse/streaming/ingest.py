@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import utc_now
 from fleetpulse.plans.bronze import load_files
+from fleetpulse.session import listing_in_few_tasks
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.runner import MicroBatch, drain
@@ -46,7 +47,7 @@ def run_stream_ingest(
         files = [row.file_path for row in batch.rows.select("file_path").distinct().collect()]
         return load_files(lake, batch.rows, files, now, lane=_lane(tenant), evolve=True)
 
-    with lake.ledger.attempt("bronze", tenant_id=tenant) as attempt:
+    with lake.ledger.attempt("bronze", tenant_id=tenant) as attempt, listing_in_few_tasks(lake.spark):
         if folders is None or folders:
             lines = landing.stream(settings.max_files_per_micro_batch, folders)
             attempt.row_count = drain(lake, lines, current_checkpoint(lake, tenant), store, now)

@@ -90,8 +90,14 @@ def test_sql_shows_a_reader_group_only_its_tenants(spark, loaded, tmp_path):
 
 def test_every_report_runs_on_a_filled_and_on_an_empty_lake(spark, loaded, tmp_path):
     scopes = (loaded.reports(), Deployment(spark, tmp_path).reports())
-    cases = [(report, scope) for report in REPORTS.values() for scope in scopes]
-    concurrently(spark, lambda case: case[0](case[1]).collect(), cases)
+
+    def row_counts(name: str) -> list[int]:
+        return [len(REPORTS[name].sorted(REPORTS[name].build(scope)).collect()) for scope in scopes]
+
+    counts = dict(zip(REPORTS, concurrently(spark, row_counts, REPORTS)))
+    assert counts["service_level"] == counts["throughput_trend"] == [13, 0]
+    assert counts["rule_metrics"] == [9, 9]
+    assert counts["gold_audit"] == [0, 0]
 
 
 def test_reports_keep_to_their_window_and_tenant(loaded):
@@ -102,6 +108,15 @@ def test_reports_keep_to_their_window_and_tenant(loaded):
     assert values(loaded.reports().freshness_sla(), "staleness_sec", "within_sla") == [(15 * 3600, False)]
 
 
+def test_catalog_tables_follow_new_partitions_and_columns(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, evolve_schema=True)
+    for name, changes in (("plain", {}), ("wider", {"tenant_id": "south", "hops": 3})):
+        deployment.landing.put(name, line(**changes))
+        assert deployment.run("bronze") == deployment.run("register-tables", "--prefix", "test_") == 0
+    stored = spark.table("test_bronze.raw_telemetry")
+    assert values(stored, "tenant_id", "hops") == [("north", None), ("south", 3)]
+
+
 def test_streaming_commands(spark, tmp_path):
     deployment = Deployment(spark, tmp_path)
     lake = deployment.lake

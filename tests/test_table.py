@@ -9,7 +9,7 @@ import pytest
 from fleetpulse.schemas import LEDGER, OUTCOMES, SchemaMismatch
 from fleetpulse.session import concurrently, default_option
 from fleetpulse.sources.scratch import materialized, shared_folder
-from fleetpulse.sources.table import Table
+from fleetpulse.sources.table import ForeignFolder, Table
 from tests.rows import Outage, data_files, frame, june, outage, values
 
 COLUMNS = {"amount": "int", "day": "string", "tenant_id": "string"}
@@ -67,6 +67,15 @@ def test_a_rewrite_that_stops_while_swapping_loses_no_row(spark, table):
     assert not table.unfinished_rewrites()
 
 
+def test_a_folder_that_something_else_has_filled_is_never_written_to(spark, table):
+    rows(spark, (1, "mon", "a")).write.partitionBy(*table.partition_by).parquet(table.path)
+    with pytest.raises(ForeignFolder):
+        table.append(rows(spark, (2, "mon", "a")))
+    with pytest.raises(ForeignFolder):
+        table.replace(rows(spark), {("mon", "a")})
+    assert values(table.read(), "amount") == [1]
+
+
 def test_appends_can_run_side_by_side(spark, table):
     table.make_folders([("mon", "a")])
     concurrently(spark, lambda n: table.append(rows(spark, (n, "mon", "a"), (n, f"d{n}", "a"))), range(8))

@@ -52,6 +52,7 @@ def test_a_large_partition_is_cut_into_even_files_although_one_device_fills_it(s
 def test_a_damaged_gold_table_is_reported_and_does_not_stop_maintenance(spark, lake):
     for _ in range(2):
         lake.bronze.append(bronze(spark, delivery()))
+    lake.reboot_events.claim()
     for name in ("one", "two"):
         # Corrupted on purpose.
         lake.fs.create_text(f"{lake.reboot_events.path}/event_date=d/tenant_id=t/{name}.parquet", "junk")
