@@ -24,6 +24,10 @@ _STRICT_JSON = {
 _NUMBER_KINDS = {"integer", "fraction"}
 
 
+class TooManyFields(ValueError):
+    """Lines have so many different new members that the names themselves must carry data."""
+
+
 class AddedField(NamedTuple):
     """An undeclared JSON member, the column that stores it, and that column's type."""
 
@@ -111,15 +115,20 @@ def column_conformance(lines: DataFrame) -> DataFrame:
     )
 
 
-def _undeclared_members(lines: DataFrame, known: Sequence[str]) -> DataFrame:
-    """One row per line and top-level member outside `known`, with the kind of its value."""
+def unknown_names(added: Sequence[AddedField] = ()) -> Column:
+    """The names of a line's top-level members that are neither declared nor added."""
+    known = [*EVENT, _DAMAGE, *(field.member for field in added)]
+    return F.array_except(F.json_object_keys("line_text"), F.lit(known))
+
+
+def _undeclared_members(lines: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
+    """One row per line and unknown member, with the kind of its value."""
     kind = """CASE WHEN _type IS NULL OR _type = 'VOID' THEN NULL
                    WHEN _type = 'BIGINT' THEN 'integer'
                    WHEN _type = 'DOUBLE' OR _type LIKE 'DECIMAL%' THEN 'fraction'
                    ELSE lower(substring_index(_type, '<', 1)) END"""
-    names = F.array_except(F.json_object_keys("line_text"), F.lit(list(known)))
     return (
-        lines.withColumn("_names", _once(names))
+        lines.withColumn("_names", _once(unknown_names(added)))
         .where("array_size(_names) > 0")
         .withColumn("_values", _once(_from_line("map<string, variant>")))
         .where("_values IS NOT NULL")
@@ -136,7 +145,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """
     json_kind = F.when(F.col("kind").isin(*_NUMBER_KINDS), "number").otherwise(F.col("kind"))
     return (
-        _undeclared_members(lines, list(EVENT))
+        _undeclared_members(lines)
         .groupBy("field_name", "file_path", json_kind.alias("kind"))
         .agg(
             F.count("*").alias("lines"),
@@ -160,11 +169,10 @@ def discover_fields(lines: DataFrame, added: Sequence[AddedField] = ()) -> dict[
 
     Objects, lists and members of mixed kinds are kept as text, which loses nothing.
     """
-    known = [*EVENT, _DAMAGE, *(field.member for field in added)]
-    kinds = _undeclared_members(lines, known).groupBy("field_name").agg(F.collect_set("kind"))
+    kinds = _undeclared_members(lines, added).groupBy("field_name").agg(F.collect_set("kind"))
     found = kinds.take(MAX_NEW_FIELDS + 1)
     if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"over {MAX_NEW_FIELDS} new fields: member names seem to carry data")
+        raise TooManyFields(f"over {MAX_NEW_FIELDS} new fields")
     return {name: _column_type(set(seen)) for name, seen in found}
 
 

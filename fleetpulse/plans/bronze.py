@@ -1,5 +1,6 @@
 """The bronze job: append every line of every landed file exactly once, unvalidated."""
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -7,13 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
-from fleetpulse.operators.landing import damaged_lines, discover_fields, ingest_stamp, parse_lines
+from fleetpulse.operators.landing import (
+    TooManyFields,
+    damaged_lines,
+    discover_fields,
+    ingest_stamp,
+    parse_lines,
+    unknown_names,
+)
 from fleetpulse.session import cached, concurrently, literal_rows
 from fleetpulse.sources.evolving import EvolvingTable
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
+from fleetpulse.sources.partitions import is_too_long
 from fleetpulse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # A backlog is taken in loads of this many files, so that a failure costs only one of them.
 FILES_PER_LOAD = 50_000
 
@@ -81,12 +92,17 @@ def append_lines(
     """Parse lines into `bronze`, keep the raw text of damaged ones in `errors`; return the rows.
 
     With `evolve`, members that bronze has no column for get one first; otherwise they are lost.
+    A flood of new names adds no columns: the lines that have them go to `errors` as `unmapped`.
     `leftovers` selects stored rows that an interrupted attempt at these lines may have written.
     """
-    if evolve:
-        bronze.widen(discover_fields(lines, bronze.added_fields()))
-    fields, stamp = bronze.added_fields(), ingest_stamp(now)
-    parsed = parse_lines(lines, fields).withColumns(
+    stamp = ingest_stamp(now)
+    is_flooded = evolve and not _widen(bronze, lines)
+    fields = bronze.added_fields()
+    parsed = _storable(parse_lines(lines, fields))
+    if is_flooded:
+        unmapped = (F.col("parse_status") == "ok") & (F.size(unknown_names(fields)) > 0)
+        parsed = parsed.withColumn("parse_status", _status_if("unmapped", unmapped))
+    parsed = parsed.withColumns(
         {
             **stamp,
             "_source_file": F.col("file_path"),
@@ -106,3 +122,25 @@ def append_lines(
         errors.make_folders([(now.date().isoformat(),)])
         targets = [(bronze.with_fields(fields), parsed), (errors, damaged_lines(parsed))]
         return concurrently(bronze.spark, store, targets)[0]
+
+
+def _widen(bronze: EvolvingTable, lines: DataFrame) -> bool:
+    """Give every new member a column, and say whether that could be done."""
+    try:
+        bronze.widen(discover_fields(lines, bronze.added_fields()))
+    except TooManyFields as error:
+        log.warning("bronze was not widened: %s", error)
+        return False
+    return True
+
+
+def _status_if(status: str, condition: Column) -> Column:
+    return F.when(condition, status).otherwise(F.col("parse_status"))
+
+
+def _storable(parsed: DataFrame) -> DataFrame:
+    """Treat a tenant id that cannot name a partition as a misfit, or its line would fail every run."""
+    unfit = is_too_long("tenant_id")
+    return parsed.withColumns(
+        {"tenant_id": F.when(~unfit, F.col("tenant_id")), "parse_status": _status_if("misfit", unfit)}
+    )

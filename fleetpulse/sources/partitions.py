@@ -13,21 +13,30 @@ Partition = tuple[str | None, ...]
 # How Spark writes a null, and the characters that it writes as %XX.
 _NULL_MARKER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+# The longest name that common file systems take.
+_MAX_NAME_BYTES = 255
 
 
 def stored_value(value: str | None) -> str | None:
-    """Prefix the values that Spark would read back as null: '' and its own null marker."""
-    return f"__{value}" if value is not None and value[:2] in ("", "__") else value
+    """Spell as `__` and hexadecimal what Spark cannot store: '', its null marker, a NUL character."""
+    if value is not None and (value[:2] in ("", "__") or "\0" in value):
+        return f"__{_hex(value)}"
+    return value
 
 
 def to_stored_value(name: str) -> str:
     """`stored_value` as SQL."""
-    return f"if({name} = '' OR startswith({name}, '__'), '__' || {name}, {name})"
+    is_awkward = f"left({name}, 2) IN ('', '__') OR contains({name}, chr(0))"
+    return f"if({is_awkward}, '__' || hex({name}), {name})"
 
 
 def from_stored_value(text: str) -> str:
     """The SQL that undoes `stored_value`."""
-    return f"if(startswith({text}, '__'), substr({text}, 3), {text})"
+    return f"if(startswith({text}, '__'), string(unhex(substr({text}, 3))), {text})"
+
+
+def _hex(text: str) -> str:
+    return text.encode().hex().upper()
 
 
 def folder_of(columns: Sequence[str], partition: Partition) -> str:
@@ -37,6 +46,12 @@ def folder_of(columns: Sequence[str], partition: Partition) -> str:
     return "/".join(f"{column}={text}" for column, text in zip(columns, escaped))
 
 
+def is_too_long(column: str) -> Column:
+    """Whether a column's value would not fit into a folder name; null for a null."""
+    escapes = F.regexp_count(column, F.lit(_ESCAPED.pattern))
+    return F.expr(f"octet_length('{column}=' || {to_stored_value(column)})") + 2 * escapes > _MAX_NAME_BYTES
+
+
 def value_in_path(path: str, levels_up: int) -> str:
     """The SQL that reads the partition value from the name of a folder above a file."""
     escaped = f"substring_index(split_part({path}, '/', {-1 - levels_up}), '=', -1)"
@@ -50,8 +65,5 @@ def is_within(columns: Sequence[str], partitions: Collection[Partition]) -> Colu
     depth = len(next(iter(partitions)))
     # In hexadecimal, any text is safe in SQL, and thousands of partitions take a single JVM call.
     parts = ", ".join(f"nvl(hex({column}), 'null')" for column in columns[:depth])
-    keys = (
-        "/".join("null" if value is None else value.encode().hex().upper() for value in partition)
-        for partition in partitions
-    )
+    keys = ("/".join("null" if value is None else _hex(value) for value in one) for one in partitions)
     return F.expr(f"concat_ws('/', {parts}) IN ({', '.join(map(repr, keys))})")

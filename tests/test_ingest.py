@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetpulse.config import Settings
+from fleetpulse.operators.landing import MAX_NEW_FIELDS
 from fleetpulse.plans.bronze import run_bronze
 from fleetpulse.streaming.ingest import current_checkpoint, intake, reset_checkpoint, run_stream_ingest
 from tests.rows import HOUR, NOW, data_files, june, line, outage, values
@@ -48,6 +49,14 @@ def test_an_empty_landing_folder_is_a_successful_run(lake, landing, ingest):
     assert ingest(lake, landing, NOW) == 0
 
 
+def test_a_tenant_id_too_long_for_a_folder_name_does_not_block_the_ingest(lake, landing):
+    longest = "x" * 245
+    landing.put("file", *(line(tenant_id=tenant) for tenant in (longest, f"{longest}x", "/" * 82)))
+    assert run_bronze(lake, landing, NOW) == 3
+    assert values(lake.bronze.read(), "tenant_id") == [None, None, longest]
+    assert values(lake.ingest_errors.read(), "reason") == ["misfit"] * 2
+
+
 def test_new_fields_widen_bronze_and_older_files_stay(lake, landing):
     landing.put("plain", line("old", hops=1))
     run_bronze(lake, landing, june(28))
@@ -66,6 +75,14 @@ def test_new_fields_widen_bronze_and_older_files_stay(lake, landing):
     assert values(lake.ingest_errors.read(), "reason") == ["misfit"]
 
 
+def test_a_flood_of_member_names_adds_no_columns_and_loses_nothing(lake, landing):
+    flood = line("flood", **{f"client_{n}": 1 for n in range(MAX_NEW_FIELDS + 1)})
+    landing.put("file", line("plain"), flood)
+    assert run_stream_ingest(lake, landing, NOW) == 2
+    assert not lake.bronze.added_fields()
+    assert values(lake.ingest_errors.read(), "reason", "line_text") == [("unmapped", flood)]
+
+
 def test_a_backlog_is_streamed_in_micro_batches_of_bounded_size(lake, landing):
     for n in range(3):
         landing.put(f"file-{n}", line(f"e{n}"))

@@ -52,7 +52,7 @@ def test_the_type_of_a_new_field_is_judged_on_all_lines(spark):
 
 def test_member_names_that_carry_data_do_not_become_columns(spark):
     flood = line(**{f"client_{n}": 1 for n in range(landing.MAX_NEW_FIELDS + 1)})
-    with pytest.raises(ValueError, match="new fields"):
+    with pytest.raises(landing.TooManyFields):
         landing.discover_fields(lines(spark, flood))
 
 

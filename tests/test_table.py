@@ -26,7 +26,7 @@ def rows(spark, *tuples):
 
 def test_any_text_survives_as_a_partition_value(spark, table):
     odd = [None, "", " ", "007", "a/b=c", "50%", "it's", "..", "größe", "__HIVE_DEFAULT_PARTITION__"]
-    odd.append(f"{string.punctuation}\t\x7f")
+    odd += [f"{string.punctuation}\t\x7f", "a\0b"]
     stored = [(n, "d", tenant) for n, tenant in enumerate(odd)]
     written = table.append(rows(spark, *stored))
     assert values(table.read(), *COLUMNS) == stored
