@@ -56,20 +56,22 @@ def load_files(
     named = literal_rows(lake.spark, {"_source_file": "string"}, ({"_source_file": f} for f in files))
     entries = lake.ingested_files.read().join(named, "_source_file", "left_semi").collect()
     complete = {entry["_source_file"] for entry in entries if entry.is_complete}
-    begun_on = {entry["_ingest_date"] for entry in entries if entry["_source_file"] not in complete}
+    begun_at = {entry["_ingest_timestamp"] for entry in entries if entry["_source_file"] not in complete}
     wanted = [name for name in files if name not in complete]
     if not wanted:
         return 0
     if complete:
         lines = lines.where(F.col("file_path").isin(wanted))
 
-    first_day = min({*begun_on, now.date().isoformat()})
+    # The entries name the earliest time that any row of these files can carry.
+    earliest = min({*begun_at, now})
+    first_day = earliest.date().isoformat()
     leftovers = None
-    if begun_on:
+    if begun_at:
         leftovers = (F.col("_ingest_date") >= first_day) & F.col("_source_file").isin(wanted)
 
     def enter(is_complete: bool) -> None:
-        entry = {"_ingest_timestamp": now, "_ingest_date": first_day, "lane": lane}
+        entry = {"_ingest_timestamp": earliest, "_ingest_date": first_day, "lane": lane}
         lake.ingested_files.append_values(
             *(entry | {"_source_file": name, "is_complete": is_complete} for name in wanted)
         )

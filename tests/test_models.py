@@ -42,6 +42,21 @@ def test_anomaly_scores_are_squared_mahalanobis_distances(spark):
     assert flags == (False, False, True)
 
 
+def test_anomaly_query_scores_each_tenant_by_its_own_history(spark, sample):
+    days = Extract(spark, sample).device_days().toPandas().set_index([*DEVICE, "event_date"])
+    points = days[list(anomaly.FEATURES)].dropna()
+    expected = {}
+    for _, mine in points.groupby("tenant_id"):
+        is_scored = mine.index.get_level_values("event_date") >= str(FIRST_SCORED)
+        history = mine[~is_scored]
+        if len(history) >= anomaly.MIN_TRAINING_ROWS:
+            offsets = mine[is_scored] - history.mean()
+            precision = np.linalg.inv(history.cov(ddof=0) + anomaly.RIDGE * np.eye(4))
+            expected |= (offsets * (offsets.to_numpy() @ precision)).sum(axis=1).to_dict()
+    scores = models.device_anomaly_scores(spark, sample).collect()
+    assert expected and {row[:3]: row.anomaly_score for row in scores} == pytest.approx(expected)
+
+
 def test_reboot_risk_is_constant_without_both_labels_and_labels_need_the_next_day(spark):
     rows = [device_day(day) for day in (19, 20, 21, 22, 24, 26)] + [device_day(23, reboot_count=2)]
     risks = reboot_risk.risks(frame(spark, DEVICE_HEALTH_DAILY, rows), FIRST_SCORED)

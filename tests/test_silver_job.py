@@ -1,5 +1,7 @@
 """The silver job: validation, upserts, the change feed and recovery."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from fleetpulse.config import Settings
@@ -89,12 +91,15 @@ def test_strict_mode_stores_nothing_of_a_load_with_a_critical_row(spark, lake):
     assert "tenant_id_not_null" in lake.ledger.read().first().error_message
 
 
-def test_a_load_that_finishes_after_a_later_one_still_reaches_silver(lake, landing):
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_a_load_that_finishes_after_a_later_one_still_reaches_silver(lake, landing, interrupted):
     landing.put("fast", line(None), line("bad", device_id=None))
     run_bronze(lake, landing, NOW)
     run_silver(lake, NOW)
     landing.put("slow", line("slow"))
-    run_bronze(lake, landing, NOW - HOUR)
+    with outage(lake.bronze, "append", after=True) if interrupted else nullcontext():
+        run_bronze(lake, landing, NOW - HOUR)
+    run_bronze(lake, landing, NOW + HOUR)
     assert run_silver(lake, NOW).rows_inserted == 1
     assert run_silver(lake, NOW).rows_read == 0
     assert values(lake.silver.read(), "event_id") == [None, "slow"]
