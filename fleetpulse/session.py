@@ -67,6 +67,11 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
     return default_option(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which an action's shuffle files go when it ends, not at some later garbage collection."""
+    return default_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def literal_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping] = ()) -> DataFrame:
     """A few bookkeeping rows as a DataFrame that needs no Python worker. Absent keys are null."""
     listed = F.from_json(F.lit(json.dumps(list(rows), default=_iso)), f"array<struct<{ddl(schema)}>>")

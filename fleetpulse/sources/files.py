@@ -43,6 +43,15 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is still free."""
+        if self.exists(new_path) or not self._fs.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
@@ -58,12 +67,12 @@ class FileSystem:
         """Write a small new file. Fails if the file exists."""
         self._create(path, text.encode())
 
-    def publish_file(self, folder: str, suffix: str, content: bytes) -> None:
-        """Add a file with a name of its own to a folder. No reader sees it half written."""
+    def publish_file(self, folder: str, suffix: str, content: bytes) -> str:
+        """Add a file to a folder and return its path. No reader sees it half written."""
         name = f"part-{uuid.uuid4().hex}{suffix}"
         self._create(f"{folder}/.{name}", content)
-        if not self._fs.rename(self._path(f"{folder}/.{name}"), self._path(f"{folder}/{name}")):
-            raise OSError(f"could not add a file to {folder}")
+        self.rename(f"{folder}/.{name}", f"{folder}/{name}")
+        return f"{folder}/{name}"
 
     def publish_folder(self, folder: str, name: str, text: str) -> None:
         """Make a folder appear with one complete file in it. Of rival writers, the first wins."""
