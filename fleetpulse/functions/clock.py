@@ -16,12 +16,26 @@ SECONDS_PER_DAY = 86_400
 TICK = "INTERVAL '0.000001' SECOND"
 
 # ISO 8601 as devices nearly always write it, which Spark's cast reads unchanged.
-_USUAL_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-# Any ISO 8601 calendar date, basic or extended, with optional time, fraction and offset.
+_USUAL_ISO = r"\A\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+# Any ISO 8601 calendar, ordinal or week date, basic or extended, with optional time and offset.
 _ANY_ISO = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"\A(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# Its groups, each with a leading zero so that an absent number reads as 0.
+_ISO_PARTS = "$1 0$2 0$3 0$4 0$5 0$6 0$7 0$8 0$9 0.$10 $11"
+# From those parts to the usual form. 24:00 is the midnight that ends a day.
+_ISO_SPELLED_OUT = """transform(transform(array(split(regexp_replace({text}, r'{any}', '{parts}'), ' ')),
+    p -> struct(p, make_date(int(p[0]), 1, 1) + int(p[3]) - 1 AS ordinal,
+                trunc(make_date(int(p[0]), 1, 4), 'week') + 7 * int(p[4]) + int(p[5]) - 8 AS weekly,
+                p[6] || p[7] || p[8] || p[9] RLIKE '^024[0.]*$' AS ends_day)),
+    t -> format_string('%sT%02d:%02d:%02d%s0%s',
+        string(CASE WHEN year(t.ordinal) = int(t.p[0]) THEN t.ordinal
+                    WHEN weekofyear(t.weekly) = int(t.p[4]) THEN t.weekly
+                    ELSE try_cast(concat_ws('-', t.p[0], int(t.p[1]), int(t.p[2])) AS date)
+               END + int(t.ends_day)),
+        if(t.ends_day, 0, int(t.p[6])), int(t.p[7]), int(t.p[8]), substr(t.p[9], 2),
+        if(t.p[10] = '', 'Z', t.p[10])))[0]"""
 
 
 def utc_now() -> datetime:
@@ -87,10 +101,9 @@ def in_utc(zoned: Column) -> Column:
     return instant(EPOCH) + F.expr(TICK) * F.unix_micros(zoned)
 
 
-def parse_iso(text: Column) -> Column:
-    """ISO 8601 text as a UTC timestamp, null for any other text. No offset means UTC."""
-    spelled_out = F.regexp_replace(text, _ANY_ISO, "$1-$2-$3T$4:$5:$6.$7$8")
-    zero_filled = F.regexp_replace(spelled_out, r"(?<=[T:.])(?!\d)", "00")
-    zoned = F.regexp_replace(zero_filled, r"(\.\d+)\z", "$1Z")
-    usual = F.when(text.rlike(_USUAL_ISO), text).when(text.rlike(_ANY_ISO), zoned)
+def parse_iso(text: str) -> Column:
+    """A column of ISO 8601 text as a UTC timestamp, null for any other text. No offset means UTC."""
+    spelled_out = F.expr(_ISO_SPELLED_OUT.format(text=text, any=_ANY_ISO, parts=_ISO_PARTS))
+    given = F.col(text)
+    usual = F.when(given.rlike(_USUAL_ISO), given).when(given.rlike(_ANY_ISO), spelled_out)
     return in_utc(usual.try_cast("timestamp_ltz"))

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import day_of, instant, parse_iso
 from fleetpulse.schemas import EVENT, REQUIRED_MEMBERS, ddl
 
+# The column that holds, as a JSON object, the undeclared members without a column of their own.
+OTHER_MEMBERS = "_other_members"
+# Where a line has more undeclared members than this, their names must carry data. They stay in
+# `OTHER_MEMBERS`, as do all but the most common of a delivery's new ones.
+MAX_MEMBERS_PER_LINE = 500
 MAX_NEW_FIELDS = 1000
 
 _DAMAGE = "_damaged_line"
@@ -24,14 +29,13 @@ _STRICT_JSON = {
 _NUMBER_KINDS = {"integer", "fraction"}
 
 
-class TooManyFields(ValueError):
-    """Lines have so many different new members that the names themselves must carry data."""
-
-
 class AddedField(NamedTuple):
-    """An undeclared JSON member, the column that stores it, and that column's type."""
+    """An undeclared JSON member, the column that stores it, and that column's type.
+
+    The member None stands for all those that have no column of their own.
+    """
 
-    member: str
+    member: str | None
     column: str
     kind: str
 
@@ -52,8 +56,12 @@ def parse_lines(lines: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame
     is `misfit` when a value has the wrong type, which nulls that column only, and else `ok`.
     """
     as_sent = EVENT | {"event_timestamp": "string", _DAMAGE: "string"}
-    members = as_sent | {field.member: field.kind for field in added}
-    columns = as_sent | {field.column: field.kind for field in added}
+    named = [field for field in added if field.member is not None]
+    members = as_sent | {field.member: field.kind for field in named}
+    columns = as_sent | {field.column: field.kind for field in named}
+    if len(named) < len(added):
+        others = F.map_filter(_from_line("map<string, variant>"), lambda name, _: ~name.isin(*members))
+        lines = lines.withColumn(OTHER_MEMBERS, F.nullif(F.to_json(others), F.lit("{}")))
     damaged = F.col(f"_json.{_DAMAGE}").isNotNull()
     # With no member to convert, only broken syntax fails. Sound lines never get this second look.
     unreadable = damaged & _from_line(f"{_DAMAGE} string")[_DAMAGE].isNotNull()
@@ -66,7 +74,7 @@ def parse_lines(lines: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame
         .withColumn("_json", _once(_from_line(ddl(members)).cast(f"struct<{ddl(columns)}>")))
         .withColumn("_event", F.when(~unreadable, F.col("_json")))
         .select("*", "_event.*")
-        .withColumn("event_timestamp", parse_iso(F.col("event_timestamp")))
+        .withColumn("event_timestamp", parse_iso("event_timestamp"))
         .withColumn("parse_status", F.expr(status))
         .drop("_json", "_event", _DAMAGE)
     )
@@ -115,20 +123,15 @@ def column_conformance(lines: DataFrame) -> DataFrame:
     )
 
 
-def unknown_names(added: Sequence[AddedField] = ()) -> Column:
-    """The names of a line's top-level members that are neither declared nor added."""
-    known = [*EVENT, _DAMAGE, *(field.member for field in added)]
-    return F.array_except(F.json_object_keys("line_text"), F.lit(known))
-
-
-def _undeclared_members(lines: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
-    """One row per line and unknown member, with the kind of its value."""
+def _undeclared_members(lines: DataFrame) -> DataFrame:
+    """One row per line and undeclared member, with the kind of its value."""
+    names = F.array_except(F.json_object_keys("line_text"), F.lit([*EVENT, _DAMAGE]))
     kind = """CASE WHEN _type IS NULL OR _type = 'VOID' THEN NULL
                    WHEN _type = 'BIGINT' THEN 'integer'
                    WHEN _type = 'DOUBLE' OR _type LIKE 'DECIMAL%' THEN 'fraction'
                    ELSE lower(substring_index(_type, '<', 1)) END"""
     return (
-        lines.withColumn("_names", _once(unknown_names(added)))
+        lines.withColumn("_names", _once(names))
         .where("array_size(_names) > 0")
         .withColumn("_values", _once(_from_line("map<string, variant>")))
         .where("_values IS NOT NULL")
@@ -164,16 +167,36 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def discover_fields(lines: DataFrame, added: Sequence[AddedField] = ()) -> dict[str, str]:
-    """A column type for each member that is neither declared nor added, judged on all lines.
+def discover_fields(lines: DataFrame, added: Sequence[AddedField] = ()) -> dict[str | None, str]:
+    """The column type that each undeclared member needs, judged on all lines.
 
-    Objects, lists and members of mixed kinds are kept as text, which loses nothing.
+    Objects, lists and members of mixed kinds are kept as text, which loses nothing. The key None
+    is there if some members have to go to `OTHER_MEMBERS`.
     """
-    kinds = _undeclared_members(lines, added).groupBy("field_name").agg(F.collect_set("kind"))
-    found = kinds.take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise TooManyFields(f"over {MAX_NEW_FIELDS} new fields")
-    return {name: _column_type(set(seen)) for name, seen in found}
+    known = {field.member for field in added} - {None}
+    has_column = F.col("field_name").isin(*known)
+    found = (
+        _undeclared_members(lines)
+        .groupBy("field_name")
+        .agg(
+            F.collect_set("kind").alias("kinds"),
+            F.count_if(F.size("_names") <= MAX_MEMBERS_PER_LINE).alias("plain_lines"),
+        )
+        .orderBy(has_column.desc(), F.desc("plain_lines"), "field_name")
+        .take(len(known) + MAX_NEW_FIELDS + 1)
+    )
+    new = [member for member in found if member.field_name not in known]
+    admitted = [member for member in new[:MAX_NEW_FIELDS] if member.plain_lines]
+    typed = admitted + [member for member in found if member.field_name in known and member.kinds]
+    others = {None: "string"} if len(admitted) < len(new) else {}
+    return {member.field_name: _column_type(set(member.kinds)) for member in typed} | others
+
+
+def wider_type(first: str, second: str) -> str:
+    """The column type that holds the values of both."""
+    if first == second:
+        return first
+    return "double" if {first, second} == {"bigint", "double"} else "string"
 
 
 def _column_type(kinds: set[str]) -> str:

@@ -1,80 +1,73 @@
 """The bronze job: append every line of every landed file exactly once, unvalidated."""
 
-import logging
-from collections.abc import Collection
+import math
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
-from fleetpulse.operators.landing import (
-    TooManyFields,
-    damaged_lines,
-    discover_fields,
-    ingest_stamp,
-    parse_lines,
-    unknown_names,
-)
-from fleetpulse.session import cached, concurrently, literal_rows
+from fleetpulse.operators.landing import damaged_lines, discover_fields, ingest_stamp, parse_lines
+from fleetpulse.session import cached, concurrently
 from fleetpulse.sources.evolving import EvolvingTable
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
-from fleetpulse.sources.partitions import is_too_long
+from fleetpulse.sources.scratch import materialized
 from fleetpulse.sources.table import Table
 
-log = logging.getLogger(__name__)
-
-# A backlog is taken in loads of this many files, so that a failure costs only one of them.
+# A backlog is taken in loads of about this many files, so that a failure costs only one of them.
 FILES_PER_LOAD = 50_000
 
 
 def run_bronze(lake: Lake, landing: Landing, now: datetime, settings: Settings = DEFAULTS) -> int:
     """Ingest the landed files that bronze does not hold yet, and return the rows added."""
-    with lake.ledger.attempt("bronze") as attempt:
-        held = lake.ingested_files.read().where("is_complete").selectExpr("_source_file AS file_path")
-        new_files = landing.files().join(held, "file_path", "left_anti")
-        # Names only: Spark needs them in one place to plan the scan.
-        pending = sorted(row.file_path for row in new_files.collect())
-        for first in range(0, len(pending), FILES_PER_LOAD):
-            files = pending[first : first + FILES_PER_LOAD]
-            attempt.row_count += load_files(
-                lake, landing.read(files), files, now, lane="batch", evolve=settings.evolve_schema
-            )
+    with lake.ledger.attempt("bronze") as attempt, outstanding(lake, landing.files()) as backlog:
+        loads = math.ceil(backlog.count() / FILES_PER_LOAD)
+        for load in range(loads):
+            files = backlog.where(f"pmod(xxhash64(file_path), {loads}) = {load}")
+            # Spark needs the names of a load in one place to plan its scan.
+            if names := [row.file_path for row in files.collect()]:
+                attempt.row_count += load_files(
+                    lake, landing.read(names), files, now, lane="batch", evolve=settings.evolve_schema
+                )
     return attempt.row_count
 
 
+def outstanding(lake: Lake, files: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Each `file_path` that bronze does not hold in full, and when a load of it was `begun_at`, if ever."""
+    entries = lake.ingested_files.read().withColumnRenamed("_source_file", "file_path")
+    states = (
+        files.join(entries, "file_path", "left")
+        .groupBy("file_path")
+        .agg(F.min("_ingest_timestamp").alias("begun_at"), F.max("is_complete").alias("is_complete"))
+    )
+    return materialized(states.where("is_complete IS NOT TRUE").drop("is_complete"), "outstanding-files")
+
+
 def load_files(
-    lake: Lake, lines: DataFrame, files: Collection[str], now: datetime, *, lane: str, evolve: bool
+    lake: Lake, lines: DataFrame, files: DataFrame, now: datetime, *, lane: str, evolve: bool
 ) -> int:
-    """Append `lines`, the content of `files`, as far as bronze lacks them.
+    """Append `lines`, the content of some `outstanding` files, as far as bronze lacks them.
 
     A file is entered in `ingested_files` before its rows are written and again once they are all
-    there. Complete files are skipped. If an earlier load stopped in between, its files are
-    compared with bronze row by row.
+    there. If an earlier load stopped in between, its files are compared with bronze row by row.
     """
-    named = literal_rows(lake.spark, {"_source_file": "string"}, ({"_source_file": f} for f in files))
-    entries = lake.ingested_files.read().join(named, "_source_file", "left_semi").collect()
-    complete = {entry["_source_file"] for entry in entries if entry.is_complete}
-    begun_at = {entry["_ingest_timestamp"] for entry in entries if entry["_source_file"] not in complete}
-    wanted = [name for name in files if name not in complete]
-    if not wanted:
+    number, begun_at = files.agg(F.count("*"), F.min("begun_at")).first()
+    if not number:
         return 0
-    if complete:
-        lines = lines.where(F.col("file_path").isin(wanted))
 
     # The entries name the earliest time that any row of these files can carry.
-    earliest = min({*begun_at, now})
-    first_day = earliest.date().isoformat()
+    earliest = ingest_stamp(min(begun_at or now, now))
+    names = files.select(F.col("file_path").alias("_source_file"))
     leftovers = None
     if begun_at:
-        leftovers = (F.col("_ingest_date") >= first_day) & F.col("_source_file").isin(wanted)
+        leftovers = (F.col("_ingest_date") >= earliest["_ingest_date"]) & F.col("_source_file").isin(names)
 
     def enter(is_complete: bool) -> None:
-        entry = {"_ingest_timestamp": earliest, "_ingest_date": first_day, "lane": lane}
-        lake.ingested_files.append_values(
-            *(entry | {"_source_file": name, "is_complete": is_complete} for name in wanted)
-        )
+        entries = names.withColumns({**earliest, "lane": F.lit(lane), "is_complete": F.lit(is_complete)})
+        # As a single file, a load's entries reach the streams that follow them all at once.
+        lake.ingested_files.append(entries.coalesce(1))
 
     enter(is_complete=False)
     added = append_lines(lake.bronze, lake.ingest_errors, lines, now, evolve=evolve, leftovers=leftovers)
@@ -93,18 +86,14 @@ def append_lines(
 ) -> int:
     """Parse lines into `bronze`, keep the raw text of damaged ones in `errors`; return the rows.
 
-    With `evolve`, members that bronze has no column for get one first; otherwise they are lost.
-    A flood of new names adds no columns: the lines that have them go to `errors` as `unmapped`.
-    `leftovers` selects stored rows that an interrupted attempt at these lines may have written.
+    With `evolve`, bronze is first widened to hold every undeclared member; otherwise new ones are
+    lost. `leftovers` selects stored rows that an interrupted attempt at these lines may have written.
     """
     stamp = ingest_stamp(now)
-    is_flooded = evolve and not _widen(bronze, lines)
+    if evolve:
+        bronze.widen(discover_fields(lines, bronze.added_fields()))
     fields = bronze.added_fields()
-    parsed = _storable(parse_lines(lines, fields))
-    if is_flooded:
-        unmapped = (F.col("parse_status") == "ok") & (F.size(unknown_names(fields)) > 0)
-        parsed = parsed.withColumn("parse_status", _status_if("unmapped", unmapped))
-    parsed = parsed.withColumns(
+    parsed = parse_lines(lines, fields).withColumns(
         {
             **stamp,
             "_source_file": F.col("file_path"),
@@ -124,25 +113,3 @@ def append_lines(
         errors.make_folders([(now.date().isoformat(),)])
         targets = [(bronze.with_fields(fields), parsed), (errors, damaged_lines(parsed))]
         return concurrently(bronze.spark, store, targets)[0]
-
-
-def _widen(bronze: EvolvingTable, lines: DataFrame) -> bool:
-    """Give every new member a column, and say whether that could be done."""
-    try:
-        bronze.widen(discover_fields(lines, bronze.added_fields()))
-    except TooManyFields as error:
-        log.warning("bronze was not widened: %s", error)
-        return False
-    return True
-
-
-def _status_if(status: str, condition: Column) -> Column:
-    return F.when(condition, status).otherwise(F.col("parse_status"))
-
-
-def _storable(parsed: DataFrame) -> DataFrame:
-    """Treat a tenant id that cannot name a partition as a misfit, or its line would fail every run."""
-    unfit = is_too_long("tenant_id")
-    return parsed.withColumns(
-        {"tenant_id": F.when(~unfit, F.col("tenant_id")), "parse_status": _status_if("misfit", unfit)}
-    )

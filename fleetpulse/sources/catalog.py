@@ -55,7 +55,7 @@ def register_tables(lake: Lake, prefix: str = "") -> list[str]:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
         table.register(name)
         known = spark.table(name).columns
-        if added := {column: kind for column, kind in table.schema.items() if column not in known}:
+        if added := {column: kind for column, kind in table.file_schema.items() if column not in known}:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
         if table.partition_by:
             spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

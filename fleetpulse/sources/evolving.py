@@ -4,8 +4,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 
-from fleetpulse.operators.landing import AddedField
-from fleetpulse.schemas import Schema
+from fleetpulse.operators.landing import OTHER_MEMBERS, AddedField, wider_type
 from fleetpulse.sources.table import Table
 
 # Columns that exist while lines are parsed, which a new field must not shadow.
@@ -17,36 +16,46 @@ _MAX_RIVAL_WRITES = 20
 class EvolvingTable(Table):
     """Each widening is recorded beside the data, so readers never have to merge file footers.
 
-    Files written before a column existed stay as they are and read as null in it.
+    Files written before a column existed stay as they are and read as null in it. When a column's
+    type widens, new files hold it under another name, and reading puts the two together.
     """
 
-    @property
-    def schema(self) -> Schema:
-        return self.with_fields(self.added_fields()).declared
+    def current(self) -> Table:
+        return self.with_fields(self.added_fields())
 
     def with_fields(self, fields: Sequence[AddedField]) -> Table:
         """The table with just these added fields, whatever other writers add in the meantime."""
+        entries, stored_as = self._entries(self.fs.names_in(self._log)) if fields else [], {}
+        for field in fields:
+            held_in = [(entry.column, entry.kind) for entry in entries if entry.member == field.member]
+            if newest := [kind for _, kind in held_in].index(field.kind):
+                stored_as[field.column] = dict(held_in[: newest + 1])
         schema = {**self.declared, **{field.column: field.kind for field in fields}}
-        return Table(self.spark, self.path, schema, self.partition_by, self.cluster_by)
+        return Table(self.spark, self.path, schema, self.partition_by, self.cluster_by, stored_as)
 
     def added_fields(self) -> list[AddedField]:
-        """The fields added so far, oldest first."""
-        return self._fields_of(self.fs.names_in(self._log))
+        """The fields added so far, oldest first, each with its present type."""
+        return _present(self._entries(self.fs.names_in(self._log)))
 
-    def widen(self, kinds: Mapping[str, str]) -> None:
-        """Add a nullable column for each JSON member that has none yet. No type ever changes."""
+    def widen(self, kinds: Mapping[str | None, str]) -> None:
+        """See that each JSON member has a nullable column that holds its type. Declared ones never change."""
         self.claim()
         for _ in range(_MAX_RIVAL_WRITES):
             versions = self.fs.names_in(self._log)
-            fields = self._fields_of(versions)
-            missing = kinds.keys() - {field.member for field in fields}
-            if not missing:
-                return
-            taken = {name.lower() for name in (*self.with_fields(fields).schema, *_WORKING_COLUMNS)}
+            entries = self._entries(versions)
+            fields = {field.member: field for field in _present(entries)}
+            taken = {name.lower() for name in (*self.declared, *_WORKING_COLUMNS)}
+            taken |= {entry.column.lower() for entry in entries}
             added = []
-            for member in sorted(missing, key=lambda name: (not name.islower(), name)):
-                added.append(AddedField(member, _free_name(member, taken), kinds[member]))
-                taken.add(added[-1].column.lower())
+            for member in sorted(kinds, key=lambda name: (not str(name).islower(), str(name))):
+                field = fields.get(member)
+                kind = wider_type(field.kind, kinds[member]) if field else kinds[member]
+                if not field or kind != field.kind:
+                    name = _free_name(f"{field.column}_as_{kind}" if field else member, taken)
+                    added.append(AddedField(member, name, kind))
+                    taken.add(name.lower())
+            if not added:
+                return
             self.fs.publish_folder(f"{self._log}/{len(versions):08d}", _RECORD, json.dumps(added))
         raise OSError(f"could not record new fields under {self._log}")
 
@@ -54,13 +63,23 @@ class EvolvingTable(Table):
     def _log(self) -> str:
         return f"{self.path}/_schema"
 
-    def _fields_of(self, versions: Sequence[str]) -> list[AddedField]:
+    def _entries(self, versions: Sequence[str]) -> list[AddedField]:
         records = (self.fs.read_text(f"{self._log}/{version}/{_RECORD}") for version in versions)
         return [AddedField(*field) for record in records for field in json.loads(record)]
 
 
-def _free_name(member: str, taken: set[str]) -> str:
+def _present(entries: Sequence[AddedField]) -> list[AddedField]:
+    """A member's first entry names its column, and its last one gives the type."""
+    fields = {}
+    for entry in entries:
+        fields[entry.member] = fields.get(entry.member, entry)._replace(kind=entry.kind)
+    return list(fields.values())
+
+
+def _free_name(member: str | None, taken: set[str]) -> str:
     """A column name for a member. JSON names can be anything; Spark's ignore case."""
+    if member is None:
+        return OTHER_MEMBERS
     stem = re.sub(r"\W", "_", member).lstrip("_") or "field"
     name, copies = stem, 1
     while name.lower() in taken:

@@ -36,6 +36,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, dot files aside; none if the folder does not exist."""
         if not self.exists(folder):

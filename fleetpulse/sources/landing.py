@@ -13,8 +13,8 @@ from fleetpulse.sources.files import FileSystem, literal_glob
 _FILES = {"recursiveFileLookup": "true"}
 _LINES = _FILES | {"lineSep": "\n"}
 _AS_LINES = ("_metadata.file_path AS file_path", "value AS line_text")
-# By default a stream ignores files a week older than its newest; they stay landed for 90 days.
-_MAX_FILE_AGE = "120d"
+# By default a stream ignores files a week older than its newest, such as restored ones.
+_MAX_FILE_AGE = "10000000d"
 
 
 class Landing:

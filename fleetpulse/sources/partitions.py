@@ -1,7 +1,8 @@
 """Partition values, and how they are spelt in folder names."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +14,36 @@ Partition = tuple[str | None, ...]
 # How Spark writes a null, and the characters that it writes as %XX.
 _NULL_MARKER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-# The longest name that common file systems take.
-_MAX_NAME_BYTES = 255
+# Even if every byte is escaped, this fits into the 255 bytes that file systems allow a name.
+_MAX_VALUE_BYTES = 72
+# Precedes the SHA-256 digest that stands for a longer value.
+DIGEST_MARK = "~"
+
+
+def short_value(value: str | None) -> str | None:
+    """The value, or its digest if it is too long for a folder name. Both name the same partition."""
+    if value is not None and len(value.encode()) > _MAX_VALUE_BYTES:
+        return DIGEST_MARK + sha256(value.encode()).hexdigest()
+    return value
+
+
+def shortened(partitions: Iterable[Partition]) -> set[Partition]:
+    """Partitions in the form in which those of rows and those of folders can be compared."""
+    return {tuple(map(short_value, partition)) for partition in partitions}
+
+
+def is_long(name: str) -> str:
+    """The SQL for whether `short_value` replaces a column's value."""
+    return f"octet_length({name}) > {_MAX_VALUE_BYTES}"
+
+
+def _to_short_value(name: str) -> str:
+    return f"if({is_long(name)}, '{DIGEST_MARK}' || sha2({name}, 256), {name})"
 
 
 def stored_value(value: str | None) -> str | None:
     """Spell as `__` and hexadecimal what Spark cannot store: '', its null marker, a NUL character."""
+    value = short_value(value)
     if value is not None and (value[:2] in ("", "__") or "\0" in value):
         return f"__{_hex(value)}"
     return value
@@ -26,8 +51,8 @@ def stored_value(value: str | None) -> str | None:
 
 def to_stored_value(name: str) -> str:
     """`stored_value` as SQL."""
-    is_awkward = f"left({name}, 2) IN ('', '__') OR contains({name}, chr(0))"
-    return f"if({is_awkward}, '__' || hex({name}), {name})"
+    is_awkward = f"NOT {is_long(name)} AND (left({name}, 2) IN ('', '__') OR contains({name}, chr(0)))"
+    return f"if({is_awkward}, '__' || hex({name}), {_to_short_value(name)})"
 
 
 def from_stored_value(text: str) -> str:
@@ -46,12 +71,6 @@ def folder_of(columns: Sequence[str], partition: Partition) -> str:
     return "/".join(f"{column}={text}" for column, text in zip(columns, escaped))
 
 
-def is_too_long(column: str) -> Column:
-    """Whether a column's value would not fit into a folder name; null for a null."""
-    escapes = F.regexp_count(column, F.lit(_ESCAPED.pattern))
-    return F.expr(f"octet_length('{column}=' || {to_stored_value(column)})") + 2 * escapes > _MAX_NAME_BYTES
-
-
 def value_in_path(path: str, levels_up: int) -> str:
     """The SQL that reads the partition value from the name of a folder above a file."""
     escaped = f"substring_index(split_part({path}, '/', {-1 - levels_up}), '=', -1)"
@@ -64,6 +83,6 @@ def is_within(columns: Sequence[str], partitions: Collection[Partition]) -> Colu
         return F.lit(False)
     depth = len(next(iter(partitions)))
     # In hexadecimal, any text is safe in SQL, and thousands of partitions take a single JVM call.
-    parts = ", ".join(f"nvl(hex({column}), 'null')" for column in columns[:depth])
-    keys = ("/".join("null" if value is None else _hex(value) for value in one) for one in partitions)
+    parts = ", ".join(f"nvl(hex({_to_short_value(column)}), 'null')" for column in columns[:depth])
+    keys = ("/".join("null" if v is None else _hex(v) for v in one) for one in shortened(partitions))
     return F.expr(f"concat_ws('/', {parts}) IN ({', '.join(map(repr, keys))})")

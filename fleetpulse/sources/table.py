@@ -8,7 +8,7 @@ import json
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from io import BytesIO
 from typing import NamedTuple
@@ -25,10 +25,13 @@ from fleetpulse.schemas import Schema, conform, ddl
 from fleetpulse.session import concurrently, default_option, no_rows
 from fleetpulse.sources.files import FileSystem, literal_glob
 from fleetpulse.sources.partitions import (
+    DIGEST_MARK,
     Partition,
     folder_of,
     from_stored_value,
+    is_long,
     is_within,
+    shortened,
     stored_value,
     to_stored_value,
     value_in_path,
@@ -38,6 +41,8 @@ from fleetpulse.sources.partitions import (
 Layout = Callable[[DataFrame], DataFrame]
 
 STAGED_AT = "_staged_at"
+# Tenant ids are whatever devices send. One that is too long for a folder name is kept in this column.
+_LONG_TENANT = "_long_tenant_id"
 _OWNER_MARK = "_fleetpulse"
 _PLAN, _READY, _APPLIED = "_partitions.json", "_READY", "_APPLIED"
 # By default a job that commits wipes the work folder of every other job writing to the table.
@@ -70,10 +75,24 @@ class Table:
     declared: Schema
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    # For each column whose type has widened, the columns of the files that hold it, oldest first.
+    stored_as: Mapping[str, Schema] = field(default_factory=dict)
 
     @property
     def schema(self) -> Schema:
-        return self.declared
+        return self.current().declared
+
+    def current(self) -> "Table":
+        """The table with the columns that it has right now."""
+        return self
+
+    @property
+    def file_schema(self) -> Schema:
+        """The columns as the files and folders have them."""
+        table, columns = self.current(), {}
+        for name, kind in table.declared.items():
+            columns |= table.stored_as.get(name, {name: kind})
+        return columns | ({_LONG_TENANT: "string"} if "tenant_id" in self.partition_by else {})
 
     @cached_property
     def fs(self) -> FileSystem:
@@ -82,8 +101,8 @@ class Table:
     @property
     def staged(self) -> "Table":
         """The copies of this table's rows that rewrites have left, one partition per rewrite."""
-        schema = {**self.schema, STAGED_AT: "string"}
-        return Table(self.spark, f"{self.path}_staged", schema, (STAGED_AT,))
+        table = self.current().with_columns({STAGED_AT: "string"})
+        return replace(table, path=f"{self.path}_staged", partition_by=(STAGED_AT,), cluster_by=())
 
     def with_columns(self, extra: Schema) -> "Table":
         """The same table with further declared columns."""
@@ -94,7 +113,7 @@ class Table:
         options = ", ".join(f"'{key}' = '{value}'" for key, value in _SHARED_COMMIT.items())
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.schema)}) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.file_schema)}) "
             f"USING parquet OPTIONS ({options}) {partitioning} LOCATION :path",
             {"path": self.fs.qualified(self.path)},
         )
@@ -106,13 +125,36 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table never written has no rows."""
-        schema, folders = self.schema, self._folders(partitions)
+        table, folders = self.current(), self._folders(partitions)
         if not folders:
-            return no_rows(self.spark, schema)
-        stored = self.spark.read.load(folders, "parquet", ddl(schema), basePath=self.path)
-        decoded = {name: f"{from_stored_value(name)} AS {name}" for name in self.partition_by}
-        rows = stored.selectExpr(*(decoded.get(name, f"`{name}`") for name in schema))
-        return rows if partitions is None else rows.where(self.within(partitions))
+            return no_rows(self.spark, table.schema)
+        rows = self.spark.read.load(folders, "parquet", ddl(table.file_schema), basePath=self.path)
+        rows = rows.withColumns({name: F.expr(from_stored_value(name)) for name in self.partition_by})
+        if partitions is not None:
+            rows = rows.where(self.within(partitions))
+        # Only where needed, since a filter on the tenant then no longer prunes folders.
+        if self._has_long_tenants(folders, depth=int(partitions is not None)):
+            rows = rows.withColumn("tenant_id", F.coalesce(_LONG_TENANT, "tenant_id"))
+        return table._from_file_columns(rows)
+
+    def _has_long_tenants(self, folders: Collection[str], depth: int) -> bool:
+        if "tenant_id" not in self.partition_by:
+            return False
+        name, levels = f"/tenant_id={DIGEST_MARK}", self.partition_by.index("tenant_id") - depth
+        if levels < 0:
+            return any(name in folder for folder in folders)
+        return any(self.fs.has_match(f"{folder}{'/*=*' * levels}{name}*") for folder in folders)
+
+    def _from_file_columns(self, rows: DataFrame) -> DataFrame:
+        def column(name: str, kind: str) -> str:
+            held_in = (f"CAST(`{stored}` AS {kind})" for stored in self.stored_as.get(name, ()))
+            return f"coalesce({', '.join(held_in)}) AS `{name}`" if name in self.stored_as else f"`{name}`"
+
+        return rows.selectExpr(*(column(name, kind) for name, kind in self.declared.items()))
+
+    def _to_file_columns(self, rows: DataFrame) -> DataFrame:
+        newest = {name: [*columns][-1] for name, columns in self.stored_as.items()}
+        return conform(rows, self.declared).withColumnsRenamed(newest)
 
     def read_from(self, first_day: str) -> DataFrame:
         """The rows from a date on, in a table that is partitioned by date first."""
@@ -209,9 +251,13 @@ class Table:
         """
         self.claim()
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, layout)
-        self._empty(self.partitions(among=set(partitions) - written.partitions))
+        self.clear(shortened(partitions) - shortened(written.partitions))
         return written
 
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Leave no rows in these partitions."""
+        self._empty(self.partitions(among=partitions))
+
     def rewrite(
         self,
         rows: DataFrame,
@@ -230,7 +276,8 @@ class Table:
         stamp = f"{utc_now():%Y%m%dT%H%M%S.%f}"
         folder = f"{self.staged.path}/{STAGED_AT}={stamp}"
         with self.fs.own_folder(folder) as staging:
-            conform(rows, self.schema).write.options(**self.fs.write_options()).parquet(folder, "append")
+            staged = self.current()._to_file_columns(rows)
+            staged.write.options(**self.fs.write_options()).parquet(folder, "append")
             self.fs.create_text(f"{folder}/{_PLAN}", json.dumps(list(partitions)))
             self.fs.create_text(f"{folder}/{_READY}")
             staging.keep = True
@@ -258,7 +305,8 @@ class Table:
 
     def _apply_staged(self, folder: str, layout: Layout | None = None) -> Written:
         partitions = set(map(tuple, json.loads(self.fs.read_text(f"{folder}/{_PLAN}"))))
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(folder)
+        table = self.current()
+        rows = table._from_file_columns(self.spark.read.schema(ddl(table.file_schema)).parquet(folder))
         written = self.replace(rows, partitions, layout)
         self.fs.create_text(f"{folder}/{_APPLIED}")
         return written
@@ -266,10 +314,13 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, options: dict, layout: Layout | None) -> Written:
         seen = Observation()
         filled = F.collect_set(F.array(*self.partition_by).cast("array<string>"))
-        rows = (layout or self._balanced)(conform(rows, self.schema))
+        rows = (layout or self._balanced)(self.current()._to_file_columns(rows))
         # Observed in the stage that writes, where a retried task is counted once.
         rows = rows.observe(seen, F.count("*").alias("rows"), F.to_json(filled).alias("filled"))
-        rows = rows.withColumns({name: F.expr(to_stored_value(name)) for name in self.partition_by})
+        stored = {name: F.expr(to_stored_value(name)) for name in self.partition_by}
+        if "tenant_id" in self.partition_by:
+            stored[_LONG_TENANT] = F.expr(f"if({is_long('tenant_id')}, tenant_id, NULL)")
+        rows = rows.withColumns(stored)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.options(**self.fs.write_options(), **options)
@@ -286,10 +337,11 @@ class Table:
         """Overwrite partitions with no rows, which only SQL on a named table can express."""
         if not partitions:
             return
+        self.claim()
         name = f"fleetpulse_{uuid.uuid4().hex}"
         self.register(name)
         target = ", ".join(f"{column} = :{column}" for column in self.partition_by)
-        nulls = ", ".join("NULL" for column in self.schema if column not in self.partition_by)
+        nulls = ", ".join("NULL" for column in self.file_schema if column not in self.partition_by)
         statement = f"INSERT OVERWRITE {name} PARTITION ({target}) SELECT {nulls} WHERE false"
         try:
             values = [dict(zip(self.partition_by, map(stored_value, p))) for p in partitions]

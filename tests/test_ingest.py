@@ -1,5 +1,7 @@
 """Landed files into bronze, by batch and by stream: every line exactly once."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,8 @@ import pytest
 from fleetpulse.config import Settings
 from fleetpulse.operators.landing import MAX_NEW_FIELDS
 from fleetpulse.plans.bronze import run_bronze
+from fleetpulse.plans.chain import run_all
+from fleetpulse.plans.maintenance import compact
 from fleetpulse.streaming.ingest import current_checkpoint, intake, reset_checkpoint, run_stream_ingest
 from tests.rows import HOUR, NOW, data_files, june, line, outage, values
 
@@ -49,12 +53,32 @@ def test_an_empty_landing_folder_is_a_successful_run(lake, landing, ingest):
     assert ingest(lake, landing, NOW) == 0
 
 
-def test_a_tenant_id_too_long_for_a_folder_name_does_not_block_the_ingest(lake, landing):
-    longest = "x" * 245
-    landing.put("file", *(line(tenant_id=tenant) for tenant in (longest, f"{longest}x", "/" * 82)))
-    assert run_bronze(lake, landing, NOW) == 3
-    assert values(lake.bronze.read(), "tenant_id") == [None, None, longest]
-    assert values(lake.ingest_errors.read(), "reason") == ["misfit"] * 2
+def test_a_tenant_id_too_long_for_a_folder_name_reaches_gold_and_can_be_corrected(lake, landing):
+    tenants = ["/" * 72, "/" * 82, "x" * 250]
+    landing.put("file", *(line(tenant_id=tenant) for tenant in tenants))
+    run_all(lake, landing, june(29))
+    landing.put("correction", line(tenant_id=tenants[2], event_timestamp=june(21)))
+    run_all(lake, landing, NOW)
+    days = values(lake.device_health_daily.read(), "tenant_id", "day(event_date)")
+    assert days == list(zip(tenants, (20, 20, 21)))
+    assert lake.ingest_errors.read().isEmpty()
+
+
+def test_a_file_that_lands_with_a_year_old_time_is_streamed(lake, landing):
+    landing.put("new", line("a"))
+    run_stream_ingest(lake, landing, june(29))
+    landing.put("restored", line("b"))
+    (restored,) = Path(landing.path).rglob("restored.json")
+    os.utime(restored, (time.time() - 366 * 86_400,) * 2)
+    assert run_stream_ingest(lake, landing, NOW) == 1
+
+
+def test_a_backlog_is_taken_in_several_loads(lake, landing, monkeypatch):
+    monkeypatch.setattr("fleetpulse.plans.bronze.FILES_PER_LOAD", 12)
+    for n in range(24):
+        landing.put(f"file-{n}", line(f"e{n}"))
+    assert [run_bronze(lake, landing, NOW) for _ in range(2)] == [24, 0]
+    assert len(data_files(lake.ingested_files)) == 4
 
 
 def test_new_fields_widen_bronze_and_older_files_stay(lake, landing):
@@ -68,19 +92,30 @@ def test_new_fields_widen_bronze_and_older_files_stay(lake, landing):
 
     assert earlier < data_files(lake.bronze)
     assert values(lake.bronze.read(), "event_id", "device_id", "hops", "Device_ID_2", "odd_name") == [
-        ("new", "gw-1", 2, "shadow", True),
-        ("odd", "gw-1", None, None, None),
+        ("new", "gw-1", "2", "shadow", True),
+        ("odd", "gw-1", "many", None, None),
         ("old", "gw-1", None, None, None),
     ]
-    assert values(lake.ingest_errors.read(), "reason") == ["misfit"]
+    assert lake.ingest_errors.read().isEmpty()
+
+
+def test_a_whole_number_and_a_later_fraction_both_read_back_also_after_compaction(lake, landing):
+    for name, share in (("whole", 40), ("absent", None), ("fraction", 40.5)):
+        landing.put(name, line(name, share=share))
+        run_stream_ingest(lake, landing, NOW)
+    assert values(lake.bronze.read(), "share") == [None, 40, 40.5]
+    assert compact(lake.bronze, keep_copy=True)
+    assert values(lake.bronze.read(), "share") == [None, 40, 40.5]
+    assert values(lake.bronze.staged.read(), "share") == [None, 40, 40.5]
 
 
-def test_a_flood_of_member_names_adds_no_columns_and_loses_nothing(lake, landing):
-    flood = line("flood", **{f"client_{n}": 1 for n in range(MAX_NEW_FIELDS + 1)})
-    landing.put("file", line("plain"), flood)
+def test_a_flood_of_member_names_stays_queryable_and_costs_other_lines_nothing(lake, landing):
+    flood = line("flood", **{f"client_{n}": n for n in range(MAX_NEW_FIELDS + 1)})
+    landing.put("file", line("plain", wan_link="dsl"), flood)
     assert run_stream_ingest(lake, landing, NOW) == 2
-    assert not lake.bronze.added_fields()
-    assert values(lake.ingest_errors.read(), "reason", "line_text") == [("unmapped", flood)]
+    stored = values(lake.bronze.read(), "wan_link", "get_json_object(_other_members, '$.client_1000')")
+    assert stored == [(None, "1000"), ("dsl", None)]
+    assert lake.ingest_errors.read().isEmpty()
 
 
 def test_a_backlog_is_streamed_in_micro_batches_of_bounded_size(lake, landing):

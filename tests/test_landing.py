@@ -1,7 +1,5 @@
 """Parsing landed lines. The damaged ones here are corrupted on purpose."""
 
-import pytest
-
 from fleetpulse.operators import landing
 from fleetpulse.schemas import EVENT, LANDING_LINES
 from tests.rows import frame, line, values
@@ -50,10 +48,12 @@ def test_the_type_of_a_new_field_is_judged_on_all_lines(spark):
     }
 
 
-def test_member_names_that_carry_data_do_not_become_columns(spark):
-    flood = line(**{f"client_{n}": 1 for n in range(landing.MAX_NEW_FIELDS + 1)})
-    with pytest.raises(landing.TooManyFields):
-        landing.discover_fields(lines(spark, flood))
+def test_member_names_that_carry_data_cost_no_other_member_its_column(spark, monkeypatch):
+    flood = line(**{f"client_{n}": 1 for n in range(landing.MAX_MEMBERS_PER_LINE + 1)})
+    assert landing.discover_fields(lines(spark, flood, line(hops=1))) == {"hops": "bigint", None: "string"}
+    monkeypatch.setattr(landing, "MAX_NEW_FIELDS", 1)
+    texts = (line(a=1), line(hops=1), line(hops=2))
+    assert landing.discover_fields(lines(spark, *texts)) == {"hops": "bigint", None: "string"}
 
 
 def test_misfiled_rows_are_counted_and_nulls_never_differ(spark):

@@ -80,10 +80,16 @@ def test_iso_text_becomes_utc_and_other_text_null(spark):
         "2025-03-09T02:30:00": SKIPPED_HOUR,
         "20250601T1000-0200": datetime(2025, 6, 1, 12),
         "2025-06-01": datetime(2025, 6, 1),
+        "2024-366T10:00:00,5Z": datetime(2024, 12, 31, 10, 0, 0, 500_000),
+        "2025032": datetime(2025, 2, 1),
+        "2025-W01-1T08+01": datetime(2024, 12, 30, 7),
+        "2020W537": datetime(2021, 1, 3),
+        "2025-06-30T24:00:00Z": datetime(2025, 7, 1),
+        **dict.fromkeys(["2025-366", "2025-000", "2025-W53-1", "2025-W00-1", "2025-06-30T24:00:01Z"]),
         **dict.fromkeys(["2025-02-30T00:00:00Z", "06/01/2025", "now", "2025", ""]),
     }
     rows = frame(spark, {"text": "string"}, ({"text": text} for text in cases))
-    assert dict(rows.select("text", clock.parse_iso(F.col("text"))).collect()) == cases
+    assert dict(rows.select("text", clock.parse_iso("text")).collect()) == cases
 
 
 def test_enriched_rows_conform_to_silver_and_others_are_refused(spark):
