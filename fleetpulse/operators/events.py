@@ -3,20 +3,20 @@
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant, instant_sql
+from fleetpulse.functions.clock import instant, on_or_after
 from fleetpulse.functions.measures import inputs_of, with_measures
-from fleetpulse.functions.rules import EXPECTATIONS
-from fleetpulse.operators.joins import possibly_matching, skew_safe_join
+from fleetpulse.functions.rules import EXPECTATIONS, RULES, Rule
+from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import BRONZE, EVENT, SILVER, STREAM_SILVER
+from fleetpulse.sources.scratch import materialize
 
 # The event id comes first because Spark sorts fastest on a leading column with many values.
 EVENT_KEY = ("event_id", "tenant_id")
 INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
-SMALL_BATCH_ROWS = 100_000
 
 
 def latest_deliveries(
@@ -51,10 +51,10 @@ def enrich(events: DataFrame, now: datetime, columns: Sequence[str] = tuple(SILV
 
 
 def silver_events(
-    bronze: DataFrame, now: datetime, columns: Sequence[str] = tuple(SILVER)
+    bronze: DataFrame, now: datetime, columns: Sequence[str] = tuple(SILVER), rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The latest clean delivery of each event. A bad correction never displaces a clean one."""
-    return enrich(latest_deliveries(clean_rows(bronze, now), inputs_of(columns)), now, columns)
+    return enrich(latest_deliveries(clean_rows(bronze, now, rules), inputs_of(columns)), now, columns)
 
 
 def silver_events_where(
@@ -63,30 +63,56 @@ def silver_events_where(
     """The silver events that meet a rare condition on those bronze columns that `columns` need.
 
     The condition applies to the winning delivery, so it cannot simply be applied to bronze. But
-    an event can only meet it if one of its deliveries does, and just those events are shuffled.
+    an event can only meet it if one of its deliveries does, and just those events compete.
     """
-    contenders = possibly_matching(clean_rows(bronze, now), bronze.where(condition), EVENT_KEY)
+    events = materialize(bronze.where(condition).select(*EVENT_KEY).distinct(), "event-keys")
+    contenders = _deliveries_of(clean_rows(bronze, now), events, or_else=F.expr(condition))
     return enrich(latest_deliveries(contenders, inputs_of(columns)).where(condition), now, columns)
 
 
+def ingested_since(bronze: DataFrame, since: datetime, by_ingest_date: bool = False) -> DataFrame:
+    """The rows ingested at or after `since`.
+
+    Parquet's statistics skip nothing on a timestamp without a zone. Say `by_ingest_date` if bronze
+    is partitioned by `_ingest_date`, and earlier dates are not opened.
+    """
+    rows = bronze.where(F.col("_ingest_timestamp") >= instant(since))
+    return rows.where(on_or_after("_ingest_date", since)) if by_ingest_date else rows
+
+
 def silver_events_since(
-    bronze: DataFrame, now: datetime, since: datetime, columns: Sequence[str] = tuple(SILVER)
+    bronze: DataFrame,
+    now: datetime,
+    since: datetime,
+    columns: Sequence[str] = tuple(SILVER),
+    rules: Sequence[Rule] = RULES,
+    *,
+    by_ingest_date: bool = False,
 ) -> DataFrame:
     """The silver events dated `since` or later, without shuffling the history before that.
 
     A delivery ingested before the window matters only if its event then had a delivery dated
-    inside the window, which takes a device clock that runs ahead. Such events are few.
+    inside the window, which takes a device clock that runs ahead. One narrow scan of the history
+    finds those few events. The main pass begins at the first of them.
     """
-    clean = clean_rows(bronze, now)
-    in_window = f"event_timestamp >= {instant_sql(since)}"
-    recent = f"_ingest_timestamp >= {instant_sql(since)}"
-    ahead = clean.where(f"{in_window} AND NOT {recent}")
-    rivals = possibly_matching(clean.where(f"NOT ({in_window} OR {recent})"), ahead, EVENT_KEY)
-    contenders = clean.where(f"{in_window} OR {recent}").unionByName(rivals)
+    clean = clean_rows(bronze, now, rules)
+    in_window, recent = (F.col(time) >= instant(since) for time in ("event_timestamp", "_ingest_timestamp"))
+    ahead = clean.where(in_window & ~recent).groupBy(*EVENT_KEY).agg(F.min("_ingest_timestamp").alias("sent"))
+    ahead = materialize(ahead, "events-ahead")
+    first_sent = ahead.agg(F.min("sent")).first()[0]
+    contenders = ingested_since(clean, first_sent or since, by_ingest_date)
+    if first_sent:
+        contenders = _deliveries_of(contenders, ahead, or_else=in_window | recent)
     winners = latest_deliveries(contenders, inputs_of([*columns, "event_timestamp"]))
     return enrich(winners.where(in_window), now, columns)
 
 
+def _deliveries_of(rows: DataFrame, events: DataFrame, or_else: Column) -> DataFrame:
+    """The rows that belong to one of some distinct events, or else meet a condition."""
+    listed = skew_safe_join(rows, events.selectExpr(*EVENT_KEY, "true AS _is_listed"), EVENT_KEY, "left")
+    return listed.where(F.col("_is_listed") | or_else).drop("_is_listed")
+
+
 def stream_events(
     bronze: DataFrame, now: datetime, columns: Sequence[str] = tuple(STREAM_SILVER)
 ) -> DataFrame:
@@ -94,15 +120,6 @@ def stream_events(
     return enrich(clean_rows(bronze, now, EXPECTATIONS), now, columns)
 
 
-def history_near(history: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """At least those rows of a long history that share their event with a row of a batch.
-
-    Spark broadcasts the keys of a small batch by itself. For a larger one it would shuffle the
-    whole history, so most of that is ruled out first.
-    """
-    return possibly_matching(history, batch, EVENT_KEY) if batch_rows > SMALL_BATCH_ROWS else history
-
-
 def newer_than_stored(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The silver rows of `source`, less those whose event is `stored` as this or a later delivery."""
     # The order of `latest_deliveries`, on those of its columns that silver keeps.

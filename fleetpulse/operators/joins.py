@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The Bloom filter has up to 2^22 words of 64 bits. Filled with 20 million keys, it lets about one
-# in a hundred other keys through.
-BLOOM_ADDRESS_BITS = 22
-
 
 def skew_safe_join(
     left: DataFrame,
@@ -32,23 +28,6 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
-def possibly_matching(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], address_bits: int = BLOOM_ADDRESS_BITS
-) -> DataFrame:
-    """All rows whose keys occur in `others`, nulls included, and a few more; without a shuffle.
-
-    This thins out a large table ahead of an exact join or aggregation. It is a blocked Bloom filter
-    (Putze, Sanders and Singler, 2007): a key's hash picks one word and three bits in it. What is
-    broadcast has at most 2^`address_bits` rows of two numbers, however large `others` is; a filter
-    that is too full merely lets more rows through.
-    """
-    hashed = f"xxhash64({', '.join(keys)})"
-    address = f"shiftrightunsigned({hashed}, {64 - address_bits})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
-    words = others.groupBy(F.expr(f"{address} AS _address")).agg(F.expr(f"bit_or({bits}) AS _word"))
-    return rows.join(F.broadcast(words), F.expr(f"{address} = _address AND (({bits}) & ~_word) = 0"), "semi")
-
-
 def added_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Sum all other columns of `parts` per key, null keys included. A missing count is 0.
 

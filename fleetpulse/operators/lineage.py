@@ -1,5 +1,6 @@
 """Accounting for bronze rows: where they went, how late they came, what a backfill would do."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -7,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import day_number, day_of, instant
+from fleetpulse.functions.rules import RULES, Rule
 from fleetpulse.functions.stats import percent
-from fleetpulse.operators.events import EVENT_KEY, silver_events
+from fleetpulse.operators.events import EVENT_KEY, silver_events, silver_events_since
 from fleetpulse.operators.joins import added_up, skew_safe_join
 from fleetpulse.operators.quality import clean_rows, is_clean
 
@@ -147,7 +149,14 @@ def late_arrivals(bronze: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def backfill_forecast(bronze: DataFrame, now: datetime, dates: DateRange) -> DataFrame:
+def backfill_forecast(
+    bronze: DataFrame,
+    now: datetime,
+    dates: DateRange,
+    rules: Sequence[Rule] = RULES,
+    *,
+    by_ingest_date: bool = False,
+) -> DataFrame:
     """For every day of a range, the rows that a backfill would read, reject and write."""
 
     def per_day(rows: DataFrame, *counts: Column) -> DataFrame:
@@ -158,10 +167,11 @@ def backfill_forecast(bronze: DataFrame, now: datetime, dates: DateRange) -> Dat
         f"string(DATE '{dates.first}' + int(id)) AS event_date"
     )
     read = per_day(
-        bronze, F.count("*").alias("bronze_rows"), F.count_if(~is_clean(now)).alias("rejected_rows")
+        bronze, F.count("*").alias("bronze_rows"), F.count_if(~is_clean(now, rules)).alias("rejected_rows")
     )
+    columns = ["tenant_id", "event_timestamp"]
     written = per_day(
-        silver_events(bronze, now, ["tenant_id", "event_timestamp"]),
+        silver_events_since(bronze, now, dates.start, columns, rules, by_ingest_date=by_ingest_date),
         F.count("*").alias("silver_rows"),
         F.count_distinct("tenant_id").alias("tenant_partitions"),
     )

@@ -110,9 +110,16 @@ def as_of_join(
     one time. Rows are neither lost nor multiplied.
     """
     steps = materialize(steps, "steps")
-    longest = steps.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    join = _join_spans if longest <= max_direct_steps else _join_sorted
-    return join(rows, steps, keys, time, step_time, forward)
+    long_keys = steps.groupBy(*keys).count().where(F.col("count") > max_direct_steps).drop("count")
+    if long_keys.isEmpty():
+        return _join_spans(rows, steps, keys, time, step_time, forward)
+
+    rows, long_keys = materialize(rows, "as-of-rows"), materialize(long_keys, "long-timelines")
+    short, long = (
+        join(*(skew_safe_join(side, long_keys, keys, how) for side in (rows, steps)), keys, time, step_time, forward)
+        for join, how in ((_join_spans, "anti"), (_join_sorted, "semi"))
+    )
+    return short.unionByName(long)
 
 
 def _join_spans(rows, steps, keys, time, step_time, forward) -> DataFrame:

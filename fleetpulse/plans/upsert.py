@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, history_near, newer_than_stored, upsert_changes
+from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, newer_than_stored, upsert_changes
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
@@ -87,7 +87,7 @@ def _overlap(source: DataFrame, stored: DataFrame) -> _Overlap:
     """A correction may change the date, so all of `stored` is searched, but only two columns."""
     targets = source.groupBy("event_date", "tenant_id").agg(F.expr("count(*) AS rows")).collect()
     rows = sum(target.rows for target in targets)
-    earlier = history_near(stored, source, rows).selectExpr(
+    earlier = stored.where(F.col("tenant_id").isin(*{target.tenant_id for target in targets})).selectExpr(
         *EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts"
     )
     moves = (

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators import kpis
-from fleetpulse.operators.events import silver_events, silver_events_since, silver_events_where
+from fleetpulse.operators.events import (
+    ingested_since,
+    silver_events,
+    silver_events_since,
+    silver_events_where,
+)
+from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.sources.files import FileSystem
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.sources.scratch import scratch_path
@@ -44,27 +51,33 @@ class Extract:
         """A source table under its declared schema."""
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
+    @property
+    def by_ingest_date(self) -> bool:
+        """Whether bronze was copied with its partitions, so that a time window can skip whole dates."""
+        path = f"{self.folder}/raw_telemetry.parquet"
+        return any(name.startswith("_ingest_date=") for name in FileSystem(self.spark, path).names_in(path))
+
     def bronze(self, since: datetime | None = None) -> DataFrame:
         """The bronze rows, or those ingested at or after `since`."""
-        rows = self.table("raw_telemetry")
-        return rows.where(F.col("_ingest_timestamp") >= instant(since)) if since else rows
+        rows = self.table("raw_telemetry").select(*schemas.BRONZE)
+        return ingested_since(rows, since, self.by_ingest_date) if since else rows
 
     def ingested(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The bronze rows ingested later than `after` and no later than `until`."""
-        rows = self.bronze()
-        if after:
-            rows = rows.where(F.col("_ingest_timestamp") > instant(after))
-        if until:
-            rows = rows.where(F.col("_ingest_timestamp") <= instant(until))
-        return rows
+        rows = self.bronze(after and after + timedelta.resolution)
+        return rows.where(F.col("_ingest_timestamp") <= instant(until)) if until else rows
 
     def silver(
-        self, columns: Sequence[str] = tuple(schemas.SILVER), since: datetime | None = None
+        self,
+        columns: Sequence[str] = tuple(schemas.SILVER),
+        since: datetime | None = None,
+        tenant: str | None = None,
     ) -> DataFrame:
-        """The silver events, or those dated `since` or later."""
+        """The silver events, or those dated `since` or later; of all tenants or of one."""
+        bronze = of_tenant(self.bronze(), tenant)
         if since:
-            return silver_events_since(self.bronze(), AS_OF, since, columns)
-        return silver_events(self.bronze(), AS_OF, columns)
+            return silver_events_since(bronze, AS_OF, since, columns, by_ingest_date=self.by_ingest_date)
+        return silver_events(bronze, AS_OF, columns)
 
     def reboots(self) -> DataFrame:
         """The feed of reboots."""

@@ -132,7 +132,8 @@ def backfill_plan(
     spark: SparkSession, folder: str, dates: DateRange = DateRange(date(2025, 6, 1), date(2025, 6, 26))
 ) -> DataFrame:
     """The dry run of a backfill: what it would read, reject and write on each day."""
-    return backfill_forecast(Extract(spark, folder).bronze(), AS_OF, dates)
+    extract = Extract(spark, folder)
+    return backfill_forecast(extract.bronze(), AS_OF, dates, by_ingest_date=extract.by_ingest_date)
 
 
 def backfill_range(

@@ -1,12 +1,9 @@
 """Dashboards on freshness, coverage and the devices that need attention."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import on_or_after
 from fleetpulse.operators import firmware, incidents, kpis, monitoring
 from fleetpulse.operators.events import silver_events_where
 from fleetpulse.operators.lineage import DateRange
@@ -56,19 +53,15 @@ def worst_devices(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.worst_devices(Extract(spark, folder).device_days(since=WEEK_AGO))
 
 
-def _last_month(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    return Extract(spark, folder).silver(columns).where(on_or_after("event_date", MONTH_AGO))
-
-
 def sla_listing(spark: SparkSession, folder: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
     """One tenant's hourly service level over the last 30 days."""
-    events = _last_month(spark, folder, kpis.SLA_COLUMNS).where(F.col("tenant_id") == tenant)
+    events = Extract(spark, folder).silver(kpis.SLA_COLUMNS, MONTH_AGO, tenant)
     return monitoring.sla_listing(kpis.tenant_sla_hourly(events))
 
 
 def throughput_trend(spark: SparkSession, folder: str, tenant: str = DEFAULT_TENANT) -> DataFrame:
     """One tenant's daily throughput and signal over the last 30 days."""
-    events = _last_month(spark, folder, kpis.NETWORK_COLUMNS).where(F.col("tenant_id") == tenant)
+    events = Extract(spark, folder).silver(kpis.NETWORK_COLUMNS, MONTH_AGO, tenant)
     return kpis.network_performance_daily(events).select(
         "event_date", "active_devices", *kpis.THROUGHPUT_PERCENTILES, "avg_signal_dbm"
     )
@@ -76,14 +69,13 @@ def throughput_trend(spark: SparkSession, folder: str, tenant: str = DEFAULT_TEN
 
 def reboot_storms(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that rebooted more than three times on one of the last 30 days."""
-    events = _last_month(spark, folder, kpis.HEALTH_COLUMNS)
-    return monitoring.reboot_storms(kpis.device_health_daily(events))
+    return monitoring.reboot_storms(Extract(spark, folder).device_days(since=MONTH_AGO))
 
 
 def firmware_reboots(spark: SparkSession, folder: str) -> DataFrame:
     """Reboot rates per tenant and firmware over the last 30 days, to find bad releases."""
     columns = ["tenant_id", "event_date", "firmware_version", "reboot_flag"]
-    return firmware.reboot_rates(_last_month(spark, folder, columns))
+    return firmware.reboot_rates(Extract(spark, folder).silver(columns, MONTH_AGO))
 
 
 def throughput_drop(spark: SparkSession, folder: str) -> DataFrame:

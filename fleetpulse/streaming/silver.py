@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.rules import EXPECTATIONS, Severity, of_severity
-from fleetpulse.operators.events import EVENT_KEY, history_near, stream_events
+from fleetpulse.operators.events import EVENT_KEY, stream_events
 from fleetpulse.operators.quality import clean_rows, expectation_counts, quarantined_rows, tally
 from fleetpulse.plans.silver import load_rows, refuse_if_critical
 from fleetpulse.schemas import BRONZE
@@ -78,9 +78,8 @@ def _append_first_deliveries(lake: Lake, batch: MicroBatch) -> int:
     if not output.exists():
         return output.append(batch.tagged(earliest)).rows
     with materialized(earliest, "deliveries") as candidates:
-        # Probing the history with the batch, not the other way round, spares it a shuffle.
-        history = history_near(output.read().select(*EVENT_KEY), candidates, candidates.count())
-        known = history.join(candidates, [*EVENT_KEY], "left_semi")
+        # Probing the history with the batch, not the other way round, lets Spark broadcast a small one.
+        known = output.read().select(*EVENT_KEY).join(candidates, [*EVENT_KEY], "left_semi")
         return output.append(batch.tagged(candidates.join(known, [*EVENT_KEY], "left_anti"))).rows
 
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.joins import possibly_matching, skew_safe_join
+from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.timeline import running
 from fleetpulse.queries import dimension, events, kpis, landing, monitoring, operations, quality
 from fleetpulse.sources.table import Table
-from tests.rows import data_files, values
+from tests.rows import bronze, data_files, delivery, june, values
 
 ROWS = 60_000
 
@@ -73,12 +73,26 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(clus
     assert len(data_files(table, "key=1")) == 1
 
 
-@pytest.mark.parametrize(("address_bits", "most_strays"), [(12, 600), (2, ROWS)], ids=["roomy", "full"])
-def test_the_bloom_filter_never_loses_a_match(spark, address_bits, most_strays):
-    rows = spark.range(ROWS).selectExpr("id", "nullif(string(id), '0') AS key")
-    passed = possibly_matching(rows, rows.where("id % 10 = 0"), ["key"], address_bits)
-    ((matches, strays),) = values(passed, "count_if(id % 10 = 0)", "count_if(id % 10 != 0)")
-    assert matches == ROWS / 10 and strays <= most_strays
+def rows_scanned(result: DataFrame) -> list[int]:
+    """For each scan of bronze in a result's plan, how many rows it read."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans if "_ingest_date" in scan.toString()]
+
+
+def test_time_windows_open_only_the_ingest_dates_that_can_matter(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    daily = [delivery(f"e{day}", june(day, 12), event_timestamp=june(day, 11)) for day in range(1, 30)]
+    ahead = delivery("ahead", june(27, 12), event_timestamp=june(29, 11), tenant_id="south")
+    bronze(session, *daily, ahead).write.parquet(f"{tmp_path}/raw_telemetry.parquet", partitionBy="_ingest_date")
+
+    assert rows_scanned(monitoring.ingest_lag(session, str(tmp_path))) == [1]
+    last_day = kpis.throughput_p95_last_day(session, str(tmp_path))
+    scanned = rows_scanned(last_day)
+    assert len(scanned) == 2 and max(scanned) == 4
+    assert values(last_day, "tenant_id") == ["north", "south"]
 
 
 @pytest.mark.parametrize(
