@@ -183,21 +183,18 @@ def audit(dimension: DataFrame) -> DataFrame:
 def repaired(versions: DataFrame) -> DataFrame:
     """Sound histories for the devices in `versions`, such as those that `audit` has found.
 
-    Each time keeps the attributes that `with_attributes_at_event_time` gave it. Empty periods go,
-    overlapping ones are cut, and a device's last version is left open.
+    Each time keeps the attributes that `with_attributes_at_event_time` gave it. Empty periods go
+    and overlapping ones are cut. A history that ends stays closed, so `audit` goes on naming it.
     """
     turns = version_timeline(versions)
     previous = {"previous": (F.max, F.struct("since", "version"))}
     steps = running(turns, DEVICE, "since", previous, inclusive=False).where(
         "version IS DISTINCT FROM previous.version"
     )
-    following = {
-        "next_step": (F.min, F.col("since")),
-        "next_version": (F.min, F.expr("if(version IS NULL, NULL, since)")),
-    }
+    following = {"next_step": (F.min, F.col("since"))}
     openings = (
         running(steps.drop("previous"), DEVICE, "since", following, inclusive=False, backward=True)
         .where("version IS NOT NULL")
         .selectExpr("*", "since AS event_timestamp", *(f"version.{a}" for a in DEVICE_ATTRIBUTES))
     )
-    return _as_versions(openings, F.expr("if(next_version IS NULL, NULL, next_step)"))
+    return _as_versions(openings, F.col("next_step"))

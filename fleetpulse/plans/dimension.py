@@ -78,11 +78,16 @@ def run_nightly_merges(
 
 
 def repair_dimension(lake: Lake) -> int:
-    """Replace the broken histories by sound ones, and return the number of devices repaired."""
+    """Replace the contradictory histories by sound ones, and return the number of devices repaired.
+
+    A history that merely lacks an open version is left to the next merge, since reopening it would
+    change what it says about past events.
+    """
     table = lake.device_dim
     with lake.ledger.attempt("device_dim_repair") as attempt:
         table.recover()
-        with materialized(dimension.audit(table.read()).select(*DEVICE), "broken") as broken:
+        faults = dimension.audit(table.read()).where("open_rows > 1 OR inverted_rows + overlapping_rows > 0")
+        with materialized(faults.select(*DEVICE), "broken") as broken:
             touched, attempt.row_count = _tenants_and_devices(broken)
             if touched:
                 stored = table.read(touched)

@@ -2,7 +2,7 @@ WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM device_d
 broken AS (
     SELECT tenant_id, device_id FROM device_dim
     GROUP BY ALL
-    HAVING count(*) FILTER (is_current) <> 1 OR bool_or(valid_to <= valid_from)
+    HAVING count(*) FILTER (is_current) > 1 OR bool_or(valid_to <= valid_from)
     UNION
     SELECT tenant_id, device_id FROM numbered a JOIN numbered b USING (tenant_id, device_id)
     WHERE a.n <> b.n AND b.valid_from <= a.valid_from AND a.valid_from < coalesce(b.valid_to, 'infinity')
@@ -26,10 +26,8 @@ steps AS (
     QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY tenant_id, device_id ORDER BY since)
 ),
 mended AS (
-    SELECT *, CASE WHEN since < max(since) FILTER (began IS NOT NULL) OVER device
-                   THEN lead(since) OVER (device ORDER BY since) END AS valid_to
+    SELECT *, lead(since) OVER (PARTITION BY tenant_id, device_id ORDER BY since) AS valid_to
     FROM steps
-    WINDOW device AS (PARTITION BY tenant_id, device_id)
     QUALIFY began IS NOT NULL
 )
 SELECT * FROM device_dim ANTI JOIN broken USING (tenant_id, device_id)

@@ -87,17 +87,26 @@ def test_a_night_that_is_not_over_is_refused(lake):
 
 
 def test_repair_makes_broken_histories_sound_and_leaves_the_others(spark, lake):
-    broken = [version("a", 1), version("b", 3, 5), version("inverted", 8, 7), version("c", 9, 12, "closed")]
+    broken = [version("a", 1), version("b", 3, 5), version("inverted", 8, 7)]
+    broken += [version("c", 9, 12, "closed")] * 2
     sound = frame(spark, DEVICE_DIM, [version("x", 1, 2, "sound"), version("y", 4, device="sound")])
     lake.device_dim.append(frame(spark, DEVICE_DIM, broken).union(sound))
 
+    events = bronze(spark, *(reading(day, None, device_id=d) for day in range(1, 15) for d in ("gw-1", "closed")))
+
+    def answers() -> list:
+        enriched = dimension.with_attributes_at_event_time(events, lake.device_dim.read())
+        return values(enriched, "device_id", "event_id", "dim_firmware_version")
+
+    before = answers()
     assert repair_dimension(lake) == 2
+    assert answers() == before
     repaired = lake.device_dim.read()
     assert_same_rows(repaired.where("device_id = 'sound'"), sound)
     assert values(repaired.where("device_id != 'sound'"), *PERIOD) == [
         (june(1), june(3), "a", False),
         (june(3), june(5), "b", False),
         (june(5), None, "a", True),
-        (june(9), None, "c", True),
+        (june(9), june(12), "c", False),
     ]
     assert repair_dimension(lake) == 0
