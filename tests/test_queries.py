@@ -15,30 +15,25 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module")
-def extracts(spark, sample_data, tmp_path_factory) -> dict[str, str]:
-    odd = tmp_path_factory.mktemp("odd")
-    write_odd_extract(odd)
-    return {"sample": str(sample_data / "sf0.001"), "odd": str(odd)}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, extracts):
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def comparisons(request, spark, tmp_path_factory):
     """The selected comparisons, run a few at a time: on little data, Spark mostly plans and waits."""
+    if request.param == "sample":
+        folder = request.getfixturevalue("sample_data") / "sf0.001"
+    else:
+        write_odd_extract(folder := tmp_path_factory.mktemp("odd"))
 
-    def compare(name: str, folder: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder, UNSTATED.get(name, ()))
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, str(folder))
+        assert_matches_sql(result, statement(name), str(folder), UNSTATED.get(name, ()))
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["extract"]): pool.submit(compare, case["name"], extracts[case["extract"]])
-        for case in selected
-    }
+    yield {name: pool.submit(compare, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("extract", ["sample", "odd"])
-def test_query_gives_the_result_of_its_statement(comparisons, name, extract):
-    comparisons[name, extract].result()
+def test_query_gives_the_result_of_its_statement(comparisons, name):
+    comparisons[name].result()
