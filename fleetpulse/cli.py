@@ -24,7 +24,8 @@ from fleetpulse.plans.dimension import repair_dimension, run_nightly_merges
 from fleetpulse.plans.gold import audit_gold, run_gold
 from fleetpulse.plans.maintenance import run_maintenance
 from fleetpulse.plans.quality import replay_quarantine
-from fleetpulse.plans.removal import run_erasure, run_retention
+from fleetpulse.plans.recovery import rebuild, restore
+from fleetpulse.plans.removal import run_erasure, run_history_retention, run_retention
 from fleetpulse.plans.silver import run_silver
 from fleetpulse.reports import REPORTS, Reports
 from fleetpulse.schemas import DEVICE, ERASURE_REQUESTS, conform, pick
@@ -34,7 +35,7 @@ from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.chain import flows, run_stream_all
 from fleetpulse.streaming.ingest import reset_checkpoint, run_stream_ingest
-from fleetpulse.streaming.live import landed_rows, start_live_windows
+from fleetpulse.streaming.live import landed_rows, run_live_windows
 from fleetpulse.streaming.runner import follow_bronze
 
 log = logging.getLogger(__name__)
@@ -123,12 +124,25 @@ def _backfill(call: Call) -> None:
     """Derive a range of event dates again from bronze."""
     lake, tenant, layers = call.lake, call.options.tenant, call.options.layers
     if call.options.dry_run:
-        call.present(backfill_forecast(of_tenant(lake.bronze.read(), tenant), call.now, call.dates))
+        bronze, rules = of_tenant(lake.bronze.read(), tenant), call.config.settings.rules
+        call.present(backfill_forecast(bronze, call.now, call.dates, rules, by_ingest_date=True))
     else:
         rows = run_backfill(lake, call.dates, call.now, call.config.settings, layers=layers, tenant=tenant)
         print(f"{rows} rows backfilled")
 
 
+@command("rebuild")
+def _rebuild(call: Call) -> None:
+    """Judge all of bronze anew by the configured rules, and replace silver, the quarantine and gold."""
+    print(f"{rebuild(call.lake, call.now, call.config.settings)} rows in silver")
+
+
+@command("restore", ("version", {"type": int, "help": "a silver run from report silver_versions"}))
+def _restore(call: Call) -> None:
+    """Put silver, the quarantine and gold back to how a run of the last 30 days left them."""
+    restore(call.lake, call.options.version, call.now, call.config.settings)
+
+
 @command("dimension", *_DATES)
 def _dimension(call: Call) -> None:
     """Merge each day's deliveries into the device dimension, skipping the days already done."""
@@ -144,7 +158,7 @@ def _repair_dimension(call: Call) -> None:
 @command("replay-quarantine", *_RESULT)
 def _replay_quarantine(call: Call) -> None:
     """Judge the quarantine again and release the rows that now pass."""
-    verdicts = replay_quarantine(call.lake, call.now, feed=call.config.settings.change_feed)
+    verdicts = replay_quarantine(call.lake, call.now, call.config.settings)
     call.present(verdicts.where("released"))
 
 
@@ -161,6 +175,12 @@ def _retention(call: Call) -> None:
     call.present(run_retention(call.lake, tenants, call.now))
 
 
+@command("expire-history", *_RESULT)
+def _expire_history(call: Call) -> None:
+    """Take the event dates that lie more than a year back out of silver and gold."""
+    call.present(run_history_retention(call.lake, call.now, call.config.settings))
+
+
 @command("erase", ("requests", {"help": "Parquet with tenant_id and device_id, null for all"}), *_RESULT)
 def _erase(call: Call) -> None:
     """Erase tenants and devices from every table."""
@@ -200,7 +220,7 @@ def _stream(call: Call) -> None:
 def _live(call: Call) -> None:
     """Publish five-minute KPIs straight from the landing folder, as their windows close."""
     rows = landed_rows(call.landing, call.config.settings)
-    start_live_windows(call.lake, rows, every=call.options.every).awaitTermination()
+    run_live_windows(call.lake, rows, every=call.options.every)
 
 
 @command(

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import yaml
 
+from fleetpulse.functions.rules import RULES, Rule, amended_rules
 from fleetpulse.operators.quality import RateLimits
 from fleetpulse.operators.storage import SUPERSEDED_RETENTION_HOURS
 
@@ -27,7 +28,12 @@ class Settings:
     fail_on_critical: bool = False
     quarantine_enabled: bool = True
     rate_limits: RateLimits = RateLimits()
+    # What the batch path judges rows by. After changing them, run `rebuild`.
+    rules: Sequence[Rule] = RULES
+    # Whether writes to silver are logged, for downstream readers, time travel and `restore`.
     change_feed: bool = False
+    # Whether the streaming path keeps the rows that it drops, and counts them by tenant and hour.
+    review_dropped_rows: bool = False
     # Whether the gold job also keeps the daily summaries behind the weekly network report.
     network_sketches: bool = False
     optimize_after_load: bool = False
@@ -96,9 +102,10 @@ def load_config(path: str | Path) -> Config:
         values = dict(yaml.load(Path(path).read_text(encoding="utf-8"), _EnvLoader))
         settings = dict(values.pop("settings", {}))
         limits = RateLimits(**settings.pop("rate_limits", {}))
+        settings["rules"] = amended_rules(dict(settings.get("rules", {})))
         tenants = tuple(Tenant(**tenant) for tenant in values.pop("tenants", ()))
         config = Config(**values, settings=Settings(**settings, rate_limits=limits), tenants=tenants)
-    except (OSError, TypeError, ValueError, yaml.YAMLError) as error:
+    except (AttributeError, KeyError, OSError, TypeError, ValueError, yaml.YAMLError) as error:
         raise ConfigError(f"{path}: {error}") from error
     if len({tenant.tenant_id for tenant in tenants}) < len(tenants):
         raise ConfigError(f"{path}: a tenant is listed twice")

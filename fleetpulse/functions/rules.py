@@ -1,6 +1,6 @@
 """Data quality rules. The batch and the streaming path are both judged from this one list."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum
@@ -112,6 +112,15 @@ EXPECTATIONS = (
 )
 
 
+def amended_rules(changes: Mapping[str, Mapping[str, str]]) -> tuple[Rule, ...]:
+    """`RULES` with some fields of the named rules changed. An unknown name adds a rule."""
+    rules = dict(RULE_BY_NAME)
+    for name, fields in changes.items():
+        fields = {key: Severity[value] if key == "severity" else value for key, value in fields.items()}
+        rules[name] = replace(rules[name], **fields) if name in rules else Rule(name, **fields)
+    return tuple(rules.values())
+
+
 def of_severity(rules: Iterable[Rule], *severities: Severity) -> list[Rule]:
     """The rules that have one of the given severities, in their order."""
     return [rule for rule in rules if rule.severity in severities]

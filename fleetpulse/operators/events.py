@@ -16,7 +16,6 @@ from fleetpulse.sources.scratch import materialize
 
 # The event id comes first because Spark sorts fastest on a leading column with many values.
 EVENT_KEY = ("event_id", "tenant_id")
-INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
 
 
 def latest_deliveries(
@@ -120,34 +119,19 @@ def stream_events(
     return enrich(clean_rows(bronze, now, EXPECTATIONS), now, columns)
 
 
-def newer_than_stored(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """The silver rows of `source`, less those whose event is `stored` as this or a later delivery."""
-    # The order of `latest_deliveries`, on those of its columns that silver keeps.
-    precedence = f"struct(_source_ingest_ts, {', '.join(name for name in EVENT if name in SILVER)})"
-    rivals = stored.selectExpr(*EVENT_KEY, f"{precedence} AS _rival")
-    return skew_safe_join(source, rivals, EVENT_KEY, "left_anti", F.expr(f"_rival >= {precedence}"))
+def newer_than_stored(source: DataFrame, stored: DataFrame, *, wins_ties: bool = False) -> DataFrame:
+    """The silver rows of `source`, less those whose event is `stored` as just this or a later delivery.
 
-
-def upsert_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The change feed of upserting the silver rows `source` into the older silver rows `stored`.
-
-    A new event gives an insert, and a correction a preimage and a postimage.
+    Say `wins_ties` if the source was chosen among all deliveries of its ingest time. Otherwise a tie
+    is judged as in `latest_deliveries`, on those of its columns that silver keeps.
     """
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        row = f"struct({', '.join(SILVER)}) AS {name}"
-        return rows.where("event_id IS NOT NULL").selectExpr(*EVENT_KEY, row)
-
-    def change(kind: str, row: str) -> str:
-        return f"struct('{kind}' AS change_type, {row} AS image)"
-
-    images = f"""if(old IS NULL, array({change(INSERT, "new")}),
-                    array({change(PREIMAGE, "old")}, {change(POSTIMAGE, "new")}))"""
-    identified = (
-        packed(source, "new")
-        .join(packed(stored, "old"), list(EVENT_KEY), "left")
-        .selectExpr(f"inline({images})")
-        .select("change_type", "image.*")
+    precedence = f"struct(_source_ingest_ts, {', '.join(name for name in EVENT if name in SILVER)}, error_count)"
+    # A backfill can leave an event on two dates. Its row then stays in the source, to replace both.
+    rivals = (
+        stored.join(source, [*EVENT_KEY], "left_semi")
+        .groupBy(*EVENT_KEY)
+        .agg(F.expr(f"max({precedence}) AS _rival"), F.expr("count(*) AS _copies"))
     )
-    anonymous = source.where("event_id IS NULL").selectExpr(f"'{INSERT}' AS change_type", *SILVER)
-    return identified.unionByName(anonymous)
+    is_beaten = "_rival._source_ingest_ts > _source_ingest_ts" if wins_ties else f"_rival > {precedence}"
+    is_needless = F.expr(f"{is_beaten} OR _copies = 1 AND _rival = {precedence}")
+    return skew_safe_join(source, rivals, EVENT_KEY, "left_anti", is_needless)

@@ -13,6 +13,8 @@ from fleetpulse.operators.timeline import as_of_join, running
 from fleetpulse.schemas import DEVICE
 from fleetpulse.sources.scratch import materialize
 
+IMPACT_HOURS = 72
+
 
 def rollout(dimension: DataFrame, dates: DateRange) -> DataFrame:
     """How many of each tenant's devices ran each firmware at 00:00 of each date."""
@@ -64,7 +66,9 @@ def changes(dimension: DataFrame) -> DataFrame:
     )
 
 
-def change_impact(events: DataFrame, dimension: DataFrame, hours: int = 72) -> DataFrame:
+def change_impact(
+    events: DataFrame, dimension: DataFrame, hours: int = IMPACT_HOURS, since: datetime = datetime.min
+) -> DataFrame:
     """Health and reboots of the same devices in the `hours` before and after a firmware change.
 
     The windows of successive changes overlap, and joining events to each would multiply them.
@@ -72,7 +76,8 @@ def change_impact(events: DataFrame, dimension: DataFrame, hours: int = 72) -> D
     running total at its end minus that at its start.
     """
     width = f"INTERVAL {hours:d} HOURS"
-    edges = materialize(changes(dimension), "firmware-changes").selectExpr(
+    judged = changes(dimension).where(f"changed_at >= {instant_sql(since)}")
+    edges = materialize(judged, "firmware-changes").selectExpr(
         "*",
         f"stack(3, changed_at - {width}, -1, 0, changed_at, 1, -1, changed_at + {width}, 0, 1)"
         " AS (edge, sign_before, sign_after)",

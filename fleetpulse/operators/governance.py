@@ -10,6 +10,8 @@ from fleetpulse.schemas import DEVICE
 
 BRONZE_RETENTION_DAYS = 90
 QUARANTINE_RETENTION_DAYS = 180
+# Silver and gold expire by event date.
+HISTORY_RETENTION_DAYS = 365
 # The flag that `mark_expired` and `mark_erased` add; it is never null.
 MUST_GO = "_must_go"
 

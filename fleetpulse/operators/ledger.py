@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import epoch_micros, instant
-from fleetpulse.operators.timeline import as_of_join
+from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.operators.timeline import as_of_join, running
 from fleetpulse.schemas import LEDGER
+from fleetpulse.sources.scratch import materialize
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
 BATCH = ("batch_id", "layer")
@@ -114,3 +116,26 @@ def silver_backlog(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
             F.expr(f"min(_ingest_timestamp) {pending} AS oldest_pending_ingest"),
         )
     )
+
+
+def with_processing_times(events: DataFrame, bronze: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Set `_processed_timestamp` of the silver events of `bronze` from the ledger; null if pending.
+
+    It is the first end of a successful silver run, for the event's tenant or for all, that began at or
+    after the ingest. That is worked out once per tenant and ingest batch, never per event.
+    """
+    # The runs for all tenants have the scope '*', and those of one tenant '+' and its id.
+    runs = ledger.where((F.col("layer") == "silver") & (F.col("status") == SUCCESS)).selectExpr(
+        "coalesce('+' || tenant_id, '*') AS scope", "started_at AS _source_ingest_ts", "completed_at"
+    )
+    batches = bronze.selectExpr("tenant_id", "_ingest_timestamp AS _source_ingest_ts").dropna().distinct()
+    asked = batches.withColumn("scope", F.expr("explode(array('+' || tenant_id, '*'))"))
+    timeline = asked.unionByName(runs, allowMissingColumns=True)
+    first_end = {"first_end": (F.min, F.col("completed_at"))}
+    times = (
+        running(timeline, ["scope"], "_source_ingest_ts", first_end, backward=True)
+        .where("tenant_id IS NOT NULL")
+        .groupBy(*batches.columns)
+        .agg(F.min("first_end").alias("_processed_timestamp"))
+    )
+    return skew_safe_join(events, materialize(times, "processing-times"), batches.columns, "left")

@@ -1,5 +1,6 @@
 """Accounting for bronze rows: where they went, how late they came, what a backfill would do."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import day_number, day_of, instant
 from fleetpulse.functions.rules import RULES, Rule
-from fleetpulse.functions.stats import percent
+from fleetpulse.functions.stats import finite, percent
 from fleetpulse.operators.events import EVENT_KEY, silver_events, silver_events_since
 from fleetpulse.operators.joins import added_up, skew_safe_join
 from fleetpulse.operators.quality import clean_rows, is_clean
 
+# Sums of doubles that differ by less than this share differ only in the order of adding.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -79,32 +83,40 @@ def layer_counts(
     )
 
 
-def gold_differences(silver: DataFrame, device_days: DataFrame) -> DataFrame:
-    """The partitions in which stored daily device health lags stored silver, with the `finding`.
+def gold_differences(silver: DataFrame, expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The partitions in which a `stored` gold table is not what is `expected` from silver.
 
-    Gold is `missing` or `orphaned` where only one side has rows, `miscounted` where the numbers of
-    events differ, and `outdated` where they agree but silver was written later.
+    The `finding` is `missing` or `orphaned` where only one side has rows, `miscounted` where their
+    numbers differ, `outdated` where silver was written later, and `different` where only the values
+    do not agree. Percentiles are approximate, so they are not compared.
     """
-    sides = silver.selectExpr(
-        "event_date", "tenant_id", "1L AS in_silver", "_processed_timestamp AS silver_at"
-    ).unionByName(
-        device_days.selectExpr(
-            "event_date", "tenant_id", "event_count AS in_gold", "_processed_timestamp AS gold_at"
-        ),
-        allowMissingColumns=True,
-    )
-    finding = """CASE WHEN gold_events = 0 THEN 'missing'
-                      WHEN silver_events = 0 THEN 'orphaned'
-                      WHEN silver_events != gold_events THEN 'miscounted'
-                      WHEN is_older THEN 'outdated' END AS finding"""
-    return (
-        sides.groupBy("event_date", "tenant_id")
-        .agg(
-            F.expr("coalesce(sum(in_silver), 0) AS silver_events"),
-            F.expr("coalesce(sum(in_gold), 0) AS gold_events"),
-            F.expr("min(gold_at) < max(silver_at) AS is_older"),
+    partition = ["event_date", "tenant_id"]
+    compared = {name: kind for name, kind in expected.dtypes if not re.search(r"_p\d\d", name)}
+    checksum = F.xxhash64(*(name for name, kind in compared.items() if kind != "double"))
+    doubles = (F.zeroifnull(F.abs(finite(name))) for name, kind in compared.items() if kind == "double")
+    magnitude = sum(doubles, F.lit(0.0))
+
+    def summary(rows: DataFrame, side: str, *more: Column) -> DataFrame:
+        return rows.groupBy(*partition).agg(
+            F.count("*").alias(f"{side}_rows"),
+            F.sum(checksum.cast("decimal(20)")).alias(f"{side}_checksum"),
+            F.sum(magnitude).alias(f"{side}_magnitude"),
+            *more,
         )
-        .selectExpr("event_date", "tenant_id", "silver_events", "gold_events", finding)
+
+    finding = f"""CASE WHEN stored_rows = 0 THEN 'missing'
+                       WHEN expected_rows = 0 THEN 'orphaned'
+                       WHEN expected_rows != stored_rows THEN 'miscounted'
+                       WHEN gold_at < silver_at THEN 'outdated'
+                       WHEN expected_checksum != stored_checksum
+                         OR abs(expected_magnitude - stored_magnitude) > {_ROUNDING} * expected_magnitude
+                       THEN 'different' END AS finding"""
+    return (
+        summary(expected, "expected")
+        .join(summary(stored, "stored", F.min("_processed_timestamp").alias("gold_at")), partition, "full")
+        .join(silver.groupBy(*partition).agg(F.max("_processed_timestamp").alias("silver_at")), partition, "left")
+        .fillna(0, ["expected_rows", "stored_rows"])
+        .selectExpr(*partition, "expected_rows", "stored_rows", finding)
         .where("finding IS NOT NULL")
     )
 

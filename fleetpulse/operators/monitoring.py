@@ -5,7 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import day_number, epoch_seconds, instant, instant_sql, time_slot
+from fleetpulse.functions.clock import (
+    day_number,
+    day_of,
+    epoch_micros,
+    epoch_seconds,
+    instant,
+    instant_sql,
+    time_slot,
+)
 from fleetpulse.functions.stats import percent, percentiles
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.schemas import DEVICE
@@ -104,6 +112,26 @@ def freshness_sla(events: DataFrame, tenants: DataFrame, now: datetime) -> DataF
     )
 
 
+def silver_lag(events: DataFrame) -> DataFrame:
+    """Per tenant and ingest date, the whole seconds from `_source_ingest_ts` to `_processed_timestamp`.
+
+    An event without the latter is pending.
+    """
+    micros = epoch_micros("_processed_timestamp") - epoch_micros("_source_ingest_ts")
+    return (
+        events.withColumn("micros", micros)
+        .withColumn("lag", F.expr("(micros - pmod(micros, 1000000)) DIV 1000000"))
+        .groupBy("tenant_id", day_of("_source_ingest_ts").alias("ingest_date"))
+        .agg(
+            F.expr("count(lag) AS processed_events"),
+            F.expr("count_if(lag IS NULL) AS pending_events"),
+            F.expr("count_if(_processed_timestamp < event_timestamp + INTERVAL 1 HOUR) AS within_hour_events"),
+            *percentiles("lag", {"p50_lag_sec": 0.5, "p95_lag_sec": 0.95}),
+            F.expr("max(lag) AS max_lag_sec"),
+        )
+    )
+
+
 def device_coverage(events: DataFrame, dates: DateRange) -> DataFrame:
     """Per tenant and date, the devices present against the day before.
 

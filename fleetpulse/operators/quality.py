@@ -241,3 +241,47 @@ def expectation_gap(bronze: DataFrame, now: Now) -> DataFrame:
         F.count_if(~critical & ~droppable).alias("output_rows"),
         *(F.count_if(~critical & _breaks(rule, now)).alias(name) for name, rule in causes.items()),
     )
+
+
+def dropped_rows(bronze: DataFrame, now: Now) -> DataFrame:
+    """The rows that the streaming path drops but does not set aside, with the expectations they broke."""
+    not_critical = clean_rows(bronze, now, of_severity(EXPECTATIONS, Severity.CRITICAL))
+    return quarantined_rows(not_critical, now, EXPECTATIONS)
+
+
+def drop_counts(bronze: DataFrame, now: Now) -> DataFrame:
+    """The `rows` per tenant, ingest hour and verdict of the streaming path. Counts of batches add up."""
+    hour = "CAST(date(_ingest_timestamp) AS timestamp_ntz) + make_dt_interval(0, hour(_ingest_timestamp))"
+    return bronze.groupBy(
+        "tenant_id",
+        "_ingest_date",
+        F.expr(hour).alias("ingest_hour"),
+        breaks_any(of_severity(EXPECTATIONS, Severity.CRITICAL), now).alias("is_critical"),
+        broken_names(of_severity(EXPECTATIONS, Severity.ERROR), now).alias("failed_rules"),
+    ).agg(F.count("*").alias("rows"))
+
+
+def drop_log(counts: DataFrame) -> DataFrame:
+    """From `drop_counts`, the dropped rows per tenant, hour and expectation, beside the hour's totals."""
+
+    def rows_where(condition: str) -> str:
+        return f"sum(if(NOT is_critical AND {condition}, rows, 0))"
+
+    failures = (
+        f"'{rule.name}', " + rows_where(f"find_in_set('{rule.name}', failed_rules) > 0")
+        for rule in of_severity(EXPECTATIONS, Severity.ERROR)
+    )
+    totals = {
+        "input_rows": "sum(rows)",
+        "output_rows": rows_where("failed_rules = ''"),
+        "review_rows": rows_where("failed_rules != ''"),
+    }
+    return (
+        counts.groupBy("tenant_id", "ingest_hour")
+        .agg(
+            F.expr(f"map({', '.join(failures)}) AS failures"),
+            *(F.expr(total).alias(name) for name, total in totals.items()),
+        )
+        .select("tenant_id", "ingest_hour", F.explode("failures").alias("expectation", "failed_rows"), *totals)
+        .where("failed_rows > 0")
+    )

@@ -4,16 +4,17 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
-from fleetpulse.operators.events import enrich, silver_events_since
+from fleetpulse.operators.events import silver_events_since
 from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.lineage import DateRange
-from fleetpulse.operators.quality import clean_rows
 from fleetpulse.plans.gold import run_gold
-from fleetpulse.plans.upsert import log_changed
+from fleetpulse.plans.history import log_changed, silver_write
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.partitions import Partition
+from fleetpulse.sources.partitions import short_value
+from fleetpulse.sources.scratch import materialized
 
 LAYERS = ("silver", "gold")
 
@@ -34,25 +35,23 @@ def run_backfill(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"only {LAYERS} can be backfilled, not {sorted(unknown)}")
-    with lake.ledger.attempt("backfill", tenant_id=tenant) as attempt:
-        lake.silver.recover()
+    with (
+        lake.ledger.attempt("backfill", tenant_id=tenant) as attempt,
+        silver_write(lake, "backfill", now, logged=settings.change_feed) as write,
+    ):
         stored = lake.silver.partitions({(day,) for day in dates.days()})
-        former = {(day, owner) for day, owner in stored if tenant in (None, owner)}
+        former = {(day, owner) for day, owner in stored if short_value(tenant) in (None, owner)}
+        log_changed(lake, former)
         if "silver" in layers:
             source = of_tenant(lake.bronze.read() if bronze is None else bronze, tenant)
-            attempt.row_count = _replace_silver(lake, source, dates, now, former)
-        else:
-            log_changed(lake, former)
+            events = silver_events_since(
+                source, now, dates.start, rules=settings.rules, by_ingest_date=bronze is None
+            )
+            with materialized(events.where(dates.holds("event_timestamp")), "events") as events:
+                newest = events.groupBy(*lake.silver.partition_by).agg(F.max("_source_ingest_ts")).collect()
+                log_changed(lake, {(day, owner) for day, owner, _ in newest} - former)
+                write.may_store(max((ingest for *_, ingest in newest), default=None))
+                attempt.row_count = write.replace_silver(events, former).rows
     if "gold" in layers:
         run_gold(lake, now, settings)
     return attempt.row_count
-
-
-def _replace_silver(
-    lake: Lake, bronze: DataFrame, dates: DateRange, now: datetime, former: set[Partition]
-) -> int:
-    in_range = dates.holds("event_timestamp")
-    delivered = enrich(clean_rows(bronze.where(in_range), now), now, lake.silver.partition_by)
-    log_changed(lake, former | lake.silver.partitions_of(delivered))
-    events = silver_events_since(bronze, now, dates.start).where(in_range)
-    return lake.silver.replace(events, former).rows

@@ -38,6 +38,7 @@ def stale_partitions(lake: Lake) -> set[Partition] | None:
     last_run = lake.ledger.last_success("gold")
     if last_run is None:
         return None
+    lake.changed_partitions.recover()
     logged = lake.changed_partitions.read().where(F.col("logged_at") >= instant(last_run))
     return lake.silver.partitions_of(logged)
 
@@ -86,8 +87,15 @@ def store_sketches(lake: Lake, events: DataFrame, days: Collection[Partition] =
 
 
 def audit_gold(lake: Lake) -> DataFrame:
-    """The partitions in which gold does not agree with silver, judged on the stored rows alone."""
-    return gold_differences(lake.silver.read(), lake.device_health_daily.read())
+    """The partitions in which a gold table does not agree with silver, judged on the stored rows alone."""
+    events = lake.silver.read()
+    parts = (
+        gold_differences(events, build(events), lake.table(name).read()).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, build in KPIS.items()
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def control_totals(lake: Lake) -> DataFrame:

@@ -31,21 +31,49 @@ def compact(
     keep_copy: bool = False,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> set[Partition]:
-    """Rewrite the partitions that have more files than their size calls for, and return them."""
+    """Rewrite partitions as sorted files of about `target_bytes`, and return them.
+
+    A partition is left alone only if all its files come from an earlier compaction and none is
+    twice too large. Hashes of the names of those files are kept beside the table.
+    """
     table.recover()
-    sizes = table.files(among).groupBy(*table.partition_by).agg(F.count("*"), F.sum("size_bytes"))
-    small, large = {}, {}
-    for *partition, files, size in sizes.collect():
-        if size <= target_bytes and files > 1:
-            small[tuple(partition)] = size
-        # Range bounds ignore partition bounds, so a compacted partition has two files to spare.
-        elif files > math.ceil(size / target_bytes) + 2:
-            large[tuple(partition)] = size
-    due = {*small, *large}
+    clustered = Table(table.spark, f"{table.path}_clustered", {"file": "bigint"})
+
+    def files(partitions: Collection[Partition] | None) -> DataFrame:
+        return table.files(partitions).withColumn("file", F.xxhash64("file_path"))
+
+    sizes = (
+        files(among)
+        .join(clustered.read().withColumn("is_clustered", F.lit(True)), "file", "left")
+        .groupBy(*table.partition_by)
+        .agg(
+            F.expr("sum(size_bytes)"),
+            F.expr(f"bool_or(is_clustered IS NULL OR size_bytes > {2 * target_bytes}) AS is_due"),
+        )
+    )
+    due = {tuple(partition): size for *partition, size, _ in sizes.where("is_due").collect()}
     if due:
+        large = {partition: size for partition, size in due.items() if size > target_bytes}
+        small = {partition: size for partition, size in due.items() if size <= target_bytes}
         layout = partial(_clustered, table, small, large, target_bytes)
         table.rewrite(table.read(due), due, layout, keep_copy=keep_copy)
-    return due
+        clustered.append(files(due).hint("rebalance"))
+    return set(due)
+
+
+def compact_bookkeeping(lake: Lake) -> None:
+    """Merge the small files that every run adds to the ledger and the other tables under `ops`.
+
+    The log of ingested files stays as it is, since the streams that follow it go by its files.
+    """
+
+    def merge(table: Table) -> None:
+        table.recover()
+        if sum(name.endswith(".parquet") for name in table.fs.names_in(table.path)) > 1:
+            table.rewrite(table.read().hint("rebalance"), ())
+
+    tables = (lake.silver_progress, lake.silver_versions, lake.changed_partitions, lake.table_sizes)
+    concurrently(lake.spark, merge, (lake.ledger.entries, *tables))
 
 
 def _clustered(
@@ -83,7 +111,7 @@ def storage_listing(lake: Lake) -> DataFrame:
 
 
 def run_maintenance(lake: Lake, now: datetime, settings: Settings = DEFAULTS) -> dict[str, str]:
-    """Compact every partitioned table and append all tables' sizes to `table_sizes`.
+    """Compact the tables and append all tables' sizes to `table_sizes`.
 
     The superseded rows stay readable in each table's `staged` copy. Once past their retention they
     show as `reclaimable_bytes`, for a storage lifecycle rule to remove. Returns the error of each
@@ -106,6 +134,7 @@ def run_maintenance(lake: Lake, now: datetime, settings: Settings = DEFAULTS) ->
         tables = [(name, table) for name, table in lake.tables().items() if table.partition_by]
         partitions = sum(concurrently(lake.spark, maintain, tables))
         log.info("compacted %d partitions", partitions)
+        compact_bookkeeping(lake)
         sizes = table_sizes(storage_listing(lake), now, settings.superseded_retention_hours)
         attempt.row_count = lake.table_sizes.append(sizes).rows
     return failures

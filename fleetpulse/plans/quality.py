@@ -6,13 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import instant_sql
 from fleetpulse.operators.events import silver_events
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.ledger import FAILED
 from fleetpulse.operators.quality import annotate, batch_verdicts, clean_rows, is_clean
+from fleetpulse.plans.history import silver_write
 from fleetpulse.plans.upsert import upsert
-from fleetpulse.schemas import DEVICE
+from fleetpulse.schemas import REPLAY_VERDICTS
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialize
 
@@ -44,30 +46,26 @@ def gate_batches(lake: Lake, bronze: DataFrame, now: datetime) -> Gated:
     return Gated(verdicts, skew_safe_join(clean_rows(bronze, now), passed, passed.columns, "semi"))
 
 
-def replay_quarantine(lake: Lake, now: datetime, *, feed: bool = False) -> DataFrame:
+def replay_quarantine(lake: Lake, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge the quarantine again, move the rows that now pass to silver, and return the verdicts.
 
-    Released rows keep their ingest time, so they never displace a later delivery.
+    Released rows keep their ingest time, so they never displace a later delivery. The verdicts are
+    a table of the lake until the next replay, so that retention and erasure reach them.
     """
-    quarantine = lake.quarantine
-    with lake.ledger.attempt("quarantine_replay") as attempt:
-        quarantine.recover()
-        judged = annotate(quarantine.read(), now).selectExpr(
-            "event_id",
-            *DEVICE,
-            "event_timestamp",
-            "_ingest_timestamp",
-            "array_join(_dq_failed_rules, ',') AS first_failed_rules",
-            "failed_rules",
-            "is_clean AS released",
-            *quarantine.partition_by,
+    quarantine, verdicts, rules = lake.quarantine, lake.replay_verdicts, settings.rules
+    with (
+        lake.ledger.attempt("quarantine_replay") as attempt,
+        silver_write(lake, "quarantine_replay", now, logged=settings.change_feed) as write,
+    ):
+        judged = annotate(quarantine.read(), now, rules).withColumns(
+            {"first_failed_rules": F.array_join("_dq_failed_rules", ","), "released": F.col("is_clean")}
         )
-        verdicts = materialize(judged, "verdicts")
-        touched = quarantine.partitions_of(verdicts.where(F.col("released")))
-        if touched:
+        verdicts.recover()
+        verdicts.replace(judged, verdicts.partitions())
+        if touched := quarantine.partitions_of(verdicts.read().where("released")):
             held = quarantine.read(touched)
             # Silver first: after a stop in between, the next replay finds the rows again.
-            done = upsert(lake, silver_events(held, now), now, repeat=True, feed=feed)
-            quarantine.rewrite(held.where(~is_clean(now)), touched)
+            done = upsert(write, silver_events(held, now, rules=rules), repeat=True)
+            write.replace_quarantine(held.where(~is_clean(now, rules)), touched)
             attempt.row_count = done.inserted + done.updated
-    return verdicts.drop(*quarantine.partition_by)
+    return verdicts.read().select(*REPLAY_VERDICTS)

@@ -1,14 +1,18 @@
 """The jobs that take rows out of stored tables: retention and erasure."""
 
-from collections.abc import Callable, Mapping
-from datetime import datetime
+from collections.abc import Callable, Collection
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.config import DEFAULTS, Settings
+from fleetpulse.functions.clock import on_or_after, utc_now
+from fleetpulse.operators.changes import DELETE, erasure_notices
 from fleetpulse.operators.governance import (
     BRONZE_RETENTION_DAYS,
+    HISTORY_RETENTION_DAYS,
     MUST_GO,
     QUARANTINE_RETENTION_DAYS,
     erasure_targets,
@@ -16,7 +20,8 @@ from fleetpulse.operators.governance import (
     mark_expired,
     with_retention,
 )
-from fleetpulse.plans.upsert import log_changed
+from fleetpulse.plans.gold import KPIS
+from fleetpulse.plans.history import log_changed, settle, silver_write
 from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialize, materialized
@@ -52,6 +57,15 @@ def _remove(lake: Lake, table: Table, mark: Marker) -> DataFrame:
     return census.select("tenant_id", "rows_before", "rows_removed")
 
 
+def _remove_everywhere(lake: Lake, table: Table, mark: Marker) -> DataFrame:
+    """Like `_remove`, and also from the copies that compactions and interrupted rewrites have kept."""
+    census = _remove(lake, table, mark)
+    while table.staging_folders():
+        table = table.staged
+        _remove(lake, table, mark)
+    return census
+
+
 def _audit(table: Table, census: DataFrame, *least: str) -> DataFrame:
     """Per tenant: the census, the rows now stored, and their least value in some columns."""
     stored = table.read().selectExpr("tenant_id", "1 AS rows_after", *least)
@@ -66,7 +80,7 @@ def _audit(table: Table, census: DataFrame, *least: str) -> DataFrame:
     )
 
 
-def _for_tables(lake: Lake, work: Callable[[str], DataFrame], names: Mapping) -> DataFrame:
+def _for_tables(lake: Lake, work: Callable[[str], DataFrame], names: Collection[str]) -> DataFrame:
     audits = zip(names, concurrently(lake.spark, work, names))
     named = (audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits)
     return reduce(DataFrame.unionByName, named)
@@ -75,16 +89,23 @@ def _for_tables(lake: Lake, work: Callable[[str], DataFrame], names: Mapping) ->
 def run_retention(lake: Lake, tenants: DataFrame | None, now: datetime) -> DataFrame:
     """Expire bronze and quarantine rows by ingest date; return an audit per table and tenant.
 
-    A tenant's `retention_days` replaces the default for bronze.
+    A tenant's `retention_days` replaces the default for bronze. Tables that hold parts of the same
+    rows expire with them.
     """
     policies = {
         "bronze": {"default_days": BRONZE_RETENTION_DAYS, "tenants": tenants},
         "quarantine": {"default_days": QUARANTINE_RETENTION_DAYS},
     }
+    companions = {
+        "bronze": [lake.ingest_errors],
+        "quarantine": [lake.quarantine_changes, lake.replay_verdicts, lake.critical_rows, lake.review_rows],
+    }
 
     def purge(name: str) -> DataFrame:
-        table = lake.table(name)
-        census = _remove(lake, table, partial(mark_expired, now=now, **policies[name]))
+        table, mark = lake.table(name), partial(mark_expired, now=now, **policies[name])
+        for companion in filter(Table.exists, companions[name]):
+            _remove_everywhere(lake, companion, mark)
+        census = _remove_everywhere(lake, table, mark)
         return with_retention(_audit(table, census, "_ingest_timestamp"), **policies[name]).selectExpr(
             "tenant_id",
             "_retention_days AS retention_days",
@@ -95,14 +116,48 @@ def run_retention(lake: Lake, tenants: DataFrame | None, now: datetime) -> DataF
         )
 
     with lake.ledger.attempt("retention"):
+        settle(lake)
         return _for_tables(lake, purge, policies)
 
 
+def run_history_retention(lake: Lake, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Expire silver and gold by event date, whole partitions at a time; return an audit per table and tenant.
+
+    Gold stays what silver gives. The high-water mark does not depend on the stored rows, so no later
+    run brings expired ones back. Like any write to silver, the removal is published in the change log.
+    """
+    first_kept = now - timedelta(HISTORY_RETENTION_DAYS)
+    is_expired = ~on_or_after("event_date", first_kept)
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MUST_GO, is_expired)
+
+    def purge(name: str) -> DataFrame:
+        table = lake.table(name)
+        return _audit(table, _remove_everywhere(lake, table, mark), "event_date").selectExpr(
+            "tenant_id",
+            "rows_before",
+            "rows_removed AS rows_expired",
+            "rows_after AS rows_kept",
+            "event_date AS oldest_kept_date",
+        )
+
+    with (
+        lake.ledger.attempt("history_retention"),
+        silver_write(lake, "retention", now, logged=settings.change_feed) as write,
+    ):
+        write.announce(lambda: lake.silver.read().where(is_expired).withColumn("change_type", F.lit(DELETE)))
+        if lake.network_sketches.exists():
+            _remove_everywhere(lake, lake.network_sketches, mark)
+        return materialize(_for_tables(lake, purge, ["silver", *KPIS]), "audit")
+
+
 def run_erasure(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase tenants and devices from every table; return an audit per table and tenant.
 
     The copies that compactions and interrupted rewrites have kept are cleaned as well. KPIs that
-    add up several devices are corrected by the next gold run.
+    add up several devices are corrected by the next gold run. The change log loses the erased rows
+    of all its versions, and gains a notice for its readers.
     """
     tables = {name: table for name, table in lake.tables().items() if table.partition_by}
     if not tables:
@@ -113,14 +168,15 @@ def run_erasure(lake: Lake, requests: DataFrame) -> DataFrame:
         materialized(tenants, "tenants") as tenants,
         materialized(devices, "devices") as devices,
     ):
+        settle(lake)
         mark = partial(mark_erased, tenants=tenants, devices=devices)
-        return _for_tables(lake, lambda name: _erase(lake, tables[name], mark), tables)
+        audit = _for_tables(lake, lambda name: _erase(lake, tables[name], mark), tables)
+        if lake.change_feed.exists():
+            with silver_write(lake, "erasure", utc_now(), logged=True) as write:
+                write.announce(lambda: erasure_notices(requests))
+    return audit
 
 
 def _erase(lake: Lake, table: Table, mark: Marker) -> DataFrame:
-    census = _remove(lake, table, mark)
-    copies = table
-    while copies.staging_folders():
-        copies = copies.staged
-        _remove(lake, copies, mark)
-    return _audit(table, census).withColumnRenamed("rows_removed", "rows_erased")
+    audit = _audit(table, _remove_everywhere(lake, table, mark))
+    return audit.withColumnRenamed("rows_removed", "rows_erased")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import instant
-from fleetpulse.functions.rules import RULES, Rule, Severity, of_severity
+from fleetpulse.functions.rules import Rule, Severity, of_severity
 from fleetpulse.operators.events import silver_events
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.operators.quality import quarantined_rows, tally
+from fleetpulse.plans.history import Write, silver_write
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.upsert import Upserted, upsert
-from fleetpulse.schemas import SILVER
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 
@@ -58,22 +58,16 @@ def refuse_if_critical(counts: Row, rules: Sequence[Rule]) -> None:
 
 
 def high_water_mark(lake: Lake) -> tuple[datetime | None, bool]:
-    """The ingest time up to which bronze is processed, and whether later rows are stored too.
+    """The greatest ingest time that finished runs have stored, and whether later rows may be stored too.
 
-    The mark is the greatest ingest time in silver or quarantine. A failed run or a backfill
-    stores some later rows without all of them, so it never passes the end of a finished run.
+    A failed run or a backfill stores some later rows without all of them. No data file is opened.
     """
-    if not lake.silver_progress.exists():
+    progress = lake.silver_progress
+    progress.recover()
+    if not progress.exists():
         return None, lake.silver.exists() or lake.quarantine.exists()
-    times = (
-        lake.silver.read()
-        .selectExpr("_source_ingest_ts AS stored")
-        .union(lake.quarantine.read().select("_ingest_timestamp"))
-        .unionByName(lake.silver_progress.read(), allowMissingColumns=True)
-    )
-    stored, finished = times.agg(F.max("stored"), F.max("read_through")).first()
-    mark = stored and min(stored, finished)
-    return mark, stored != mark
+    mark, reach = progress.read().agg(F.max("read_through"), F.max("may_reach")).first()
+    return mark, mark is None or (reach or mark) > mark
 
 
 def _unseen_ingests(lake: Lake) -> list[dict]:
@@ -97,10 +91,12 @@ def run_silver(
 
     A slow ingest lane can finish after the mark has passed its time. The mark then goes back for it.
     """
-    with lake.ledger.attempt("silver") as attempt:
-        lake.silver.recover()
-        lake.quarantine.recover()
+    with (
+        lake.ledger.attempt("silver") as attempt,
+        silver_write(lake, "silver", now, logged=settings.change_feed) as write,
+    ):
         mark, repeat = high_water_mark(lake)
+        write.read_through = mark
         unseen = _unseen_ingests(lake) if bronze is None else []
         oldest_unseen = min((ingest["read_through"] for ingest in unseen), default=datetime.max)
         if mark and oldest_unseen <= mark:
@@ -110,46 +106,48 @@ def run_silver(
             bronze = lake.bronze.read_from(mark.date().isoformat()) if mark else lake.bronze.read()
         if mark:
             bronze = bronze.where(F.col("_ingest_timestamp") > instant(mark))
-        load = load_rows(lake, bronze, now, settings, repeat=repeat)
+        load = load_rows(write, bronze, settings, repeat=repeat, wins_ties=True)
         if load.rows_read:
-            lake.silver_progress.append_values(*unseen, {"read_through": load.newest_ingest})
+            write.read_through = load.newest_ingest
+            entries = [*unseen, {"read_through": load.newest_ingest}]
+            lake.silver_progress.append_values(*(entry | {"version": write.version} for entry in entries))
         attempt.row_count = load.rows_inserted + load.rows_updated
     return SilverRun(**vars(load), high_water_mark=mark)
 
 
 def load_rows(
-    lake: Lake, rows: DataFrame, now: datetime, settings: Settings, *, repeat: bool
+    write: Write, rows: DataFrame, settings: Settings, *, repeat: bool, wins_ties: bool = False
 ) -> Load:
-    """Judge bronze rows and store them. Say `repeat` if some may be stored already."""
+    """Judge bronze rows and store them, with `repeat` and `wins_ties` as for `upsert`."""
+    lake, now, rules = write.lake, write.now, settings.rules
     span = [F.min("_ingest_timestamp").alias("oldest"), F.max("_ingest_timestamp").alias("newest")]
-    counts = rows.agg(*tally(now), *span).first()
+    counts = rows.agg(*tally(now, rules), *span).first()
     if not counts.total_rows:
         return Load()
     log.info("quality of the load", extra={"details": counts.asDict()})
     if settings.fail_on_critical:
-        refuse_if_critical(counts, RULES)
+        refuse_if_critical(counts, rules)
 
+    write.may_store(counts.newest)
     rejected = counts.total_rows - counts.passed_rows
 
     def quarantine() -> None:
         if rejected and settings.quarantine_enabled:
-            _quarantine(lake, rows, now, repeated_from=counts.oldest if repeat else None)
+            _quarantine(lake, quarantined_rows(rows, now, rules), now, counts.oldest if repeat else None)
 
     def merge() -> Upserted:
         if not counts.passed_rows:
             return Upserted()
-        return upsert(lake, silver_events(rows, now), now, repeat=repeat, feed=settings.change_feed)
+        return upsert(write, silver_events(rows, now, rules=rules), repeat=repeat, wins_ties=wins_ties)
 
     _, done = together(lake.spark, quarantine, merge)
     if settings.optimize_after_load:
         compact(lake.silver, done.partitions)
-    violations = {rule.name: counts[rule.name] for rule in RULES}
+    violations = {rule.name: counts[rule.name] for rule in rules}
     return Load(counts.total_rows, rejected, done.inserted, done.updated, counts.newest, violations)
 
 
-def _quarantine(lake: Lake, rows: DataFrame, now: datetime, repeated_from: datetime | None) -> None:
-    lake.quarantine.recover()
-    bad = quarantined_rows(rows, now)
+def _quarantine(lake: Lake, bad: DataFrame, now: datetime, repeated_from: datetime | None) -> None:
     if repeated_from is None:
         lake.quarantine.append(bad)
     else:
@@ -157,19 +155,6 @@ def _quarantine(lake: Lake, rows: DataFrame, now: datetime, repeated_from: datet
         lake.quarantine.append_missing(bad, overlap, fresh={"_quarantined_at": instant(now)})
 
 
-def silver_as_of(lake: Lake, moment: datetime) -> DataFrame:
-    """Silver as it stood at a past moment, to reproduce a report or to look into a bad load.
-
-    These are the rows untouched since then, and those that the change feed shows to have been
-    replaced; nothing is shuffled. What a backfill or an erasure took away does not come back.
-    """
-    then, stamp = instant(moment), F.col("_processed_timestamp")
-    changes = lake.change_feed.read_from(moment.date().isoformat())
-    replaced = changes.where((stamp > then) & (F.col("_stored_at") <= then))
-    former = replaced.withColumn("_processed_timestamp", F.col("_stored_at")).select(*SILVER)
-    return lake.silver.read().where(stamp <= then).unionByName(former)
-
-
 def device_events(lake: Lake, tenant: str, device: str, dates: DateRange) -> DataFrame:
     """One device's stored events.
 

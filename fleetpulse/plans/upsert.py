@@ -1,6 +1,5 @@
 """Upserting events into the stored silver table."""
 
-from collections.abc import Collection
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -8,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.events import EVENT_KEY, PREIMAGE, newer_than_stored, upsert_changes
+from fleetpulse.functions.clock import instant
+from fleetpulse.operators.changes import event_changes
+from fleetpulse.operators.events import EVENT_KEY, newer_than_stored
+from fleetpulse.plans.history import Write, log_changed
 from fleetpulse.session import together
-from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
 from fleetpulse.sources.scratch import materialized
 from fleetpulse.sources.table import Table
@@ -41,26 +41,16 @@ class _Overlap:
     corrected: set[Partition]
 
 
-def log_changed(lake: Lake, partitions: Collection[Partition]) -> None:
-    """Note silver partitions for the next gold run to recompute."""
-    now = utc_now()
-    entries = [{"event_date": d, "tenant_id": t, "logged_at": now} for d, t in partitions]
-    if entries:
-        lake.changed_partitions.append_values(*entries)
-
-
-def upsert(
-    lake: Lake, source: DataFrame, now: datetime, *, repeat: bool = False, feed: bool = False
-) -> Upserted:
+def upsert(write: Write, source: DataFrame, *, repeat: bool = False, wins_ties: bool = False) -> Upserted:
     """Merge silver rows, one per event, into silver. The later delivery wins, on whatever date.
 
     Late events fall on many old dates, so a partition is rewritten only if a row in it is
-    corrected; all other rows are appended. Say `repeat` if an earlier attempt may have stored
-    some of the rows, and `feed` to publish the changes to the change feed table.
+    corrected; all other rows are appended. Say `repeat` if an earlier write may have stored some
+    of the rows. For `wins_ties`, see `newer_than_stored`.
     """
-    silver = lake.silver
-    silver.recover()
-    if not silver.exists() and not feed:
+    lake, silver = write.lake, write.lake.silver
+    if not silver.exists() and not write.version:
+        write.enter(is_applied=False)
         written = silver.append(source)
         log_changed(lake, written.partitions)
         return Upserted(inserted=written.rows, partitions=written.partitions)
@@ -72,36 +62,40 @@ def upsert(
         # Logged first: after the rewrite nothing shows any more which date a corrected event left.
         log_changed(lake, concerned)
         if repeat or overlap.contested:
-            source = newer_than_stored(source, silver.read(overlap.corrected))
+            source = newer_than_stored(source, silver.read(overlap.corrected), wins_ties=wins_ties)
             if repeat:
-                source = _without_stored_anonymous(source, silver.read(overlap.targets), now)
+                source = _without_stored_anonymous(source, silver.read(overlap.targets), write.now)
             source = scratch.enter_context(materialized(source, "source"))
             overlap = _overlap(source, silver.read(overlap.corrected))
-        if feed:
-            _publish(lake, source, overlap, now, repeat)
+        write.announce(
+            lambda: event_changes(silver.read(overlap.corrected).join(source, [*EVENT_KEY], "semi"), source)
+        )
         _store(silver, source, overlap)
     return Upserted(overlap.rows - overlap.matched, overlap.matched, concerned)
 
 
 def _overlap(source: DataFrame, stored: DataFrame) -> _Overlap:
-    """A correction may change the date, so all of `stored` is searched, but only two columns."""
+    """A correction may change the date, so two columns of all dates are searched, for the source's tenants."""
     targets = source.groupBy("event_date", "tenant_id").agg(F.expr("count(*) AS rows")).collect()
-    rows = sum(target.rows for target in targets)
     earlier = stored.where(F.col("tenant_id").isin(*{target.tenant_id for target in targets})).selectExpr(
         *EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts"
     )
     moves = (
-        source.join(earlier, list(EVENT_KEY))
-        .groupBy("tenant_id", "event_date", "old_date")
-        .agg(F.expr("count(*) AS rows"), F.expr("count_if(old_ts >= _source_ingest_ts) AS contested"))
+        source.join(earlier, [*EVENT_KEY])
+        .groupBy("tenant_id", "event_date")
+        .agg(
+            F.expr("count(DISTINCT event_id) AS rows"),
+            F.expr("count_if(old_ts >= _source_ingest_ts) AS contested"),
+            F.expr("collect_set(old_date) AS old_dates"),
+        )
         .collect()
     )
     return _Overlap(
-        rows=rows,
+        rows=sum(target.rows for target in targets),
         matched=sum(move.rows for move in moves),
         contested=sum(move.contested for move in moves),
         targets={(target.event_date, target.tenant_id) for target in targets},
-        corrected={(day, m.tenant_id) for m in moves for day in (m.old_date, m.event_date)},
+        corrected={(day, m.tenant_id) for m in moves for day in (*m.old_dates, m.event_date)},
     )
 
 
@@ -113,18 +107,6 @@ def _without_stored_anonymous(source: DataFrame, stored: DataFrame, now: datetim
     return source.where("event_id IS NOT NULL").unionByName(missing)
 
 
-def _publish(lake: Lake, source: DataFrame, overlap: _Overlap, now: datetime, repeat: bool) -> None:
-    changes = upsert_changes(lake.silver.read(overlap.corrected), source).withColumn(
-        "_stored_at", F.expr(f"if(change_type = '{PREIMAGE}', {_STAMP}, NULL)")
-    )
-    stamps = {_STAMP: instant(now), "_processed_date": F.lit(now.date().isoformat())}
-    if repeat:
-        published = lake.silver.within(overlap.targets | overlap.corrected)
-        lake.change_feed.append_missing(changes, published, fresh=stamps)
-    else:
-        lake.change_feed.append(changes.withColumns(stamps))
-
-
 def _store(silver: Table, source: DataFrame, overlap: _Overlap) -> None:
     """An event that changes its date leaves one partition and enters the other in one rewrite."""
     is_rewritten = silver.within(overlap.corrected)

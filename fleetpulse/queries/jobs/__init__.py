@@ -1,23 +1,40 @@
 """The batch jobs, run on an extract from empty tables."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.config import Settings
 from fleetpulse.functions.clock import instant
+from fleetpulse.functions.rules import amended_rules
+from fleetpulse.operators.changes import removed_and_added
 from fleetpulse.operators.events import silver_events
+from fleetpulse.operators.joins import added_up
 from fleetpulse.operators.lineage import DateRange, backfill_forecast
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.bronze import run_bronze
 from fleetpulse.plans.chain import run_all
 from fleetpulse.plans.gold import audit_gold, control_totals, run_gold
-from fleetpulse.plans.silver import device_events, run_silver, silver_as_of
+from fleetpulse.plans.history import change_log, silver_as_of, silver_write
+from fleetpulse.plans.recovery import rebuild, restore
+from fleetpulse.plans.removal import run_history_retention
+from fleetpulse.plans.silver import device_events, run_silver
 from fleetpulse.plans.upsert import upsert
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, WEEK_AGO, Extract, lists_as_text
-from fleetpulse.schemas import DEVICE_HEALTH_DAILY, EVENT_SUMMARY, REQUIRED_MEMBERS, TENANT_SLA_HOURLY
+from fleetpulse.schemas import DEVICE, DEVICE_HEALTH_DAILY, EVENT_SUMMARY, REQUIRED_MEMBERS, TENANT_SLA_HOURLY
 from fleetpulse.session import literal_rows
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.scratch import materialize
+
+WITH_CHANGE_LOG = Settings(change_feed=True)
+BACKFILLED_DATES = DateRange(date(2025, 6, 20), date(2025, 6, 26))
+CHANGED_RULES = {
+    "cpu_pct_in_range": {"severity": "ERROR"},
+    "connected_clients_non_negative": {"severity": "WARN"},
+    "throughput_plausible": {"severity": "ERROR", "broken_when": "throughput_mbps_down > 1000"},
+}
 
 _RUN_REPORT = {
     "run_no": "int",
@@ -71,7 +88,8 @@ def _lake_as_of(extract: Extract, moment: datetime) -> Lake:
 
 
 def _upsert_since(lake: Lake, extract: Extract, moment: datetime, *, feed: bool = False) -> None:
-    upsert(lake, silver_events(extract.ingested(after=moment), AS_OF), AS_OF, feed=feed)
+    with silver_write(lake, "upsert", AS_OF, logged=feed) as write:
+        upsert(write, silver_events(extract.ingested(after=moment), AS_OF))
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +97,19 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     lake = _lake_as_of(extract, WEEK_AGO)
     _upsert_since(lake, extract, WEEK_AGO, feed=True)
-    return lake.change_feed.read().select("change_type", *EVENT_SUMMARY)
+    return change_log(lake).select("change_type", *EVENT_SUMMARY)
+
+
+def silver_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of five writes to silver: two weekly runs, a backfill, a catch-up and the yearly expiry."""
+    extract = Extract(spark, folder)
+    lake = extract.new_lake()
+    for seen_until in (WEEK_AGO - timedelta(7), WEEK_AGO):
+        run_silver(lake, AS_OF, WITH_CHANGE_LOG, extract.ingested(until=seen_until))
+    run_backfill(lake, BACKFILLED_DATES, AS_OF, WITH_CHANGE_LOG, layers=["silver"], bronze=extract.bronze())
+    run_silver(lake, AS_OF, WITH_CHANGE_LOG, extract.bronze())
+    run_history_retention(lake, AS_OF, WITH_CHANGE_LOG)
+    return change_log(lake).select("version", "change_type", *EVENT_SUMMARY)
 
 
 def silver_time_travel(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,9 +166,7 @@ def backfill_plan(
     return backfill_forecast(extract.bronze(), AS_OF, dates, by_ingest_date=extract.by_ingest_date)
 
 
-def backfill_range(
-    spark: SparkSession, folder: str, dates: DateRange = DateRange(date(2025, 6, 20), date(2025, 6, 26))
-) -> DataFrame:
+def backfill_range(spark: SparkSession, folder: str, dates: DateRange = BACKFILLED_DATES) -> DataFrame:
     """Silver that was last loaded a week ago, after a backfill of a range of event dates."""
     extract = Extract(spark, folder)
     lake = _lake_as_of(extract, WEEK_AGO)
@@ -171,3 +199,60 @@ def clustered_device_lookup(
     events = device_events(lake, tenant, device, DateRange(WEEK_AGO.date(), DAY_AGO.date()))
     readings = ["firmware_version", "signal_strength_dbm", "throughput_mbps_down"]
     return events.select(*REQUIRED_MEMBERS, *readings, "health_score", "reboot_flag", "error_count")
+
+
+def _loaded_lake(extract: Extract) -> Lake:
+    lake = extract.new_lake()
+    run_silver(lake, AS_OF, bronze=extract.bronze())
+    run_gold(lake, AS_OF)
+    return lake
+
+
+def silver_gold_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The audits of expiring silver and gold now, and again when the middle of this June is a year old."""
+    lake = _loaded_lake(Extract(spark, folder))
+    first, second = (
+        run_history_retention(lake, now).select(F.lit(now.date().isoformat()).alias("run_date"), "*")
+        for now in (AS_OF, datetime(2026, 6, 20))
+    )
+    return first.union(second)
+
+
+def rule_change_rebuild(spark: SparkSession, folder: str, changes: Mapping = CHANGED_RULES) -> DataFrame:
+    """Each device-day's events and mean health before and after a rebuild under changed rules."""
+    extract = Extract(spark, folder)
+    lake, keys = _loaded_lake(extract), [*DEVICE, "event_date"]
+
+    def figures(side: str) -> DataFrame:
+        measures = f"event_count AS events_{side}", f"avg_health_score AS avg_health_{side}"
+        return lake.device_health_daily.read().selectExpr(*keys, *measures)
+
+    before = materialize(figures("before"), "figures")
+    rebuild(lake, AS_OF, Settings(rules=amended_rules(changes)), extract.bronze())
+    counts = ["events_before", "events_after"]
+    restated = before.join(figures("after"), keys, "full").fillna(0, counts)
+    return restated.select(*keys, *counts, "avg_health_before", "avg_health_after")
+
+
+def medallion_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Per silver partition, what a restore to the first of three runs removed and brought back."""
+    extract = Extract(spark, folder)
+    lake, keys = extract.new_lake(), ["event_date", "tenant_id"]
+    for seen_until in (WEEK_AGO, AS_OF - timedelta(3), None):
+        run_silver(lake, AS_OF, WITH_CHANGE_LOG, extract.ingested(until=seen_until))
+        run_gold(lake, AS_OF)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+    before = materialize(counted(lake.silver.read(), "rows_before"), "census")
+    version = restore(lake, 1, AS_OF)
+    removed, restored = removed_and_added(change_log(lake, after=version - 1), keys)
+    return added_up(
+        keys,
+        before,
+        counted(removed, "rows_removed"),
+        counted(restored, "rows_restored"),
+        counted(lake.silver.read(), "rows_after"),
+        lake.device_health_daily.read().selectExpr(*keys, "event_count AS gold_events"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.clock import instant
-from fleetpulse.operators import governance, ledger, storage
+from fleetpulse.operators import governance, ledger, monitoring, storage
 from fleetpulse.operators.quality import quarantined_rows
 from fleetpulse.plans.removal import run_erasure, run_retention
 from fleetpulse.queries.extract import AS_OF, Extract
@@ -41,6 +41,14 @@ def silver_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.silver_backlog(extract.bronze(), extract.table("batch_control"))
 
 
+def silver_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each tenant's events of each day took from bronze to silver, by the ledger's runs."""
+    extract = Extract(spark, folder)
+    events = extract.silver(["tenant_id", "event_timestamp", "_source_ingest_ts"])
+    timed = ledger.with_processing_times(events, extract.bronze(), extract.table("batch_control"))
+    return monitoring.silver_lag(timed)
+
+
 def file_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every table in the storage listing, as appended to the metrics table."""
     extract = Extract(spark, folder)

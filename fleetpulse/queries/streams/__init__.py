@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
+from fleetpulse.config import Settings
 from fleetpulse.operators.incidents import episodes
+from fleetpulse.operators.quality import drop_log
 from fleetpulse.operators.rollups import DEVICE_DAYS, DEVICE_WINDOWS
 from fleetpulse.queries.extract import AS_OF, DAY_AGO, WEEK_AGO, Extract, lists_as_text
 from fleetpulse.session import concurrently
@@ -73,6 +75,12 @@ def stream_expectations(spark: SparkSession, folder: str) -> DataFrame:
     return lake.expectation_metrics.read().groupBy("expectation", "policy").agg(*totals)
 
 
+def stream_drop_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the streaming path dropped and kept for review, per tenant, hour and expectation."""
+    lake = _after_bronze(spark, folder, silver.append_flow(Settings(review_dropped_rows=True)), DAY_AGO)
+    return drop_log(lake.drop_counts.read())
+
+
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver, merged from a stream of deliveries."""
     lake = _after_bronze(spark, folder, silver.upsert_flow(), WEEK_AGO, DAY_AGO)
@@ -110,7 +118,7 @@ def device_kpis_5min_live(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     lake = extract.new_lake()
     for feed in extract.replay(DAY_AGO):
-        live.start_live_windows(lake, feed.stream).awaitTermination()
+        live.run_live_windows(lake, feed.stream)
     return lake.live_device_windows.read().select(*DEVICE_WINDOWS.published).drop("event_date")
 
 

@@ -1,8 +1,8 @@
-"""Dashboards and model scores on a running lake. Each opens only the dates that it covers."""
+"""Dashboards and model scores on a running lake. Each opens only the dates that its result depends on."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,6 @@ from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.table import Table
 
 DAY, WEEK, MONTH = 1, 7, 30
-# Models learn from this many days before those that they score.
-TRAINING_DAYS = 28
 
 
 @dataclass(frozen=True)
@@ -98,7 +96,7 @@ class Reports:
     def freshness_sla(self) -> DataFrame:
         """Whether each registered tenant's data is as fresh as agreed."""
         tenants = of_tenant(tenant_table(self.lake.spark, self.config.tenants), self.tenant)
-        return monitoring.freshness_sla(self._dated(self.lake.silver, WEEK), tenants, self.now)
+        return monitoring.freshness_sla(self._whole(self.lake.silver), tenants, self.now)
 
     @report("-_ingest_timestamp")
     def ingest_errors(self) -> DataFrame:
@@ -148,10 +146,16 @@ class Reports:
         """Why rows of the last day do not reach the streaming silver table."""
         return quality.expectation_gap(self._ingested(self.lake.bronze, DAY), self.now)
 
+    @report("-ingest_hour", "tenant_id", "expectation")
+    def dropped_rows(self) -> DataFrame:
+        """What the streaming path dropped in the last week, per tenant, hour and expectation."""
+        return quality.drop_log(self._dated(self.lake.drop_counts, WEEK))
+
     @report("-late_rows")
     def late_arrivals(self) -> DataFrame:
-        """The event dates that received rows late during the last week."""
-        return lineage.late_arrivals(self._dated(self.lake.bronze, WEEK), self.now)
+        """The event dates with late rows whose latest row came during the last week."""
+        dates = lineage.late_arrivals(self._whole(self.lake.bronze), self.now)
+        return dates.where(F.col("last_ingest") >= instant(self._since(WEEK)))
 
     @report("_ingest_date", "tenant_id")
     def reconciliation(self) -> DataFrame:
@@ -212,7 +216,7 @@ class Reports:
     @report("-episode_end")
     def degraded_episodes(self) -> DataFrame:
         """Episodes of unhealthy readings that the stream has found in the last day."""
-        runs = of_tenant(self.lake.degraded_runs.read(), self.tenant)
+        runs = self._whole(self.lake.degraded_runs)
         return incidents.episodes(runs.where(F.col("end_date") >= self._since(DAY).date().isoformat()))
 
     # ---- Firmware
@@ -231,7 +235,8 @@ class Reports:
     @report("-change_count")
     def firmware_impact(self) -> DataFrame:
         """Health and reboots before and after the last month's firmware changes."""
-        return firmware.change_impact(self._dated(self.lake.silver, MONTH), self._dimension())
+        events = self._dated(self.lake.silver, MONTH, lead_in=firmware.IMPACT_HOURS // 24)
+        return firmware.change_impact(events, self._dimension(), since=self._since(MONTH))
 
     @report("avg_health_score")
     def health_by_attributes(self) -> DataFrame:
@@ -277,19 +282,19 @@ class Reports:
     @report("-anomaly_score")
     def anomalies(self) -> DataFrame:
         """How unusual each device-day of the last week was for its tenant."""
-        days = self._dated(self.lake.device_health_daily, WEEK, TRAINING_DAYS)
+        days = self._whole(self.lake.device_health_daily)
         return anomaly.anomaly_scores(days, self._since(WEEK).date())
 
     @report("-risk")
     def reboot_risk(self) -> DataFrame:
         """For each device-day since yesterday, the chance of a reboot on the next day."""
-        days = self._dated(self.lake.device_health_daily, DAY, TRAINING_DAYS)
+        days = self._whole(self.lake.device_health_daily)
         return reboot_risk.risks(days, self._since(DAY).date())
 
     @report("-event_timestamp")
     def expected_throughput(self) -> DataFrame:
         """The expected beside the measured download throughput of the last day's events."""
-        bronze = self._dated(self.lake.bronze, DAY, TRAINING_DAYS)
+        bronze = self._whole(self.lake.bronze)
         events = silver_events(bronze, self.now, throughput.EVENT_COLUMNS)
         return throughput.expected_rates(events, self._since(DAY))
 
@@ -305,7 +310,19 @@ class Reports:
         """Failed and stuck runs, and stale layers."""
         return ledger.run_health(of_tenant(self.lake.ledger.read(), self.tenant), self.now)
 
-    @report("event_date", "tenant_id")
+    @report("-ingest_date", "-p95_lag_sec")
+    def silver_lag(self) -> DataFrame:
+        """How long the events ingested in the last week took from bronze to silver."""
+        first_midnight = datetime.combine(self._since(WEEK).date(), time())
+        events = self._whole(self.lake.silver).where(F.col("_source_ingest_ts") >= instant(first_midnight))
+        return monitoring.silver_lag(events)
+
+    @report("-version")
+    def silver_versions(self) -> DataFrame:
+        """The logged writes to silver. `restore` takes the version of a run of the silver job."""
+        return self.lake.silver_versions.read().where("is_applied").drop("is_applied")
+
+    @report("table_name", "event_date", "tenant_id")
     def gold_audit(self) -> DataFrame:
         """The partitions in which gold does not agree with silver."""
         return of_tenant(audit_gold(self.lake), self.tenant)
@@ -331,6 +348,9 @@ class Reports:
     def _since(self, usual_days: int) -> datetime:
         return self.now - timedelta(usual_days if self.days is None else self.days)
 
+    def _whole(self, table: Table) -> DataFrame:
+        return of_tenant(table.read(), self.tenant)
+
     def _dated(self, table: Table, usual_days: int, lead_in: int = 0) -> DataFrame:
         """A table's date partitions in the window, and `lead_in` days before it."""
         first_day = self._since(usual_days).date() - timedelta(lead_in)
@@ -344,4 +364,4 @@ class Reports:
         return self._dated(table, MONTH, lead_in=self._since(MONTH).weekday())
 
     def _dimension(self) -> DataFrame:
-        return of_tenant(self.lake.device_dim.read(), self.tenant)
+        return self._whole(self.lake.device_dim)

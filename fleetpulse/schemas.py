@@ -108,10 +108,32 @@ EVENT_SUMMARY = (
     "_source_ingest_ts",
 )
 QUARANTINE = BRONZE | {"_dq_failed_rules": "array<string>", "_quarantined_at": "timestamp_ntz"}
-# Here `_processed_timestamp` is the time of the change; a preimage had been stored at `_stored_at`.
-CHANGE_FEED = {"change_type": "string", **SILVER, "_stored_at": "timestamp_ntz", "_processed_date": "string"}
+# What the latest replay of the quarantine found.
+REPLAY_VERDICTS = {
+    **pick(BRONZE, *REQUIRED_MEMBERS, "_ingest_timestamp"),
+    "first_failed_rules": "string",
+    "failed_rules": "string",
+    "released": "boolean",
+}
+# What a change log adds to the rows of its table. `_version` is `version` as a folder name.
+CHANGE = {"version": "int", "change_type": "string", "_version": "string"}
+# The writes to silver; one without a version was not logged.
+SILVER_VERSIONS = {
+    "version": "int",
+    "operation": "string",
+    "written_at": "timestamp_ntz",
+    "entered_at": "timestamp_ntz",
+    "is_applied": "boolean",
+    "read_through": "timestamp_ntz",
+}
 # The ingest times that finished silver runs have read, and how many files each had by then.
-SILVER_PROGRESS = {"read_through": "timestamp_ntz", "files": "bigint"}
+# Before any write begins, `may_reach` notes the newest ingest time that it could store.
+SILVER_PROGRESS = {
+    "read_through": "timestamp_ntz",
+    "files": "bigint",
+    "version": "int",
+    "may_reach": "timestamp_ntz",
+}
 CHANGED_PARTITIONS = {"event_date": "string", "tenant_id": "string", "logged_at": "timestamp_ntz"}
 DEVICE_DIM = {
     "device_sk": "string",
@@ -186,6 +208,15 @@ EXPECTATION_METRICS = {
     "passed_rows": "bigint",
     "failed_rows": "bigint",
 }
+DROP_COUNTS = {
+    **pick(BRONZE, "tenant_id", "_ingest_date"),
+    "ingest_hour": "timestamp_ntz",
+    "is_critical": "boolean",
+    "failed_rules": "string",
+    "rows": "bigint",
+}
+# How many device windows of a micro-batch were refused because the watermark had closed them.
+LATE_WINDOWS = {"triggered_at": "string", "late_windows": "bigint"}
 STREAM_SLA_HOURLY = {
     **pick(SILVER, "tenant_id", "event_date", "event_hour"),
     **pick(TENANT_SLA_HOURLY, "active_devices", "healthy_devices", "healthy_device_pct"),

@@ -14,6 +14,7 @@ from fleetpulse.sources.table import Table
 BY_INGEST_DATE = ("_ingest_date",)
 BY_DATE = ("event_date",)
 BY_DATE_AND_TENANT = ("event_date", "tenant_id")
+BY_VERSION = ("_version",)
 DEVICE_AND_TIME = ("device_id", "event_timestamp")
 
 
@@ -48,7 +49,13 @@ class Lake:
 
         self.silver = table("silver/device_events", schemas.SILVER, BY_DATE_AND_TENANT, DEVICE_AND_TIME)
         self.quarantine = table("silver/quarantine", schemas.QUARANTINE, BY_INGEST_DATE)
-        self.change_feed = table("silver/change_feed", schemas.CHANGE_FEED, ("_processed_date",))
+        self.change_feed = table("silver/change_feed", schemas.CHANGE | schemas.SILVER, BY_VERSION)
+        self.quarantine_changes = table(
+            "silver/quarantine_changes", schemas.CHANGE | schemas.QUARANTINE, BY_VERSION
+        )
+        self.replay_verdicts = table(
+            "silver/replay_verdicts", schemas.REPLAY_VERDICTS | {"_ingest_date": "string"}, BY_INGEST_DATE
+        )
         self.device_dim = table(
             "silver/device_dim", schemas.DEVICE_DIM, ("tenant_id",), ("device_id", "valid_from")
         )
@@ -63,21 +70,25 @@ class Lake:
 
         self.stream_silver = streamed("device_events", schemas.STREAM_SILVER)
         self.critical_rows = streamed("critical_rows", schemas.QUARANTINE, BY_INGEST_DATE)
+        self.review_rows = streamed("review_rows", schemas.QUARANTINE, BY_INGEST_DATE)
+        self.drop_counts = streamed("drop_counts", schemas.DROP_COUNTS, BY_INGEST_DATE)
         self.expectation_metrics = streamed("expectation_metrics", schemas.EXPECTATION_METRICS, ())
         self.first_deliveries = streamed("first_deliveries", schemas.BRONZE, BY_INGEST_DATE)
         self.stream_device_days = streamed("device_health_daily", DEVICE_DAYS.schema)
-        self.stream_device_hours = streamed("device_hours", DEVICE_HOURS.schema, BY_DATE)
+        self.stream_device_hours = streamed("device_hours", DEVICE_HOURS.schema)
         self.stream_sla_hourly = streamed("tenant_sla_hourly", schemas.STREAM_SLA_HOURLY)
         self.stream_reboot_events = streamed("reboot_events", schemas.REBOOT_EVENTS)
         self.device_kpis_5min = streamed("device_kpis_5min", DEVICE_WINDOWS.schema)
         self.live_device_windows = streamed("live_device_windows", DEVICE_WINDOWS.published, BY_DATE)
-        self.reboot_instants = streamed("reboot_instants", schemas.DEVICE_INSTANTS, BY_DATE)
-        self.storm_alerts = streamed("reboot_storm_alerts", schemas.REBOOT_STORM_ALERTS, BY_DATE)
-        self.unhealthy_instants = streamed("unhealthy_instants", schemas.DEVICE_INSTANTS, BY_DATE)
+        self.late_windows = streamed("late_windows", schemas.LATE_WINDOWS, ())
+        self.reboot_instants = streamed("reboot_instants", schemas.DEVICE_INSTANTS)
+        self.storm_alerts = streamed("reboot_storm_alerts", schemas.REBOOT_STORM_ALERTS)
+        self.unhealthy_instants = streamed("unhealthy_instants", schemas.DEVICE_INSTANTS)
         span = {"start_date": "string", "end_date": "string"}
-        self.degraded_runs = streamed("degraded_runs", schemas.EPISODES | span, tuple(span))
+        self.degraded_runs = streamed("degraded_runs", schemas.EPISODES | span, (*span, "tenant_id"))
 
         self.silver_progress = table("ops/silver_progress", schemas.SILVER_PROGRESS)
+        self.silver_versions = table("ops/silver_versions", schemas.SILVER_VERSIONS)
         self.changed_partitions = table("ops/changed_partitions", schemas.CHANGED_PARTITIONS)
         self.table_sizes = table("ops/table_sizes", schemas.TABLE_SIZES)
 

@@ -35,15 +35,15 @@ class Attempt:
 class Ledger:
     """An attempt is closed by appending an entry that hides its STARTED one.
 
-    No file is ever rewritten, so jobs that run at the same time can share the ledger.
+    Only maintenance rewrites its files, so jobs that run at the same time can share the ledger.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._entries = Table(spark, path, LEDGER | {"_closes": "boolean"})
+        self.entries = Table(spark, path, LEDGER | {"_closes": "boolean"})
 
     def read(self) -> DataFrame:
         """One row per attempt, in its current state."""
-        entries = self._entries.read()
+        entries = self.entries.read()
         running = F.col("status") == STARTED
         unclosed = entries.where(running).join(
             entries.where("_closes"), [*BATCH, "started_at"], "left_anti"
@@ -52,16 +52,16 @@ class Ledger:
 
     def record(self, attempts: DataFrame) -> None:
         """Add attempts as they are given."""
-        self._entries.append(attempts.withColumn("_closes", F.lit(False)))
+        self.entries.append(attempts.withColumn("_closes", F.lit(False)))
 
     def apply_outcomes(self, outcomes: DataFrame) -> int:
         """Close running attempts from end reports, and return how many were closed."""
         closed = closed_attempts(self.read(), outcomes)
-        return self._entries.append(closed.withColumn("_closes", F.lit(True))).rows
+        return self.entries.append(closed.withColumn("_closes", F.lit(True))).rows
 
     def successes(self, layer: str) -> DataFrame:
         """The successful attempts of a layer."""
-        return self._entries.read().where((F.col("layer") == layer) & (F.col("status") == SUCCESS))
+        return self.entries.read().where((F.col("layer") == layer) & (F.col("status") == SUCCESS))
 
     def last_success(self, layer: str) -> datetime | None:
         """When the latest successful attempt of a layer began."""
@@ -96,4 +96,4 @@ class Ledger:
     def _enter(self, entry: dict) -> None:
         level = logging.ERROR if entry["status"] == FAILED else logging.INFO
         log.log(level, "%s %s", entry["layer"], entry["status"], extra={"details": entry})
-        self._entries.append_values(entry | {"_closes": entry["status"] != STARTED})
+        self.entries.append_values(entry | {"_closes": entry["status"] != STARTED})

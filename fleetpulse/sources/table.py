@@ -200,7 +200,8 @@ class Table:
         mark = f"{self.path}/{_OWNER_MARK}"
         if not self.fs.exists(mark):
             names = self.fs.names_in(self.path)
-            if names and _OWNER_MARK not in names:
+            # Overwriting an unpartitioned table takes its mark along, but then a rewrite is under way.
+            if names and _OWNER_MARK not in names and not self.unfinished_rewrites():
                 raise ForeignFolder(f"{self.path} is not empty and is no fleetpulse table")
             self.fs.make_folder(mark)
 
@@ -229,6 +230,7 @@ class Table:
         schema = to_arrow_schema(StructType.fromDDL(ddl(self.schema)))
         content = BytesIO()
         pq.write_table(pa.Table.from_pylist(list(rows), schema), content)
+        self.recover()
         self.claim()
         self.fs.publish_file(self.path, ".parquet", content.getvalue())
 
@@ -251,6 +253,7 @@ class Table:
         """
         self.claim()
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, layout)
+        self.claim()
         self.clear(shortened(partitions) - shortened(written.partitions))
         return written
 
@@ -287,7 +290,7 @@ class Table:
 
     def staging_folders(self) -> list[str]:
         """The folders of `staged`, oldest first."""
-        staged = self.staged.path
+        staged = f"{self.path}_staged"
         return [f"{staged}/{name}" for name in self.fs.names_in(staged) if name.startswith(STAGED_AT)]
 
     def unfinished_rewrites(self) -> list[str]:

@@ -12,6 +12,7 @@ from fleetpulse.operators.incidents import EPISODE_GAP, merge_runs, storm_alerts
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import DEVICE, DEVICE_INSTANTS
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.partitions import shortened
 from fleetpulse.sources.scratch import materialized
 from fleetpulse.streaming.runner import Flow, MicroBatch
 
@@ -21,7 +22,7 @@ def _reboot_instants(bronze: DataFrame, now: datetime) -> DataFrame:
 
 
 def _update_storm_alerts(lake: Lake, batch: MicroBatch) -> int:
-    """Store the reboots of a micro-batch and derive the alerts of their dates again."""
+    """Store the reboots of a micro-batch and derive the alerts of their tenant-days again."""
     lake.reboot_instants.recover()
     lake.storm_alerts.recover()
     # A replay appends its reboots a second time, which does no harm: only distinct ones count.
@@ -42,7 +43,7 @@ def _unhealthy_readings(bronze: DataFrame, now: datetime) -> DataFrame:
 def _update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
     """Merge the unhealthy readings of a micro-batch into the stored runs that they can reach.
 
-    Runs are partitioned by their first and last date, so those are known without reading any.
+    Runs are partitioned by their dates and tenant, so those are known without reading any.
     """
     runs, instants = lake.degraded_runs, lake.unhealthy_instants
     runs.recover()
@@ -59,7 +60,12 @@ def _update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
         .join(earlier, [*DEVICE_INSTANTS], "left")
         .selectExpr("* EXCEPT (_batch_id)", "_batch_id IS NULL AS is_new")
     )
-    touched = {(a, b) for a, b in runs.partitions() if any(a <= day <= b for (day,) in days)}
+    reached = shortened(days)
+    touched = {
+        (first, last, owner)
+        for first, last, owner in runs.partitions()
+        if any(first <= day <= last and tenant == owner for day, tenant in reached)
+    }
     stored = runs.read(touched)
     with materialized(readings, "readings") as readings:
         if not batch.is_applied_to(stored):

@@ -1,4 +1,4 @@
-"""The gold tables of the streaming path. A micro-batch costs as much as the dates it touches."""
+"""The gold tables of the streaming path. A micro-batch costs as much as the tenant-days it touches."""
 
 from datetime import datetime
 
@@ -45,10 +45,9 @@ def _update_service_level(lake: Lake, batch: MicroBatch) -> int:
     """Add a micro-batch to each device's hourly signal, and recount the healthy devices."""
     gold, hours = lake.stream_sla_hourly, lake.stream_device_hours
     touched = gold.partitions_of(batch.rows)
-    days = {(day,) for day, _ in touched}
-    _fold(hours, rollups.DEVICE_HOURS, batch, days)
+    _fold(hours, rollups.DEVICE_HOURS, batch, touched)
     gold.recover()
-    levels = rollups.signal_service_level(hours.read(days).where(gold.within(touched)))
+    levels = rollups.signal_service_level(hours.read(touched))
     return gold.replace(batch.tagged(levels), touched).rows
 
 

@@ -1,13 +1,13 @@
 """Five-minute KPIs for live dashboards, from Spark's own state under a watermark.
 
 Each window is published once, when the watermark passes its end, and is never revised. A trigger
-therefore costs only as much as its new rows, but readings that come later than `LATENESS` are not
-counted. `gold.DEVICE_WINDOWS` keeps the complete table.
+therefore costs only as much as its new rows, but readings that come later than `LATENESS` are left
+out; `late_windows` records how many windows missed some. `gold.DEVICE_WINDOWS` keeps the complete
+table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import epoch_micros, in_utc
@@ -21,6 +21,8 @@ from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.runner import MicroBatch, start
 
 LATENESS = "90 minutes"
+# Spark remembers the last 100 triggers, so their figures are fetched more often than that.
+POLL_SECONDS = 10
 
 
 def landed_rows(landing: Landing, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,9 +49,17 @@ def _append_windows(lake: Lake, batch: MicroBatch) -> int:
     return batch.append(lake.live_device_windows, batch.rows).rows
 
 
-def start_live_windows(
-    lake: Lake, bronze: DataFrame, lateness: str = LATENESS, every: str | None = None
-) -> StreamingQuery:
-    """Start publishing closed windows: at the interval `every`, or else until caught up."""
+def run_live_windows(lake: Lake, bronze: DataFrame, lateness: str = LATENESS, every: str | None = None) -> None:
+    """Publish closed windows: at the interval `every` until stopped, or else until caught up."""
     windows = closed_windows(bronze, lateness)
-    return start(lake, windows, lake.checkpoint("live_device_windows"), _append_windows, every=every)
+    query = start(lake, windows, lake.checkpoint("live_device_windows"), _append_windows, every=every)
+    recorded, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(POLL_SECONDS)
+        for trigger in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in trigger.stateOperators)
+            if late and trigger.batchId > recorded:
+                recorded = trigger.batchId
+                lake.late_windows.append_values(
+                    {"_batch_id": recorded, "triggered_at": trigger.timestamp, "late_windows": late}
+                )

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.rules import EXPECTATIONS, Severity, of_severity
 from fleetpulse.operators.events import EVENT_KEY, stream_events
-from fleetpulse.operators.quality import clean_rows, expectation_counts, quarantined_rows, tally
+from fleetpulse.operators.quality import (
+    clean_rows,
+    drop_counts,
+    dropped_rows,
+    expectation_counts,
+    quarantined_rows,
+    tally,
+)
+from fleetpulse.plans.history import silver_write
 from fleetpulse.plans.silver import load_rows, refuse_if_critical
 from fleetpulse.schemas import BRONZE
-from fleetpulse.session import together
+from fleetpulse.session import concurrently
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.scratch import materialized
 from fleetpulse.streaming.runner import Flow, MicroBatch
@@ -28,26 +36,27 @@ EXPECTATION_METRICS = Flow(
 )
 
 
-def _append_events(lake: Lake, batch: MicroBatch, strict: bool) -> int:
+def _append_events(lake: Lake, batch: MicroBatch, settings: Settings) -> int:
     bronze, now = batch.rows, batch.now
-    if strict:
+    if settings.fail_on_critical:
         refuse_if_critical(bronze.agg(*tally(now, EXPECTATIONS)).first(), EXPECTATIONS)
-    critical = quarantined_rows(bronze, now, of_severity(EXPECTATIONS, Severity.CRITICAL))
-    kept, _ = together(
-        lake.spark,
-        lambda: batch.append(lake.stream_silver, stream_events(bronze, now)),
-        lambda: batch.append(lake.critical_rows, critical),
-    )
-    return kept.rows
+    outputs = [
+        (lake.stream_silver, stream_events(bronze, now)),
+        (lake.critical_rows, quarantined_rows(bronze, now, of_severity(EXPECTATIONS, Severity.CRITICAL))),
+    ]
+    if settings.review_dropped_rows:
+        outputs += [(lake.review_rows, dropped_rows(bronze, now)), (lake.drop_counts, drop_counts(bronze, now))]
+    return concurrently(lake.spark, lambda output: batch.append(*output), outputs)[0].rows
 
 
 def append_flow(settings: Settings = DEFAULTS) -> Flow:
     """Append the rows that meet the expectations, enriched, and set critical rows aside.
 
     Nothing is deduplicated, and no row is late. With `fail_on_critical`, a critical row stops the
-    stream before anything of its micro-batch is stored.
+    stream before anything of its micro-batch is stored. With `review_dropped_rows`, the other bad
+    rows go to `review_rows`, and `drop_counts` keeps the figures behind `quality.drop_log`.
     """
-    store = partial(_append_events, strict=settings.fail_on_critical)
+    store = partial(_append_events, settings=settings)
     return Flow("stream_silver", store, tables=("stream_silver", "critical_rows"))
 
 
@@ -55,7 +64,8 @@ def upsert_flow(settings: Settings = DEFAULTS) -> Flow:
     """Do the work of the silver job on each micro-batch. Batches may come in any order."""
 
     def merge(lake: Lake, batch: MicroBatch) -> int:
-        load = load_rows(lake, batch.rows, batch.now, settings, repeat=batch.may_be_replay)
+        with silver_write(lake, "stream_upsert", batch.now, logged=settings.change_feed) as write:
+            load = load_rows(write, batch.rows, settings, repeat=batch.may_be_replay)
         return load.rows_inserted + load.rows_updated
 
     return Flow("stream_upsert", merge, tables=("silver", "quarantine"))

@@ -36,6 +36,8 @@ def test_placeholders_come_from_the_environment_or_their_fallback(tmp_path, monk
         ("lake: a", "landing"),
         ("lake: a\nlanding: b\nsettings: {fail_on_critcal: true}", "fail_on_critcal"),
         ("lake: a\nlanding: b\ntenants: [{tenant_id: t}, {tenant_id: t}]", "twice"),
+        ("lake: a\nlanding: b\nsettings: {rules: {cpu_pct_in_range: {severity: FATAL}}}", "FATAL"),
+        ("lake: a\nlanding: b\nsettings: {rules: {cpu_in_range: {severity: ERROR}}}", "broken_when"),
         ("lake: [", "config.yaml"),
     ],
 )

@@ -38,8 +38,9 @@ def test_gold_recomputes_changed_partitions_only_and_empties_deserted_ones(spark
 
     lake.bronze.append(bronze(spark, reboot("moved", 22, 13), reboot("same", 22, 12, connected_clients=9)))
     run_silver(lake, NOW)
-    findings = values(audit_gold(lake), "day(event_date)", "finding")
-    assert findings == [(11, "orphaned"), (12, "outdated"), (13, "missing")]
+    findings = [(11, "orphaned"), (12, "outdated"), (13, "missing")]
+    expected = [(name, *finding) for name in sorted(KPIS) for finding in findings]
+    assert values(audit_gold(lake), "table_name", "day(event_date)", "finding") == expected
     with outage(lake.reboot_events, "replace"):
         run_gold(lake, NOW, settings)
     assert run_gold(lake, NOW, settings) == 2 * len(KPIS)
@@ -53,6 +54,22 @@ def test_gold_recomputes_changed_partitions_only_and_empties_deserted_ones(spark
     assert run_gold(lake, NOW, full=True) == 3 * len(KPIS)
 
 
+def test_the_audit_catches_a_fault_in_each_gold_table(spark, lake):
+    run_silver(lake, NOW, bronze=bronze(spark, reboot("e", 21, 10)))
+    run_gold(lake, NOW)
+    # The stored figures are falsified on purpose.
+    faults = {
+        "device_health_daily": lambda rows: rows.withColumn("avg_health_score", rows.avg_health_score + 0.01),
+        "network_performance_daily": lambda rows: rows.withColumn("active_devices", rows.active_devices + 1),
+        "reboot_events": lambda rows: rows.union(rows),
+        "tenant_sla_hourly": lambda rows: rows.limit(0),
+    }
+    for name, fault in faults.items():
+        lake.table(name).rewrite(fault(lake.table(name).read()), lake.silver.partitions())
+    findings = list(zip(faults, ["different", "different", "miscounted", "missing"]))
+    assert values(audit_gold(lake), "table_name", "finding") == findings
+
+
 def test_a_failed_stage_stops_the_chain_and_the_next_run_recovers(lake, landing):
     landing.put("file", line("good"), line(None), line("bad", device_id=None))
     with outage(lake.silver, "append", after=True):

@@ -6,8 +6,9 @@ import pytest
 
 from fleetpulse.config import Settings
 from fleetpulse.plans.bronze import run_bronze
+from fleetpulse.plans.history import silver_as_of
 from fleetpulse.plans.quality import gate_batches, replay_quarantine
-from fleetpulse.plans.silver import CriticalViolation, run_silver, silver_as_of
+from fleetpulse.plans.silver import CriticalViolation, run_silver
 from tests.compare import assert_same_rows
 from tests.rows import HOUR, NOW, bronze, data_files, delivery, june, line, outage, values
 
@@ -102,6 +103,22 @@ def test_a_load_that_finishes_after_a_later_one_still_reaches_silver(lake, landi
     assert lake.quarantine.read().count() == 1
 
 
+def test_a_tie_that_two_runs_split_ends_as_it_would_in_one(lake, landing):
+    for name, codes in (("first", ["A", "A", "A"]), ("second", ["B", "C"]), ("third", [])):
+        landing.put(name, line(error_codes=codes))
+        run_bronze(lake, landing, NOW)
+        run_silver(lake, NOW)
+    assert values(lake.silver.read(), "error_count") == [2]
+
+
+def test_a_run_opens_no_silver_file_of_a_tenant_that_sent_nothing(spark, lake):
+    rows = [delivery("a", june(21)), delivery("a", june(22), tenant_id="south")]
+    run_silver(lake, NOW, bronze=bronze(spark, rows[0]))
+    for file in data_files(lake.silver):
+        file.write_text("corrupted on purpose")
+    assert [run_silver(lake, NOW, bronze=bronze(spark, *rows)).rows_inserted for _ in range(2)] == [1, 0]
+
+
 def test_silver_can_be_read_as_it_stood_after_each_run(spark, lake):
     states = {june(1): []}
     for day, rows in ((21, FIRST), (22, SECOND), (23, [delivery("moved", june(23), connected_clients=7)])):

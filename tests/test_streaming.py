@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from fleetpulse.config import DEFAULTS, Settings
+from fleetpulse.config import Settings
 from fleetpulse.operators.incidents import episodes
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.silver import CriticalViolation
@@ -15,11 +15,11 @@ from fleetpulse.streaming import alerts, gold, live, silver
 from fleetpulse.streaming.chain import flows, run_stream_all
 from fleetpulse.streaming.runner import Feed, MicroBatch, run_flow
 from tests.compare import assert_same_rows
-from tests.rows import HOUR, NOW, Outage, bronze, delivery, june, line, values
+from tests.rows import HOUR, NOW, Outage, bronze, data_files, delivery, june, line, values
 
-FLOWS = flows(DEFAULTS)
+FLOWS = flows(Settings(review_dropped_rows=True))
 RESULTS = {
-    "stream_silver": ("stream_silver", "critical_rows"),
+    "stream_silver": ("stream_silver", "critical_rows", "review_rows"),
     "stream_upsert": ("silver", "quarantine"),
     "stream_dedupe": ("first_deliveries",),
     "stream_device_days": ("stream_device_days",),
@@ -63,6 +63,7 @@ def test_a_stream_with_a_replayed_micro_batch_equals_one_batch(spark, lake, tmp_
     first = [trouble(0), trouble(1), trouble(10), trouble(30, event_id=None), trouble(40, tenant_id=None)]
     second = [
         trouble(5, 22),
+        *[trouble(6, 22, signal_strength_dbm=5)] * 2,
         trouble(1, 22, signal_strength_dbm=-100),
         trouble(10, 22, event_timestamp=june(19)),
         *[trouble(31, 22, event_id=None), trouble(41, 22, device_id=None)] * 2,
@@ -147,9 +148,22 @@ def test_the_streaming_path_does_not_take_compacted_bronze_files_for_new_rows(la
 def test_a_live_window_is_published_once_and_a_fast_clock_does_not_close_it(lake, deliver):
     def windows_after(ingested, *times) -> list:
         feed = deliver(*(delivery(ingested=ingested, event_timestamp=at) for at in times))
-        live.start_live_windows(lake, feed.stream, "10 minutes").awaitTermination()
+        live.run_live_windows(lake, feed.stream, "10 minutes")
         return values(lake.live_device_windows.read(), "window_start", "event_count")
 
     assert windows_after(june(20, 9, 5), june(20, 9, 1), june(25)) == []
     assert windows_after(june(20, 9, 20), june(20, 9, 2), june(20, 9, 16)) == [(june(20, 9), 2)]
     assert windows_after(june(20, 9, 21), june(20, 9, 3)) == [(june(20, 9), 2)]
+    assert values(lake.late_windows.read(), "late_windows") == [1]
+
+
+@pytest.mark.parametrize("flow", [gold.SERVICE_LEVEL, alerts.STORM_ALERTS, alerts.DEGRADED_RUNS], ids=lambda f: f.name)
+def test_a_late_row_leaves_the_state_of_other_tenants_alone(spark, lake, flow):
+    def southern_files() -> set:
+        return {file for table in lake.tables().values() for file in data_files(table) if "=south" in str(file)}
+
+    storms = [trouble(minute, tenant_id=tenant) for minute in range(4) for tenant in ("north", "south")]
+    flow.process(lake, MicroBatch(bronze(spark, *storms), 0, NOW, may_be_replay=False))
+    untouched = southern_files()
+    flow.process(lake, MicroBatch(bronze(spark, trouble(5, 29)), 1, NOW, may_be_replay=False))
+    assert untouched and southern_files() == untouched

@@ -1,9 +1,11 @@
 """Compaction, retention and erasure on stored tables."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.config import Settings
@@ -11,9 +13,11 @@ from fleetpulse.functions.clock import utc_now
 from fleetpulse.operators.storage import reclaimable
 from fleetpulse.plans.gold import run_gold
 from fleetpulse.plans.maintenance import compact, run_maintenance, storage_listing
+from fleetpulse.plans.quality import replay_quarantine
 from fleetpulse.plans.removal import run_erasure, run_retention
 from fleetpulse.plans.silver import run_silver
 from fleetpulse.schemas import ERASURE_REQUESTS, TENANTS
+from fleetpulse.sources.scratch import shared_folder
 from fleetpulse.sources.table import Table
 from tests.compare import assert_same_rows
 from tests.rows import NOW, bronze, data_files, delivery, frame, june, values
@@ -36,10 +40,23 @@ def test_maintenance_leaves_one_sorted_file_and_keeps_superseded_rows_for_a_week
     assert not reclaimable(listing, utc_now() + timedelta(hours=169)).isEmpty()
 
 
-def test_a_large_partition_is_cut_into_even_files_although_one_device_fills_it(spark, tmp_path):
+def test_a_single_unsorted_file_is_sorted_and_bookkeeping_is_merged(spark, lake):
+    rows = bronze(spark, *(delivery(device_id=device) for device in "cab"))
+    replace(lake.bronze, cluster_by=()).append(rows, layout=lambda every: every.coalesce(1))
+    run_silver(lake, NOW)
+    run_maintenance(lake, NOW)
+    (file,) = data_files(lake.bronze)
+    assert pq.ParquetFile(file).read()["device_id"].to_pylist() == list("abc")
+    assert (len(data_files(lake.silver_progress)), len(data_files(lake.ledger.entries))) == (1, 2)
+    assert run_silver(lake, NOW).rows_read == 0
+    assert values(lake.ledger.read(), "status") == ["SUCCESS"] * 3
+
+
+@pytest.mark.parametrize("files", [1, 16])
+def test_a_large_partition_is_cut_into_even_files_although_one_device_fills_it(spark, tmp_path, files):
     columns = {"day": "string", "device_id": "string", "payload": "string"}
     table = Table(spark, str(tmp_path), columns, ("day",), ("device_id",))
-    rows = spark.range(0, 20_000, 1, 16).selectExpr("'d' day", "'hot' device_id", "sha(string(id)) payload")
+    rows = spark.range(0, 20_000, 1, files).selectExpr("'d' day", "'hot' device_id", "sha(string(id)) payload")
     table.append(rows, layout=lambda scattered: scattered)
     target = sum(file.stat().st_size for file in data_files(table)) // 4 + 1
 
@@ -65,17 +82,21 @@ def test_retention_honours_each_tenants_days_and_spares_younger_partitions(spark
     rows = [delivery(f"{age}", NOW - timedelta(age), tenant_id=t) for t, days in ages.items() for age in days]
     lake.bronze.append(bronze(spark, *rows))
     run_silver(lake, NOW)
+    compact(lake.bronze, keep_copy=True)
     young = data_files(lake.bronze, "_ingest_date=2025-06-23")
     tenants = frame(spark, TENANTS, [{"tenant_id": "north", "retention_days": 7}, {"tenant_id": "south"}])
 
     assert values(run_retention(lake, tenants, NOW), "sum(rows_expired)") == [5]
     kept = values(lake.bronze.read(), "tenant_id", "event_id")
     assert kept == [(None, "90"), ("north", "7"), ("south", "90")]
+    assert values(lake.bronze.staged.read(), "tenant_id", "event_id") == kept
     assert values(lake.quarantine.read(), "event_id") == ["180", "90"]
     assert data_files(lake.bronze, "_ingest_date=2025-06-23") == young
 
 
 def test_no_file_in_the_lake_holds_an_erased_device_or_tenant(spark, lake):
+    scratch = Path(shared_folder(spark))
+    earlier_scratch = set(scratch.rglob("*.parquet"))
     for day in (21, 22):
         rows = [
             delivery("a", june(day), device_id="erased"),
@@ -89,7 +110,9 @@ def test_no_file_in_the_lake_holds_an_erased_device_or_tenant(spark, lake):
         lake.bronze.append(bronze(spark, *rows))
         run_silver(lake, NOW, Settings(change_feed=True))
     run_gold(lake, NOW)
+    replay_quarantine(lake, NOW)
     run_maintenance(lake, NOW)
+    assert set(scratch.rglob("*.parquet")) == earlier_scratch
     untouched = data_files(lake.silver, "event_date=2025-06-20/tenant_id=south")
     requests = [{"tenant_id": "north", "device_id": "erased"}] * 2 + [{"tenant_id": "erased"}]
 
