@@ -8,7 +8,7 @@ sequence, so no position is reached twice and the time is linear.
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.documents import text_bytes
@@ -28,6 +28,11 @@ from fleetpulse.llm.workers import Memo, decoded, in_blocks, offsets, share
 # The GPT-2 pattern that cuts a text into the pieces which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PAIRS = 1 << 18
+# Ids take several times the room of their text, so blocks are small.
+BLOCK_BYTES = 2 << 20
+# The forms in which an encoding can be had. `packed_ids` are little-endian 32-bit integers, as
+# training files hold them, and `decoded` are the bytes that the ids decode to.
+OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 Ranks = Mapping[bytes, int]
 
@@ -95,32 +100,54 @@ class Encoder:
         return parts == [left, right]
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Per row: `doc_id` and `token_ids`, an empty list for an empty text. Nothing is shuffled."""
-    encoder = share(docs.sparkSession, Encoder(ranks, pattern))
+class Decoder:
+    """Decodes whole Arrow arrays of id lists."""
+
+    def __init__(self, ranks: Ranks):
+        tokens = [None] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._tokens) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null()), b"")
+
+
+def encode_documents(
+    docs: DataFrame, ranks: Ranks, outputs: Sequence[str] = ("token_ids",), pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Per row: `doc_id`, `n_tokens` and some of the `OUTPUTS`, empty for an empty text. Nothing is shuffled."""
+    codec = share(docs.sparkSession, (Encoder(ranks, pattern), Decoder(ranks)))
+
+    def encode_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        encoder, decoder = codec.value
+        ids = [encoder.encode(text) for text in decoded(block["text"])]
+        sizes = [len(row) for row in ids]
+        lists = pa.ListArray.from_arrays(offsets(sizes), np.concatenate(ids))
+        forms = {
+            "token_ids": lambda: lists,
+            "packed_ids": lambda: [row.astype("<u4").tobytes() for row in ids],
+            "decoded": lambda: decoder.decode(lists),
+        }
+        return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": sizes} | {n: forms[n]() for n in outputs})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            ids = [encoder.value.encode(text) for text in decoded(block["text"])]
-            lists = pa.ListArray.from_arrays(offsets([len(row) for row in ids]), np.concatenate(ids))
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": lists})
+        return map(encode_block, in_blocks(batches, BLOCK_BYTES))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, token_ids array<int>")
+    schema = ", ".join(["doc_id long", "n_tokens long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(encode, schema)
 
 
-def decode_ids(token_ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that lists of ids stand for; null if the list is null or holds a null or unknown id."""
-    tokens = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    spellings, unknown = pa.array(tokens, pa.binary()), len(tokens) - 1
+def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add `decoded`, the bytes that `token_ids` stand for; null if they are or hold a null or an unknown id."""
+    decoder = share(encoded.sparkSession, Decoder(ranks))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        parts = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
+        return decoder.value.decode(lists)
 
-    return decode(token_ids)
+    return encoded.withColumn("decoded", decode("token_ids"))

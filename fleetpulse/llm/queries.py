@@ -1,11 +1,9 @@
 """The corpus operators as reports on a folder of `<table>.parquet`, with digests in place of bulky columns."""
 
-import hashlib
 import os
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,18 +75,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each text's number of tokens, and SHA-256 digests of its ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizers))
-    return byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids("token_ids", ranks), 256).alias("decoded_sha256"),
+    encoded = byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks, ["packed_ids", "decoded"])
+    return encoded.selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

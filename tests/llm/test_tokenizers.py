@@ -1,5 +1,7 @@
 """Encoding, decoding and counting against the tokenizers' own libraries."""
 
+import struct
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -66,15 +68,18 @@ def test_one_huge_word_is_encoded_whole(encoder, merge):
 
 
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, ranks, merge):
-    encoded = byte_bpe.encode_documents(documents(spark, ROWS), ranks)
-    result = encoded.withColumn("text", byte_bpe.decode_ids("token_ids", ranks).cast("string"))
-    assert_same_rows(result, [(doc_id, merge(text or ""), text or "") for doc_id, text in ROWS])
+    encodings = [(doc_id, merge(text or ""), (text or "").encode()) for doc_id, text in ROWS]
+    assert_same_rows(
+        byte_bpe.encode_documents(documents(spark, ROWS), ranks, [*byte_bpe.OUTPUTS]),
+        [(doc_id, len(ids), ids, struct.pack(f"<{len(ids)}I", *ids), text) for doc_id, ids, text in encodings],
+    )
     assert byte_bpe.encode_documents(documents(spark, []), ranks).isEmpty()
 
 
-def test_lists_with_unknown_ids_decode_to_null(spark, ranks):
-    lists = spark.sql("VALUES (array(0)), (array()), (NULL), (array(0, NULL)), (array(-1)), (array(999999)) AS t(ids)")
-    assert [row[0] for row in lists.select(byte_bpe.decode_ids("ids", ranks)).collect()] == [b"!", b""] + [None] * 4
+def test_stored_ids_decode_and_unknown_ones_give_null(spark, ranks):
+    lists = ["array(0, 1)", "array()", "NULL", "array(0, NULL)", "array(-1)", "array(999999)"]
+    encoded = spark.range(1).selectExpr(f"explode(array({', '.join(lists)})) AS token_ids")
+    assert [row.decoded for row in byte_bpe.decode_documents(encoded, ranks).collect()] == [b'!"', b"", *[None] * 4]
 
 
 @settings(max_examples=1000)
