@@ -4,7 +4,6 @@ Each stage takes what the one before it kept. All but the last return the column
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.llm import byte_bpe, decontamination, quality, secret_scan, simhash
 from fleetpulse.llm.queries import BYTE_BPE_RANKS, read_table, tokenizer_file
@@ -35,12 +34,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and the SHA-256 of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE_RANKS))
-    return byte_bpe.encode_documents(docs, ranks).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(byte_bpe.decode_ids("token_ids", ranks), 256),
-        }
-    )
+    encoded = byte_bpe.encode_documents(docs, ranks, ["token_ids", "decoded"])
+    return encoded.selectExpr("doc_id", "token_ids", "n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
