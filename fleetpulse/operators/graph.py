@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simple(edges), "edges")
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
         moved = _follow(_follow(edges, "node", merges[-1]), "other", merges[-1])
         edges = materialize(_simple(moved), "edges")
 
