@@ -49,7 +49,7 @@ def _update_degraded_runs(lake: Lake, batch: MicroBatch) -> int:
     runs.recover()
     instants.recover()
     reach = F.array(*(day_of(f"event_timestamp {side} {EPISODE_GAP}") for side in "-+"))
-    days = instants.partitions_of(batch.rows.select(F.explode(reach).alias("event_date")))
+    days = instants.partitions_of(batch.rows.select(F.explode(reach).alias("event_date"), "tenant_id"))
     if not days:
         return 0
 
