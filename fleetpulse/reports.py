@@ -113,7 +113,7 @@ class Reports:
     @report("-violations")
     def rule_metrics(self) -> DataFrame:
         """Violations per rule among the last day's rows."""
-        return quality.rule_metrics(self._ingested(self.lake.bronze, DAY), self.now)
+        return quality.rule_metrics(self._ingested(self.lake.bronze, DAY), self.now, self.config.settings.rules)
 
     @report("passed", "-_ingest_date")
     def violation_rates(self) -> DataFrame:
