@@ -35,6 +35,8 @@ LEAST_DISCOUNT = 0.01
 SHORT_CODES = 1 << 19
 # Used only to choose the number of shards.
 BYTES_PER_TOKEN = 5
+# Blocks meet their entries in this many shuffles, one after the other, which lowers the peak of disk.
+SCORING_WAVES = 2
 
 
 def good_turing(types_by_count: Mapping[int, int]) -> list[float]:
@@ -135,19 +137,21 @@ class KatzModel:
             blocks = scratch.enter_context(materialized(numbered, "token-blocks"))
             tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
             shards = ngrams.shards_for(docs, tokens + summary.largest_table)
-            answers = [
-                scratch.enter_context(materialized(ngrams.look_up(blocks, self.table(n), n, shards), "entries"))
-                for n in range(1, summary.order + 1)
-            ]
-            scores = (
-                blocks.groupBy("block")
-                .cogroup(reduce(DataFrame.union, answers).groupBy("block"))
-                .applyInArrow(
+            # The longest n-grams have the largest shuffle and the smallest answers, so they go first.
+            lookups = (ngrams.look_up(blocks, self.table(n), n, shards) for n in range(summary.order, 0, -1))
+            stored = [scratch.enter_context(materialized(found, "entries")) for found in lookups]
+            answers = reduce(DataFrame.union, stored)
+
+            def score_wave(wave: int) -> DataFrame:
+                is_due = F.pmod(F.xxhash64("block"), F.lit(SCORING_WAVES)) == wave
+                texts, entries = (rows.where(is_due).groupBy("block") for rows in (blocks, answers))
+                scores = texts.cogroup(entries).applyInArrow(
                     lambda block, found: _score_block(block, found, summary, shards),
                     "doc_id long, n_tokens long, n_known long, base_score double, score double",
                 )
-            )
-            return materialize(scores, "text-scores")
+                return materialize(scores, "text-scores")
+
+            return reduce(DataFrame.union, map(score_wave, range(SCORING_WAVES)))
 
 
 def _word_codes(spark: SparkSession, path: str) -> Broadcast:
