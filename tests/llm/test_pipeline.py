@@ -28,10 +28,9 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_end(spark, tmp_pa
     # The password is made up.
     secret = [(80, f"{prose(80, 80)} password=madeup123")]
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, clean + junk + copies + leak + secret))
-    assert_same_rows(
-        result.select("doc_id", "decoded_sha256"),
-        [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in [*clean, (80, f"{prose(80, 80)} [REDACTED]")]],
-    )
+    kept = [*clean, (80, f"{prose(80, 80)} [REDACTED]")]
+    digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept]
+    assert_same_rows(result.select("doc_id", "decoded_sha256"), digests)
 
 
 def test_every_stage_takes_an_empty_table_and_keeps_its_columns(spark, tmp_path):

@@ -34,7 +34,8 @@ def test_the_common_turns_are_the_prompt_and_masks_cover_the_answers(spark):
 def test_nulls_repeats_and_ties_have_their_stated_results(spark):
     shared = [(None, None, "s", "first"), (None, 0, None, None), (None, 1, "u", "b"), (None, 1, "u", "a")]
     long = "x" * 500_000
-    chosen, rejected = turns(spark, [*shared, *shared, (None, 2, "a", long)]), turns(spark, [*shared, (None, 2, "a", "")])
+    chosen = turns(spark, [*shared, *shared, (None, 2, "a", long)])
+    rejected = turns(spark, [*shared, (None, 2, "a", "")])
     assert_same_rows(
         format_preferences(chosen, rejected, BRIEF).select("conv_id", "prompt", "chosen", "rejected"),
         [(None, "<s>first;<unknown>;<u>a;<u>b;", f"<a>{long};", "<a>;")],

@@ -21,8 +21,8 @@ def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_statistics_are_those_of_plain_counting(spark):
-    texts = ["a " * 8, "a " * 9, "x\n\n \nx\nx\r\n x\n \nx", "<b>#1</b> & 5% | $*", *(prose(n, 20 * n, 4) for n in range(20))]
-    rows = with_odd_rows(texts)
+    texts = ["a " * 8, "a " * 9, "x\n\n \nx\nx\r\n x\n \nx", "<b>#1</b> & 5% | $*"]
+    rows = with_odd_rows(texts + [prose(seed, 20 * seed, vocabulary=4) for seed in range(20)])
     statistics = quality.text_statistics(documents(spark, rows), "doc_id").drop("n_capitals", "n_lines")
     assert_same_rows(statistics, [plain_statistics(*row) for row in rows])
 

@@ -59,7 +59,7 @@ def test_the_index_loses_no_span(spark):
 
 
 def test_a_whole_index_serves_a_new_rule_and_narrows_it_to_its_candidates(spark):
-    docs = documents(spark, [(0, "pin 1234"), (1, "spin in a circle"), (2, "nothing"), (3, "pi 3141"), (64, "pin 9999")])
+    docs = documents(spark, [(0, "pin 1234"), (1, "spin it"), (2, "nothing"), (3, "pi 3141"), (64, "pin 9999")])
     index, rule = trigrams.build_index(docs), Rule("pin", r"pin \d{4}")
     assert_same_rows(trigrams.search(index, {"pin": query_for(rule.pattern)}), [(0, 0b11), (1, 0b1)])
     assert_same_rows(find_secrets(docs, [rule], index).where("size(spans) > 0").select("doc_id"), [(0,), (64,)])
@@ -77,14 +77,16 @@ def test_optional_short_and_ambiguous_patterns_require_nothing(pattern):
 
 
 @pytest.mark.parametrize(
-    "pattern", [r"(?i)api_?key=\w+", r"(foo|ba[rz])+qux?x", r"a(bcd)*e(fgh|i\dj)klm", r"x(?!y)abcd{2,3}éfg", r"\bab[c-f]g"]
+    "pattern",
+    [r"(?i)api_?key=\w+", r"(foo|ba[rz])+qux?x", r"a(bcd)*e(fgh|i\dj)klm", r"x(?!y)abcd{2,3}éfg", r"\bab[c-f]g"],
 )
 @settings(max_examples=50)
 @given(data=st.data())
 def test_every_match_satisfies_its_query(pattern, data):
     query = query_for(pattern)
     assert not satisfies(query, "an ordinary sentence")
-    assert satisfies(query, data.draw(st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(max_codepoint=255))))
+    matches = st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(max_codepoint=255))
+    assert satisfies(query, data.draw(matches))
 
 
 def test_redaction_merges_overlapping_spans_and_leaves_other_rows_alone(spark):

@@ -62,7 +62,8 @@ def test_splitting_crowded_cells_loses_no_link(spark, radius):
 
 
 def test_a_family_of_pivots_tells_all_values_of_its_bits_apart():
-    offsets = {tuple((bits ^ flip).bit_count() - bits.bit_count() for flip in pivots.FAMILY_FLIPS) for bits in range(16)}
+    flips = pivots.FAMILY_FLIPS
+    offsets = {tuple((bits ^ flip).bit_count() - bits.bit_count() for flip in flips) for bits in range(16)}
     assert len(offsets) == 16
 
 

@@ -27,7 +27,8 @@ def test_pages_come_back_from_segments_spread_over_files(spark, tmp_path):
     pages = [*ODD_TEXTS, nested, prose(1, 60_000), "é" * 500, "é" * 500, "é" * 500, "x" * 999, "x" * 999]
     rows = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in enumerate(pages)]
     rows += [rows[11], rows[12], (None, None, "é" * 500), (-5, "http://example.org/a b\r\nWARC-Type: x", "short")]
-    records = archive(spark, rows, tmp_path / "out", warc.Layout(segment_bytes=1000, chunk_bytes=333, records_per_file=97))
+    layout = warc.Layout(segment_bytes=1000, chunk_bytes=333, records_per_file=97)
+    records = archive(spark, rows, tmp_path / "out", layout)
 
     def record(page_id, _, html):
         payload, revisits = (html or "").encode(), html == "é" * 500 and page_id != 14
@@ -57,7 +58,8 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
 
     def last(name, number=2, block=message[cut:]):
         fields = {"Origin-ID": name, "Number": number, "Total-Length": len(message)}
-        return format_record({"WARC-Type": "continuation", **{f"WARC-Segment-{k}": v for k, v in fields.items()}}, block)
+        fields = {f"WARC-Segment-{key}": value for key, value in fields.items()}
+        return format_record({"WARC-Type": "continuation", **fields}, block)
 
     plain = [last("sound"), last("sound"), last("gap", 3), last("short", block=b"x"), last("orphan"), last("forked")]
     packed = [
