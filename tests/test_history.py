@@ -124,7 +124,8 @@ def test_dates_older_than_a_year_leave_silver_and_gold_and_do_not_come_back(spar
     untouched = data_files(lake.silver, "event_date=2024-06-30")
 
     audit = run_history_retention(lake, NOW)
-    assert values(audit, "rows_before", "rows_expired", "rows_kept", "oldest_kept_date") == [(2, 1, 1, "2024-06-30")] * 4
+    figures = values(audit, "rows_before", "rows_expired", "rows_kept", "oldest_kept_date")
+    assert figures == [(2, 1, 1, "2024-06-30")] * 4
     assert (run_silver(lake, NOW).rows_read, run_gold(lake, NOW)) == (0, 0)
     assert data_files(lake.silver) == untouched and audit_gold(lake).isEmpty()
 
