@@ -8,6 +8,7 @@ word or passage costs its shard no more than one entry for each block.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ BOUNDARY = 0
 # N-grams that one shard is meant to hold in memory.
 SHARD_GRAMS = 1_000_000
 
+_PACKING_STEPS = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,6 +50,12 @@ class WordCodes:
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The words of UTF-8 texts in ASCII lower case, with a boundary around each text."""
+        tokens = self._encode(texts)
+        # Arrow would keep what splitting took, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
+        return tokens
+
+    def _encode(self, texts: pa.Array) -> np.ndarray:
         as_text = texts.view(pa.string() if texts.type == pa.binary() else pa.large_string())
         split = pc.ascii_split_whitespace(pc.ascii_lower(as_text))
         words = split.flatten().dictionary_encode()
@@ -141,8 +149,15 @@ class Dealt:
 
     def parcels(self) -> dict[str, pa.Array | np.ndarray]:
         """The columns `shard` and `grams`, with a row for each shard that gets any."""
-        words = np.stack([column[self.rows] for column in self._grams.T], axis=1)
-        return {"shard": self.shards, "grams": pack(words.ravel(), self.cuts * words.shape[1])}
+        # Packing needs ten times the room of its result, so it takes a few shards at a time.
+        bounds = np.linspace(0, len(self.shards), _PACKING_STEPS + 1).astype(int)
+        packed = [self._packed(self.cuts[first : last + 1]) for first, last in pairwise(bounds)]
+        return {"shard": self.shards, "grams": pa.concat_arrays(packed)}
+
+    def _packed(self, cuts: np.ndarray) -> pa.Array:
+        rows = self.rows[cuts[0] : cuts[-1]]
+        words = np.stack([column[rows] for column in self._grams.T], axis=1)
+        return pack(words.ravel(), (cuts - cuts[0]) * words.shape[1])
 
     def spread(self, answers: np.ndarray) -> np.ndarray:
         """Turn one value for each distinct n-gram into one for each n-gram of the input."""
