@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.workers import offsets, ship_library
+from fleetpulse.llm.workers import offsets, prepare_workers
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def links_within(fingerprints: DataFrame, radius: int, crowded: int = CROWDED) -
     """
     if not 0 <= radius < FAMILIES:
         raise ValueError(f"the radius must be from 0 to {FAMILIES - 1}")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     table = materialize(pivot_table(fingerprints), "pivot-table")
     pending = table.selectExpr("*", "0L AS cell", f"sequence(0, {FAMILIES - 1}) AS free")
     must_split = (F.col("members") > crowded) & (F.size("free") > radius)

@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002)."""
 
+from collections.abc import Iterable, Iterator
 from itertools import batched, repeat
 
 import numpy as np
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from fleetpulse.llm.documents import content_hash, rows_listed, text_bytes
 from fleetpulse.llm.pivots import links_within
-from fleetpulse.llm.workers import python_values, ship_library
+from fleetpulse.llm.workers import in_blocks, prepare_workers, python_values
 from fleetpulse.operators.graph import connected_components
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.sources.scratch import materialize
@@ -47,14 +48,16 @@ def near_duplicate_groups(
     connect. `component_id` is its least `doc_id`, null only if it has none. Texts without words link
     like any others. Copies are searched once, as one fingerprint, however many there are.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
-    @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in python_values(texts)], pa.int64())
+    def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            prints = [fingerprint(text, shingle_words) for text in python_values(block["text"])]
+            yield block.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
 
-    rows = docs.select("doc_id", content_hash(), fingerprints(text_bytes()).alias("fingerprint"))
-    rows = materialize(rows, "fingerprints")
+    texts = docs.select("doc_id", content_hash(), text_bytes().alias("text"))
+    schema = f"doc_id {texts.dtypes[0][1]}, content_hash long, fingerprint long"
+    rows = materialize(texts.mapInArrow(fingerprints, schema), "fingerprints")
     labels = connected_components(links_within(rows, max_distance)).withColumnRenamed("node", "fingerprint")
     grouped = skew_safe_join(rows, labels, ["fingerprint"], "left").select(
         *rows.columns, F.coalesce("component", "fingerprint").alias("group")

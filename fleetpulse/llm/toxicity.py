@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.documents import text_bytes
-from fleetpulse.llm.workers import decoded, in_blocks, share, ship_library
+from fleetpulse.llm.workers import decoded, in_blocks, prepare_workers, share
 from fleetpulse.sources.scratch import materialized
 
 # Cyrillic and Greek letters that pass for each Latin one.
@@ -121,13 +121,15 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _judged(rows: DataFrame, carried: str, lexicon: Lexicon) -> DataFrame:
     shared = share(rows.sparkSession, lexicon)
-    verdict = pa.struct({"density": pa.float64(), "terms": pa.list_(pa.string())})
 
-    @F.arrow_udf("density double, terms array<string>")
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.judge(text) for text in decoded(texts)], verdict)
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            densities, terms = zip(*map(shared.value.judge, decoded(block["text"])))
+            verdicts = {"density": pa.array(densities, pa.float64()), "terms": pa.array(terms, pa.list_(pa.string()))}
+            yield pa.record_batch({carried: block[carried], **verdicts})
 
-    return rows.select(carried, judge(text_bytes()).alias("verdict")).select(carried, "verdict.*")
+    texts = rows.select(carried, text_bytes().alias("text"))
+    return texts.mapInArrow(judge, f"{carried} {texts.dtypes[0][1]}, density double, terms array<string>")
 
 
 def learn_lexicon(
@@ -175,7 +177,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """Words and stems that lean to toxic texts more than chance explains, weighted by their log odds."""
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     sums = F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
     texts = examples.select("toxic", text_bytes().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, toxic long, total long").groupBy("word").agg(*sums)

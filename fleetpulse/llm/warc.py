@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetpulse.llm import warc_format
 from fleetpulse.llm.warc_format import Damaged, format_record, number
-from fleetpulse.llm.workers import BLOCK_BYTES, ship_library
+from fleetpulse.llm.workers import BLOCK_BYTES, prepare_workers
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.session import releasing_shuffles
 from fleetpulse.sources.files import FileSystem
@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, layout:
     record each. Null HTML is empty, a null URL is `about:blank`, and `captured_at` is in UTC.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     records = (
         pages.selectExpr(
             "bigint(page_id) AS page_id",
@@ -166,7 +166,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     up to more than `max_record_bytes`, which one value in one task must hold. The unreadable rest of
     a file gives one such row. Each file is read by one task and must be smaller than 2 GiB.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     parsed = files.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_STORED))
     stored = materialize(parsed, "warc-records")

@@ -18,11 +18,23 @@ from fleetpulse.sources.scratch import scratch_path
 # Text that a task works on at a time. A longer document is a block of its own.
 BLOCK_BYTES = 8 << 20
 
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parent.parent
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
+
+    Unless its owner has chosen a size, Arrow batches are from now on cut to fit into a block. Spark's
+    own are many times larger, and each is held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, BLOCK_BYTES * 15 // 16)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library without installing it.
 
     When it was itself loaded from an archive, as under `--py-files`, Spark has shipped it already.
@@ -41,7 +53,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this library. A worker keeps it, with its caches, from task to task."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
