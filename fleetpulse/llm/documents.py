@@ -1,6 +1,6 @@
 """Column expressions on documents, and applying an operator's verdicts to them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,14 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def content_hash(columns: Sequence[str] = ("text",)) -> Column:
-    """Tells apart the rows that share a `doc_id` but differ in `columns`."""
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name))).alias("content_hash")
+def content_hash() -> Column:
+    """Tells apart the rows that share a `doc_id` but differ in their text."""
+    return F.xxhash64(F.isnull("text"), "text").alias("content_hash")
 
 
-def rows_listed(
-    docs: DataFrame, listed: DataFrame, how: str, columns: Sequence[str] = ("text",)
-) -> DataFrame:
+def rows_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The rows whose `doc_id` and `content_hash` are listed (`semi`) or are not (`anti`)."""
-    keyed = docs.select(F.struct("doc_id", content_hash(columns)).alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(F.struct("doc_id", content_hash()).alias("key"), F.struct("*").alias("row"))
     keys = listed.select(F.struct("doc_id", "content_hash").alias("key"))
     return keyed.join(keys, "key", how).select("row.*")
 

@@ -6,13 +6,14 @@ code or for a language of long words is not held against it.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import mcd
-from fleetpulse.llm.documents import WORD, content_hash, let, rows_listed, whole_text
+from fleetpulse.llm.documents import WORD, content_hash, let, whole_text
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.sources.scratch import materialize
 
@@ -35,8 +36,10 @@ FEATURES = {
 CONFIDENCE = 0.9999
 # A source with fewer distinct texts in a language is judged by the whole language.
 MIN_PEERS = 25
-
-_JUDGED_COLUMNS = ("text", "lang", "source")
+# What a text has in common with its peers, from the closest to the widest circle.
+PEER_COLUMNS = (("lang", "source"), ("lang",))
+# Up to so many estimates, of about 250 bytes each, are broadcast. More are joined by a shuffle.
+BROADCAST_ESTIMATES = 250_000
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
@@ -62,7 +65,9 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(_window_hashes(F.col("words")), _words_in_repeats),
     }
-    return split.select("carried.*", *(count.cast("long").alias(name) for name, count in counts.items()))
+    # No filter is pushed below a generator, where it would split the text again for each count it names.
+    counted = F.inline(F.array(F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))))
+    return split.select("carried.*", counted)
 
 
 def _window_hashes(words: Column) -> Column:
@@ -102,27 +107,48 @@ def judge_quality(docs: DataFrame, confidence: float = CONFIDENCE, min_peers: in
     language or source is a group like any other. Copies count once among the peers, so that they
     cannot outvote them. In a language with too few texts the distance is null and the text is kept.
     """
-    statistics = text_statistics(docs, "doc_id", content_hash(_JUDGED_COLUMNS), "lang", "source")
-    rows = materialize(statistics, "text-statistics").withColumn(
-        "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    )
-    columns = rows.columns
-    rows = rows.withColumn("x", F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))"))
-    peer_groups = [F.xxhash64(F.to_json(F.array(*names))) for names in (("lang", "source"), ("lang",))]
-    peers = rows.where("NOT base_failed").select("content_hash", "lang", "source", "x").distinct()
-    vectors = materialize(peers.select(F.explode(F.array(*peer_groups)).alias("group"), "x"), "vectors")
-    estimates = mcd.estimate(vectors, list(FEATURES.values()), min_peers)
-
-    rows = rows.withColumn("distance", F.lit(None).cast("double"))
-    for group in peer_groups:
-        distance = F.coalesce("distance", F.sqrt(mcd.squared_distance(len(FEATURES))))
-        rows = skew_safe_join(rows.withColumn("group", group), estimates, ["group"], "left")
-        rows = rows.select(*columns, "x", distance.alias("distance"))
-    is_outlier = F.col("distance") > math.sqrt(mcd.chi_square_quantile(confidence, len(FEATURES)))
-    return rows.drop("x").withColumn("kept", ~F.col("base_failed") & ~is_outlier.eqNullSafe(True))
+    statistics = materialize(text_statistics(docs, "doc_id", content_hash(), "lang", "source"), "text-statistics")
+    return _with_verdicts(statistics, _peer_estimates(statistics, min_peers), confidence)
 
 
 def drop_low_quality(docs: DataFrame, confidence: float = CONFIDENCE, min_peers: int = MIN_PEERS) -> DataFrame:
-    """The rows, with all their columns, that `judge_quality` keeps."""
-    rejected = judge_quality(docs, confidence, min_peers).where("NOT kept").select("doc_id", "content_hash")
-    return rows_listed(docs, materialize(rejected, "rejected"), "anti", _JUDGED_COLUMNS)
+    """The rows, with all their columns, that `judge_quality` keeps.
+
+    One scan gives the estimates, and a second judges each text where it lies. Counting twice spares
+    the shuffle of the whole corpus that a join with stored verdicts would take.
+    """
+    statistics = materialize(text_statistics(docs, content_hash(), "lang", "source"), "text-statistics")
+    rows = text_statistics(docs, F.struct("*").alias("row"), "lang", "source")
+    return _with_verdicts(rows, _peer_estimates(statistics, min_peers), confidence).where("kept").select("row.*")
+
+
+def _with_features(statistics: DataFrame) -> DataFrame:
+    """Add `base_failed`, and the vector `x` of the texts that pass."""
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
+    vector = F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))")
+    return statistics.withColumn("base_failed", base_failed).withColumn("x", vector)
+
+
+def _peer_group(columns: Sequence[str]) -> Column:
+    return F.to_json(F.array(*columns))
+
+
+def _peer_estimates(statistics: DataFrame, min_peers: int) -> DataFrame:
+    peers = _with_features(statistics).where("NOT base_failed").select("content_hash", "lang", "source", "x")
+    groups = F.explode(F.array(*map(_peer_group, PEER_COLUMNS)))
+    vectors = materialize(peers.distinct().select(groups.alias("group"), "x"), "vectors")
+    return mcd.estimate(vectors, list(FEATURES.values()), min_peers)
+
+
+def _with_verdicts(statistics: DataFrame, estimates: DataFrame, confidence: float) -> DataFrame:
+    """Add `base_failed`, the `distance` from the closest circle of peers that has an estimate, and `kept`."""
+    rows = _with_features(statistics).withColumn("distance", F.lit(None).cast("double"))
+    distance = F.coalesce("distance", F.sqrt(mcd.squared_distance(len(FEATURES))))
+    for columns in PEER_COLUMNS:
+        circle = estimates.where(F.json_array_length("group") == len(columns))
+        if circle.count() <= BROADCAST_ESTIMATES:
+            circle = F.broadcast(circle)
+        joined = skew_safe_join(rows.withColumn("group", _peer_group(columns)), circle, ["group"], "left")
+        rows = joined.withColumn("distance", distance).select(rows.columns)
+    is_outlier = F.col("distance") > math.sqrt(mcd.chi_square_quantile(confidence, len(FEATURES)))
+    return rows.drop("x").withColumn("kept", ~F.col("base_failed") & ~is_outlier.eqNullSafe(True))

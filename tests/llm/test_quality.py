@@ -72,3 +72,18 @@ def test_a_text_is_judged_by_the_peers_of_its_language_and_source(spark):
         quality.judge_quality(documents(spark, rows)).select("doc_id", "base_failed", "kept"),
         [(row[0], *verdict) for row, verdict in zip(rows, verdicts)],
     )
+
+
+@pytest.mark.parametrize("most_broadcast, shuffles_texts", [(quality.BROADCAST_ESTIMATES, False), (0, True)])
+def test_filtering_shuffles_the_texts_only_if_the_estimates_are_too_many(
+    spark, monkeypatch, capsys, most_broadcast, shuffles_texts
+):
+    monkeypatch.setattr(quality, "BROADCAST_ESTIMATES", most_broadcast)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = [(seed, prose(seed, 60)) for seed in range(40)] + [(None, prose(40, 60), "xx", "rare")] * 2
+    rejected = [(1, prose(41, 60).upper()), (42, prose(42, 60).upper(), None, "rare"), (43, None), (None, "")]
+    result = quality.drop_low_quality(documents(session, kept + rejected))
+    result.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffles_texts
+    assert_same_rows(result, documents(session, kept))
