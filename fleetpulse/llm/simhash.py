@@ -48,6 +48,12 @@ def near_duplicate_groups(
     connect. `component_id` is its least `doc_id`, null only if it has none. Texts without words link
     like any others. Copies are searched once, as one fingerprint, however many there are.
     """
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return skew_safe_join(grouped, grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), ["group"])
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: `doc_id`, `content_hash`, `fingerprint` and `group`."""
     prepare_workers(docs.sparkSession)
 
     def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +65,9 @@ def near_duplicate_groups(
     schema = f"doc_id {texts.dtypes[0][1]}, content_hash long, fingerprint long"
     rows = materialize(texts.mapInArrow(fingerprints, schema), "fingerprints")
     labels = connected_components(links_within(rows, max_distance)).withColumnRenamed("node", "fingerprint")
-    grouped = skew_safe_join(rows, labels, ["fingerprint"], "left").select(
+    return skew_safe_join(rows, labels, ["fingerprint"], "left").select(
         *rows.columns, F.coalesce("component", "fingerprint").alias("group")
     )
-    return skew_safe_join(grouped, grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), ["group"])
 
 
 def drop_near_duplicates(
@@ -72,7 +77,7 @@ def drop_near_duplicates(
 
     Null ids come last. Rows with equal ids are told apart by a hash of their content.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = _grouped(docs, shingle_words, max_distance)
     ranked = F.struct(F.isnull("doc_id").alias("is_anonymous"), "doc_id", "content_hash", "count")
     firsts = groups.groupBy("group", "doc_id", "content_hash").count().groupBy("group").agg(F.min(ranked).alias("row"))
     keepers = materialize(firsts.select("row.*"), "keepers")
