@@ -73,7 +73,7 @@ class Lake:
         self.review_rows = streamed("review_rows", schemas.QUARANTINE, BY_INGEST_DATE)
         self.drop_counts = streamed("drop_counts", schemas.DROP_COUNTS, BY_INGEST_DATE)
         self.expectation_metrics = streamed("expectation_metrics", schemas.EXPECTATION_METRICS, ())
-        self.first_deliveries = streamed("first_deliveries", schemas.BRONZE, BY_INGEST_DATE)
+        self.first_deliveries = streamed("first_deliveries", schemas.BRONZE, (*BY_INGEST_DATE, "tenant_id"))
         self.stream_device_days = streamed("device_health_daily", DEVICE_DAYS.schema)
         self.stream_device_hours = streamed("device_hours", DEVICE_HOURS.schema)
         self.stream_sla_hourly = streamed("tenant_sla_hourly", schemas.STREAM_SLA_HOURLY)

@@ -88,8 +88,10 @@ def _append_first_deliveries(lake: Lake, batch: MicroBatch) -> int:
     if not output.exists():
         return output.append(batch.tagged(earliest)).rows
     with materialized(earliest, "deliveries") as candidates:
+        tenants = [row.tenant_id for row in candidates.select("tenant_id").distinct().collect()]
+        history = output.read().where(F.col("tenant_id").isin(tenants)).select(*EVENT_KEY)
         # Probing the history with the batch, not the other way round, lets Spark broadcast a small one.
-        known = output.read().select(*EVENT_KEY).join(candidates, [*EVENT_KEY], "left_semi")
+        known = history.join(candidates, [*EVENT_KEY], "left_semi")
         return output.append(batch.tagged(candidates.join(known, [*EVENT_KEY], "left_anti"))).rows
 
 

@@ -108,6 +108,14 @@ def test_an_older_delivery_that_comes_last_does_not_overwrite(lake, deliver):
     assert values(lake.silver.read(), "_source_ingest_ts") == [june(25)]
 
 
+def test_deduplicating_opens_no_file_of_a_tenant_that_is_not_in_the_batch(lake, deliver):
+    run_flow(lake, silver.FIRST_DELIVERIES, deliver(delivery("e"), delivery("e", tenant_id="south")), NOW)
+    (other_tenants_file,) = (path for path in data_files(lake.first_deliveries) if "tenant_id=south" in path.parts)
+    # The damage is made up for the test, so that opening the file would fail.
+    other_tenants_file.write_bytes(b"not a Parquet file")
+    assert run_flow(lake, silver.FIRST_DELIVERIES, deliver(delivery("e", june(26)), delivery("new")), NOW) == 1
+
+
 def test_the_fourth_reboot_raises_the_alert_and_a_late_one_revises_it(lake, deliver):
     def alerts_after(*minutes: int) -> list:
         run_flow(lake, alerts.STORM_ALERTS, deliver(*map(trouble, minutes)), NOW)
