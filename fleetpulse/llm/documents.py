@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Up to so many listed rows, of about 100 bytes each in a hash table, are broadcast.
+BROADCAST_KEYS = 1_000_000
 
 
 def whole_text() -> Column:
@@ -24,10 +26,14 @@ def content_hash() -> Column:
 
 
 def rows_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The rows whose `doc_id` and `content_hash` are listed (`semi`) or are not (`anti`)."""
+    """The rows whose `doc_id` and `content_hash` are listed (`semi`) or are not (`anti`).
+
+    The list is counted, so it should be a stored table. A short one goes to the texts, which then
+    stay where they lie. A longer one is joined with them by a shuffle.
+    """
     keyed = docs.select(F.struct("doc_id", content_hash()).alias("key"), F.struct("*").alias("row"))
     keys = listed.select(F.struct("doc_id", "content_hash").alias("key"))
-    return keyed.join(keys, "key", how).select("row.*")
+    return keyed.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", how).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

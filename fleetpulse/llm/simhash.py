@@ -77,17 +77,27 @@ def drop_near_duplicates(
 
     Null ids come last. Rows with equal ids are told apart by a hash of their content.
     """
-    groups = _grouped(docs, shingle_words, max_distance)
-    ranked = F.struct(F.isnull("doc_id").alias("is_anonymous"), "doc_id", "content_hash", "count")
-    firsts = groups.groupBy("group", "doc_id", "content_hash").count().groupBy("group").agg(F.min(ranked).alias("row"))
-    keepers = materialize(firsts.select("row.*"), "keepers")
-
-    one_of_each_repeat = (
-        rows_listed(docs, keepers.where("count > 1"), "semi")
+    surplus = materialize(_surplus(_grouped(docs, shingle_words, max_distance)), "surplus")
+    single, repeated = rows_listed(docs, surplus, "anti"), surplus.where("is_first")
+    if repeated.isEmpty():
+        return single
+    return single.union(
+        rows_listed(docs, repeated, "semi")
         .select(F.struct("doc_id", content_hash()).alias("key"), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
         .select("row.*")
     )
-    single = rows_listed(docs, keepers.where("count = 1"), "semi")
-    return single if keepers.where("count > 1").isEmpty() else single.union(one_of_each_repeat)
+
+
+def _surplus(groups: DataFrame) -> DataFrame:
+    """Each `doc_id` and `content_hash` with a row to drop. If it `is_first` in its group, one row stays."""
+    keys = materialize(groups.groupBy("group", "doc_id", "content_hash").count(), "group-members")
+    rank = F.struct(F.isnull("doc_id").alias("is_anonymous"), "doc_id", "content_hash")
+    firsts = keys.groupBy("group").agg(F.min(rank).alias("first"), F.sum("count").alias("rows")).where("rows > 1")
+    return (
+        skew_safe_join(keys, firsts, ["group"])
+        .withColumn("is_first", rank == F.col("first"))
+        .where("count > 1 OR NOT is_first")
+        .select("doc_id", "content_hash", "is_first")
+    )

@@ -77,3 +77,17 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = [(2, a), (3, b), (3, c), (None, d), (6, None)]
     docs = documents(spark, [(5, a), (None, a), (3, b), (7, ""), (None, d), *kept])
     assert_same_rows(simhash.drop_near_duplicates(docs), documents(spark, kept))
+
+
+@pytest.mark.parametrize("most_broadcast, shuffles_texts", [(2, False), (1, True)])
+def test_texts_are_shuffled_only_if_the_rows_to_drop_are_too_many(
+    spark, monkeypatch, capsys, most_broadcast, shuffles_texts
+):
+    monkeypatch.setattr("fleetpulse.llm.documents.BROADCAST_KEYS", most_broadcast)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = [(seed, prose(seed, 40)) for seed in range(10)]
+    result = simhash.drop_near_duplicates(documents(session, [*kept, (10, kept[0][1]), (None, kept[1][1])]))
+    result.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffles_texts
+    assert_same_rows(result, documents(session, kept))
