@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.workers import offsets, prepare_workers
 from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.session import spread
 from fleetpulse.sources.scratch import materialize
 
 FAMILIES = 16
@@ -61,7 +62,7 @@ def links_within(fingerprints: DataFrame, radius: int, crowded: int = CROWDED) -
         raise ValueError(f"the radius must be from 0 to {FAMILIES - 1}")
     prepare_workers(fingerprints.sparkSession)
     table = materialize(pivot_table(fingerprints), "pivot-table")
-    pending = table.selectExpr("*", "0L AS cell", f"sequence(0, {FAMILIES - 1}) AS free")
+    pending = spread(table).selectExpr("*", "0L AS cell", f"sequence(0, {FAMILIES - 1}) AS free")
     must_split = (F.col("members") > crowded) & (F.size("free") > radius)
     settled = []
     while not settled or not pending.isEmpty():
