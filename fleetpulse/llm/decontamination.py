@@ -1,11 +1,10 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. Items fall into size classes. For each class, windows of nearly the items' size slide over every
-   document and get a SimHash of their words. Items are fingerprinted at every offset, so documents
-   can be covered in strides and one window still lies wholly inside any copy.
-2. A fingerprint is cut into radius + 1 blocks. Two within the radius have a block in common
-   (Norouzi, Punjani and Fleet, 2012), so an equi-join on blocks misses none.
-3. The passage at the item's place and of its exact length is compared with it by the weighted
+1. Each item is indexed by its rarest shingles, so many that the others together weigh too little for
+   a match (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+2. The shingle at every word of every document is looked up there. Every passage that is similar
+   enough holds an indexed shingle, so none is missed, wherever and however it was edited.
+3. All passages of the item's length around such a shingle are compared with the item by the weighted
    Jaccard similarity of their shingles.
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
@@ -14,56 +13,59 @@ Words are runs of letters and digits in lower case, so case, punctuation and lin
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.documents import content_hash, rows_listed, whole_text
 from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.session import spread
 from fleetpulse.sources.scratch import materialize
 
-# The least number of words of each size class; each is 1.3 times the one before.
-SIZE_CLASSES = (1, 2, 3, 4, 6, 8, 11, 15, 20, 26, 34, 45, 59, 77)
 # Votes are counted in fields of a long, and those of the top bits would overflow its sign.
 FINGERPRINT_BITS = 60
+# Bounds on the similarity are eased by this much, so that rounding rules out no match.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class Matching:
     """How closely a passage must resemble an item."""
 
-    # A smaller radius has wider blocks, which suits very large benchmarks, and forgives fewer edits.
-    radius: int = 5
     shingle_words: int = 5
     min_similarity: float = 0.8
-    # Rows of four numbers that are broadcast at once. A larger index takes several passes.
+    # Rows of three numbers that are broadcast at once. A larger index takes several passes.
     index_rows_per_pass: int = 8_000_000
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and item of (`item_id`, `text`) in it.
 
-    The columns are `doc_id`, `content_hash`, `item_id`, and of the first best passage `similarity`
-    and `first_word`, counted from 0. Repeated rows of either table are reported once. Texts without
-    words match nothing. Only passages that are candidates are shuffled, never the corpus.
+    The columns are `doc_id`, `content_hash`, `item_id`, and of the best passage `similarity` and
+    `first_word`, counted from 0. A passage is any run of the item's length, or a whole shorter text,
+    that shares a shingle with the item. It is aligned if that shingle has the same place in both, and
+    then it may also be cut off by an end of the text. Ties go to aligned passages, then to the first.
+
+    Repeated rows of either table are reported once. Texts without words match nothing. Only the
+    words around indexed shingles are shuffled, never the corpus.
     """
     items = materialize(_with_words(items, "item_id").withColumn("item", F.xxhash64("words")), "items")
-    texts = items.dropDuplicates(["item"]).drop("item_id")
-    size_class = F.array_max(F.filter(F.lit(list(SIZE_CLASSES)), lambda least: least <= F.size("words")))
-    texts = texts.withColumn("size_class", size_class).where("size_class IS NOT NULL")
-    classes = sorted(row[0] for row in texts.select("size_class").distinct().collect()) or [1]
-
-    index = _blocks(texts.withColumn("item_words", F.size("words")), F.lit(1), classes, matching.radius)
-    index = index.selectExpr("block", "fingerprint AS item_fingerprint", "item", "start AS offset", "item_words")
-    index = materialize(index, "item-windows")
+    texts = items.dropDuplicates(["item"]).withColumn("item_words", F.size("words")).where("item_words > 0")
+    texts = texts.withColumn("width", F.least("item_words", F.lit(matching.shingle_words)))
+    widths = sorted(row[0] for row in texts.select("width").distinct().collect()) or [1]
+    weighted = materialize(_weighted_shingles(texts), "item-shingles")
+
+    least = matching.min_similarity - _SLACK
+    index = materialize(_index(weighted, matching.shingle_words, least), "item-index")
     passes = max(1, -(-index.count() // matching.index_rows_per_pass))
-    parts = [index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == part) for part in range(passes)]
-    passages = reduce(DataFrame.union, (_candidates(docs, part, classes, matching.radius) for part in parts))
+    parts = [index.where(F.pmod(F.xxhash64("item", "key"), F.lit(passes)) == part) for part in range(passes)]
+    stretches = reduce(DataFrame.union, (_stretches(docs, part, widths) for part in parts))
 
-    compared = skew_safe_join(passages.distinct(), _weighted_shingles(texts, matching.shingle_words), ["item"])
+    rank = F.struct((-_similarity()).alias("negated"), (~F.col("is_aligned")).alias("is_shifted"), "first_word")
     best = (
-        compared.withColumn("found", _shingles(F.col("passage"), matching.shingle_words))
+        _passages(spread(stretches), spread(weighted), least)
+        .select("doc_id", "content_hash", "item", rank.alias("rank"))
         .groupBy("doc_id", "content_hash", "item")
-        .agg(F.min(F.struct((-_similarity()).alias("negated"), "first_word")).alias("best"))
+        .agg(F.min("rank").alias("best"))
         .selectExpr("doc_id", "content_hash", "item", "-best.negated AS similarity", "best.first_word")
         .where(F.col("similarity") >= matching.min_similarity)
     )
@@ -79,21 +81,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Ma
 
 def _with_words(rows: DataFrame, *columns: Column | str) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return rows.select(*columns, words.alias("words")).withColumn(
-        "hashes", F.transform("words", lambda word: F.xxhash64(word))
-    )
-
-
-def _stride(size_class: int) -> int:
-    return -(-size_class // 4)
-
-
-def _width(size_class: int) -> int:
-    return size_class - _stride(size_class) + 1
-
-
-def _by_class(rule) -> Column:
-    return F.lit([rule(size) for size in range(SIZE_CLASSES[-1] + 1)])[F.col("size_class")]
+    return rows.select(*columns, words.alias("words"))
 
 
 def window_simhash(widest: int) -> Column:
@@ -130,61 +118,89 @@ def window_simhash(widest: int) -> Column:
     return F.expr(f"coalesce({' | '.join(bits)}, 0L)")
 
 
-def _blocks(rows: DataFrame, stride: Column, classes: list[int], radius: int) -> DataFrame:
-    """A row for each `block` of the `fingerprint` of each window, which begins at word `start`."""
-    bits = FINGERPRINT_BITS // (radius + 1)
-    # Any part of a block is shared as well, and a short one leaves room for its class and place.
-    key_bits = min(bits, 40)
-    blocks = (
-        f"shiftleft(bigint(size_class * {radius + 1} + {place}), {key_bits})"
-        f" | (shiftright(fingerprint, {place * bits}) & {(1 << key_bits) - 1}L)"
-        for place in range(radius + 1)
+def _runs() -> Column:
+    """Every run of `width` of the `words`, in order."""
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
+    return F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at, F.col("width"))))
+
+
+def _weighted_shingles(texts: DataFrame) -> DataFrame:
+    """Each item's `item_runs`, the distinct ones as `shingles`, and their total `item_weight`.
+
+    Shingles in many items, such as a question's template, weigh less than 1.
+    """
+    texts = texts.select("item", "item_words", _runs().alias("item_runs"))
+    shingles = texts.select("item", F.explode(F.array_distinct("item_runs")).alias("shingle"))
+    weights = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
+    listed = (
+        skew_safe_join(shingles, weights, ["shingle"])
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
     )
-    last_start = F.size("hashes") - F.col("width")
+    return skew_safe_join(texts, listed, ["item"]).withColumn("item_weight", _weight("shingles"))
+
+
+def _index(weighted: DataFrame, widest: int, least: float) -> DataFrame:
+    """The `key` of an item's rarest shingles, until the rest have less than the share `least` of its weight."""
+    # Of two shingles that weigh the same, the longer is less likely to be a common phrase.
+    rarest_last = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    so_far = F.sum("weight").over(rarest_last.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    key = F.xxhash64(*(F.get(F.split("shingle", " "), place) for place in range(widest)))
     return (
-        rows.withColumn("width", _by_class(_width))
-        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, stride))))
-        .withColumn("fingerprint", window_simhash(_width(classes[-1])))
-        .withColumn("block", F.expr(f"explode(array({', '.join(blocks)}))"))
+        weighted.select("item", "item_words", "item_weight", F.inline("shingles"))
+        .withColumn("weight_so_far", so_far)
+        .where(F.col("weight_so_far") >= least * F.col("item_weight"))
+        .select(key.alias("key"), "item", "item_words")
     )
 
 
-def _candidates(docs: DataFrame, index: DataFrame, classes: list[int], radius: int) -> DataFrame:
-    """The `passage` at `first_word` of a document, wherever a window is close to one of an `item`."""
-    texts = _with_words(docs, "doc_id", content_hash()).withColumn("size_class", F.explode(F.lit(classes)))
-    close = (
-        _blocks(texts, _by_class(_stride), classes, radius)
-        .join(F.broadcast(index), "block")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        .withColumn("first_word", F.expr("greatest(start - offset, 0)"))
+def _stretches(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """The `words` from `origin` that hold all passages with an `item`'s shingles at `first_hit` to `last_hit`."""
+    words = (F.expr(f"if({place} < width, words[start + {place}], NULL)") for place in range(widths[-1]))
+    stretches = (
+        _with_words(docs, "doc_id", content_hash())
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", F.expr("explode(if(size(words) >= width, sequence(0, size(words) - width), NULL))"))
+        .withColumn("key", F.xxhash64(*words))
+        .join(F.broadcast(index), "key")
+        # Hits that lie close together share a stretch.
+        .withColumn("origin", F.expr("greatest(start - start % item_words - item_words, 0)"))
+        .withColumn("words", F.expr("slice(words, origin + 1, 3 * item_words)"))
+        .groupBy("doc_id", "content_hash", "item", "width", "origin", "words")
+        .agg(F.min("start").alias("first_hit"), F.max("start").alias("last_hit"))
     )
-    passage = "slice(words, first_word + 1, start - offset + item_words - first_word) AS passage"
-    return materialize(close.selectExpr("doc_id", "content_hash", "item", "first_word", passage), "passages")
+    return materialize(stretches, "stretches")
 
 
-def _shingles(words: Column, length: int) -> Column:
-    """The distinct runs of `length` words; fewer words are a single shingle."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-    runs = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + k) for k in range(length))))
-    return F.array_distinct(runs)
+def _passages(stretches: DataFrame, weighted: DataFrame, least: float) -> DataFrame:
+    """The shingles `found` in each passage at `first_word` whose similarity may reach `least`."""
 
+    def most_in_common(runs: str) -> Column:
+        return F.least(F.size(F.array_intersect(runs, "item_runs")), "item_weight")
 
-def _weighted_shingles(texts: DataFrame, length: int) -> DataFrame:
-    """Each item's `shingles`. Those in many items, such as a question's template, weigh less than 1."""
-    shingles = texts.select("item", F.explode(_shingles(F.col("words"), length)).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
+    in_place = F.filter("item_runs", lambda run, at: run == F.get("runs", F.col("place") - F.col("origin") + at))
+    found = "array_distinct(slice(runs, first_word - origin + 1, place + size(item_runs) - first_word))"
     return (
-        skew_safe_join(shingles, weights, ["shingle"])
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
+        skew_safe_join(stretches, weighted, ["item"])
+        .withColumn("runs", _runs())
+        .where(most_in_common("runs") >= least * F.col("item_weight"))
+        .withColumn("place", F.expr("explode(sequence(first_hit + width - item_words, last_hit))"))
+        .withColumns({"first_word": F.greatest("place", F.lit(0)), "is_aligned": F.size(in_place) > 0})
+        .where("place BETWEEN 0 AND greatest(origin + size(words) - item_words, 0) OR is_aligned")
+        .withColumn("found", F.expr(found))
+        .where(most_in_common("found") >= least * _weight_in_either())
     )
 
 
-def _similarity() -> Column:
-    """Weight in common over weight in either. Shingles that only the passage has weigh 1."""
+def _weight(shingles: Column | str) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, entry: total + entry["weight"])
+
 
-    def weight(shingles: Column | str) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, entry: total + entry["weight"])
+def _weight_in_either() -> Column:
+    return F.col("item_weight") + F.size(F.array_except("found", "item_runs"))
 
+
+def _similarity() -> Column:
+    """Weight in common over weight in either. Shingles that only the passage has weigh 1."""
     common = F.filter("shingles", lambda entry: F.array_contains("found", entry["shingle"]))
-    return weight(common) / (weight("shingles") + F.size(F.array_except("found", "shingles.shingle")))
+    return _weight(common) / _weight_in_either()

@@ -1,7 +1,10 @@
 """Planted benchmark items are found wherever they lie, and nothing else is."""
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontamination
@@ -22,6 +25,76 @@ def leaks(spark, docs, items, matching=Matching()):
     return find_leaks(documents(spark, docs), benchmark(spark, items), matching).drop("content_hash")
 
 
+def plain_leaks(docs, items, matching=Matching()) -> list[tuple]:
+    """Compare every item with the passage at every place of every text. No two items may be equal."""
+
+    def runs(words: list[str], width: int) -> list[tuple]:
+        return list(zip(*(words[skip:] for skip in range(width))))
+
+    asked = {item_id: runs(text.split(), min(matching.shingle_words, len(text.split()))) for item_id, text in items}
+    counts = Counter(run for wanted in asked.values() for run in set(wanted))
+
+    def weight(shingles: set) -> float:
+        return math.fsum(1 / (1 + math.log(counts[shingle])) for shingle in shingles)
+
+    def ranks(given: list[tuple], wanted: list[tuple]):
+        shingles = set(wanted)
+        for place in range(1 - len(wanted), len(given)):
+            first = max(place, 0)
+            passage = given[first : place + len(wanted)]
+            is_aligned = any(ours == theirs for ours, theirs in zip(passage, wanted[first - place :]))
+            common = shingles.intersection(passage)
+            if common and (is_aligned or place == 0 or len(passage) == len(wanted)):
+                yield -weight(common) / (weight(shingles) + len(set(passage) - shingles)), not is_aligned, first
+
+    rows = []
+    for doc_id, text in docs:
+        for item_id, wanted in asked.items():
+            best = min(ranks(runs(text.split(), len(wanted[0])), wanted), default=None)
+            if best and -best[0] >= matching.min_similarity:
+                rows.append((doc_id, item_id, -best[0], best[2]))
+    return rows
+
+
+def test_one_word_edits_are_found_at_every_position_and_alignment(spark):
+    # The items and their corrupted copies are made up.
+    items = [(length, item(length, length)) for length in (24, 49, 59)]
+    copies = [
+        " ".join([*words[:at], *put, *words[at + taken :]])
+        for words in (text.split() for _, text in items)
+        for at in range(len(words))
+        for put, taken in ((["other"], 1), (["other"], 0), ([], 1))
+    ]
+    texts = (f"{prose(1, before)} {copy} {prose(2, before % 4)}" for copy in copies for before in range(15))
+    docs = list(enumerate(texts))
+    expected = plain_leaks(docs, items)
+    assert sum(item_id > 24 for _, item_id, *_ in expected) == (49 + 59) * 3 * 15
+    assert_same_rows(leaks(spark, docs, items), expected)
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=3, min_similarity=0.47)])
+def test_reordered_cut_and_repetitive_copies_match_as_in_a_plain_search(spark, matching):
+    # The items and their corrupted copies are made up.
+    draw = random.Random(0)
+    texts = [prose(length, length, vocabulary) for length in (2, 9, 30, 70) for vocabulary in (4, 3000)]
+    items = list(enumerate(dict.fromkeys([*texts, *(f"{item(0, 25)} {item(n, 6 * n)}" for n in range(1, 5))])))
+
+    def corrupted(words: list[str]) -> str:
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(words) + 1)
+            words[at : at + draw.randrange(3)] = ["other"] * draw.randrange(3)
+        cut = draw.randrange(len(words) // 3 + 1)
+        return " ".join(draw.choice([words, words[cut:], words[: len(words) - cut], words[cut:] + words[:cut]]))
+
+    def filler() -> str:
+        return prose(draw.getrandbits(32), draw.choice([0, 1, draw.randrange(200)]))
+
+    docs = [(n, f"{filler()} {corrupted(draw.choice(items)[1].split())} {filler()}") for n in range(400)]
+    expected = plain_leaks(docs, items, matching)
+    assert len(expected) > 100
+    assert_same_rows(leaks(spark, docs, items, matching), expected)
+
+
 def test_items_of_every_size_are_found_at_every_alignment_in_several_passes(spark):
     items = [(length, item(length, length)) for length in (*range(1, 80), 300)]
     places = [(length, before) for length, _ in items for before in range(21)]
