@@ -93,11 +93,11 @@ class KatzModel:
         self.summary = Summary(**json.loads(FileSystem(spark, path).read_text(f"{path}/summary.json")))
 
     @classmethod
-    def fit(cls, docs: DataFrame, path: str, order: int = 3, min_count: int = 2) -> "KatzModel":
+    def fit(cls, docs: DataFrame, path: str, order: int = 3, min_count: int = 1) -> "KatzModel":
         """Learn from all of `docs` and store the model in the new folder `path`.
 
-        N-grams of two or more tokens that are rarer than `min_count` enter the Good-Turing
-        estimates but leave their whole mass to the backoff, which is Katz's treatment of singletons.
+        Every n-gram is stored unless `min_count` is raised. Rarer ones of two or more tokens then
+        enter the Good-Turing estimates but leave their whole mass to the backoff.
         Repeated rows count each time. A model of no rows gives every token probability 1.
         """
         if order < 1 or min_count < 1:

@@ -1,6 +1,7 @@
 """The language model against a plain implementation with dictionaries."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetpulse.llm import katz, ngrams
+from fleetpulse.llm import katz, ngrams, queries
 from fleetpulse.llm.katz import KatzModel
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, lower_words, prose, with_odd_rows
@@ -62,18 +63,34 @@ class PlainKatz:
         )
 
 
+@pytest.fixture(scope="module", params=[1, 2])
+def min_count(request) -> int:
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def model(spark, tmp_path_factory) -> KatzModel:
-    return KatzModel.fit(documents(spark, TRAINING), str(tmp_path_factory.mktemp("katz") / "model"))
+def model(spark, tmp_path_factory, min_count) -> KatzModel:
+    path = str(tmp_path_factory.mktemp("katz") / "model")
+    return KatzModel.fit(documents(spark, TRAINING), path, min_count=min_count)
 
 
-def test_a_stored_model_scores_seen_unseen_and_odd_texts_like_the_plain_one(spark, model):
+def test_a_stored_model_scores_seen_unseen_and_odd_texts_like_the_plain_one(spark, model, min_count):
     rows = [*TRAINING, (900, prose(5000, 80, 60)), (901, "wholly NEW words"), (902, "same three ke")]
-    plain = PlainKatz([text for _, text in TRAINING], 3, 2)
+    plain = PlainKatz([text for _, text in TRAINING], 3, min_count)
     scores = KatzModel(spark, model.path).score(documents(spark, rows))
     assert_same_rows(scores, [plain.row(*row) for row in rows])
 
 
+def test_the_report_scores_with_the_ngrams_seen_only_once(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id, 30, 60)) for doc_id in range(100)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    training = [text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % queries.FOLDS != 1]
+    whole, pruned = PlainKatz(training, 3, 1), PlainKatz(training, 3, 2)
+    assert all(whole.row(*row) != pytest.approx(pruned.row(*row)) for row in rows)
+    scores = queries.language_model_scores(spark, str(tmp_path)).drop("held_out", "train_tokens")
+    assert_same_rows(scores, [whole.row(*row) for row in rows])
+
+
 def test_the_stored_weights_make_every_context_add_up_to_one(model):
     entries = {tuple(row[:n]): row for n in (1, 2, 3) for row in model.table(n).collect()}
     summary, words = model.summary, [gram[0] for gram in entries if len(gram) == 1]
