@@ -3,6 +3,8 @@
 States are multisets. Each table has a `stamp` column, the time of writing, that is not compared.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,15 @@ def as_changes(rows: DataFrame, change_type: str) -> DataFrame:
     return rows.select(F.lit(change_type).alias("change_type"), "*")
 
 
-def row_changes(before: DataFrame, after: DataFrame, stamp: str) -> DataFrame:
-    """The rows that only one state has, with the `change_type` delete or insert. Nulls equal nulls."""
+def row_changes(before: DataFrame, after: DataFrame, stamp: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that only one state has, with the `change_type` delete or insert. Nulls equal nulls.
+
+    Changes that agree in the columns `by` end in one task.
+    """
     sides = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
     return (
-        sides.groupBy(*before.drop(stamp).columns)
+        (sides.repartition(*by) if by else sides)
+        .groupBy(*before.drop(stamp).columns)
         .agg(
             F.sum("_sign").alias("_net"),
             F.expr(f"min(if(_sign < 0, {stamp}, NULL)) AS _before"),
@@ -41,13 +47,16 @@ def row_changes(before: DataFrame, after: DataFrame, stamp: str) -> DataFrame:
 
 def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The `row_changes` of silver. One delete and one insert of an event are the images of an update."""
-    changes = row_changes(before, after, "_processed_timestamp")
+    stamp, keys = "_processed_timestamp", [*EVENT_KEY, "_content"]
     # Rows without an event id pair with nothing, so their content keeps them out of one window.
-    event = Window.partitionBy(*EVENT_KEY, F.when(F.isnull("event_id"), F.xxhash64(*SILVER)))
+    content = F.when(F.isnull("event_id"), F.xxhash64(*(name for name in SILVER if name != stamp)))
+    changes = row_changes(*(rows.withColumn("_content", content) for rows in (before, after)), stamp, by=keys)
+    event = Window.partitionBy(*keys)
     is_delete = F.col("change_type") == DELETE
     is_update = (F.count("event_id").over(event) == 2) & (F.count_if(is_delete).over(event) == 1)
     image = F.when(is_delete, PREIMAGE).otherwise(POSTIMAGE)
-    return changes.withColumn("change_type", F.when(is_update, image).otherwise(F.col("change_type")))
+    change_type = F.when(is_update, image).otherwise(F.col("change_type"))
+    return changes.withColumn("change_type", change_type).drop("_content")
 
 
 def sparse_event_changes(before: DataFrame, after: DataFrame, shared: DataFrame) -> DataFrame:

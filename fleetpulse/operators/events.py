@@ -144,13 +144,19 @@ def silver_events_since(
     *,
     by_ingest_date: bool = False,
 ) -> DataFrame:
-    """The silver events dated `since` or later, without shuffling the history before that.
+    """The silver events dated `since` or later, without shuffling the history before that."""
+    contenders = contenders_since(clean_rows(bronze, now, rules), since, by_ingest_date=by_ingest_date)
+    winners = latest_deliveries(contenders, inputs_of([*columns, "event_timestamp"]))
+    return enrich(winners.where(F.col("event_timestamp") >= instant(since)), now, columns)
+
+
+def contenders_since(clean: DataFrame, since: datetime, *, by_ingest_date: bool = False) -> DataFrame:
+    """The clean deliveries that decide which events are dated `since` or later.
 
     A delivery ingested before the window matters only if its event then had a delivery dated
     inside the window, which takes a device clock that runs ahead. One narrow scan of the history
     finds those few events. The main pass begins at the first of them.
     """
-    clean = clean_rows(bronze, now, rules)
     in_window, recent = (F.col(time) >= instant(since) for time in ("event_timestamp", "_ingest_timestamp"))
     ahead = clean.where(in_window & ~recent).groupBy(*EVENT_KEY).agg(F.min("_ingest_timestamp").alias("sent"))
     ahead = materialize(ahead, "events-ahead")
@@ -158,8 +164,7 @@ def silver_events_since(
     contenders = ingested_since(clean, first_sent or since, by_ingest_date)
     if first_sent:
         contenders = _deliveries_of(contenders, ahead, or_else=in_window | recent)
-    winners = latest_deliveries(contenders, inputs_of([*columns, "event_timestamp"]))
-    return enrich(winners.where(in_window), now, columns)
+    return contenders
 
 
 def _deliveries_of(rows: DataFrame, events: DataFrame, or_else: Column) -> DataFrame:
@@ -190,4 +195,8 @@ def newer_than_stored(source: DataFrame, stored: DataFrame, *, wins_ties: bool =
     )
     is_beaten = "_rival._source_ingest_ts > _source_ingest_ts" if wins_ties else f"_rival > {precedence}"
     is_needless = F.expr(f"{is_beaten} OR _copies = 1 AND _rival = {precedence}")
-    return skew_safe_join(source, rivals, EVENT_KEY, "left_anti", is_needless)
+    # Both sides have one row per event id, so a plain join is even, and reuses the rivals' shuffle.
+    twins = {key: f"_rival_{key}" for key in EVENT_KEY}
+    on = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), is_needless]
+    newer = source.where("event_id IS NOT NULL").join(rivals.withColumnsRenamed(twins), on, "left_anti")
+    return newer.unionByName(source.where("event_id IS NULL"))

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
-from fleetpulse.operators.events import silver_events_since
+from fleetpulse.operators.events import arranged_events, contenders_since
 from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.lineage import DateRange
+from fleetpulse.operators.quality import clean_rows
 from fleetpulse.plans.gold import run_gold
 from fleetpulse.plans.history import log_changed, silver_write
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import short_value
-from fleetpulse.sources.scratch import materialized
+from fleetpulse.sources.scratch import spooled
 
 LAYERS = ("silver", "gold")
 
@@ -44,10 +45,11 @@ def run_backfill(
         log_changed(lake, former)
         if "silver" in layers:
             source = of_tenant(lake.bronze.read() if bronze is None else bronze, tenant)
-            events = silver_events_since(
-                source, now, dates.start, rules=settings.rules, by_ingest_date=bronze is None
-            )
-            with materialized(events.where(dates.holds("event_timestamp")), "events") as events:
+            clean = clean_rows(source, now, settings.rules)
+            with (
+                arranged_events(contenders_since(clean, dates.start, by_ingest_date=bronze is None), now) as events,
+                spooled(events.where(dates.holds("event_timestamp")), "events") as events,
+            ):
                 newest = events.groupBy(*lake.silver.partition_by).agg(F.max("_source_ingest_ts")).collect()
                 log_changed(lake, {(day, owner) for day, owner, _ in newest} - former)
                 write.may_store(max((ingest for *_, ingest in newest), default=None))

@@ -92,11 +92,11 @@ class Write:
             self.lake.silver_progress.append_values({"may_reach": newest_ingest})
 
     def replace_silver(self, rows: DataFrame, partitions: Collection[Partition]) -> Written:
-        """Announce and store `rows` in place of `partitions`, which include all that they fall in."""
+        """Announce and store spooled `rows` in place of `partitions`, which include all that they fall in."""
         silver = self.lake.silver
         self.announce(lambda: event_changes(silver.read(partitions), rows))
         # Completing a write from its log needs the unchanged rows to survive a stop.
-        return (silver.rewrite if self.version else silver.replace)(rows, partitions)
+        return (silver.rewrite if self.version else silver.replace)(rows, partitions, silver.unshuffled)
 
     def replace_quarantine(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """The same for the quarantine, after the write has been announced."""

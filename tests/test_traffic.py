@@ -1,7 +1,11 @@
 """The jobs on stored tables shuffle a new row once, and a stored one only to compare it."""
 
+from datetime import date
+
 from fleetpulse.config import Settings
 from fleetpulse.operators.events import arranged_events, enrich, latest_deliveries
+from fleetpulse.operators.lineage import DateRange
+from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.history import change_log, silver_write
 from fleetpulse.plans.recovery import restore
 from fleetpulse.plans.silver import load_rows, run_silver
@@ -60,3 +64,11 @@ def test_rows_that_are_scattered_over_tasks_still_end_in_one_file(spark, tmp_pat
     table = Table(spark, str(tmp_path), {"id": "bigint", "day": "string"}, ("day",))
     table.append(spark.range(0, 100, 1, 10).selectExpr("id", "string(id % 2) AS day"), table.unshuffled)
     assert len(data_files(table)) == 2
+
+
+def test_a_logged_backfill_shuffles_its_rows_once_to_store_and_once_to_compare_them(spark, lake):
+    rows, tenth = bronze(spark, *FIRST), date(2025, 6, 10)
+    with shuffling_under(spark, 500):
+        run_backfill(lake, DateRange(tenth, tenth), NOW, LOGGED, layers=["silver"], bronze=rows)
+    run_silver(lake, NOW, LOGGED, rows)
+    assert change_counts(change_log(lake)) == {"insert": 200}
