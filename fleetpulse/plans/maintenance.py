@@ -5,15 +5,17 @@ import math
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.operators.joins import added_up
+from fleetpulse.operators.layout import packed
 from fleetpulse.operators.storage import TARGET_FILE_BYTES, table_sizes
 from fleetpulse.schemas import FILE_LISTING
-from fleetpulse.session import concurrently, no_rows
+from fleetpulse.session import concurrently, default_option, no_rows
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
 from fleetpulse.sources.table import Table
@@ -22,6 +24,10 @@ log = logging.getLogger(__name__)
 
 # A failure on these stops the job. Gold can be rebuilt, so a failure there is only reported.
 ESSENTIAL_TABLES = ("bronze", "silver")
+# Small partitions share a task up to this size, which it can sort in memory.
+_BYTES_PER_TASK = 24 * 2**20
+# Each task has its own scan in the plan, so a large table is merged in several rewrites.
+_TASKS_PER_REWRITE = 256
 
 
 def compact(
@@ -55,8 +61,10 @@ def compact(
     if due:
         large = {partition: size for partition, size in due.items() if size > target_bytes}
         small = {partition: size for partition, size in due.items() if size <= target_bytes}
-        layout = partial(_clustered, table, small, large, target_bytes)
-        table.rewrite(table.read(due), due, layout, keep_copy=keep_copy)
+        _merge_files(table, small, keep_copy)
+        if large:
+            layout = partial(_in_ranges, table, math.ceil(sum(large.values()) / target_bytes))
+            table.rewrite(table.read(large), large, layout, keep_copy=keep_copy)
         clustered.append(files(due).hint("rebalance"))
     return set(due)
 
@@ -76,25 +84,27 @@ def compact_bookkeeping(lake: Lake) -> None:
     concurrently(lake.spark, merge, (lake.ledger.entries, *tables))
 
 
-def _clustered(
-    table: Table,
-    small: Mapping[Partition, int],
-    large: Mapping[Partition, int],
-    target_bytes: int,
-    rows: DataFrame,
-) -> DataFrame:
-    """A small partition goes to one task. A large one is cut into ranges of its cluster columns."""
-    parts = []
-    if small:
-        cores = table.spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(sum(small.values()) / target_bytes))
-        parts.append(rows.where(~table.within(large)).repartition(tasks, *table.partition_by))
-    if large:
-        tasks = math.ceil(sum(large.values()) / target_bytes)
-        # The hash lets even one device at one instant spread over several files.
-        order = [*table.partition_by, *table.cluster_by, F.xxhash64(*rows.columns)]
-        parts.append(rows.where(table.within(large)).repartitionByRange(tasks, *order))
-    return reduce(DataFrame.unionByName, parts)
+def _merge_files(table: Table, sizes: Mapping[Partition, int], keep_copy: bool) -> None:
+    """Make one file of each partition. One task reads all its files, so that no row is shuffled."""
+    capacity = min(_BYTES_PER_TASK, sum(sizes.values()) / table.spark.sparkContext.defaultParallelism)
+    groups = packed({partition: sizes[partition] for partition in sorted(sizes, key=repr)}, capacity)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        files, partitions, _ = table.scatter(rows)
+        return rows if files == partitions else rows.repartition(*table.partition_by)
+
+    for first in range(0, len(groups), _TASKS_PER_REWRITE):
+        due = groups[first : first + _TASKS_PER_REWRITE]
+        rows = reduce(DataFrame.union, (table.read(group).coalesce(1) for group in due))
+        # Spark would otherwise run a union of single tasks as a single task.
+        with default_option(table.spark, "spark.sql.unionOutputPartitioning", "false"):
+            table.rewrite(rows, list(chain(*due)), whole, keep_copy=keep_copy)
+
+
+def _in_ranges(table: Table, tasks: int, rows: DataFrame) -> DataFrame:
+    """Cut large partitions into ranges of their cluster columns."""
+    # The hash lets even one device at one instant spread over several files.
+    return rows.repartitionByRange(tasks, *table.partition_by, *table.cluster_by, F.xxhash64(*rows.columns))
 
 
 def storage_listing(lake: Lake) -> DataFrame:

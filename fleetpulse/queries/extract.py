@@ -1,6 +1,7 @@
 """A folder with one `<table>.parquet` for each source table of a deployment."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from fleetpulse import schemas
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators import kpis
 from fleetpulse.operators.events import (
+    arranged_events,
     ingested_since,
     silver_events,
     silver_events_since,
@@ -17,6 +19,7 @@ from fleetpulse.operators.events import (
 )
 from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.operators.quality import clean_rows
 from fleetpulse.sources.files import FileSystem
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -79,6 +82,12 @@ class Extract:
             return silver_events_since(bronze, AS_OF, since, columns, by_ingest_date=self.by_ingest_date)
         return silver_events(bronze, AS_OF, columns)
 
+    def silver_to_store(
+        self, after: datetime | None = None, until: datetime | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """The silver events of the rows `ingested` in a span, arranged for writing."""
+        return arranged_events(clean_rows(self.ingested(after, until), AS_OF), AS_OF)
+
     def reboots(self) -> DataFrame:
         """The feed of reboots."""
         events = silver_events_where(self.bronze(), AS_OF, "reboot_flag", kpis.REBOOT_COLUMNS)

@@ -7,6 +7,7 @@ from fleetpulse.operators.events import arranged_events, enrich, latest_deliveri
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.history import change_log, silver_write
+from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.recovery import restore
 from fleetpulse.plans.silver import load_rows, run_silver
 from fleetpulse.sources.table import Table
@@ -72,3 +73,13 @@ def test_a_logged_backfill_shuffles_its_rows_once_to_store_and_once_to_compare_t
         run_backfill(lake, DateRange(tenth, tenth), NOW, LOGGED, layers=["silver"], bronze=rows)
     run_silver(lake, NOW, LOGGED, rows)
     assert change_counts(change_log(lake)) == {"insert": 200}
+
+
+def test_small_partitions_are_compacted_side_by_side_without_a_shuffle(spark, lake):
+    for half in range(2):
+        lake.bronze.append(bronze(spark, *FIRST[half::2], *SECOND[half::2]))
+    with shuffling_under(spark, 50):
+        compact(lake.bronze, keep_copy=True)
+    assert len(data_files(lake.bronze)) == 2
+    assert len(data_files(lake.bronze.staged)) == min(2, spark.sparkContext.defaultParallelism)
+    assert_same_rows(lake.bronze.read(), bronze(spark, *FIRST, *SECOND))
