@@ -53,7 +53,7 @@ def _remove(lake: Lake, table: Table, mark: Marker) -> DataFrame:
         if table is lake.silver:
             log_changed(lake, survivors)
         thinned = {partition for partition, rows in survivors.items() if rows}
-        table.rewrite(mark(table.read(thinned)).where(~F.col(MUST_GO)), survivors)
+        table.rewrite(mark(table.read(thinned)).where(~F.col(MUST_GO)), survivors, table.unshuffled)
     return census.select("tenant_id", "rows_before", "rows_removed")
 
 

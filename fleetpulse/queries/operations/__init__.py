@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators import governance, ledger, monitoring, storage
+from fleetpulse.operators.kpis import device_health_daily
+from fleetpulse.operators.layout import as_is
 from fleetpulse.operators.quality import quarantined_rows
 from fleetpulse.plans.removal import run_erasure, run_retention
 from fleetpulse.queries.extract import AS_OF, Extract
@@ -74,12 +76,13 @@ def erasure_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Store five tables, carry out the erasure requests on them, and return the audit."""
     extract = Extract(spark, folder)
     lake, bronze = extract.new_lake(), extract.bronze()
+    with extract.silver_to_store() as events:
+        lake.silver.append(events, as_is)
     lake.load(
         bronze=bronze,
         quarantine=quarantined_rows(bronze, AS_OF),
-        silver=extract.silver(),
         device_dim=extract.table("device_dim"),
-        device_health_daily=extract.device_days().withColumn("_processed_timestamp", instant(AS_OF)),
+        device_health_daily=device_health_daily(lake.silver.read()).withColumn("_processed_timestamp", instant(AS_OF)),
     )
     return run_erasure(lake, extract.table("erasure_requests"))
 

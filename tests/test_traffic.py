@@ -9,11 +9,13 @@ from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.history import change_log, silver_write
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.recovery import restore
+from fleetpulse.plans.removal import run_erasure
 from fleetpulse.plans.silver import load_rows, run_silver
+from fleetpulse.schemas import ERASURE_REQUESTS
 from fleetpulse.sources.table import Table
 from tests.compare import assert_same_rows
 from tests.cost import bulky, shuffling_under
-from tests.rows import NOW, bronze, data_files, delivery, june, values
+from tests.rows import NOW, bronze, data_files, delivery, frame, june, values
 
 LOGGED = Settings(change_feed=True)
 FIRST = bulky(range(200), ingested=21, day=10)
@@ -83,3 +85,10 @@ def test_small_partitions_are_compacted_side_by_side_without_a_shuffle(spark, la
     assert len(data_files(lake.bronze)) == 2
     assert len(data_files(lake.bronze.staged)) == min(2, spark.sparkContext.defaultParallelism)
     assert_same_rows(lake.bronze.read(), bronze(spark, *FIRST, *SECOND))
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, lake):
+    lake.bronze.append(bronze(spark, *FIRST))
+    with shuffling_under(spark, 50):
+        run_erasure(lake, frame(spark, ERASURE_REQUESTS, [{"tenant_id": "north", "device_id": "gw-1"}]))
+    assert_same_rows(lake.bronze.read(), bronze(spark, *FIRST).where("device_id != 'gw-1'"))
