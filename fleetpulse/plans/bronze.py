@@ -1,6 +1,7 @@
 """The bronze job: append every line of every landed file exactly once, unvalidated."""
 
 import math
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.operators.landing import damaged_lines, discover_fields, ingest_stamp, parse_lines
-from fleetpulse.session import cached, concurrently
+from fleetpulse.session import cached, concurrently, literal_rows
 from fleetpulse.sources.evolving import EvolvingTable
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -19,17 +20,19 @@ from fleetpulse.sources.table import Table
 # A backlog is taken in loads of about this many files, so that a failure costs only one of them.
 FILES_PER_LOAD = 50_000
 
+# The files of one load, each with the time at which an earlier load of it began, if one did.
+Files = Mapping[str, datetime | None]
+
 
 def run_bronze(lake: Lake, landing: Landing, now: datetime, settings: Settings = DEFAULTS) -> int:
     """Ingest the landed files that bronze does not hold yet, and return the rows added."""
     with lake.ledger.attempt("bronze") as attempt, outstanding(lake, landing.files()) as backlog:
         loads = math.ceil(backlog.count() / FILES_PER_LOAD)
         for load in range(loads):
-            files = backlog.where(f"pmod(xxhash64(file_path), {loads}) = {load}")
             # Spark needs the names of a load in one place to plan its scan.
-            if names := [row.file_path for row in files.collect()]:
+            if files := dict(backlog.where(f"pmod(xxhash64(file_path), {loads}) = {load}").collect()):
                 attempt.row_count += load_files(
-                    lake, landing.read(names), files, now, lane="batch", evolve=settings.evolve_schema
+                    lake, landing.read(files), files, now, lane="batch", evolve=settings.evolve_schema
                 )
     return attempt.row_count
 
@@ -45,29 +48,51 @@ def outstanding(lake: Lake, files: DataFrame) -> AbstractContextManager[DataFram
     return materialized(states.where("is_complete IS NOT TRUE").drop("is_complete"), "outstanding-files")
 
 
-def load_files(
-    lake: Lake, lines: DataFrame, files: DataFrame, now: datetime, *, lane: str, evolve: bool
-) -> int:
+def outstanding_lines(lake: Lake, lines: DataFrame) -> tuple[DataFrame, Files]:
+    """Of the lines of one micro-batch, those of `outstanding` files, and these files.
+
+    The log grows with every micro-batch, so it is only scanned for their names, and never joined.
+    """
+    hashes = dict(lines.select("file_path").distinct().selectExpr("*", "xxhash64(file_path)").collect())
+    files = dict.fromkeys(hashes)
+    if files:
+        is_sought = f"xxhash64(_source_file) IN ({', '.join(map(str, hashes.values()))})"
+        for entry in lake.ingested_files.read().where(is_sought).collect():
+            name, begun_at = entry["_source_file"], entry["_ingest_timestamp"]
+            if entry.is_complete:
+                files.pop(name, None)
+            elif name in files:
+                files[name] = min(filter(None, (files[name], begun_at)), default=None)
+    if len(files) < len(hashes):
+        lines = lines.join(F.broadcast(_names(lake, files)), "file_path", "semi")
+    return lines, files
+
+
+def _names(lake: Lake, files: Files) -> DataFrame:
+    return literal_rows(lake.spark, {"file_path": "string"}, ({"file_path": name} for name in files))
+
+
+def load_files(lake: Lake, lines: DataFrame, files: Files, now: datetime, *, lane: str, evolve: bool) -> int:
     """Append `lines`, the content of some `outstanding` files, as far as bronze lacks them.
 
     A file is entered in `ingested_files` before its rows are written and again once they are all
     there. If an earlier load stopped in between, its files are compared with bronze row by row.
     """
-    number, begun_at = files.agg(F.count("*"), F.min("begun_at")).first()
-    if not number:
+    if not files:
         return 0
 
     # The entries name the earliest time that any row of these files can carry.
-    earliest = ingest_stamp(min(begun_at or now, now))
-    names = files.select(F.col("file_path").alias("_source_file"))
+    begun = [time for time in files.values() if time]
+    earliest = min([*begun, now])
+    entry = {"_ingest_timestamp": earliest, "_ingest_date": earliest.date().isoformat(), "lane": lane}
     leftovers = None
-    if begun_at:
-        leftovers = (F.col("_ingest_date") >= earliest["_ingest_date"]) & F.col("_source_file").isin(names)
+    if begun:
+        leftovers = (F.col("_ingest_date") >= entry["_ingest_date"]) & F.col("_source_file").isin(_names(lake, files))
 
     def enter(is_complete: bool) -> None:
-        entries = names.withColumns({**earliest, "lane": F.lit(lane), "is_complete": F.lit(is_complete)})
+        entries = (entry | {"_source_file": name, "is_complete": is_complete} for name in files)
         # As a single file, a load's entries reach the streams that follow them all at once.
-        lake.ingested_files.append(entries.coalesce(1))
+        lake.ingested_files.append_values(*entries)
 
     enter(is_complete=False)
     added = append_lines(lake.bronze, lake.ingest_errors, lines, now, evolve=evolve, leftovers=leftovers)

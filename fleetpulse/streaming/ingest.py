@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import utc_now
-from fleetpulse.operators.joins import skew_safe_join
-from fleetpulse.plans.bronze import load_files, outstanding
+from fleetpulse.plans.bronze import load_files, outstanding_lines
 from fleetpulse.session import listing_in_few_tasks
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -45,9 +44,8 @@ def run_stream_ingest(
         ]
 
     def store(lake: Lake, batch: MicroBatch) -> int:
-        with outstanding(lake, batch.rows.select("file_path").distinct()) as files:
-            lines = skew_safe_join(batch.rows, files, ["file_path"], "semi")
-            return load_files(lake, lines, files, now, lane=_lane(tenant), evolve=True)
+        lines, files = outstanding_lines(lake, batch.rows)
+        return load_files(lake, lines, files, now, lane=_lane(tenant), evolve=True)
 
     with lake.ledger.attempt("bronze", tenant_id=tenant) as attempt, listing_in_few_tasks(lake.spark):
         if folders is None or folders:

@@ -1,5 +1,6 @@
 """Telling how much work Spark did for a block."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from random import Random
@@ -32,3 +33,24 @@ def shuffling_under(spark: SparkSession, rows: int) -> Iterator[None]:
     yield
     shuffled = (_bytes_shuffled(spark) - earlier) / ROW_BYTES
     assert 0 < shuffled < rows, f"shuffled as much as {shuffled:.0f} rows"
+
+
+def _job_number(spark: SparkSession) -> int:
+    """Run one job, and return its number."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    spark.range(1, numPartitions=1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return max(context.statusTracker().getJobIdsForGroup(group))
+
+
+@contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the most tasks in a stage for each job that the block ran."""
+    tracker, widths = spark.sparkContext.statusTracker(), []
+    first = _job_number(spark) + 1
+    yield widths
+    for job in range(first, _job_number(spark)):
+        stages = filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        widths.append(max((stage.numTasks for stage in stages), default=0))
