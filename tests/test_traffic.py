@@ -13,6 +13,8 @@ from fleetpulse.plans.removal import run_erasure
 from fleetpulse.plans.silver import load_rows, run_silver
 from fleetpulse.schemas import ERASURE_REQUESTS
 from fleetpulse.sources.table import Table
+from fleetpulse.streaming.runner import MicroBatch
+from fleetpulse.streaming.silver import upsert_flow
 from tests.compare import assert_same_rows
 from tests.cost import bulky, shuffling_under
 from tests.rows import NOW, bronze, data_files, delivery, frame, june, values
@@ -92,3 +94,10 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, lake):
     with shuffling_under(spark, 50):
         run_erasure(lake, frame(spark, ERASURE_REQUESTS, [{"tenant_id": "north", "device_id": "gw-1"}]))
     assert_same_rows(lake.bronze.read(), bronze(spark, *FIRST).where("device_id != 'gw-1'"))
+
+
+def test_a_streamed_upsert_shuffles_each_micro_batch_once(spark, lake):
+    for number, rows in enumerate((FIRST, SECOND)):
+        with shuffling_under(spark, 300):
+            upsert_flow().process(lake, MicroBatch(bronze(spark, *rows), number, NOW, may_be_replay=False))
+    assert lake.silver.read().count() == 399
