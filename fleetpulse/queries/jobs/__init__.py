@@ -10,8 +10,8 @@ from fleetpulse.config import Settings
 from fleetpulse.functions.clock import instant
 from fleetpulse.functions.rules import amended_rules
 from fleetpulse.operators.changes import removed_and_added
-from fleetpulse.operators.events import silver_events
 from fleetpulse.operators.joins import added_up
+from fleetpulse.operators.layout import as_is
 from fleetpulse.operators.lineage import DateRange, backfill_forecast
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.bronze import run_bronze
@@ -82,14 +82,14 @@ def silver_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
 def _lake_as_of(extract: Extract, moment: datetime) -> Lake:
     """A lake whose silver table was loaded at `moment`, with all that had been ingested by then."""
     lake = extract.new_lake()
-    events = silver_events(extract.ingested(until=moment), AS_OF)
-    lake.silver.append(events.withColumn("_processed_timestamp", instant(moment)))
+    with extract.silver_to_store(until=moment) as events:
+        lake.silver.append(events.withColumn("_processed_timestamp", instant(moment)), as_is)
     return lake
 
 
 def _upsert_since(lake: Lake, extract: Extract, moment: datetime, *, feed: bool = False) -> None:
-    with silver_write(lake, "upsert", AS_OF, logged=feed) as write:
-        upsert(write, silver_events(extract.ingested(after=moment), AS_OF))
+    with silver_write(lake, "upsert", AS_OF, logged=feed) as write, extract.silver_to_store(after=moment) as events:
+        upsert(write, events, layout=as_is)
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:

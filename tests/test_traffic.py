@@ -11,6 +11,7 @@ from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.recovery import restore
 from fleetpulse.plans.removal import run_erasure
 from fleetpulse.plans.silver import load_rows, run_silver
+from fleetpulse.queries.jobs import silver_change_feed
 from fleetpulse.schemas import ERASURE_REQUESTS
 from fleetpulse.sources.table import Table
 from fleetpulse.streaming.runner import MicroBatch
@@ -101,3 +102,10 @@ def test_a_streamed_upsert_shuffles_each_micro_batch_once(spark, lake):
         with shuffling_under(spark, 300):
             upsert_flow().process(lake, MicroBatch(bronze(spark, *rows), number, NOW, may_be_replay=False))
     assert lake.silver.read().count() == 399
+
+
+def test_publishing_inserts_takes_no_further_shuffle(spark, tmp_path):
+    bronze(spark, *FIRST, *SECOND).write.parquet(f"{tmp_path}/raw_telemetry.parquet")
+    with shuffling_under(spark, 500):
+        changes = silver_change_feed(spark, str(tmp_path))
+    assert change_counts(changes) == {"insert": 199, "update_preimage": 1, "update_postimage": 1}
