@@ -109,3 +109,10 @@ def test_publishing_inserts_takes_no_further_shuffle(spark, tmp_path):
     with shuffling_under(spark, 500):
         changes = silver_change_feed(spark, str(tmp_path))
     assert change_counts(changes) == {"insert": 199, "update_preimage": 1, "update_postimage": 1}
+
+
+def test_a_correction_does_not_shuffle_the_other_rows_of_its_partition(spark, lake):
+    run_silver(lake, NOW, bronze=bronze(spark, *FIRST))
+    with shuffling_under(spark, 50):
+        run = run_silver(lake, NOW, bronze=bronze(spark, SECOND[0]))
+    assert (run.rows_inserted, run.rows_updated, lake.silver.read().count()) == (0, 1, 200)
