@@ -67,6 +67,11 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
     return default_option(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task reads hundreds of small files. Spark takes each for 4 MB, and stops at 32."""
+    return default_option(spark, "spark.sql.files.openCostInBytes", "256k")
+
+
 def reading_small_splits(spark: SparkSession) -> AbstractContextManager:
     """A block in which a task reads no more Parquet than it can sort in memory."""
     return default_option(spark, "spark.sql.files.maxPartitionBytes", "32m")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import utc_now
 from fleetpulse.plans.bronze import load_files, outstanding_lines
-from fleetpulse.session import listing_in_few_tasks
+from fleetpulse.session import listing_in_few_tasks, packing_small_files
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.runner import MicroBatch, drain
@@ -47,7 +47,11 @@ def run_stream_ingest(
         lines, files = outstanding_lines(lake, batch.rows)
         return load_files(lake, lines, files, now, lane=_lane(tenant), evolve=True)
 
-    with lake.ledger.attempt("bronze", tenant_id=tenant) as attempt, listing_in_few_tasks(lake.spark):
+    with (
+        lake.ledger.attempt("bronze", tenant_id=tenant) as attempt,
+        listing_in_few_tasks(lake.spark),
+        packing_small_files(lake.spark),
+    ):
         if folders is None or folders:
             lines = landing.stream(settings.max_files_per_micro_batch, folders)
             attempt.row_count = drain(lake, lines, current_checkpoint(lake, tenant), store, now)

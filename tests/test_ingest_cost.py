@@ -1,10 +1,18 @@
 """What a load costs besides its lines, which is what counts in a backlog of many small files."""
 
+import pytest
+
 from fleetpulse.streaming.ingest import reset_checkpoint, run_stream_ingest
 from tests.cost import jobs_of
 from tests.rows import NOW, june, line, values
 
 
+@pytest.fixture
+def few_tasks(spark) -> int:
+    """One task for each core or shuffle partition, and one for a remainder."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+
+
 def test_a_catch_up_passes_over_stored_files_in_three_jobs(spark, lake, landing):
     landing.put("taken", line("a"))
     run_stream_ingest(lake, landing, june(29))
@@ -13,3 +21,11 @@ def test_a_catch_up_passes_over_stored_files_in_three_jobs(spark, lake, landing)
         assert run_stream_ingest(lake, landing, NOW) == 0
     assert len(jobs) <= 3
     assert values(lake.bronze.read(), "event_id", "_ingest_date") == [("a", "2025-06-29")]
+
+
+def test_a_micro_batch_of_small_files_is_read_in_few_tasks(spark, lake, landing, few_tasks):
+    for n in range(40 * few_tasks):
+        landing.put(f"file-{n}", line(f"e{n}"))
+    with jobs_of(spark) as tasks:
+        assert run_stream_ingest(lake, landing, NOW) == 40 * few_tasks
+    assert max(tasks) <= few_tasks
