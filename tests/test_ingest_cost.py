@@ -29,3 +29,11 @@ def test_a_micro_batch_of_small_files_is_read_in_few_tasks(spark, lake, landing,
     with jobs_of(spark) as tasks:
         assert run_stream_ingest(lake, landing, NOW) == 40 * few_tasks
     assert max(tasks) <= few_tasks
+
+
+def test_many_landing_folders_are_listed_in_few_tasks(spark, landing, few_tasks):
+    for n in range(40 + few_tasks):
+        landing.put("file", line(), tenant=f"t{n}")
+    with jobs_of(spark) as tasks:
+        assert landing.files().count() == 40 + few_tasks
+    assert max(tasks) <= few_tasks
