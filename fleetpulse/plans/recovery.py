@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators.changes import sparse_event_changes, undone_events
-from fleetpulse.operators.events import event_hashes, silver_events
-from fleetpulse.operators.quality import quarantined_rows
+from fleetpulse.operators.events import arranged_events, event_hashes
+from fleetpulse.operators.layout import as_is
+from fleetpulse.operators.quality import clean_rows, quarantined_rows
 from fleetpulse.plans.gold import run_gold
 from fleetpulse.plans.history import HistoryGap, Write, journals, log_changed, silver_write
 from fleetpulse.sources.lake import Lake
@@ -84,15 +85,28 @@ def rebuild(lake: Lake, now: datetime, settings: Settings, bronze: DataFrame | N
     with (
         lake.ledger.attempt("rebuild") as attempt,
         silver_write(lake, "rebuild", now, logged=settings.change_feed) as write,
-        materialized(silver_events(bronze, now, rules=rules), "events") as events,
+        arranged_events(clean_rows(bronze, now, rules), now) as events,
     ):
         newest = bronze.agg(F.max("_ingest_timestamp")).first()[0]
         write.may_store(newest)
-        former = lake.silver.partitions()
-        log_changed(lake, former | lake.silver.partitions_of(events))
-        attempt.row_count = write.replace_silver(events, former).rows
+        attempt.row_count = _replace_events(write, events)
         if settings.quarantine_enabled:
             write.replace_quarantine(quarantined_rows(bronze, now, rules), lake.quarantine.partitions())
         lake.silver_progress.append_values({"read_through": newest, "version": write.version})
     run_gold(lake, now, settings)
     return attempt.row_count
+
+
+def _replace_events(write: Write, events: DataFrame) -> int:
+    """Make arranged events all of silver. Only a logged write reads them twice, and needs a copy."""
+    lake, silver = write.lake, write.lake.silver
+    former = silver.partitions()
+    if write.version:
+        with spooled(events, "events") as events:
+            log_changed(lake, former | silver.partitions_of(events))
+            return write.replace_silver(events, former).rows
+    log_changed(lake, former)
+    write.enter(is_applied=False)
+    written = silver.replace(events, former, as_is)
+    log_changed(lake, written.partitions - former)
+    return written.rows

@@ -8,7 +8,7 @@ from fleetpulse.operators.lineage import DateRange
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.history import change_log, silver_write
 from fleetpulse.plans.maintenance import compact
-from fleetpulse.plans.recovery import restore
+from fleetpulse.plans.recovery import rebuild, restore
 from fleetpulse.plans.removal import run_erasure
 from fleetpulse.plans.silver import load_rows, run_silver
 from fleetpulse.queries.jobs import silver_change_feed
@@ -116,3 +116,8 @@ def test_a_correction_does_not_shuffle_the_other_rows_of_its_partition(spark, la
     with shuffling_under(spark, 50):
         run = run_silver(lake, NOW, bronze=bronze(spark, SECOND[0]))
     assert (run.rows_inserted, run.rows_updated, lake.silver.read().count()) == (0, 1, 200)
+
+
+def test_a_rebuild_shuffles_bronze_once(spark, lake):
+    with shuffling_under(spark, 500):
+        assert rebuild(lake, NOW, Settings(), bronze(spark, *FIRST, *SECOND)) == 399
