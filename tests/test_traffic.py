@@ -121,3 +121,9 @@ def test_a_correction_does_not_shuffle_the_other_rows_of_its_partition(spark, la
 def test_a_rebuild_shuffles_bronze_once(spark, lake):
     with shuffling_under(spark, 500):
         assert rebuild(lake, NOW, Settings(), bronze(spark, *FIRST, *SECOND)) == 399
+
+
+def test_a_first_load_is_deduplicated_and_laid_out_by_one_shuffle(spark, lake):
+    with shuffling_under(spark, 500):
+        assert run_silver(lake, NOW, bronze=bronze(spark, *FIRST, *SECOND)).rows_inserted == 399
+    assert len(data_files(lake.silver)) == 2
