@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.streaming.ingest import reset_checkpoint, run_stream_ingest
+from fleetpulse.streaming.ingest import intake, reset_checkpoint, run_stream_ingest
 from tests.cost import jobs_of
 from tests.rows import NOW, june, line, values
 
@@ -37,3 +37,13 @@ def test_many_landing_folders_are_listed_in_few_tasks(spark, landing, few_tasks)
     with jobs_of(spark) as tasks:
         assert landing.files().count() == 40 + few_tasks
     assert max(tasks) <= few_tasks
+
+
+def test_a_new_lane_skips_and_enters_files_without_jobs_of_their_own(spark, lake, landing):
+    landing.put("before", line("a"))
+    run_stream_ingest(lake, landing, june(29))
+    landing.put("after", line("b"), line("c"))
+    with jobs_of(spark) as jobs:
+        run_stream_ingest(lake, landing, NOW, tenant="north")
+    assert len(jobs) <= 14
+    assert values(intake(lake, "lane"), "lane", "row_count") == [("dedicated", 2), ("shared", 1)]
