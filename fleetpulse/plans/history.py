@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import instant, utc_now
-from fleetpulse.operators.changes import ERASE, completed, event_changes, row_changes, undone
+from fleetpulse.operators.changes import ERASE, completed, event_changes, row_changes, undone, undone_events
 from fleetpulse.operators.layout import as_is
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
@@ -159,7 +159,7 @@ def change_log(lake: Lake, after: int = 0) -> DataFrame:
 def silver_as_of(lake: Lake, moment: datetime) -> DataFrame:
     """Silver as it stood at a past moment, to reproduce a report or to look into a bad load.
 
-    Only the partitions changed since then are shuffled. What an erasure took away does not come
+    Rows are shuffled only as `undone_events` needs. What an erasure took away does not come
     back. Raises `HistoryGap` if a later write was not logged or is unfinished.
     """
     later = lake.silver_versions.read().where(F.col("written_at") > instant(moment))
@@ -169,5 +169,6 @@ def silver_as_of(lake: Lake, moment: datetime) -> DataFrame:
         raise HistoryGap(f"silver has been written since {moment} without a complete change log")
     if first is None:
         return lake.silver.read()
-    former, touched = journals(lake)[0].before(first, latest)
-    return lake.silver.read().where(~lake.silver.within(touched)).union(former)
+    changes, touched = journals(lake)[0].to_undo(first, latest)
+    kept, _, former = undone_events(lake.silver.read(touched), changes)
+    return lake.silver.read().where(~lake.silver.within(touched)).union(kept).union(former)

@@ -6,7 +6,7 @@ from fleetpulse.config import Settings
 from fleetpulse.operators.events import arranged_events, enrich, latest_deliveries
 from fleetpulse.operators.lineage import DateRange
 from fleetpulse.plans.backfill import run_backfill
-from fleetpulse.plans.history import change_log, silver_write
+from fleetpulse.plans.history import change_log, silver_as_of, silver_write
 from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.recovery import rebuild, restore
 from fleetpulse.plans.removal import run_erasure
@@ -127,3 +127,11 @@ def test_a_first_load_is_deduplicated_and_laid_out_by_one_shuffle(spark, lake):
     with shuffling_under(spark, 500):
         assert run_silver(lake, NOW, bronze=bronze(spark, *FIRST, *SECOND)).rows_inserted == 399
     assert len(data_files(lake.silver)) == 2
+
+
+def test_reading_an_earlier_state_shuffles_only_the_replaced_rows(spark, lake):
+    run_silver(lake, june(22), LOGGED, bronze(spark, *FIRST))
+    former = lake.silver.read().collect()
+    run_silver(lake, june(25), LOGGED, bronze(spark, *SECOND))
+    with shuffling_under(spark, 50):
+        assert_same_rows(silver_as_of(lake, june(22)), former)
