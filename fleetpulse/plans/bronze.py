@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.operators.landing import damaged_lines, discover_fields, ingest_stamp, parse_lines
-from fleetpulse.session import cached, concurrently, literal_rows
+from fleetpulse.session import cached, concurrently, literal_rows, packing_small_files
 from fleetpulse.sources.evolving import EvolvingTable
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -26,7 +26,11 @@ Files = Mapping[str, datetime | None]
 
 def run_bronze(lake: Lake, landing: Landing, now: datetime, settings: Settings = DEFAULTS) -> int:
     """Ingest the landed files that bronze does not hold yet, and return the rows added."""
-    with lake.ledger.attempt("bronze") as attempt, outstanding(lake, landing.files()) as backlog:
+    with (
+        lake.ledger.attempt("bronze") as attempt,
+        packing_small_files(lake.spark),
+        outstanding(lake, landing.files()) as backlog,
+    ):
         loads = math.ceil(backlog.count() / FILES_PER_LOAD)
         for load in range(loads):
             # Spark needs the names of a load in one place to plan its scan.

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetpulse.plans.bronze import run_bronze
 from fleetpulse.streaming.ingest import intake, reset_checkpoint, run_stream_ingest
 from tests.cost import jobs_of
 from tests.rows import NOW, june, line, values
@@ -47,3 +48,11 @@ def test_a_new_lane_skips_and_enters_files_without_jobs_of_their_own(spark, lake
         run_stream_ingest(lake, landing, NOW, tenant="north")
     assert len(jobs) <= 14
     assert values(intake(lake, "lane"), "lane", "row_count") == [("dedicated", 2), ("shared", 1)]
+
+
+def test_a_batch_load_of_small_files_is_read_in_few_tasks(spark, lake, landing, few_tasks):
+    for n in range(40 * few_tasks):
+        landing.put(f"file-{n}", line(f"e{n}"))
+    with jobs_of(spark) as tasks:
+        assert run_bronze(lake, landing, NOW) == 40 * few_tasks
+    assert max(tasks) <= few_tasks
