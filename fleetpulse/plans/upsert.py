@@ -17,6 +17,8 @@ from fleetpulse.sources.scratch import materialized, spooled
 from fleetpulse.sources.table import Layout, Table
 
 _STAMP = "_processed_timestamp"
+# Up to so many rows for a corrected partition join its rewrite. More are worth files of their own.
+_MAX_STAGED_INSERTS = 10_000
 # Spark sizes one column of a wide file far too small, and would broadcast millions of hashes.
 _MAX_BROADCAST_HASHES = 500_000
 
@@ -77,9 +79,10 @@ def upsert(
             suspects = _suspects(scratch, source, sum(targets.values()), stored)
             overlap = _overlap(scratch, source, stored, suspects)
         corrected = silver.read(overlap.corrected)
-        replaced, kept = (corrected.join(overlap.events, [*EVENT_KEY], how) for how in ("semi", "anti"))
+        matched = overlap.events
+        replaced, kept = (corrected.join(matched, [*EVENT_KEY], how) for how in ("semi", "anti"))
         write.announce(lambda: sparse_event_changes(replaced, source, suspects))
-        _store(silver, source, set(targets), kept, overlap.corrected)
+        _store(silver, source, targets, kept, matched, overlap.corrected)
     return Upserted(sum(targets.values()) - overlap.matched, overlap.matched, concerned)
 
 
@@ -140,18 +143,34 @@ def _without_stored_anonymous(source: DataFrame, stored: DataFrame, now: datetim
 
 
 def _store(
-    silver: Table, source: DataFrame, targets: set[Partition], kept: DataFrame, corrected: set[Partition]
+    silver: Table,
+    source: DataFrame,
+    targets: dict[Partition, int],
+    kept: DataFrame,
+    matched: DataFrame,
+    corrected: set[Partition],
 ) -> None:
-    """An event that changes its date leaves one partition and enters the other in one rewrite."""
+    """An event that changes its date leaves one partition and enters the other in one rewrite.
+
+    A rewrite stores its rows twice, so a large number of new events is appended after it instead.
+    """
     is_rewritten = silver.within(corrected)
+    crowded = {partition for partition in corrected if targets.get(partition, 0) > _MAX_STAGED_INSERTS}
+    staged, inserts = source.where(is_rewritten), None
+    if crowded:
+        is_crowded = silver.within(crowded)
+        updates, inserts = (source.where(is_crowded).join(matched, [*EVENT_KEY], how) for how in ("semi", "anti"))
+        staged = staged.where(~is_crowded).unionByName(updates)
 
     def rewrite() -> None:
         if corrected:
-            silver.rewrite(kept.unionByName(source.where(is_rewritten)), corrected, silver.unshuffled)
+            silver.rewrite(kept.unionByName(staged), corrected, silver.unshuffled)
 
     def append() -> None:
-        if targets - corrected:
+        if targets.keys() - corrected:
             silver.append(source.where(~is_rewritten), silver.unshuffled)
 
     silver.make_folders({(day,) for day, _ in corrected})
     together(silver.spark, rewrite, append)
+    if crowded:
+        silver.append(inserts, silver.unshuffled)

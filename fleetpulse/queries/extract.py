@@ -20,6 +20,7 @@ from fleetpulse.operators.events import (
 from fleetpulse.operators.governance import of_tenant
 from fleetpulse.operators.joins import skew_safe_join
 from fleetpulse.operators.quality import clean_rows
+from fleetpulse.session import dense_parquet
 from fleetpulse.sources.files import FileSystem
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
@@ -121,7 +122,7 @@ class Extract:
         """Deliver bronze to a stream in parts, cut at the given ingest times; yield after each."""
         inbox = scratch_path(self.spark, "inbox")
         for after, until in zip((None, *cuts), (*cuts, None)):
-            self.ingested(after, until).write.mode("append").parquet(inbox)
+            self.ingested(after, until).write.options(**dense_parquet(self.spark)).parquet(inbox, "append")
             yield Feed(self.spark.readStream.schema(schemas.ddl(schemas.BRONZE)).parquet(inbox))
 
 

@@ -21,9 +21,14 @@ def bulky(numbers: range, ingested: int, day: int) -> list[dict]:
     ]
 
 
-def _bytes_shuffled(spark: SparkSession) -> int:
+def task_total(spark: SparkSession, metric: str) -> int:
+    """A metric, summed over all tasks of the session so far."""
     executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+    return executor.metricRegistry().counter(metric).getCount()
+
+
+def _bytes_shuffled(spark: SparkSession) -> int:
+    return task_total(spark, "shuffleBytesWritten")
 
 
 @contextmanager
