@@ -348,16 +348,29 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def unshuffled(self, rows: DataFrame) -> DataFrame:
-        """The layout for rows read from files: they stay in their tasks, unless that makes many small files."""
-        files, partitions, count = self.scatter(rows)
-        return rows if files <= _FEW_FILES * partitions + count // _ROWS_WORTH_A_FILE else self.balanced(rows)
+        """The layout for rows read from files: they stay in their tasks, unless that makes many small files.
+
+        Then only the partitions with small files are shuffled, however large the others are.
+        """
+        parts = self._placed(rows).groupBy("part").agg(F.count("*"), F.sum("count")).collect()
+        excess = {tuple(part): files - _FEW_FILES - count / _ROWS_WORTH_A_FILE for part, files, count in parts}
+        if sum(excess.values()) <= 0:
+            return rows
+        scattered = {tuple(part) for part, _, count in parts if count < _ROWS_WORTH_A_FILE or excess[tuple(part)] > 0}
+        if len(scattered) == len(parts):
+            return self.balanced(rows)
+        is_scattered = self.within(scattered)
+        return rows.where(~is_scattered).unionByName(self.balanced(rows.where(is_scattered)))
 
     def scatter(self, rows: DataFrame) -> tuple[int, int, int]:
         """How many files, partitions and rows a write of `rows` would give without a shuffle."""
-        placed = rows.select(F.spark_partition_id().alias("task"), F.array(*self.partition_by).alias("part"))
-        files = placed.groupBy("task", "part").count()
+        files = self._placed(rows)
         return files.agg(F.count("*"), F.size(F.collect_set("part")), F.expr("coalesce(sum(count), 0)")).first()
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.select(F.spark_partition_id().alias("task"), F.array(*self.partition_by).alias("part"))
+        return placed.groupBy("task", "part").count()
+
     def _empty(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which only SQL on a named table can express."""
         if not partitions:
