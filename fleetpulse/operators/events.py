@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import instant, on_or_after
 from fleetpulse.functions.measures import inputs_of, with_measures
 from fleetpulse.functions.rules import EXPECTATIONS, RULES, Rule
-from fleetpulse.operators.joins import skew_safe_join
+from fleetpulse.operators.joins import broadcast_if, skew_safe_join
 from fleetpulse.operators.layout import TASK, gathered
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import BRONZE, EVENT, SILVER, STREAM_SILVER
@@ -21,6 +21,8 @@ EVENT_KEY = ("event_id", "tenant_id")
 EVENT_HASH = "_event_hash"
 # An event with more deliveries than this is reduced before they can meet in one task.
 MAX_GATHERED_DELIVERIES = 1000
+# The hashes of so many such events, 32 MB, are broadcast to spare all other rows a shuffle.
+MAX_BROADCAST_EVENTS = 4_000_000
 
 
 def event_hash() -> Column:
@@ -104,7 +106,8 @@ def arranged_events(clean: DataFrame, now: datetime) -> Iterator[DataFrame]:
         .where("is_awkward")
     )
     with materialized(awkward.select(EVENT_HASH), "event-hashes") as hashes:
-        early, others = split_by_hash(clean.select(*EVENT_KEY, *ranking), hashes)
+        listed = broadcast_if(hashes.count() <= MAX_BROADCAST_EVENTS, hashes)
+        early, others = split_by_hash(clean.select(*EVENT_KEY, *ranking), listed)
         contenders = others.unionByName(_winners(early, EVENT_KEY, ranking).drop("deliveries"))
         spread = F.when(F.isnull("event_id"), F.xxhash64(*ranking)).otherwise(F.xxhash64("event_id"))
         place = F.row_number().over(Window.partitionBy(*EVENT_KEY, TASK).orderBy(*map(F.desc, ranking)))

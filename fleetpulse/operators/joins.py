@@ -28,6 +28,11 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def broadcast_if(is_small: bool, keys: DataFrame) -> DataFrame:
+    """Broadcast keys that were counted and found few. Spark's own threshold ignores what the other side weighs."""
+    return keys.hint("broadcast") if is_small else keys
+
+
 def added_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Sum all other columns of `parts` per key, null keys included. A missing count is 0.
 

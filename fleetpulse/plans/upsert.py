@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import instant
 from fleetpulse.operators.changes import INSERT, as_changes, sparse_event_changes
 from fleetpulse.operators.events import EVENT_HASH, EVENT_KEY, event_hashes, newer_than_stored, split_by_hash
+from fleetpulse.operators.joins import broadcast_if
 from fleetpulse.plans.history import Write, journals, log_changed
 from fleetpulse.session import together
 from fleetpulse.sources.partitions import Partition
@@ -21,6 +22,8 @@ _STAMP = "_processed_timestamp"
 _MAX_STAGED_INSERTS = 10_000
 # Spark sizes one column of a wide file far too small, and would broadcast millions of hashes.
 _MAX_BROADCAST_HASHES = 500_000
+# Sending the keys of so many corrected events costs far less than shuffling the partitions they lie in.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def upsert(
             suspects = _suspects(scratch, source, sum(targets.values()), stored)
             overlap = _overlap(scratch, source, stored, suspects)
         corrected = silver.read(overlap.corrected)
-        matched = overlap.events
+        matched = broadcast_if(overlap.matched <= _MAX_BROADCAST_KEYS, overlap.events)
         replaced, kept = (corrected.join(matched, [*EVENT_KEY], how) for how in ("semi", "anti"))
         write.announce(lambda: sparse_event_changes(replaced, source, suspects))
         _store(silver, source, targets, kept, matched, overlap.corrected)

@@ -13,6 +13,7 @@ from fleetpulse.plans.removal import run_erasure
 from fleetpulse.plans.silver import load_rows, run_silver
 from fleetpulse.queries.jobs import silver_change_feed
 from fleetpulse.schemas import ERASURE_REQUESTS
+from fleetpulse.session import default_option
 from fleetpulse.sources.table import Table
 from fleetpulse.streaming.runner import MicroBatch
 from fleetpulse.streaming.silver import upsert_flow
@@ -135,3 +136,11 @@ def test_reading_an_earlier_state_shuffles_only_the_replaced_rows(spark, lake):
     run_silver(lake, june(25), LOGGED, bronze(spark, *SECOND))
     with shuffling_under(spark, 50):
         assert_same_rows(silver_as_of(lake, june(22)), former)
+
+
+def test_rows_are_shuffled_once_when_the_corrected_events_outgrow_the_broadcast_threshold(spark, lake):
+    corrections = bulky(range(2), ingested=26, day=10)
+    with default_option(spark, "spark.sql.autoBroadcastJoinThreshold", "1"), shuffling_under(spark, 500):
+        run_silver(lake, NOW, bronze=bronze(spark, *FIRST, *SECOND))
+        run = run_silver(lake, NOW, bronze=bronze(spark, *corrections))
+    assert (run.rows_inserted, run.rows_updated, lake.silver.read().count()) == (0, 2, 399)
