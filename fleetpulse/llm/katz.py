@@ -4,26 +4,31 @@
              = backoff(h) P(w | h')    otherwise, where h' is h without its first word
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. The
-model is a folder of tables, one for each length of n-gram, that is never collected or broadcast.
+model is a folder of packed tables that is never collected or broadcast. For each length of n-gram,
+`ngrams` has the counts and `followers` the two sums that make the backoff weight of a context h:
+those of c*(h w) and of c*(h' w), over the words w for which "h w" is listed.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import ngrams
-from fleetpulse.llm.ngrams import BOUNDARY, Entries, WordCodes, word_columns
-from fleetpulse.llm.workers import share
+from fleetpulse.llm.ngrams import BOUNDARY, QUESTIONS, Dealt, Wave, WordCodes, waves, windows, word_columns
+from fleetpulse.llm.workers import prepare_workers, share
 from fleetpulse.operators.joins import skew_safe_join
-from fleetpulse.session import releasing_shuffles
+from fleetpulse.schemas import ddl
+from fleetpulse.session import dense_parquet, releasing_shuffles
 from fleetpulse.sources.files import FileSystem
 from fleetpulse.sources.scratch import materialize, materialized
 
@@ -38,6 +43,15 @@ BYTES_PER_TOKEN = 5
 # Blocks meet their entries in this many shuffles, one after the other, which lowers the peak of disk.
 SCORING_WAVES = 2
 
+_SCORES = {"doc_id": "bigint", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_DRAFTS = f"{ddl(_SCORES)}, place long, backoffs binary, {QUESTIONS}"
+# A packed row takes megabytes. Parquet would gather a hundred before it first looks at their size.
+_LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def good_turing(types_by_count: Mapping[int, int]) -> list[float]:
     """The discounts c - c* of the counts from 0 to `MAX_DISCOUNTED`, followed by that of all others.
@@ -64,7 +78,7 @@ class Summary:
 
     tokens: int
     vocabulary: int
-    largest_table: int
+    shards: int
     discounts: list[list[float]]
     # What the discounts of single words set free, shared among `vocabulary + 1` unknown words.
     unknown_probability: float
@@ -73,15 +87,8 @@ class Summary:
     def order(self) -> int:
         return len(self.discounts)
 
-    def probabilities(self, entries: Sequence[Entries]) -> np.ndarray:
-        """P(token | context) for all tokens but the first, given their entries of length 1 to n."""
-        n, counts = len(entries), entries[-1].counts[1:]
-        discounted = counts - np.take(self.discounts[n - 1], counts, mode="clip")
-        if n == 1:
-            return np.where(counts > 0, discounted / max(self.tokens, 1), self.unknown_probability)
-        contexts = entries[-2]
-        backed_off = contexts.backoffs[:-1] * self.probabilities(entries[:-1])
-        return np.divide(discounted, contexts.counts[:-1], out=backed_off, where=counts > 0)
+    def discounted(self, n: int, counts: np.ndarray) -> np.ndarray:
+        return counts - np.take(self.discounts[n - 1], counts, mode="clip")
 
 
 class KatzModel:
@@ -107,20 +114,35 @@ class KatzModel:
         shards = ngrams.shards_for(docs, size // BYTES_PER_TOKEN)
         with releasing_shuffles(spark):
             words = ngrams.count_ngrams(docs, share(spark, WordCodes()), 1, shards)
-            frequent = words.where(F.col("w1") != BOUNDARY).select("w1", "count").orderBy(F.desc("count"), "w1")
-            frequent.limit(SHORT_CODES).write.parquet(f"{path}/frequent_words")
-
-            counted = ngrams.count_ngrams(docs, _word_codes(spark, path), order, shards, min_count)
-            with materialized(counted, "ngram-counts") as counts:
-                summary = _summarize(counts, order)
-                for n in range(1, order + 1):
-                    _with_backoff(counts, n, summary).write.parquet(f"{path}/ngrams/n={n}")
+            with materialized(words, "word-counts", **_packed_parquet(spark)) as counted:
+                frequent = ngrams.as_rows(counted, 1).where(F.col("w1") != BOUNDARY).orderBy(F.desc("count"), "w1")
+                frequent.limit(SHORT_CODES).write.parquet(f"{path}/frequent_words")
+
+            counts = ngrams.count_ngrams(docs, _word_codes(spark, path), order, shards, min_count)
+            _store(counts, f"{path}/ngrams", "n")
+            summary = _summarize(spark.read.schema(counts.schema).parquet(f"{path}/ngrams"), order, shards)
+            for n in range(1, order):
+                _store_followers(spark, path, n, summary)
         FileSystem(spark, path).create_text(f"{path}/summary.json", json.dumps(asdict(summary)))
         return cls(spark, path)
 
     def table(self, n: int) -> DataFrame:
         """The listed n-grams: word codes, `count`, `discounted` and, as contexts, `backoff`."""
-        return self.spark.read.parquet(f"{self.path}/ngrams/n={n}")
+        spark, summary, words = self.spark, self.summary, word_columns(n)
+        prepare_workers(spark)
+        packed = _ngrams(spark, self.path, n)
+        if n == summary.order:
+            rows, backoff = ngrams.as_rows(packed, n), F.lit(1.0)
+        else:
+            rows = ngrams.as_rows(packed.join(_followers(spark, self.path, n).hint("merge"), "shard"), n)
+            if n == 1:
+                rows = rows.withColumn("shorter", F.lit(summary.tokens))
+            else:
+                endings = ngrams.as_rows(_ngrams(spark, self.path, n - 1), n - 1).toDF(*words[1:], "shorter")
+                rows = skew_safe_join(rows, endings, words[1:])
+            backoff = _mass_left(F.col("count"), F.col("sums")[0]) / _mass_left(F.col("shorter"), F.col("sums")[1])
+        discount = F.get(F.lit(summary.discounts[n - 1]), F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
+        return rows.select(*words, "count", (F.col("count") - discount).alias("discounted"), backoff.alias("backoff"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -133,25 +155,62 @@ class KatzModel:
         with ExitStack() as scratch:
             scratch.enter_context(releasing_shuffles(self.spark))
             # Block numbers are stable only once they are written.
-            numbered = encoded.withColumn("block", F.monotonically_increasing_id())
-            blocks = scratch.enter_context(materialized(numbered, "token-blocks"))
-            tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-            shards = ngrams.shards_for(docs, tokens + summary.largest_table)
-            # The longest n-grams have the largest shuffle and the smallest answers, so they go first.
-            lookups = (ngrams.look_up(blocks, self.table(n), n, shards) for n in range(summary.order, 0, -1))
-            stored = [scratch.enter_context(materialized(found, "entries")) for found in lookups]
-            answers = reduce(DataFrame.union, stored)
-
-            def score_wave(wave: int) -> DataFrame:
-                is_due = F.pmod(F.xxhash64("block"), F.lit(SCORING_WAVES)) == wave
-                texts, entries = (rows.where(is_due).groupBy("block") for rows in (blocks, answers))
-                scores = texts.cogroup(entries).applyInArrow(
-                    lambda block, found: _score_block(block, found, summary, shards),
-                    "doc_id long, n_tokens long, n_known long, base_score double, score double",
-                )
-                return materialize(scores, "text-scores")
-
-            return reduce(DataFrame.union, map(score_wave, range(SCORING_WAVES)))
+            blocks = _in_turn(scratch, [encoded.withColumn("asker", F.monotonically_increasing_id())], "token-blocks")
+            tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
+            # The shards of a small model would otherwise each meet too much of a large corpus.
+            copies = math.ceil(tokens / summary.shards / ngrams.SHARD_GRAMS)
+            answers = _in_turn(scratch, self._counts_for(blocks, copies), "counts")
+            drafts = _in_turn(scratch, self._drafts(blocks, answers), "draft-scores")
+            if summary.order == 1:
+                return materialize(drafts.select(*_SCORES), "text-scores")
+            sums = _in_turn(scratch, self._sums_for(drafts.select("asker", "n", "shard", "keys"), copies), "sums")
+            texts = drafts.where("shard IS NULL").drop("keys")
+            return materialize(_with_answers(texts, sums, partial(_add_backoffs, summary), ddl(_SCORES)), "text-scores")
+
+    def _counts_for(self, blocks: DataFrame, copies: int) -> Iterator[DataFrame]:
+        """The longest n-grams have the largest shuffle and the smallest answers, so they go first."""
+        for n in range(self.summary.order, 0, -1):
+            for wave in waves(n):
+                asked = ngrams.ask(blocks.select("asker", "tokens"), partial(_windows_in, n), self.summary.shards, wave)
+                table = _ngrams(self.spark, self.path, n).where(wave.takes(F.col("shard")))
+                yield ngrams.look_up(asked, table, n, "counts", copies)
+
+    def _drafts(self, blocks: DataFrame, answers: DataFrame) -> Iterator[DataFrame]:
+        for wave in waves(SCORING_WAVES):
+            is_due = wave.takes(F.shiftrightunsigned(F.xxhash64("asker"), 1))
+            yield _with_answers(blocks.where(is_due), answers.where(is_due), partial(_draft, self.summary), _DRAFTS)
+
+    def _sums_for(self, questions: DataFrame, copies: int) -> Iterator[DataFrame]:
+        for n in range(1, self.summary.order):
+            contexts, sums = _ngrams(self.spark, self.path, n), _followers(self.spark, self.path, n)
+            asked, table = questions.where(F.col("n") == n), contexts.unionByName(sums, allowMissingColumns=True)
+            for wave in waves(n):
+                is_due = wave.takes(F.col("shard"))
+                yield ngrams.look_up(asked.where(is_due), table.where(is_due), n, "sums", copies)
+
+
+def _packed_parquet(spark: SparkSession) -> dict[str, str]:
+    return _LARGE_ROWS | dense_parquet(spark)
+
+
+def _store(rows: DataFrame, path: str, *partition_by: str) -> None:
+    options = FileSystem(rows.sparkSession, path).write_options() | _packed_parquet(rows.sparkSession)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path, "append")
+
+
+def _in_turn(scratch: ExitStack, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
+    """Compute packed rows into scratch tables, one part after the other."""
+    stored = (materialized(part, purpose, **_packed_parquet(part.sparkSession)) for part in parts)
+    return reduce(DataFrame.union, map(scratch.enter_context, stored))
+
+
+def _ngrams(spark: SparkSession, path: str, n: int) -> DataFrame:
+    shards = spark.read.schema("shard long, grams binary, counts binary, n long").parquet(f"{path}/ngrams")
+    return shards.where(F.col("n") == n).drop("n")
+
+
+def _followers(spark: SparkSession, path: str, n: int) -> DataFrame:
+    return spark.read.schema("shard long, sums binary").parquet(f"{path}/followers/n={n}")
 
 
 def _word_codes(spark: SparkSession, path: str) -> Broadcast:
@@ -160,10 +219,11 @@ def _word_codes(spark: SparkSession, path: str) -> Broadcast:
     return share(spark, WordCodes(ranked["w1"].to_numpy()))
 
 
-def _summarize(counts: DataFrame, order: int) -> Summary:
+def _summarize(counts: DataFrame, order: int, shards: int) -> Summary:
     tally = (
-        counts.groupBy("n", F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times"))
-        .agg(F.sum("types").alias("types"), F.sum("count").alias("tokens"), F.count("w1").alias("listed"))
+        counts.select("n", F.inline(F.arrays_zip("times", "types")).alias("count", "types"))
+        .groupBy("n", F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times"))
+        .agg(F.sum("types").alias("types"), F.sum(F.col("count") * F.col("types")).alias("tokens"))
         .collect()
     )
     levels = [[row for row in tally if row.n == n] for n in range(1, order + 1)]
@@ -173,61 +233,104 @@ def _summarize(counts: DataFrame, order: int) -> Summary:
     return Summary(
         tokens=tokens,
         vocabulary=vocabulary,
-        largest_table=max(sum(row.listed for row in level) for level in levels),
+        shards=shards,
         discounts=discounts,
         unknown_probability=freed / tokens / (vocabulary + 1) if tokens else 1.0,
     )
 
 
-def _listed(counts: DataFrame, n: int, summary: Summary, first_word: int = 1) -> DataFrame:
-    """The n-grams with `count` and `discounted`, their words numbered from `first_word`."""
-    words = (F.col(name).alias(f"w{place}") for place, name in enumerate(word_columns(n), first_word))
-    discount = F.get(F.lit(summary.discounts[n - 1]), F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
-    rows = counts.where((F.col("n") == n) & F.col("w1").isNotNull())
-    return rows.select(*words, "count", (F.col("count") - discount).alias("discounted"))
+def _store_followers(spark: SparkSession, path: str, n: int, summary: Summary) -> None:
+    """Work out the two sums of each n-gram. A part of a listed n-gram is no rarer, so it is listed too."""
+    longer = _ngrams(spark, path, n + 1).withColumnRenamed("shard", "asker")
 
+    def shorter(wave: Wave) -> DataFrame:
+        return _ngrams(spark, path, n).where(wave.takes(F.col("shard")))
 
-def _with_backoff(counts: DataFrame, n: int, summary: Summary) -> DataFrame:
-    """The n-grams, each with the weight that makes the probabilities after it add up to 1.
+    def count_endings(wave: Wave) -> DataFrame:
+        asked = ngrams.ask(longer, lambda shard: ngrams.grams_in(shard, n + 1)[:, 1:], summary.shards, wave)
+        return ngrams.look_up(asked, shorter(wave), n, "counts")
 
-    That is the mass which its listed followers leave, over the mass which the same words leave
-    after the shorter context. A part of a listed n-gram is no rarer, so it is listed too.
-    """
-    contexts, context = _listed(counts, n, summary), word_columns(n)
-    if n == summary.order:
-        return contexts.withColumn("backoff", F.lit(1.0))
-
-    endings = _listed(counts, n, summary, first_word=2).drop("count").withColumnRenamed("discounted", "shorter")
-    taken = (
-        skew_safe_join(_listed(counts, n + 1, summary), endings, word_columns(n + 1)[1:])
-        .groupBy(*context)
-        .agg(F.sum("discounted").alias("taken"), F.sum("shorter").alias("taken_if_shorter"))
-    )
-    if n == 1:
-        taken = taken.withColumn("count", F.lit(summary.tokens))
-    else:
-        taken = skew_safe_join(taken, _listed(counts, n - 1, summary, first_word=2), context[1:])
-    taken = taken.select(*context, "taken", _mass_left("taken_if_shorter").alias("left_if_shorter"))
-    backoff = F.coalesce(_mass_left("taken") / F.col("left_if_shorter"), F.lit(1.0))
-    return skew_safe_join(contexts, taken, context, "left").select(*contexts.columns, backoff.alias("backoff"))
+    with ExitStack() as scratch:
+        endings = _in_turn(scratch, map(count_endings, waves(n)), "counts")
+        for wave in waves(n):
+            parts = _with_answers(longer, endings, partial(_part_sums, summary, n, wave), f"{QUESTIONS}, sums binary")
+            _store(ngrams.add_sums(parts, shorter(wave), n), f"{path}/followers/n={n}")
+
+
+def _part_sums(summary: Summary, n: int, wave: Wave, shard: pa.Table, endings: pa.Table) -> pa.Table:
+    """What one shard of longer n-grams adds to the sums of their contexts."""
+    grams = ngrams.grams_in(shard, n + 1)
+    taken = summary.discounted(n + 1, ngrams.counts_in(shard))
+    taken_if_shorter = summary.discounted(n, ngrams.read_counts(endings, grams[:, 1:], summary.shards))
+    contexts = Dealt(grams[:, :-1], summary.shards, wave)
+    sums = np.stack((contexts.totals(taken), contexts.totals(taken_if_shorter)), axis=1).ravel()
+    return pa.table({**contexts.questions(shard["asker"][0].as_py()), "sums": ngrams.binaries(sums, contexts.cuts * 2)})
+
+
+def _with_answers(askers: DataFrame, answers: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    groups = askers.groupBy("asker").cogroup(answers.groupBy("asker"))
+    return groups.applyInArrow(lambda asker, found: work(asker, found), schema)
 
 
-def _mass_left(taken: str) -> Column:
-    return (F.col("count") - F.col(taken)) / F.col("count")
+def _windows_in(n: int, block: pa.RecordBatch) -> np.ndarray:
+    return windows(ngrams.unpack(block["tokens"]), n)
 
 
-def _score_block(block: pa.Table, answers: pa.Table, summary: Summary, shards: int) -> pa.Table:
-    tokens = ngrams.unpack(block["tokens"])
-    entries = [Entries.read(answers, tokens, n, shards) for n in range(1, summary.order + 1)]
-    counts = entries[0].counts[1:]
-    base = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary + 1))
+def _mass_left(count: np.ndarray | Column, taken: np.ndarray | Column) -> np.ndarray | Column:
+    return (count - taken) / count
+
+
+def _draft(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score a block's tokens by their longest listed n-grams, as yet without backoff weights.
+
+    Besides a row for each text, with its `place` in the block, there is one for each length of
+    context with the `backoffs` that are due, and the questions for the sums of just those contexts.
+    """
+    tokens, asker = ngrams.unpack(block["tokens"]), block["asker"][0].as_py()
     bounds = np.flatnonzero(tokens == BOUNDARY)
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
-            "score": np.add.reduceat(np.log10(summary.probabilities(entries)), bounds[:-1]),
-        }
-    )
+    # For each length from 0 up, the counts of the n-grams that end at each token.
+    counts = [np.broadcast_to(summary.tokens, len(tokens))]
+    counts += [ngrams.read_counts(answers, windows(tokens, n), summary.shards) for n in range(1, summary.order + 1)]
+    words = counts[1][1:]
+    chances = np.where(words > 0, summary.discounted(1, words) / max(summary.tokens, 1), summary.unknown_probability)
+
+    pending = []
+    for n in range(1, summary.order):
+        contexts, longer = counts[n][:-1], counts[n + 1][1:]
+        np.divide(summary.discounted(n + 1, longer), contexts, out=chances, where=longer > 0)
+        ends = np.flatnonzero((contexts > 0) & (longer == 0))
+        grams, places = windows(tokens, n)[ends], np.searchsorted(bounds, ends, "right") - 1
+        due = np.vstack((places, counts[n][ends], counts[n - 1][ends], grams.T.view(np.int64)))
+        pending.append(pa.table({"asker": [asker], "n": [n], "backoffs": ngrams.pack_whole(due.ravel())}))
+        pending.append(pa.table(Dealt(grams, summary.shards).questions(asker)))
+
+    base, texts = (words + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary + 1)), len(bounds) - 1
+    scores = {
+        "doc_id": block["doc_ids"][0].values,
+        "n_tokens": np.diff(bounds),
+        "n_known": np.add.reduceat(words > 0, bounds[:-1], dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
+        "score": np.add.reduceat(np.log10(chances), bounds[:-1]),
+        "place": np.arange(texts),
+        "asker": np.full(texts, asker),
+        **dict.fromkeys(("n", "shard"), pa.nulls(texts, pa.int64())),
+        **dict.fromkeys(("backoffs", "keys"), pa.nulls(texts, pa.binary())),
+    }
+    return pa.concat_tables([pa.table(scores), *pending], promote_options="default")
+
+
+def _add_backoffs(summary: Summary, draft: pa.Table, sums: pa.Table) -> pa.Table:
+    """Finish the scores of a block.
+
+    A context's backoff weight makes the probabilities after it add up to 1. It is the mass which its
+    listed followers leave, over the mass which the same words leave after the shorter context.
+    """
+    texts = draft.filter(draft["place"].is_valid()).sort_by("place")
+    scores = texts["score"].to_numpy()
+    for n in range(1, summary.order):
+        due = ngrams.unpack(draft["backoffs"].filter(pc.equal(draft["n"], n))).reshape(3 + n, -1)
+        places, count, count_if_shorter = due[:3].view(np.int64)
+        taken, taken_if_shorter = ngrams.read_sums(sums, due[3:].T, summary.shards).T
+        weights = _mass_left(count, taken) / _mass_left(count_if_shorter, taken_if_shorter)
+        scores = scores + np.bincount(places, np.log10(weights), len(scores))
+    return pa.table({name: texts[name] for name in _SCORES} | {"score": scores})

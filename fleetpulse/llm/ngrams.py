@@ -4,17 +4,21 @@ A shuffled row for each n-gram would take ten times the room of the text. Here a
 reduces its n-grams to the distinct ones and sends each shard one row, with that shard's share packed
 as variable-length integers. Shards are ranges of the whole n-gram's hash, so even the most frequent
 word or passage costs its shard no more than one entry for each block.
+
+Counted n-grams stay packed, one row for each shard. An `asker`, which is a block or a shard of longer
+n-grams, sends the hashes that it seeks, and gets the answers back in the same order without them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fleetpulse.llm.documents import text_bytes
@@ -24,6 +28,7 @@ from fleetpulse.llm.workers import in_blocks, offsets, python_values
 BOUNDARY = 0
 # N-grams that one shard is meant to hold in memory.
 SHARD_GRAMS = 1_000_000
+QUESTIONS = "asker long, n long, shard long, keys binary"
 
 _PACKING_STEPS = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -37,6 +42,20 @@ def shards_for(rows: DataFrame, grams: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-grams // SHARD_GRAMS))
 
 
+class Wave(NamedTuple):
+    """One of several shuffles that share an exchange and run in turn, which lowers the peak of disk."""
+
+    number: int
+    among: int
+
+    def takes(self, numbers: np.ndarray | Column) -> np.ndarray | Column:
+        return numbers % self.among == self.number
+
+
+def waves(count: int) -> list[Wave]:
+    return [Wave(number, count) for number in range(count)]
+
+
 class WordCodes:
     """Gives every word a number: its rank if it is among `frequent`, and else a 63-bit hash.
 
@@ -106,8 +125,13 @@ def binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def joined(parcels: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The reverse of `binaries`."""
-    return np.frombuffer(b"".join(python_values(parcels)), kind)
+    """The reverse of `binaries`. A null holds nothing."""
+    return np.frombuffer(b"".join(python_values(parcels.drop_null())), kind)
+
+
+def pack_whole(numbers: np.ndarray) -> pa.Array:
+    """All numbers in a single binary."""
+    return pack(numbers, np.array([0, len(numbers)]))
 
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
@@ -128,24 +152,29 @@ def windows(tokens: np.ndarray, n: int) -> np.ndarray:
 
 
 class Dealt:
-    """N-grams reduced to the distinct ones and arranged by shard. Equal input is dealt equally."""
+    """N-grams reduced to the distinct ones and arranged by shard.
+
+    Equal input is dealt equally, whether to all shards at once or to those of one `wave`.
+    """
 
-    def __init__(self, grams: np.ndarray, shards: int):
+    def __init__(self, grams: np.ndarray, shards: int, wave: Wave | None = None):
         keys = keys_of(grams)
-        # Sorting the keys with row numbers in their low bits is far faster than `argsort`. At worst
-        # it parts the repeats of an n-gram, which is then sent twice.
-        low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-        numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
-        self._order = (np.sort(numbered) & low_bits).view(np.int64)
+        if wave and wave.among > 1:
+            due = np.flatnonzero(wave.takes(np.arange(shards))[_shard_of(keys, shards)])
+        else:
+            due = np.arange(len(keys))
+        # At worst the rough order parts the repeats of an n-gram, which is then sent twice.
+        self._order = _roughly_sorted(due, keys)
         keys = keys[self._order]
         firsts = _run_starts(keys)
-        shard = (keys[firsts] >> 32) * np.uint64(shards) >> 32
+        self._keys = keys[firsts]
+        shard = _shard_of(self._keys, shards)
 
         self._grams = grams
         self.rows = self._order[firsts]
         self.repeats = np.diff(firsts, append=len(keys))
         self.cuts = np.append(_run_starts(shard), len(shard))
-        self.shards = shard[self.cuts[:-1]].view(np.int64)
+        self.shards = shard[self.cuts[:-1]]
 
     def parcels(self) -> dict[str, pa.Array | np.ndarray]:
         """The columns `shard` and `grams`, with a row for each shard that gets any."""
@@ -159,12 +188,37 @@ class Dealt:
         words = np.stack([column[rows] for column in self._grams.T], axis=1)
         return pack(words.ravel(), (cuts - cuts[0]) * words.shape[1])
 
+    def questions(self, asker: int) -> dict[str, pa.Array | np.ndarray]:
+        """The columns of `QUESTIONS`, with a row for each shard that gets any."""
+        return {
+            "asker": np.full(len(self.shards), asker),
+            "n": np.full(len(self.shards), self._grams.shape[1]),
+            "shard": self.shards,
+            "keys": binaries(self._keys, self.cuts),
+        }
+
     def spread(self, answers: np.ndarray) -> np.ndarray:
         """Turn one value for each distinct n-gram into one for each n-gram of the input."""
-        values = np.empty(len(self._order), answers.dtype)
-        values[self._order] = np.repeat(answers, self.repeats)
+        values = np.empty((len(self._order), *answers.shape[1:]), answers.dtype)
+        values[self._order] = np.repeat(answers, self.repeats, axis=0)
         return values
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Turn one value for each n-gram of the input into their sum for each distinct n-gram."""
+        return np.add.reduceat(values[self._order], offsets(self.repeats)[:-1])
+
+
+def _roughly_sorted(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Row numbers by the high bits of their keys. Carried in the low bits, they sort far faster than by `argsort`."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    numbered = keys[rows] & ~low_bits | rows.view(np.uint64)
+    numbered.sort()
+    return (numbered & low_bits).view(np.int64)
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     is_start = np.ones(len(ordered), bool)
@@ -172,13 +226,16 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def count_ngrams(docs: DataFrame, codes: Broadcast, order: int, shards: int, min_count: int = 1) -> DataFrame:
-    """The n-grams of up to `order` tokens within the texts: `n`, word codes, `count` and `types`.
+    """The n-grams of up to `order` tokens within the texts, packed in `grams` and `counts` per `n` and `shard`.
 
-    `types` is 1, except in rows without words. Those stand for as many n-grams of two or more
-    tokens that each have the same count, below `min_count`.
+    `types` tells how many of them occur as often as `times` says. Those of two or more tokens that
+    are rarer than `min_count` appear only there.
     """
-    columns = ["n", *word_columns(order), "count", "types"]
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -194,31 +251,65 @@ def count_ngrams(docs: DataFrame, codes: Broadcast, order: int, shards: int, min
         keys = keys_of(grams)
         ordered = np.argsort(keys, kind="stable")
         firsts = _run_starts(keys[ordered])
-        counts = np.add.reduceat(unpack(parcels["counts"]).view(np.int64)[ordered], firsts)
+        counts = np.add.reduceat(counts_in(parcels)[ordered], firsts)
         rows = ordered[firsts]
 
         within_a_text = (grams[:, 1:-1] != BOUNDARY).all(axis=1)[rows]
-        is_rare = counts < (min_count if n > 1 else 1)
-        listed = within_a_text & ~is_rare
-        words = dict(zip(word_columns(n), grams[rows[listed]].view(np.int64).T))
-        rare_counts, types = np.unique(counts[within_a_text & is_rare], return_counts=True)
-        parts = (
-            {**words, "count": counts[listed], "types": np.ones(listed.sum(), np.int64)},
-            {"count": rare_counts, "types": types},
+        times, types = np.unique(counts[within_a_text], return_counts=True)
+        listed = np.flatnonzero(within_a_text & (counts >= (min_count if n > 1 else 1)))
+        # In the order of their first words, only the small steps between those need to be stored.
+        listed = listed[np.argsort(grams[rows[listed], 0])]
+        words = grams.take(rows[listed], axis=0).T.copy()
+        words[0, 1:] = np.diff(words[0])
+        return pa.table(
+            {
+                "n": [n],
+                "shard": parcels["shard"][:1],
+                "grams": pack_whole(words.ravel()),
+                "counts": pack_whole(counts[listed]),
+                "times": pa.array([times], pa.list_(pa.int64())),
+                "types": pa.array([types], pa.list_(pa.int64())),
+            }
         )
-        return pa.concat_tables(_filled(part | {"n": np.full(len(part["count"]), n)}, columns) for part in parts)
 
     return (
         docs.select(text_bytes().alias("text"))
         .mapInArrow(count_blocks, "n long, shard long, grams binary, counts binary")
         .groupBy("n", "shard")
-        .applyInArrow(add_up, ", ".join(f"{name} long" for name in columns))
+        .applyInArrow(add_up, "n long, shard long, grams binary, counts binary, times array<long>, types array<long>")
     )
 
 
-def _filled(given: dict[str, np.ndarray], columns: Sequence[str]) -> pa.Table:
-    absent = pa.nulls(len(given["count"]), pa.int64())
-    return pa.table({name: given.get(name, absent) for name in columns})
+def grams_in(shard: pa.Table | pa.RecordBatch, n: int) -> np.ndarray:
+    """The word codes in one row of `count_ngrams`."""
+    words = unpack(shard["grams"]).reshape(n, -1)
+    np.cumsum(words[0], out=words[0])
+    return words.T
+
+
+def counts_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The packed `counts` of some rows, end to end."""
+    return unpack(rows["counts"]).view(np.int64)
+
+
+def _sums_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return joined(rows["sums"], np.float64).reshape(-1, 2)
+
+
+def as_rows(table: DataFrame, n: int) -> DataFrame:
+    """Unpack shards to a row for each n-gram: word codes, `count` and, if the shards have them, `sums`."""
+    has_sums = "sums" in table.columns
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _single_rows(batches):
+            columns = {**dict(zip(word_columns(n), grams_in(shard, n).T.view(np.int64))), "count": counts_in(shard)}
+            if has_sums:
+                sums = _sums_in(shard).ravel()
+                columns["sums"] = pa.ListArray.from_arrays(np.arange(0, len(sums) + 1, 2), sums)
+            yield pa.record_batch(columns)
+
+    schema = [f"{name} long" for name in (*word_columns(n), "count")] + ["sums array<double>"] * has_sums
+    return table.mapInArrow(expand, ", ".join(schema))
 
 
 def encode_blocks(docs: DataFrame, codes: Broadcast) -> DataFrame:
@@ -231,7 +322,7 @@ def encode_blocks(docs: DataFrame, codes: Broadcast) -> DataFrame:
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                     "n_tokens": [len(tokens)],
-                    "tokens": pack(tokens, np.array([0, len(tokens)])),
+                    "tokens": pack_whole(tokens),
                 }
             )
 
@@ -239,91 +330,75 @@ def encode_blocks(docs: DataFrame, codes: Broadcast) -> DataFrame:
     return texts.mapInArrow(encode, "doc_ids array<long>, n_tokens long, tokens binary")
 
 
-def look_up(blocks: DataFrame, table: DataFrame, n: int, shards: int) -> DataFrame:
-    """Find each block's n-grams in a table of word codes, `count` and `backoff`.
+def ask(askers: DataFrame, sought: Callable[[pa.RecordBatch], np.ndarray], shards: int, wave: Wave) -> DataFrame:
+    """The `QUESTIONS` for the n-grams `sought` by each row, whose number is in `asker`."""
 
-    The blocks are those of `encode_blocks`, numbered in `block`. `Entries.read` takes the answers.
-    """
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            yield pa.record_batch(Dealt(sought(row), shards, wave).questions(row["asker"][0].as_py()))
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            dealt = Dealt(windows(unpack(block["tokens"]), n), shards)
-            asker = pa.repeat(block["block"][0], len(dealt.shards))
-            yield pa.record_batch({**dealt.parcels(), "block": asker, "size": np.diff(dealt.cuts)})
-
-    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _gathered(batches, SHARD_GRAMS):
-            grams = np.stack([rows[name].to_numpy() for name in word_columns(n)], axis=1)
-            dealt = Dealt(grams.view(np.uint64), shards)
-            counts, backoffs = (rows[name].to_numpy()[dealt.rows] for name in ("count", "backoff"))
-            yield pa.record_batch({**dealt.parcels(), **Entries(counts, backoffs).parcels(dealt.cuts)})
-
-    def answer(questions: pa.Table, offers: pa.Table) -> pa.Table:
-        asked, known = (keys_of(unpack(side["grams"]).reshape(-1, n)) for side in (questions, offers))
-        found = Entries(np.zeros(len(asked), np.int64), np.ones(len(asked)))
-        if len(known):
-            stored, ordered = Entries.unpacked(offers), np.argsort(known, kind="stable")
-            nearest = ordered[np.searchsorted(known[ordered], asked, "right") - 1]
-            hits = np.flatnonzero(known[nearest] == asked)
-            found.counts[hits] = stored.counts[nearest[hits]]
-            found.backoffs[hits] = stored.backoffs[nearest[hits]]
-        return pa.table(
-            {
-                "block": questions["block"],
-                "n": np.full(len(questions), n),
-                "shard": questions["shard"],
-                **found.parcels(offsets(questions["size"].to_numpy())),
-            }
-        )
+    return askers.mapInArrow(deal, QUESTIONS)
 
-    questions = blocks.select("block", "tokens").mapInArrow(ask, "shard long, grams binary, block long, size long")
-    offers = table.select(*word_columns(n), "count", "backoff").mapInArrow(
-        offer, "shard long, grams binary, counts binary, backoffs binary"
-    )
+
+def look_up(questions: DataFrame, table: DataFrame, n: int, column: str, copies: int = 1) -> DataFrame:
+    """Answer `QUESTIONS` with the `counts` or the `sums` of a packed table, for `read_counts` or `read_sums`.
+
+    With `copies`, the askers of each shard are divided among as many groups.
+    """
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        places = _places(grams_in(shard, n), asked)
+        cuts = offsets(pc.binary_length(asked["keys"]).to_numpy()) // 8
+        if column == "counts":
+            found = pack(np.append(counts_in(shard), 0)[places], cuts)
+        else:
+            found = binaries(np.vstack((_sums_in(shard), (0, 0)))[places].ravel(), cuts * 2)
+        return asked.select(["asker", "n", "shard"]).append_column(column, found)
+
+    asking = questions.withColumn("copy", F.pmod(F.hash("asker"), F.lit(copies)))
+    offered = table.select("shard", "grams", column, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
     return (
-        questions.groupBy("shard")
-        .cogroup(offers.groupBy("shard"))
-        .applyInArrow(answer, "block long, n long, shard long, counts binary, backoffs binary")
+        asking.groupBy("shard", "copy")
+        .cogroup(offered.groupBy("shard", "copy"))
+        .applyInArrow(answer, f"asker long, n long, shard long, {column} binary")
     )
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= rows:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if size:
-        yield pa.Table.from_batches(held)
+def add_sums(parts: DataFrame, table: DataFrame, n: int) -> DataFrame:
+    """Per `shard` of a packed table, the `sums` of the pairs of numbers that come with `QUESTIONS` for its n-grams."""
 
+    def add_up(sent: pa.Table, shard: pa.Table) -> pa.Table:
+        # Added in a fixed order, the sums are the same to the last bit in every run.
+        grams, sent = grams_in(shard, n), sent.sort_by("asker")
+        places = _places(grams, sent)
+        sums = np.stack([np.bincount(places, part, len(grams)) for part in _sums_in(sent).T], axis=1, dtype=float)
+        return pa.table({"shard": shard["shard"], "sums": binaries(sums.ravel(), np.array([0, sums.size]))})
 
-@dataclass
-class Entries:
-    """What a table holds on a sequence of n-grams. One that it lacks has count 0 and backoff 1."""
+    shards = table.select("shard", "grams").groupBy("shard")
+    return parts.groupBy("shard").cogroup(shards).applyInArrow(add_up, "shard long, sums binary")
 
-    counts: np.ndarray
-    backoffs: np.ndarray
 
-    def parcels(self, cuts: np.ndarray) -> dict[str, pa.Array]:
-        """Most backoff weights are 1, so the count's lowest bit tells whether one is sent."""
-        is_sent = self.backoffs != 1
-        return {
-            "counts": pack(self.counts << 1 | is_sent, cuts),
-            "backoffs": binaries(self.backoffs[is_sent], offsets(is_sent)[cuts]),
-        }
+def _places(grams: np.ndarray, questions: pa.Table) -> np.ndarray:
+    """The row of `grams` for each key that is asked for, or -1 if there is none."""
+    asked, known = joined(questions["keys"], np.uint64), keys_of(grams)
+    if not len(known):
+        return np.full(len(asked), -1)
+    ordered = _roughly_sorted(np.arange(len(known)), known)
+    ordered = ordered[np.argsort(known[ordered], kind="stable")]
+    known = known[ordered]
+    nearest = np.searchsorted(known, asked, "right") - 1
+    return np.where(known[nearest] == asked, ordered[nearest], -1)
+
+
+def read_counts(answers: pa.Table, grams: np.ndarray, shards: int) -> np.ndarray:
+    """The count of each n-gram that an asker sought, from its answers. One that the table lacks has 0."""
+    return Dealt(grams, shards).spread(counts_in(_answers_on(answers, grams, "counts")))
+
+
+def read_sums(answers: pa.Table, grams: np.ndarray, shards: int) -> np.ndarray:
+    """Like `read_counts`, for the two sums of each n-gram."""
+    return Dealt(grams, shards).spread(_sums_in(_answers_on(answers, grams, "sums")))
+
 
-    @classmethod
-    def unpacked(cls, parcels: pa.Table) -> "Entries":
-        flagged = unpack(parcels["counts"]).view(np.int64)
-        backoffs = np.ones(len(flagged))
-        backoffs[np.flatnonzero(flagged & 1)] = joined(parcels["backoffs"], np.float64)
-        return cls(flagged >> 1, backoffs)
-
-    @classmethod
-    def read(cls, answers: pa.Table, tokens: np.ndarray, n: int, shards: int) -> "Entries":
-        """The entry of the n-gram that ends at each token, from a block's answers by `look_up`."""
-        dealt = Dealt(windows(tokens, n), shards)
-        distinct = cls.unpacked(answers.filter(pc.equal(answers["n"], n)).sort_by("shard"))
-        return cls(dealt.spread(distinct.counts), dealt.spread(distinct.backoffs))
+def _answers_on(answers: pa.Table, grams: np.ndarray, column: str) -> pa.Table:
+    return answers.select(["shard", column]).filter(pc.equal(answers["n"], grams.shape[1])).sort_by("shard")

@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from fleetpulse.llm import katz, ngrams, queries
 from fleetpulse.llm.katz import KatzModel
+from fleetpulse.sources.files import FileSystem
 from tests.compare import assert_same_rows
+from tests.cost import ROW_BYTES, shuffling_under, task_total
 from tests.llm.corpus import documents, lower_words, prose, with_odd_rows
 
 START, END, UNKNOWN = "<start>", "<end>", "<unknown>"
@@ -131,3 +133,24 @@ def test_packed_numbers_come_back(numbers, cut):
 def test_a_word_that_fills_a_block_is_sent_once():
     dealt = ngrams.Dealt(ngrams.windows(np.full(10_000, 7, np.uint64), 1), shards=50)
     assert dealt.repeats.tolist() == [10_000] and len(dealt.shards) == 1
+
+
+def test_a_model_of_rare_ngrams_is_fitted_and_stored_in_few_bytes_for_each_token(spark, tmp_path):
+    # Made-up words in random order, so that nearly every bigram and trigram occurs once.
+    words = np.random.default_rng(1).integers(0, 2000, (200, 1000))
+    docs = documents(spark, [(doc_id, " ".join(f"w{word}" for word in text)) for doc_id, text in enumerate(words)])
+    earlier = task_total(spark, "shuffleRecordsWritten")
+    with shuffling_under(spark, 100 * words.size // ROW_BYTES):
+        fitted = KatzModel.fit(docs, str(tmp_path / "model"))
+    shuffled = task_total(spark, "shuffleRecordsWritten") - earlier
+    assert shuffled < words.size / 10
+    assert FileSystem(spark, fitted.path).size(fitted.path) < 10 * words.size
+    assert fitted.table(3).groupBy().sum("count").first()[0] == words.size
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_a_small_model_of_any_order_scores_a_corpus_that_outgrows_its_shards(spark, tmp_path, monkeypatch, order):
+    fitted = KatzModel.fit(documents(spark, TRAINING[:40]), str(tmp_path / "model"), order)
+    plain = PlainKatz([text for _, text in TRAINING[:40]], order, 1)
+    monkeypatch.setattr(ngrams, "SHARD_GRAMS", 3000 // fitted.summary.shards)
+    assert_same_rows(fitted.score(documents(spark, TRAINING)), [plain.row(*row) for row in TRAINING])
