@@ -1,11 +1,12 @@
 """The bronze job: append every line of every landed file exactly once, unvalidated."""
 
+import json
 import math
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
@@ -57,7 +58,7 @@ def outstanding_lines(lake: Lake, lines: DataFrame) -> tuple[DataFrame, Files]:
 
     The log grows with every micro-batch, so it is only scanned for their names, and never joined.
     """
-    hashes = dict(lines.select("file_path").distinct().selectExpr("*", "xxhash64(file_path)").collect())
+    hashes = _hashed_names(lines)
     files = dict.fromkeys(hashes)
     if files:
         is_sought = f"xxhash64(_source_file) IN ({', '.join(map(str, hashes.values()))})"
@@ -72,6 +73,13 @@ def outstanding_lines(lake: Lake, lines: DataFrame) -> tuple[DataFrame, Files]:
     return lines, files
 
 
+def _hashed_names(lines: DataFrame) -> dict[str, int]:
+    """Each `file_path` of a micro-batch with its hash, from one pass without a shuffle."""
+    seen, names = Observation(), "to_json(map_from_entries(collect_set(struct(file_path, xxhash64(file_path)))))"
+    lines.observe(seen, F.expr(names).alias("names")).write.save(format="noop", mode="append")
+    return json.loads(seen.get["names"])
+
+
 def _names(lake: Lake, files: Files) -> DataFrame:
     return literal_rows(lake.spark, {"file_path": "string"}, ({"file_path": name} for name in files))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULTS, Settings
 from fleetpulse.functions.clock import utc_now
 from fleetpulse.plans.bronze import load_files, outstanding_lines
-from fleetpulse.session import listing_in_few_tasks, packing_small_files
+from fleetpulse.session import cached, listing_in_few_tasks, packing_small_files
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.landing import Landing
 from fleetpulse.streaming.runner import MicroBatch, drain
@@ -44,8 +44,10 @@ def run_stream_ingest(
         ]
 
     def store(lake: Lake, batch: MicroBatch) -> int:
-        lines, files = outstanding_lines(lake, batch.rows)
-        return load_files(lake, lines, files, now, lane=_lane(tenant), evolve=True)
+        # Naming the files, finding new fields and parsing would otherwise each open every file.
+        with cached(batch.rows) as landed:
+            lines, files = outstanding_lines(lake, landed)
+            return load_files(lake, lines, files, now, lane=_lane(tenant), evolve=True)
 
     with (
         lake.ledger.attempt("bronze", tenant_id=tenant) as attempt,

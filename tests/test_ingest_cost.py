@@ -4,7 +4,7 @@ import pytest
 
 from fleetpulse.plans.bronze import run_bronze
 from fleetpulse.streaming.ingest import intake, reset_checkpoint, run_stream_ingest
-from tests.cost import jobs_of
+from tests.cost import jobs_of, task_total
 from tests.rows import NOW, june, line, values
 
 
@@ -56,3 +56,12 @@ def test_a_batch_load_of_small_files_is_read_in_few_tasks(spark, lake, landing,
     with jobs_of(spark) as tasks:
         assert run_bronze(lake, landing, NOW) == 40 * few_tasks
     assert max(tasks) <= few_tasks
+
+
+def test_a_lane_reads_each_landed_line_once(spark, lake, landing):
+    landing.put("file", *(line(f"e{n}", hops=n) for n in range(500)))
+    earlier = task_total(spark, "recordsRead")
+    assert run_stream_ingest(lake, landing, NOW, tenant="north") == 500
+    read = task_total(spark, "recordsRead") - earlier
+    assert read < 600
+    assert values(lake.bronze.read(), "hops") == list(range(500))
