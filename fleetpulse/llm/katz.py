@@ -51,6 +51,8 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+# Row groups are measured compressed, but Spark reads them expanded, and sums expand eightfold.
+_SINGLE_ROWS = {"parquet.block.row.count.limit": "1"}
 
 
 def good_turing(types_by_count: Mapping[int, int]) -> list[float]:
@@ -195,7 +197,7 @@ def _packed_parquet(spark: SparkSession) -> dict[str, str]:
 
 def _store(rows: DataFrame, path: str, *partition_by: str) -> None:
     options = FileSystem(rows.sparkSession, path).write_options() | _packed_parquet(rows.sparkSession)
-    rows.write.options(**options).partitionBy(*partition_by).parquet(path, "append")
+    rows.write.options(**options, **_SINGLE_ROWS).partitionBy(*partition_by).parquet(path, "append")
 
 
 def _in_turn(scratch: ExitStack, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
@@ -299,10 +301,10 @@ def _draft(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:
         contexts, longer = counts[n][:-1], counts[n + 1][1:]
         np.divide(summary.discounted(n + 1, longer), contexts, out=chances, where=longer > 0)
         ends = np.flatnonzero((contexts > 0) & (longer == 0))
-        grams, places = windows(tokens, n)[ends], np.searchsorted(bounds, ends, "right") - 1
+        grams, places = ngrams.grams_at(windows(tokens, n), ends), np.searchsorted(bounds, ends, "right") - 1
         due = np.vstack((places, counts[n][ends], counts[n - 1][ends], grams.T.view(np.int64)))
         pending.append(pa.table({"asker": [asker], "n": [n], "backoffs": ngrams.pack_whole(due.ravel())}))
-        pending.append(pa.table(Dealt(grams, summary.shards).questions(asker)))
+        pending.append(pa.table(ngrams.questions_for(asker, grams, summary.shards)))
 
     base, texts = (words + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary + 1)), len(bounds) - 1
     scores = {

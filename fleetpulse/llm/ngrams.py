@@ -10,6 +10,7 @@ n-grams, sends the hashes that it seeks, and gets the answers back in the same o
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,7 +31,11 @@ BOUNDARY = 0
 SHARD_GRAMS = 1_000_000
 QUESTIONS = "asker long, n long, shard long, keys binary"
 
+# Numbers that are worked on at a time, so that intermediate results stay in the processor's cache.
+_STEP = 1 << 15
 _PACKING_STEPS = 8
+_LEAST_HASH = 1 << 62
+_EIGHT_SPACES = np.uint64(0x2020202020202020)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +61,31 @@ def waves(count: int) -> list[Wave]:
     return [Wave(number, count) for number in range(count)]
 
 
+class KeyIndex:
+    """Finds distinct 64-bit keys in about two reads of memory each, where a binary search takes twenty."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = keys * _MULTIPLIER
+        self._bits = len(keys).bit_length() + 1
+        self._rows = np.full(1 << self._bits, -1, np.int32)
+        slots, rows = self._slots(self._keys), np.arange(len(keys), dtype=np.int32)
+        self._rows[slots] = rows
+        self._displaced = np.flatnonzero(self._rows[slots] != rows)
+        self._others = KeyIndex(self._keys[self._displaced]) if len(self._displaced) else None
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 64 - self._bits).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1 if there is none."""
+        keys = keys * _MULTIPLIER
+        rows = self._rows[self._slots(keys)].astype(np.int64)
+        if len(self._keys):
+            missed = np.flatnonzero((rows >= 0) & (self._keys[rows] != keys))
+            rows[missed] = np.append(self._displaced, -1)[self._others.find(keys[missed])] if self._others else -1
+        return rows
+
+
 class WordCodes:
     """Gives every word a number: its rank if it is among `frequent`, and else a 63-bit hash.
 
@@ -63,9 +93,11 @@ class WordCodes:
     """
 
     def __init__(self, frequent: Sequence[int] | np.ndarray = ()):
-        hashes = np.concatenate(([BOUNDARY], np.asarray(frequent, np.int64))).astype(np.uint64)
-        self._ranks = np.argsort(hashes).astype(np.uint64)
-        self._hashes = hashes[self._ranks]
+        self._hashes = np.concatenate(([BOUNDARY], np.asarray(frequent, np.int64))).astype(np.uint64)
+
+    @cached_property
+    def _ranks(self) -> KeyIndex:
+        return KeyIndex(self._hashes)
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The words of UTF-8 texts in ASCII lower case, with a boundary around each text."""
@@ -75,49 +107,118 @@ class WordCodes:
         return tokens
 
     def _encode(self, texts: pa.Array) -> np.ndarray:
-        as_text = texts.view(pa.string() if texts.type == pa.binary() else pa.large_string())
-        split = pc.ascii_split_whitespace(pc.ascii_lower(as_text))
-        words = split.flatten().dictionary_encode()
-        spellings = python_values(words.dictionary.cast(pa.large_binary()))
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1 | 1 << 62
-        nearest = np.searchsorted(self._hashes, hashes, "right") - 1
-        codes = np.where(self._hashes[nearest] == hashes, self._ranks[nearest], hashes)
+        # Built after splitting, the index would keep the process from giving back what that took.
+        index = self._ranks
+        spellings, indices, cuts = _split(texts)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1 | _LEAST_HASH
+        ranks = index.find(hashes)
+        codes = np.where(ranks < 0, hashes, ranks.view(np.uint64))
+        return np.insert(codes[indices], cuts, BOUNDARY)
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spellings in ASCII lower case, the index of each word's spelling, and where each text's words begin and end.
+
+    Words of up to eight bytes are compared as integers, and their repeats share a spelling.
+    """
+    chars = _lowered_and_spaced(texts)
+    edges = np.flatnonzero(np.diff((chars == 32) | (chars >= 9) & (chars <= 13), prepend=True, append=False))
+    examples, indices = _grouped(_short_words(chars, edges[:-1:2], edges[1::2]))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(chars)]
+    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    cuts = np.searchsorted(edges, offsets(pc.binary_length(texts).to_numpy() + 1), "right") // 2
+    return python_values(words_and_gaps.take(2 * examples)), indices, cuts
+
+
+def _lowered_and_spaced(texts: pa.Array) -> np.ndarray:
+    """The bytes of all texts in ASCII lower case, with a space around each and eight more at the end."""
+    lower = pc.ascii_lower(texts.view(pa.string() if texts.type == pa.binary() else pa.large_string()))
+    return np.frombuffer(b" ".join([b"", *python_values(lower.view(texts.type)), b" " * 8]), np.uint8)
+
+
+def _short_words(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each word of up to eight bytes as an integer of its own, and 0 for the longer ones."""
+    eight_from = np.ndarray(len(chars) - 7, "<u8", chars, strides=1)
+    numbers = np.empty(len(starts), np.uint64)
+    for step in _steps(len(starts)):
+        spare = 8 - (ends[step] - starts[step])
+        # A word may hold a zero byte but no space, so the two change places before it is padded with zeros.
+        numbers[step] = ((eight_from[starts[step]] ^ _EIGHT_SPACES) << (8 * spare & 63).view(np.uint64)) * (spare >= 0)
+    return numbers
 
-        # White space at either end of a text leaves an empty word behind.
-        indices, cuts = words.indices.to_numpy(), split.offsets.to_numpy()
-        is_token = np.insert(spellings.astype(bool)[indices], cuts, True)
-        return np.insert(codes[indices], cuts, BOUNDARY)[is_token]
+
+def _grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each group of equal numbers, and each row's group. Every 0 is a group of its own."""
+    distinct, alone = pa.array(numbers).dictionary_encode(), np.flatnonzero(numbers == 0)
+    groups, examples = distinct.indices.to_numpy().copy(), np.empty(len(distinct.dictionary), np.int32)
+    examples[groups] = np.arange(len(groups), dtype=np.int32)
+    groups[alone] = len(examples) + np.arange(len(alone))
+    return np.concatenate((examples, alone)), groups
+
+
+def _steps(length: int) -> Iterator[slice]:
+    return (slice(start, start + _STEP) for start in range(0, length, _STEP))
 
 
 def pack(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The runs of numbers between `cuts` as binaries, seven bits to a byte (LEB128)."""
-    sizes = np.ones(len(numbers), np.uint8)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        sizes += numbers >= 1 << bits
-    starts = offsets(sizes)
-    packed, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    parts, bounds, size = [np.empty(0, np.uint8)], np.zeros(len(cuts), np.int64), 0
+    for step in _steps(len(numbers)):
+        part, starts = _pack_step(numbers[step])
+        within = slice(*np.searchsorted(cuts, (step.start, step.stop), "right"))
+        bounds[within] = size + starts[cuts[within] - step.start]
+        parts.append(part)
+        size += len(part)
+    return binaries(np.concatenate(parts), bounds)
+
+
+def _pack_step(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some numbers, and the `offsets` of the numbers in them."""
+    sizes, rows, layers = np.ones(len(numbers), np.uint8), slice(None), []
     while len(numbers):
         goes_on = numbers > 127
-        packed[at] = numbers.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
-        rest = np.flatnonzero(goes_on)
-        numbers, at = numbers[rest] >> 7, at[rest] + 1
-    return binaries(packed, starts[cuts])
+        layers.append((len(layers), rows, numbers.astype(np.uint8) | goes_on.view(np.uint8) * 128))
+        sizes[rows] += goes_on.view(np.uint8)
+        rows, numbers = _thinned(goes_on, rows, numbers)
+        numbers = numbers >> 7
+    starts = offsets(sizes)
+    packed = np.empty(starts[-1] + len(layers), np.uint8)
+    # The last bytes go first, so that what lands beyond a number's end is overwritten by the next numbers.
+    for place, rows, layer in reversed(layers):
+        packed[place:][starts[:-1][rows]] = layer
+    return packed[: starts[-1]], starts
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all binaries made by `pack`, end to end."""
     packed = joined(parcels, np.uint8)
-    at = np.concatenate(([0], np.flatnonzero(packed < 128) + 1))[:-1]
-    byte = packed[at]
-    numbers = (byte & 127).astype(np.uint64)
-    rest, shift = np.flatnonzero(byte > 127), 7
-    while len(rest):
-        byte = packed[at[rest] + shift // 7]
-        numbers[rest] |= (byte & 127).astype(np.uint64) << shift
-        rest, shift = rest[np.flatnonzero(byte > 127)], shift + 7
+    starts = np.flatnonzero(np.concatenate(([True], packed < 128)))[:-1]
+    # Each number takes the room of its start.
+    numbers = starts.view(np.uint64)
+    for step in _steps(len(starts)):
+        numbers[step] = _unpack_step(packed, starts[step])
     return numbers
 
 
+def _unpack_step(packed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    byte = packed.take(starts)
+    numbers, rows, place = (byte & 127).astype(np.uint64), slice(None), 1
+    while (goes_on := byte > 127).any():
+        rows, starts, goes_on = _thinned(goes_on, rows, starts, goes_on)
+        byte = packed[place:].take(starts, mode="clip") * goes_on.view(np.uint8)
+        numbers[rows] |= (byte & 127).astype(np.uint64) << 7 * place
+        place += 1
+    return numbers
+
+
+def _thinned(goes_on: np.ndarray, rows: np.ndarray | slice, *columns: np.ndarray) -> tuple:
+    """Leave out the finished rows once few go on. Until then it is cheaper to carry them along."""
+    if np.count_nonzero(goes_on) > len(goes_on) // 6:
+        return rows, *columns
+    rest = np.flatnonzero(goes_on)
+    return rest if isinstance(rows, slice) else rows[rest], *(column[rest] for column in columns)
+
+
 def binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The raw bytes of the runs of values between `cuts`."""
     bounds = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
@@ -137,11 +238,13 @@ def pack_whole(numbers: np.ndarray) -> pa.Array:
 def keys_of(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of word codes, which stands for the n-gram in sorts and searches."""
     keys = np.ones(len(grams), np.uint64)
-    for words in grams.T:
-        keys += words
-        keys *= _MULTIPLIER
-        keys ^= keys >> 32
-        keys *= _MULTIPLIER
+    for step in _steps(len(keys)):
+        some = keys[step]
+        for words in grams[step].T:
+            some += words
+            some *= _MULTIPLIER
+            some ^= some >> 32
+            some *= _MULTIPLIER
     return keys
 
 
@@ -151,6 +254,15 @@ def windows(tokens: np.ndarray, n: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, n)
 
 
+def grams_at(grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """`grams[rows]`, several times faster."""
+    picked = np.empty((len(rows), grams.shape[1]), grams.dtype)
+    for step in _steps(len(rows)):
+        for place, words in enumerate(grams.T):
+            picked[step, place] = words[rows[step]]
+    return picked
+
+
 class Dealt:
     """N-grams reduced to the distinct ones and arranged by shard.
 
@@ -159,43 +271,30 @@ class Dealt:
 
     def __init__(self, grams: np.ndarray, shards: int, wave: Wave | None = None):
         keys = keys_of(grams)
-        if wave and wave.among > 1:
-            due = np.flatnonzero(wave.takes(np.arange(shards))[_shard_of(keys, shards)])
-        else:
-            due = np.arange(len(keys))
-        # At worst the rough order parts the repeats of an n-gram, which is then sent twice.
-        self._order = _roughly_sorted(due, keys)
-        keys = keys[self._order]
-        firsts = _run_starts(keys)
-        self._keys = keys[firsts]
-        shard = _shard_of(self._keys, shards)
-
+        self._order, keys = _in_order(keys, _due(keys, shards, wave))
+        self._firsts = _run_starts(keys)
+        self._keys = keys[self._firsts]
         self._grams = grams
-        self.rows = self._order[firsts]
-        self.repeats = np.diff(firsts, append=len(keys))
-        self.cuts = np.append(_run_starts(shard), len(shard))
-        self.shards = shard[self.cuts[:-1]]
+        self.shards, self.cuts = _shard_runs(self._keys, shards)
+
+    @property
+    def repeats(self) -> np.ndarray:
+        return np.diff(self._firsts, append=len(self._order))
 
     def parcels(self) -> dict[str, pa.Array | np.ndarray]:
         """The columns `shard` and `grams`, with a row for each shard that gets any."""
-        # Packing needs ten times the room of its result, so it takes a few shards at a time.
+        # Unpacked, the n-grams need several times the room, so a few shards are taken at a time.
         bounds = np.linspace(0, len(self.shards), _PACKING_STEPS + 1).astype(int)
         packed = [self._packed(self.cuts[first : last + 1]) for first, last in pairwise(bounds)]
         return {"shard": self.shards, "grams": pa.concat_arrays(packed)}
 
     def _packed(self, cuts: np.ndarray) -> pa.Array:
-        rows = self.rows[cuts[0] : cuts[-1]]
-        words = np.stack([column[rows] for column in self._grams.T], axis=1)
+        words = grams_at(self._grams, self._order[self._firsts[cuts[0] : cuts[-1]]])
         return pack(words.ravel(), (cuts - cuts[0]) * words.shape[1])
 
     def questions(self, asker: int) -> dict[str, pa.Array | np.ndarray]:
         """The columns of `QUESTIONS`, with a row for each shard that gets any."""
-        return {
-            "asker": np.full(len(self.shards), asker),
-            "n": np.full(len(self.shards), self._grams.shape[1]),
-            "shard": self.shards,
-            "keys": binaries(self._keys, self.cuts),
-        }
+        return _questions(asker, self._grams.shape[1], self._keys, self.shards, self.cuts)
 
     def spread(self, answers: np.ndarray) -> np.ndarray:
         """Turn one value for each distinct n-gram into one for each n-gram of the input."""
@@ -205,21 +304,68 @@ class Dealt:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Turn one value for each n-gram of the input into their sum for each distinct n-gram."""
-        return np.add.reduceat(values[self._order], offsets(self.repeats)[:-1])
+        return np.add.reduceat(values[self._order], self._firsts)
+
 
+def questions_for(asker: int, grams: np.ndarray, shards: int, wave: Wave | None = None) -> dict:
+    """The same as `Dealt.questions`, without the work of tracing where each n-gram stood."""
+    keys = keys_of(grams)
+    keys = keys[_due(keys, shards, wave)]
+    keys.sort()
+    keys = keys[_run_starts(keys)]
+    return _questions(asker, grams.shape[1], keys, *_shard_runs(keys, shards))
 
-def _roughly_sorted(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Row numbers by the high bits of their keys. Carried in the low bits, they sort far faster than by `argsort`."""
+
+def _questions(asker: int, n: int, keys: np.ndarray, shards: np.ndarray, cuts: np.ndarray) -> dict:
+    return {
+        "asker": np.full(len(shards), asker),
+        "n": np.full(len(shards), n),
+        "shard": shards,
+        "keys": binaries(keys, cuts),
+    }
+
+
+def _in_order(keys: np.ndarray, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of some rows in the order of their keys, and those keys.
+
+    Carried in the low bits of the keys, the numbers sort far faster than by `argsort`. That is
+    needed only for the rare keys which differ in no other bits.
+    """
     low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-    numbered = keys[rows] & ~low_bits | rows.view(np.uint64)
+    numbered = keys[rows] & ~low_bits
+    numbered |= (np.arange(len(keys))[rows] if isinstance(rows, slice) else rows).view(np.uint64)
     numbered.sort()
-    return (numbered & low_bits).view(np.int64)
+    numbered &= low_bits
+    order = numbered.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        return order[exact], keys[exact]
+    return order, keys
+
+
+def _due(keys: np.ndarray, shards: int, wave: Wave | None) -> np.ndarray | slice:
+    """The rows whose shards are in a wave."""
+    if not wave or wave.among == 1:
+        return slice(None)
+    taken, is_due = wave.takes(np.arange(shards)), np.empty(len(keys), bool)
+    for step in _steps(len(keys)):
+        is_due[step] = taken.take(_shard_of(keys[step], shards))
+    return np.flatnonzero(is_due)
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
+def _shard_runs(ordered: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that get any of the sorted keys, and the cuts between them."""
+    least_keys = ((np.arange(shards, dtype=np.uint64) << 32) + (shards - 1)) // shards << 32
+    cuts = np.append(np.searchsorted(ordered, least_keys), len(ordered))
+    filled = np.flatnonzero(np.diff(cuts))
+    return filled, np.append(cuts[filled], len(ordered))
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     is_start = np.ones(len(ordered), bool)
     is_start[1:] = ordered[1:] != ordered[:-1]
@@ -237,29 +383,26 @@ def count_ngrams(docs: DataFrame, codes: Broadcast, order: int, shards: int, min
     are rarer than `min_count` appear only there.
     """
 
+    def count(tokens: np.ndarray, n: int) -> pa.RecordBatch:
+        dealt = Dealt(windows(tokens, n)[1:], shards)
+        counts = pack(dealt.repeats, dealt.cuts)
+        return pa.record_batch({"n": np.full(len(counts), n), **dealt.parcels(), "counts": counts})
+
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            tokens = codes.value.encode(block["text"])
-            for n in range(1, order + 1):
-                dealt = Dealt(windows(tokens, n)[1:], shards)
-                counts = pack(dealt.repeats, dealt.cuts)
-                yield pa.record_batch({"n": np.full(len(counts), n), **dealt.parcels(), "counts": counts})
+            yield from map(partial(count, codes.value.encode(block["text"])), range(1, order + 1))
 
     def add_up(parcels: pa.Table) -> pa.Table:
         n = parcels["n"][0].as_py()
-        grams = unpack(parcels["grams"]).reshape(-1, n)
-        keys = keys_of(grams)
-        ordered = np.argsort(keys, kind="stable")
-        firsts = _run_starts(keys[ordered])
-        counts = np.add.reduceat(counts_in(parcels)[ordered], firsts)
-        rows = ordered[firsts]
-
-        within_a_text = (grams[:, 1:-1] != BOUNDARY).all(axis=1)[rows]
+        grams, counts = _merged(parcels, n)
+        within_a_text = (grams[:, 1:-1] != BOUNDARY).all(axis=1)
         times, types = np.unique(counts[within_a_text], return_counts=True)
         listed = np.flatnonzero(within_a_text & (counts >= (min_count if n > 1 else 1)))
         # In the order of their first words, only the small steps between those need to be stored.
-        listed = listed[np.argsort(grams[rows[listed], 0])]
-        words = grams.take(rows[listed], axis=0).T.copy()
+        # Ranks are moved up, out of the bits that carry the row numbers.
+        first = grams[:, 0]
+        listed, _ = _in_order(np.where(first < _LEAST_HASH, first << 32, first), listed)
+        words = grams_at(grams, listed).T.copy()
         words[0, 1:] = np.diff(words[0])
         return pa.table(
             {
@@ -280,6 +423,15 @@ def count_ngrams(docs: DataFrame, codes: Broadcast, order: int, shards: int, min
     )
 
 
+def _merged(parcels: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in a shard's parcels, and their total counts."""
+    grams = unpack(parcels["grams"]).reshape(-1, n)
+    ordered, keys = _in_order(keys_of(grams))
+    firsts = _run_starts(keys)
+    counts = np.add.reduceat(counts_in(parcels)[ordered], firsts)
+    return grams_at(grams, ordered[firsts]), counts
+
+
 def grams_in(shard: pa.Table | pa.RecordBatch, n: int) -> np.ndarray:
     """The word codes in one row of `count_ngrams`."""
     words = unpack(shard["grams"]).reshape(n, -1)
@@ -335,7 +487,7 @@ def ask(askers: DataFrame, sought: Callable[[pa.RecordBatch], np.ndarray], shard
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
-            yield pa.record_batch(Dealt(sought(row), shards, wave).questions(row["asker"][0].as_py()))
+            yield pa.record_batch(questions_for(row["asker"][0].as_py(), sought(row), shards, wave))
 
     return askers.mapInArrow(deal, QUESTIONS)
 
@@ -380,14 +532,7 @@ def add_sums(parts: DataFrame, table: DataFrame, n: int) -> DataFrame:
 
 def _places(grams: np.ndarray, questions: pa.Table) -> np.ndarray:
     """The row of `grams` for each key that is asked for, or -1 if there is none."""
-    asked, known = joined(questions["keys"], np.uint64), keys_of(grams)
-    if not len(known):
-        return np.full(len(asked), -1)
-    ordered = _roughly_sorted(np.arange(len(known)), known)
-    ordered = ordered[np.argsort(known[ordered], kind="stable")]
-    known = known[ordered]
-    nearest = np.searchsorted(known, asked, "right") - 1
-    return np.where(known[nearest] == asked, ordered[nearest], -1)
+    return KeyIndex(keys_of(grams)).find(joined(questions["keys"], np.uint64))
 
 
 def read_counts(answers: pa.Table, grams: np.ndarray, shards: int) -> np.ndarray:
