@@ -1,7 +1,7 @@
 """From at-least-once deliveries in bronze to one enriched row per event in silver."""
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from fleetpulse.operators.joins import broadcast_if, skew_safe_join
 from fleetpulse.operators.layout import TASK, gathered
 from fleetpulse.operators.quality import clean_rows
 from fleetpulse.schemas import BRONZE, EVENT, SILVER, STREAM_SILVER
+from fleetpulse.session import reading_small_splits
 from fleetpulse.sources.scratch import materialize, materialized
 
 # The event id comes first because Spark sorts fastest on a leading column with many values.
@@ -21,7 +22,7 @@ EVENT_KEY = ("event_id", "tenant_id")
 EVENT_HASH = "_event_hash"
 # An event with more deliveries than this is reduced before they can meet in one task.
 MAX_GATHERED_DELIVERIES = 1000
-# The hashes of so many such events, 32 MB, are broadcast to spare all other rows a shuffle.
+# Up to so many such events, or events with several dates, are broadcast to spare all other rows a shuffle.
 MAX_BROADCAST_EVENTS = 4_000_000
 
 
@@ -93,28 +94,61 @@ def arranged_events(clean: DataFrame, now: datetime) -> Iterator[DataFrame]:
 
     One shuffle by date and tenant serves both to deduplicate and to lay out files. It would part
     the deliveries of an event whose date was corrected, so a shuffle of hashes finds those events,
-    and they are reduced beforehand.
+    and their deliveries follow the latest one. Events with very many deliveries are reduced
+    beforehand, and only they take a third scan.
     """
     ranking = _ranking(EVENT_KEY, inputs_of(tuple(SILVER)))
     day = F.expr(f"coalesce(unix_date(date(event_timestamp)), {2**31 - 1})")
     partition = F.xxhash64(day, "tenant_id")
-    sizes = dict(clean.groupBy(partition).count().collect())
-    awkward = (
-        event_hashes(clean.where("event_id IS NOT NULL"), day.alias("day"))
-        .groupBy(EVENT_HASH)
-        .agg(F.expr(f"min(day) < max(day) OR count(*) > {MAX_GATHERED_DELIVERIES} AS is_awkward"))
-        .where("is_awkward")
-    )
-    with materialized(awkward.select(EVENT_HASH), "event-hashes") as hashes:
-        listed = broadcast_if(hashes.count() <= MAX_BROADCAST_EVENTS, hashes)
-        early, others = split_by_hash(clean.select(*EVENT_KEY, *ranking), listed)
+    with ExitStack() as scratch:
+        # A task holds an entry for each event that it reads.
+        with reading_small_splits(clean.sparkSession):
+            census = scratch.enter_context(materialized(_census(clean, partition), "event-hashes"))
+        counts = (F.count_if(flag).alias(flag) for flag in ("is_moved", "is_heavy"))
+        homes = census.groupBy("_home").agg(F.sum("rows").alias("rows"), *counts).collect()
+
+        def listed(flag: str) -> DataFrame:
+            events = sum(home[flag] for home in homes)
+            hashes = census.where(flag).select(EVENT_HASH, "_home")
+            # The optimizer drops a join with no rows, and any scan that only this join needs.
+            return broadcast_if(events <= MAX_BROADCAST_EVENTS, hashes if events else hashes.limit(0))
+
+        early, others = split_by_hash(clean.select(*EVENT_KEY, *ranking), listed("is_heavy"))
         contenders = others.unionByName(_winners(early, EVENT_KEY, ranking).drop("deliveries"))
+        contenders = contenders.join(listed("is_moved"), event_hash() == F.col(EVENT_HASH), "left")
+        sizes = {home["_home"]: home["rows"] for home in homes}
         spread = F.when(F.isnull("event_id"), F.xxhash64(*ranking)).otherwise(F.xxhash64("event_id"))
         place = F.row_number().over(Window.partitionBy(*EVENT_KEY, TASK).orderBy(*map(F.desc, ranking)))
-        ranked = gathered(contenders, partition, sizes, spread).withColumn("_place", place)
+        ranked = gathered(contenders, F.coalesce("_home", partition), sizes, spread).withColumn("_place", place)
         yield enrich(ranked.where("_place = 1 OR event_id IS NULL"), now)
 
 
+def _census(clean: DataFrame, partition: Column) -> DataFrame:
+    """How many `rows` go to each `_home`, which is the partition of an event's latest delivery.
+
+    An event that `is_moved` between partitions or `is_heavy` is listed apart, by its `EVENT_HASH`.
+    The others are added up under 0.
+    """
+    has_id = f"{EVENT_HASH} % 2 = 0"
+    events = (
+        event_hashes(clean, partition.alias("part"), "_ingest_timestamp")
+        # Rows without an event id need only be counted, so those of a partition share one odd hash.
+        .withColumn(EVENT_HASH, F.expr(f"if({has_id}, {EVENT_HASH}, part | 1)"))
+        .groupBy(EVENT_HASH)
+        .agg(
+            F.expr(f"{has_id} AND min(part) < max(part) AS is_moved"),
+            F.expr(f"{has_id} AND count(*) > {MAX_GATHERED_DELIVERIES} AS is_heavy"),
+            F.expr("coalesce(max_by(part, _ingest_timestamp), max(part)) AS _home"),
+            F.expr("count(*) AS deliveries"),
+        )
+    )
+    return (
+        events.withColumn(EVENT_HASH, F.expr(f"if(is_moved OR is_heavy, {EVENT_HASH}, 0)"))
+        .groupBy("_home", EVENT_HASH, "is_moved", "is_heavy")
+        .agg(F.expr("sum(if(is_heavy, 1, deliveries)) AS rows"))
+    )
+
+
 def silver_events_where(
     bronze: DataFrame, now: datetime, condition: str, columns: Sequence[str] = tuple(SILVER)
 ) -> DataFrame:

@@ -109,8 +109,11 @@ def reboot_events(events: DataFrame) -> DataFrame:
     return events.where("reboot_flag").select(*REBOOT_EVENTS)
 
 
-def network_performance_daily(events: DataFrame) -> DataFrame:
-    """Throughput and signal distribution per tenant and day."""
+def network_performance_daily(events: DataFrame, device_days: DataFrame | None = None) -> DataFrame:
+    """Throughput and signal distribution per tenant and day.
+
+    Given the `device_health_daily` of the same events as `device_days`, it reads the events only once.
+    """
     day = ["tenant_id", "event_date"]
     distribution = events.groupBy(*day).agg(
         *percentiles("throughput_mbps_down", THROUGHPUT_PERCENTILES),
@@ -119,7 +122,10 @@ def network_performance_daily(events: DataFrame) -> DataFrame:
         *map(_events_with_signal, ("EXCELLENT", "POOR")),
     )
     # Apart, because beside a distinct count Spark would shuffle two sketches for every device.
-    devices = events.groupBy(*day).agg(F.count_distinct("device_id").alias("active_devices"))
+    if device_days is None:
+        devices = events.groupBy(*day).agg(F.count_distinct("device_id").alias("active_devices"))
+    else:
+        devices = device_days.groupBy(*day).agg(F.count("device_id").alias("active_devices"))
     return distribution.join(devices, day).select(*NETWORK_PERFORMANCE_DAILY)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from fleetpulse.operators import kpis
 from fleetpulse.operators.lineage import gold_differences
 from fleetpulse.operators.sketches import daily_sketches
 from fleetpulse.plans.maintenance import compact
-from fleetpulse.session import concurrently
+from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
 
@@ -24,6 +24,8 @@ KPIS = {
     "reboot_events": kpis.reboot_events,
     "network_performance_daily": kpis.network_performance_daily,
 }
+# These are published in turn, because the second counts its devices in the first.
+_DAILY = ("device_health_daily", "network_performance_daily")
 # For each gold table, a figure that can be checked against silver.
 CONTROL_TOTALS = {
     "device_health_daily": "sum(event_count)",
@@ -54,18 +56,24 @@ def run_gold(lake: Lake, now: datetime, settings: Settings = DEFAULTS, *, full:
         stale = None if full else stale_partitions(lake)
         events = lake.silver.read(stale)
 
-        def publish(name: str) -> int:
+        def publish(name: str, **inputs: DataFrame) -> int:
             table = lake.table(name)
-            rows = KPIS[name](events).withColumn("_processed_timestamp", instant(now))
+            rows = KPIS[name](events, **inputs).withColumn("_processed_timestamp", instant(now))
             written = table.replace(rows, table.partitions() if stale is None else stale)
             if settings.optimize_after_load:
                 compact(table, written.partitions)
             return written.rows
 
+        def publish_daily() -> int:
+            health, network = _DAILY
+            rows = publish(health)
+            return rows + publish(network, device_days=lake.table(health).read(stale))
+
         if stale is None or stale:
             for name in KPIS:
                 lake.table(name).recover()
-            attempt.row_count = sum(concurrently(lake.spark, publish, KPIS))
+            others = (partial(publish, name) for name in KPIS if name not in _DAILY)
+            attempt.row_count = sum(together(lake.spark, publish_daily, *others))
             if settings.network_sketches:
                 _refresh_sketches(lake, stale)
     return attempt.row_count

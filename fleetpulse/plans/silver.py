@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULTS, Settings
@@ -20,6 +21,7 @@ from fleetpulse.plans.maintenance import compact
 from fleetpulse.plans.upsert import Upserted, upsert
 from fleetpulse.session import together
 from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.scratch import spooled
 
 log = logging.getLogger(__name__)
 
@@ -121,34 +123,49 @@ def load_rows(
 ) -> Load:
     """Judge bronze rows and store them, with `repeat` and `wins_ties` as for `upsert`."""
     lake, now, rules = write.lake, write.now, settings.rules
-    span = [F.min("_ingest_timestamp").alias("oldest"), F.max("_ingest_timestamp").alias("newest")]
-    counts = rows.agg(*tally(now, rules), *span).first()
-    if not counts.total_rows:
-        return Load()
-    log.info("quality of the load", extra={"details": counts.asDict()})
-    if settings.fail_on_critical:
-        refuse_if_critical(counts, rules)
-
-    write.may_store(counts.newest)
-    rejected = counts.total_rows - counts.passed_rows
-
-    def quarantine() -> None:
-        if rejected and settings.quarantine_enabled:
-            _quarantine(lake, quarantined_rows(rows, now, rules), now, counts.oldest if repeat else None)
-
-    def merge() -> Upserted:
-        if not counts.passed_rows:
-            return Upserted()
-        with arranged_events(clean_rows(rows, now, rules), now) as events:
-            return upsert(write, events, repeat=repeat, wins_ties=wins_ties, layout=as_is)
-
-    _, done = together(lake.spark, quarantine, merge)
+    with ExitStack() as scratch:
+        counts, bad = _judge(scratch, rows, now, settings)
+        if not counts.total_rows:
+            return Load()
+        log.info("quality of the load", extra={"details": counts.asDict()})
+        if settings.fail_on_critical:
+            refuse_if_critical(counts, rules)
+
+        write.may_store(counts.newest)
+        rejected = counts.total_rows - counts.passed_rows
+
+        def quarantine() -> None:
+            if rejected and settings.quarantine_enabled:
+                _quarantine(lake, bad, now, counts.oldest if repeat else None)
+
+        def merge() -> Upserted:
+            if not counts.passed_rows:
+                return Upserted()
+            with arranged_events(clean_rows(rows, now, rules), now) as events:
+                return upsert(write, events, repeat=repeat, wins_ties=wins_ties, layout=as_is)
+
+        _, done = together(lake.spark, quarantine, merge)
     if settings.optimize_after_load:
         compact(lake.silver, done.partitions)
     violations = {rule.name: counts[rule.name] for rule in rules}
     return Load(counts.total_rows, rejected, done.inserted, done.updated, counts.newest, violations)
 
 
+def _judge(scratch: ExitStack, rows: DataFrame, now: datetime, settings: Settings) -> tuple[Row, DataFrame]:
+    """A load's `tally` with its span of ingest times, and its bad rows. Files are scanned once for both."""
+    span = [F.min("_ingest_timestamp").alias("oldest"), F.max("_ingest_timestamp").alias("newest")]
+    figures = [*tally(now, settings.rules), *span]
+    bad = quarantined_rows(rows, now, settings.rules)
+    # Under rules that can reject no row, Spark drops the scan and would observe nothing.
+    if not (settings.quarantine_enabled and bad.inputFiles()):
+        return rows.agg(*figures).first(), bad
+    # Observed in the stage that writes, where a retried task is counted once.
+    seen = Observation()
+    bad = quarantined_rows(rows.observe(seen, *figures), now, settings.rules)
+    bad = scratch.enter_context(spooled(bad, "bad-rows"))
+    return Row(**seen.get), bad
+
+
 def _quarantine(lake: Lake, bad: DataFrame, now: datetime, repeated_from: datetime | None) -> None:
     if repeated_from is None:
         lake.quarantine.append(bad)

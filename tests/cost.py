@@ -40,6 +40,15 @@ def shuffling_under(spark: SparkSession, rows: int) -> Iterator[None]:
     assert 0 < shuffled < rows, f"shuffled as much as {shuffled:.0f} rows"
 
 
+@contextmanager
+def reading_under(spark: SparkSession, rows: float) -> Iterator[None]:
+    """Expect the scans of a block to read fewer than so many rows in all."""
+    earlier = task_total(spark, "recordsRead")
+    yield
+    read = task_total(spark, "recordsRead") - earlier
+    assert 0 < read < rows, f"read {read} rows"
+
+
 def _job_number(spark: SparkSession) -> int:
     """Run one job, and return its number."""
     context, group = spark.sparkContext, uuid.uuid4().hex
