silver_change_log: reuse the stored rows that an upsert has matched

Symptom: An upsert went back to silver for rows that it had already found.
Evidence: On 165,731 bronze rows the query read 6,733,358 rows. Logging scanned the corrected partitions twice more, and a catch-up hashed the stored rows again and ran its comparison a second time for rows without an event id.
Fix: Keep the replaced rows from the scan that matches them, narrow the hashes already found, and hand rows without an event id past the comparison.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4023 -> 3290 s, shuffle 7.25 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 24.10 -> 16.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 15510 -> 13287 s, shuffle 43.89 -> 44.01 GB, spill 0.00 -> 0.00 GB, read 146.20 -> 102.07 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 638 -> 544 MB; with hot keys, at 1 GB of input CPU 3588 -> 3365 s, shuffle 7.25 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 24.02 -> 16.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -217,11 +217,14 @@ def stream_events(
     return enrich(clean_rows(bronze, now, EXPECTATIONS), now, columns)
 
 
-def newer_than_stored(source: DataFrame, stored: DataFrame, *, wins_ties: bool = False) -> DataFrame:
+def newer_than_stored(
+    source: DataFrame, stored: DataFrame, *, wins_ties: bool = False, anonymous: DataFrame | None = None
+) -> DataFrame:
     """The silver rows of `source`, less those whose event is `stored` as just this or a later delivery.
 
     Say `wins_ties` if the source was chosen among all deliveries of its ingest time. Otherwise a tie
-    is judged as in `latest_deliveries`, on those of its columns that silver keeps.
+    is judged as in `latest_deliveries`, on those of its columns that silver keeps. Of the rows
+    without an event id all stay, or just those given as `anonymous`.
     """
     precedence = f"struct(_source_ingest_ts, {', '.join(name for name in EVENT if name in SILVER)}, error_count)"
     # A backfill can leave an event on two dates. Its row then stays in the source, to replace both.
@@ -236,4 +239,4 @@ def newer_than_stored(source: DataFrame, stored: DataFrame, *, wins_ties: bool =
     twins = {key: f"_rival_{key}" for key in EVENT_KEY}
     on = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), is_needless]
     newer = source.where("event_id IS NOT NULL").join(rivals.withColumnsRenamed(twins), on, "left_anti")
-    return newer.unionByName(source.where("event_id IS NULL"))
+    return newer.unionByName(source.where("event_id IS NULL") if anonymous is None else anonymous)

@@ -39,8 +39,8 @@ class Upserted:
 class _Overlap:
     """How the rows of a source relate to the stored ones."""
 
-    # The keys of the events that both have.
-    events: DataFrame
+    # The stored rows of the events that both have: whole for a logged write, else their keys and dates.
+    replaced: DataFrame
     # Source rows whose event is stored, and those of them that are not plainly the later delivery.
     matched: int
     contested: int
@@ -58,7 +58,7 @@ def upsert(
     of the rows. For `wins_ties`, see `newer_than_stored`. A source that goes straight into a new
     table is written with `layout`.
     """
-    lake, silver = write.lake, write.lake.silver
+    lake, silver, logged = write.lake, write.lake.silver, bool(write.version)
     if not silver.exists():
         return _create(write, source, layout)
 
@@ -67,24 +67,23 @@ def upsert(
         targets = _rows_per_partition(source)
         # A correction may change the date, so all dates are searched, for the source's tenants.
         searched = silver.read().where(F.col("tenant_id").isin(*{tenant for _, tenant in targets}))
-        suspects = _suspects(scratch, source, sum(targets.values()), searched)
+        hashes = event_hashes(searched.where("event_id IS NOT NULL"), "event_date", "tenant_id")
+        suspects = _suspects(scratch, source, sum(targets.values()), hashes)
         holders = silver.partitions_of(suspects)
         stored, concerned = silver.read(holders), holders | set(targets)
         # Logged first: after the rewrite nothing shows any more which date a corrected event left.
         log_changed(lake, concerned)
-        overlap = None if repeat else _overlap(scratch, source, stored, suspects)
+        overlap = None if repeat else _overlap(scratch, source, stored, suspects, logged)
         if repeat or overlap.contested:
-            source = newer_than_stored(source, stored, wins_ties=wins_ties)
-            if repeat:
-                source = _without_stored_anonymous(source, silver.read(targets), write.now)
+            anonymous = _without_stored_anonymous(source, silver.read(targets), write.now) if repeat else None
+            source = newer_than_stored(source, stored, wins_ties=wins_ties, anonymous=anonymous)
             source = scratch.enter_context(spooled(silver.balanced(source), "source"))
             targets = _rows_per_partition(source)
-            suspects = _suspects(scratch, source, sum(targets.values()), stored)
-            overlap = _overlap(scratch, source, stored, suspects)
-        corrected = silver.read(overlap.corrected)
-        matched = broadcast_if(overlap.matched <= _MAX_BROADCAST_KEYS, overlap.events)
-        replaced, kept = (corrected.join(matched, [*EVENT_KEY], how) for how in ("semi", "anti"))
-        write.announce(lambda: sparse_event_changes(replaced, source, suspects))
+            suspects = _suspects(scratch, source, sum(targets.values()), suspects)
+            overlap = _overlap(scratch, source, stored, suspects, logged)
+        matched = broadcast_if(overlap.matched <= _MAX_BROADCAST_KEYS, overlap.replaced.select(*EVENT_KEY))
+        kept = silver.read(overlap.corrected).join(matched, [*EVENT_KEY], "anti")
+        write.announce(lambda: sparse_event_changes(overlap.replaced, source, suspects))
         _store(silver, source, targets, kept, matched, overlap.corrected)
     return Upserted(sum(targets.values()) - overlap.matched, overlap.matched, concerned)
 
@@ -104,45 +103,45 @@ def _rows_per_partition(source: DataFrame) -> dict[Partition, int]:
     return {(day, tenant): rows for day, tenant, rows in source.groupBy("event_date", "tenant_id").count().collect()}
 
 
-def _suspects(scratch: ExitStack, source: DataFrame, source_rows: int, stored: DataFrame) -> DataFrame:
-    """The hash and partition of each stored row whose event the source may have. No id is shuffled."""
-    ours, theirs = (rows.where("event_id IS NOT NULL") for rows in (source, stored))
-    sought = event_hashes(ours).hint("broadcast" if source_rows <= _MAX_BROADCAST_HASHES else "merge")
-    found = event_hashes(theirs, "event_date", "tenant_id").join(sought, EVENT_HASH, "semi")
-    return scratch.enter_context(materialized(found, "event-hashes"))
+def _suspects(scratch: ExitStack, source: DataFrame, source_rows: int, hashes: DataFrame) -> DataFrame:
+    """Of stored rows' `hashes` and partitions, those whose event the source may have. No id is shuffled."""
+    ours = event_hashes(source.where("event_id IS NOT NULL"))
+    sought = ours.hint("broadcast" if source_rows <= _MAX_BROADCAST_HASHES else "merge")
+    return scratch.enter_context(materialized(hashes.join(sought, EVENT_HASH, "semi"), "event-hashes"))
 
 
-def _overlap(scratch: ExitStack, source: DataFrame, stored: DataFrame, suspects: DataFrame) -> _Overlap:
-    """Compare the suspected rows by their keys."""
-    ours, theirs = (split_by_hash(rows, suspects)[0] for rows in (source, stored))
-    earlier = theirs.selectExpr(*EVENT_KEY, "event_date AS old_date", "_source_ingest_ts AS old_ts")
-    pairs = ours.join(earlier, [*EVENT_KEY]).selectExpr(
-        *EVENT_KEY, "event_date", "old_date", "old_ts >= _source_ingest_ts AS is_contested"
+def _overlap(scratch: ExitStack, source: DataFrame, stored: DataFrame, suspects: DataFrame, logged: bool) -> _Overlap:
+    """Compare the suspected rows by their keys. A `logged` write takes the rows that it replaces from this scan."""
+    columns = stored.columns if logged else [*EVENT_KEY, "event_date"]
+    listed = broadcast_if(logged and suspects.count() <= _MAX_BROADCAST_KEYS, suspects)
+    ours, theirs = (split_by_hash(rows, listed)[0] for rows in (source, stored))
+    later = ours.selectExpr(*EVENT_KEY, "event_date AS new_date", "_source_ingest_ts AS new_ts")
+    pairs = later.join(theirs, [*EVENT_KEY]).selectExpr(
+        *columns, "new_date", "_source_ingest_ts >= new_ts AS is_contested"
     )
     pairs = scratch.enter_context(materialized(pairs, "matches"))
     moves = (
-        pairs.groupBy("tenant_id", "event_date")
+        pairs.groupBy("tenant_id", "new_date")
         .agg(
             F.expr("count(DISTINCT event_id) AS rows"),
             F.expr("count_if(is_contested) AS contested"),
-            F.expr("collect_set(old_date) AS old_dates"),
+            F.expr("collect_set(event_date) AS old_dates"),
         )
         .collect()
     )
     return _Overlap(
-        events=pairs.select(*EVENT_KEY),
+        replaced=pairs.select(*columns),
         matched=sum(move.rows for move in moves),
         contested=sum(move.contested for move in moves),
-        corrected={(day, m.tenant_id) for m in moves for day in (*m.old_dates, m.event_date)},
+        corrected={(day, m.tenant_id) for m in moves for day in (*m.old_dates, m.new_date)},
     )
 
 
 def _without_stored_anonymous(source: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """Rows without an event id match nothing, so their stored copies are counted off instead."""
+    """The source's rows without an event id. They match nothing, so their stored copies are counted off instead."""
     compared = source.drop(_STAMP).columns
     ours, theirs = (rows.where("event_id IS NULL").selectExpr(*compared) for rows in (source, stored))
-    missing = ours.exceptAll(theirs).withColumn(_STAMP, instant(now))
-    return source.where("event_id IS NOT NULL").unionByName(missing)
+    return ours.exceptAll(theirs).withColumn(_STAMP, instant(now))
 
 
 def _store(
