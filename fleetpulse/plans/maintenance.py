@@ -16,6 +16,7 @@ from fleetpulse.operators.layout import packed
 from fleetpulse.operators.storage import TARGET_FILE_BYTES, table_sizes
 from fleetpulse.schemas import FILE_LISTING
 from fleetpulse.session import concurrently, default_option, no_rows
+from fleetpulse.sources.files import row_groups
 from fleetpulse.sources.lake import Lake
 from fleetpulse.sources.partitions import Partition
 from fleetpulse.sources.table import Table
@@ -90,7 +91,9 @@ def _merge_files(table: Table, sizes: Mapping[Partition, int], keep_copy: bool)
     groups = packed({partition: sizes[partition] for partition in sorted(sizes, key=repr)}, capacity)
 
     def whole(rows: DataFrame) -> DataFrame:
-        files, partitions, _ = table.scatter(rows)
+        # Spark divides a file only between row groups. If no file has several, the check reads nothing.
+        divisible = [file for file in rows.inputFiles() if row_groups(table.spark, file) > 1]
+        files, partitions, _ = table.scatter(rows.where(F.input_file_name().isin(divisible)))
         return rows if files == partitions else rows.repartition(*table.partition_by)
 
     for first in range(0, len(groups), _TASKS_PER_REWRITE):

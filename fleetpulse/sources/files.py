@@ -14,6 +14,18 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """How many row groups a Parquet file has, given as in `DataFrame.inputFiles`. Only its footer is read."""
+    apache, conf = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    path = apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    parquet = apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, conf))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 @dataclass
 class OwnFolder:
     """A folder made for one block, which sets `keep` while the folder must outlive it."""
